@@ -36,8 +36,9 @@ class Folder:
             raise OSError(f"cannot create {self.path}")
 
     def size(self) -> int:
-        """Total bytes of the files below the folder."""
-        return self._fs.getContentSummary(self._root).getLength()
+        """Total bytes of the files at or below the path, which may be a glob."""
+        matches = self._fs.globStatus(self._root) or []
+        return sum(self._fs.getContentSummary(match.getPath()).getLength() for match in matches)
 
     def names(self, pattern: str = "*") -> list[str]:
         """The last path component of everything that matches a glob, sorted."""

@@ -6,25 +6,30 @@ An hourly file is ``YYYY-MM-DD-H.json.gz`` with an unpadded hour; a daily one ha
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HOURLY = r"\A(\d{4}-\d\d-\d\d)-(1?\d|2[0-3])\.json\.gz\z"
-_HOURLY_OR_DAILY = r"\A(\d{4}-\d\d-\d\d)(?:-(?:1?\d|2[0-3]))?\.json\.gz\z"
+_HOURLY = r"\A\d{4}-\d\d-\d\d-(?:1?\d|2[0-3])\.json\.gz\z"
+_HOURLY_OR_DAILY = r"\A\d{4}-\d\d-\d\d(?:-(?:1?\d|2[0-3]))?\.json\.gz\z"
 
 
-def hourly_file_date(file_name: Column | str) -> Column:
+def hourly_file_date(file_name: Column) -> Column:
     """The archive date of an hourly file; null for any other name or an impossible date."""
-    return F.regexp_extract(file_name, _HOURLY, 1).try_cast("date")
+    return _leading_date(file_name, _HOURLY)
 
 
-def hourly_file_hour(file_name: Column | str) -> Column:
+def hourly_file_hour(file_name: Column) -> Column:
     """The hour in the name of an hourly file."""
-    return F.regexp_extract(file_name, _HOURLY, 2).try_cast("long")
+    return F.substring_index(F.substring_index(file_name, ".", 1), "-", -1).try_cast("long")
 
 
-def archive_file_date(file_name: Column | str) -> Column:
+def archive_file_date(file_name: Column) -> Column:
     """The archive date of an hourly or a daily file; null for any other name."""
-    return F.regexp_extract(file_name, _HOURLY_OR_DAILY, 1).try_cast("date")
+    return _leading_date(file_name, _HOURLY_OR_DAILY)
 
 
 def daily_object_name(archive_date: Column) -> Column:
     """Where a date's daily object lies below its root: ``YYYY/YYYY-MM/YYYY-MM-DD.json.gz``."""
     return F.format_string("%1$.4s/%1$.7s/%1$s.json.gz", archive_date.cast("string"))
+
+
+def _leading_date(file_name: Column, pattern: str) -> Column:
+    # This runs for every line, and matching costs far less than ``regexp_extract``.
+    return F.when(file_name.rlike(pattern), file_name.substr(1, len("YYYY-MM-DD")).try_cast("date"))

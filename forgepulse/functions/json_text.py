@@ -6,9 +6,8 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from forgepulse.schemas import FLAG, record
 
-# Possessive loops keep long texts off the regex engine's stack.
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_STRING = f'"{_STRING_BODY}"'
+# What lies between a JSON string's quotes. Possessive loops keep long texts off the regex stack.
+_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _LOCAL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
@@ -63,18 +62,14 @@ def parse_instant(text: Column) -> Column:
 
 def quote_numbers(text: Column) -> Column:
     """Valid JSON text with each number turned into a string of its exact spelling."""
-    return _replace_outside_strings(text, r"\d-", r"[\d.eE+-]++", '"$2"')
+    up_to_number = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)([\d.eE+-]++)'
+    return F.regexp_replace(text, up_to_number, '$1"$2"')
 
 
 def json_shape(text: Column) -> Column:
-    """Valid JSON text with its keys and kinds of values kept, but every value made alike."""
-    key_or_string_value = rf'({_STRING}\s*+:)|("){_STRING_BODY}(")'
-    shape = F.regexp_replace(text, key_or_string_value, "$1$2$3")
-    shape = _replace_outside_strings(shape, r"\d", r"\d++", r"\0")
-    return _replace_outside_strings(shape, "f", "false", "true")
-
-
-def _replace_outside_strings(text: Column, starters: str, token: str, replacement: str) -> Column:
-    """Replace tokens that begin with one of ``starters``; the replacement sees a token as $2."""
-    up_to_token = rf'\G((?:{_STRING}|[^"{starters}]++)*+)({token})'
-    return F.regexp_replace(text, up_to_token, f"$1{replacement}")
+    """Valid JSON text with all keys and kinds of values kept, but most values made alike."""
+    # A quote after a letter or digit can only close a string, so with a colon it ends a key.
+    key_end = r'":(?<=\w":)\s*+'
+    string_or_number = rf'(?:("){_STRING_BODY}"|-?\d++(?:(\.\d)\d*+)?)'
+    shape = F.regexp_replace(text, key_end + string_or_number, r'":$1\0$2$1')
+    return F.regexp_replace(shape, key_end + "false", '":true')

@@ -62,7 +62,8 @@ def _merges(edges: DataFrame, total_links: int) -> DataFrame:
     choices = (
         borders.groupBy("vertex")
         .agg(F.max(offer).alias("best"))
-        .selectExpr("vertex", "best.neighbour", "best.gain", "best.gain > 0 AND best.is_larger AS keen")
+        .select("vertex", "best.*")
+        .withColumn("keen", (F.col("gain") > 0) & F.col("is_larger"))
     )
     moves = F.col("keen") & ~F.col("neighbour_keen")
     neighbours = choices.selectExpr("vertex AS neighbour", "keen AS neighbour_keen")

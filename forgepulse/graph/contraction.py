@@ -16,7 +16,7 @@ from forgepulse.scratch import Snapshot, materialize
 
 
 def first_edges(links: DataFrame, repo_vertices: DataFrame) -> DataFrame:
-    """Each link as an edge from its user's ``vertex`` to the ``neighbour`` that has its repository."""
+    """Each link as an edge from its user's ``vertex`` to its repository's, the ``neighbour``."""
     return lookup(links, repo_vertices, "repo_id").selectExpr(
         "user_id AS vertex", "vertex AS neighbour"
     )

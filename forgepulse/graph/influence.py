@@ -1,6 +1,6 @@
 """Influence: PageRank on the undirected contribution network."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.graph.network import as_nodes
@@ -19,8 +19,11 @@ def influence(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """
     source, target = "user_id", "repo_id"
     # After n passes, ``newer`` holds iteration n of one side and ``older`` iteration n - 1.
+    # There is none before iteration 0, and a null passed on yields the starting score.
     scores = links.groupBy(source).agg(
-        F.count("*").alias("links"), F.lit(1.0).alias("newer"), F.lit(1.0).alias("older")
+        F.count("*").alias("links"),
+        F.lit(1.0).alias("newer"),
+        F.lit(None).cast("double").alias("older"),
     )
     snapshot = None
     for done in range(1, iterations + 1):
@@ -41,8 +44,12 @@ def influence(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 def _pass_on(
     links: DataFrame, scores: DataFrame, source: str, target: str, damping: float
 ) -> DataFrame:
-    received = [
-        (1 - damping + damping * F.sum(F.col(name) / F.col("links"))).alias(name)
-        for name in ("newer", "older")
-    ]
-    return lookup(links, scores, source).groupBy(target).agg(F.count("*").alias("links"), *received)
+    def received(name: str) -> Column:
+        score = 1 - damping + damping * F.sum(F.col(name) / F.col("links"))
+        return F.coalesce(score, F.lit(1.0)).alias(name)
+
+    return (
+        lookup(links, scores, source)
+        .groupBy(target)
+        .agg(F.count("*").alias("links"), received("newer"), received("older"))
+    )

@@ -53,8 +53,8 @@ def behaviour(events: DataFrame) -> DataFrame:
 def latest_labels(verdicts: DataFrame) -> DataFrame:
     """Each login's last decided ``is_automated`` and its ``labelled_at``; true wins a tie."""
     decided = verdicts.where(F.col("is_automated").isNotNull())
-    latest = decided.groupBy("login").agg(F.max(F.struct("labelled_at", "is_automated")).alias("last"))
-    return latest.select("login", "last.*")
+    last = F.max(F.struct("labelled_at", "is_automated"))
+    return decided.groupBy("login").agg(last.alias("last")).select("login", "last.*")
 
 
 def classify_accounts(events: DataFrame, verdicts: DataFrame, test_from: date) -> Classification:

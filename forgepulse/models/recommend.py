@@ -9,6 +9,7 @@ from forgepulse.operators.ranking import first_per_group, with_position
 from forgepulse.operators.skew import lookup
 from forgepulse.periods import Period
 from forgepulse.scratch import Snapshot, materialize
+from forgepulse.session import shuffle_partitions
 
 NEIGHBOURS = 20
 
@@ -31,12 +32,13 @@ def recommend(events: DataFrame, history: Period, count: int = 10) -> DataFrame:
         "user_id", "related_repo_id AS repo_id", "similarity AS score"
     )
     own = links.withColumn("is_own", F.lit(True))
+    # Exact sums keep the order of near ties the same from run to run.
+    exact_score = F.col("score").cast("decimal(8, 7)")
     scores = (
         similar.unionByName(_popular_offers(links, count))
         .unionByName(own, allowMissingColumns=True)
         .groupBy("user_id", "repo_id")
-        # Exact sums keep the order of near ties the same from run to run.
-        .agg(F.sum(F.col("score").cast("decimal(8, 7)")).alias("score"), F.max("is_own").alias("is_own"))
+        .agg(F.sum(exact_score).alias("score"), F.max("is_own").alias("is_own"))
         .where(F.col("is_own").isNull())
     )
     best = first_per_group(scores, ["user_id"], [F.desc("score"), "repo_id"], count)
@@ -52,10 +54,12 @@ def _popular_offers(links: DataFrame, count: int) -> DataFrame:
     chart = with_position(
         links.groupBy("repo_id").agg(popularity.alias("score")), [F.desc("score"), "repo_id"]
     )
-    # Positions are counted out in two steps, so that no row holds an array as long as the chart.
+    # Positions are counted out in two steps, so that a very active user's spread over many tasks.
     starts = F.sequence(F.lit(1), "depth", F.lit(_POSITIONS_PER_ROW))
     positions = F.sequence("start", F.least("depth", F.col("start") + _POSITIONS_PER_ROW - 1))
-    wanted = users.rows.withColumn("start", F.explode(starts)).select(
-        "user_id", F.explode(positions).alias("position")
+    wanted = (
+        users.rows.withColumn("start", F.explode(starts))
+        .repartition(shuffle_partitions(links.sparkSession), "user_id", "start")
+        .select("user_id", F.explode(positions).alias("position"))
     )
     return lookup(wanted, chart, "position").drop("position")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.models.work_kinds import WORK_KINDS, work_shares
 from forgepulse.operators.accounts import keyed
-from forgepulse.scratch import Snapshot
+from forgepulse.scratch import cached, materialize
 
 
 def segment_users(events: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
@@ -17,18 +17,20 @@ def segment_users(events: DataFrame, segments: int = 5, seed: int = 1) -> DataFr
     weighted by its number of users. Segment 0 pushes most, and the others follow in that order.
     """
     shares = [share.alias(name) for name, share in work_shares().items()]
-    users = Snapshot(keyed(events, "user_id").groupBy("user_id").agg(*shares), users=F.count("*"))
-    if not users.measures["users"]:
-        return users.rows.withColumn("segment", F.lit(0).cast("long"))
-
+    users = materialize(keyed(events, "user_id").groupBy("user_id").agg(*shares))
     features = array_to_vector(F.array(*WORK_KINDS))
-    mixes = users.rows.groupBy(*WORK_KINDS).count().withColumn("features", features)
-    model = KMeans(k=segments, weightCol="count", seed=seed, maxIter=50, tol=2e-3).fit(mixes)
+    with cached(users.groupBy(*WORK_KINDS).count()) as mixes:
+        segments = min(segments, mixes.count())
+        if segments < 2:
+            return users.withColumn("segment", F.lit(0).cast("long"))
+        # Every seeding step finds a new centre, so that many steps find enough among few mixes.
+        means = KMeans(k=segments, initSteps=segments, weightCol="count", seed=seed, tol=2e-3)
+        model = means.fit(mixes.withColumn("features", features))
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = [sorted(centres, reverse=True).index(centre) for centre in centres]
     return (
-        model.transform(users.rows.withColumn("features", features))
+        model.transform(users.withColumn("features", features))
         .withColumn("segment", F.lit(numbers)[F.col("prediction")].cast("long"))
         .drop("features", "prediction")
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.utc import event_date
 from forgepulse.operators.skew import lookup
+from forgepulse.scratch import materialize
 
 BOT_SUFFIX = "[bot]"
 CONTRIBUTION_TYPES = ("PushEvent", "PullRequestEvent")
@@ -24,9 +25,8 @@ def keyed(events: DataFrame, *required: str) -> DataFrame:
             "day": event_date("created_at"),
         }
     )
-    for name in required:
-        rows = rows.where(F.col(name).isNotNull())
-    return rows
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in required)
+    return rows.where(is_complete) if required else rows
 
 
 def has_bot_login() -> Column:
@@ -40,14 +40,18 @@ def declared_bots(events: DataFrame) -> DataFrame:
 
 
 def without_bots(rows: DataFrame, events: DataFrame) -> DataFrame:
-    """Drop the rows whose ``user_id`` is a declared bot according to ``events``."""
-    return lookup(rows, declared_bots(events), "user_id", "left_anti")
+    """Drop the rows whose ``user_id`` is a declared bot according to ``events``.
+
+    The bots are written out first. Knowing their size, Spark broadcasts them if they are few, and
+    the rows need no shuffle; if they are many, it falls back on a join that splits hot keys.
+    """
+    return lookup(rows, materialize(declared_bots(events)), "user_id", "left_anti")
 
 
 def contribution_counts(events: DataFrame) -> DataFrame:
     """``contributions``, pushes and pull request events, per person and repository."""
-    contributions = keyed(events.where(F.col("type").isin(*CONTRIBUTION_TYPES)), "user_id", "repo_id")
-    counts = contributions.groupBy("user_id", "repo_id").agg(F.count("*").alias("contributions"))
+    rows = keyed(events, "user_id", "repo_id").where(F.col("type").isin(*CONTRIBUTION_TYPES))
+    counts = rows.groupBy("user_id", "repo_id").agg(F.count("*").alias("contributions"))
     return without_bots(counts, events)
 
 

@@ -1,17 +1,23 @@
 """The repositories with the most similar users, exactly, even if some users are everywhere.
 
-Pairing up the repositories of each user is quadratic in that user's reach. So users are divided:
+Pairing up the repositories of each user is quadratic in that user's reach. So users go in tiers:
 
 * An ordinary user has at most ``max_reach`` repositories. Pairing those costs a bounded amount of
   work per link.
-* The repositories of wide users are never paired. Repositories with the same set of wide users
-  form a *circle*, and wide users are counted once per pair of circles. Among the repositories of a
-  circle that share nothing else with a given one, the smaller always rank higher, so only the
-  few smallest of each circle can be anyone's best match.
+* The repositories of wider users are never paired. Those with the same set of wider users form a
+  *circle*, and the next tier pairs circles instead.
+* Users who are in too many circles even so go up again, to a tier whose circles are fewer still.
 
-Nobody is left out and nothing is estimated; ``max_reach`` only moves work between the two paths.
+Among the repositories of a circle that share nothing else with a given one, the smaller always
+rank higher, so only the few smallest of each circle can be anyone's best match.
+
+Nobody is left out and nothing is estimated; ``max_reach`` only moves work between the tiers.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +29,24 @@ from forgepulse.session import shuffle_partitions
 MIN_SHARED_USERS = 2
 MAX_ORDINARY_REACH = 200
 
-# The circles of one wide user are compared in this many separate blocks.
+# Each tier takes users of this many times the reach of the one below, so there are few tiers.
+_TIER_GROWTH = 8
+
+# Above the first tier, the circles of one user are compared in this many separate blocks.
 _BLOCKS = 32
+
 _PAIR = ["repo_id", "related_repo_id"]
 _CIRCLE_PAIR = ["circle", "related_circle"]
 
 
+@dataclass(frozen=True)
+class _Tier:
+    """``circle`` per ``part``, a circle of the tier below, and ``shared_users`` per circle pair."""
+
+    circles: DataFrame
+    pairs: DataFrame
+
+
 def most_similar_repos(
     links: DataFrame, top: int, max_reach: int = MAX_ORDINARY_REACH
 ) -> DataFrame:
@@ -37,74 +55,64 @@ def most_similar_repos(
     A match needs at least two shared users. Equal similarities go by the smaller id. The links are
     read several times, so they should be materialized.
     """
-    reach = links.groupBy("user_id").agg(F.count("*").alias("reach"))
-    wide_users = Snapshot(reach.where(F.col("reach") > max_reach), users=F.count("*"))
     sizes = links.groupBy("repo_id").agg(F.count("*").alias("size"))
+    ordinary, wider = _split_by_reach(links.withColumnRenamed("repo_id", "circle"), max_reach)
+    tiers = _tiers_of(wider, max_reach)
 
-    if wide_users.measures["users"]:
-        pairs = _pair_up(lookup(links, wide_users.rows, "user_id", "left_anti"))
-        pairs = _add_wide_users(pairs, lookup(links, wide_users.rows, "user_id"), sizes, top)
-    else:
-        pairs = _pair_up(links)
+    pairs = _close_pairs(_pair_in_lists(ordinary), tiers).toDF(*_PAIR, "shared_users")
+    matches = [lookup(lookup(pairs, sizes, "repo_id"), _as_related(sizes), "related_repo_id")]
+    repos = sizes.withColumn("circle", F.col("repo_id"))
+    for number, tier in enumerate(tiers, start=1):
+        repos = materialize(_move_up(repos, "circle", tier))
+        matches.append(_best_in_circles(_close_pairs(tier.pairs, tiers[number:]), repos, top))
 
-    matches = _describe_both(pairs.where(F.col("shared_users") >= MIN_SHARED_USERS), sizes)
-    return _best(matches, ["repo_id"], top).select(
+    return _best(_merged(matches), ["repo_id"], top).select(
         "repo_id", "position", "related_repo_id", "shared_users", "similarity"
     )
 
 
-def _pair_up(ordinary_links: DataFrame) -> DataFrame:
-    """``shared_users`` per ordered pair of repositories. Each pair is shuffled in one order only."""
-    repos = F.sort_array(F.collect_list("repo_id")).alias("repos")
-    later_repos = F.slice("repos", F.col("index") + 2, F.size("repos"))
-    counted = (
-        ordinary_links.groupBy("user_id")
-        .agg(repos)
-        .select("repos", F.posexplode("repos").alias("index", "low"))
-        .select("low", F.explode(later_repos).alias("high"))
-        .groupBy("low", "high")
-        .agg(F.count("*").alias("shared_users"))
+def _split_by_reach(members: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The (user, circle) rows of users with at most ``limit`` circles, and of the rest, if any."""
+    reach = members.groupBy("user_id").count()
+    wide = Snapshot(reach.where(F.col("count") > limit), users=F.count("*"))
+    if not wide.measures["users"]:
+        return members, None
+    return (
+        lookup(members, wide.rows, "user_id", "left_anti"),
+        lookup(members, wide.rows, "user_id", "left_semi"),
     )
-    both_orders = F.stack(F.lit(2), "low", "high", "high", "low").alias(*_PAIR)
-    return counted.select(both_orders, "shared_users")
 
 
-def _add_wide_users(
-    pairs: DataFrame, wide_links: DataFrame, sizes: DataFrame, top: int
-) -> DataFrame:
-    """Count wide users into ``pairs``, and add the pairs that may win through them alone."""
+def _tiers_of(members: DataFrame | None, limit: int) -> list[_Tier]:
     # A circle is named by a 128-bit digest of its users, so no list of users is ever collected.
-    digest = F.struct(*[F.bit_xor(F.xxhash64("user_id", F.lit(half))).alias(half) for half in "ab"])
-    repos = materialize(
-        wide_links.groupBy("repo_id").agg(digest.alias("circle")).join(sizes, "repo_id")
-    )
-    members = lookup(wide_links, repos, "repo_id").select("circle", "user_id").distinct()
-    overlaps = materialize(_circle_overlaps(materialize(members)))
-
-    # One more than ``top`` is kept throughout, since a repository may find itself among them.
-    smallest = first_per_group(repos, ["circle"], ["size", "repo_id"], top + 1).drop("position")
-    close_circles = overlaps.where(F.col("shared_users") >= MIN_SHARED_USERS)
-    offers = lookup(close_circles, _as_related(smallest), "related_circle")
-    offers = first_per_group(
-        offers, ["circle", "shared_users"], ["related_size", "related_repo_id"], top + 1
-    )
-    alike = ["circle", "size"]
-    best_offers = _best(lookup(repos.select(*alike).distinct(), offers, "circle"), alike, top + 1)
-    added = lookup(repos, best_offers, alike).where(F.col("repo_id") != F.col("related_repo_id"))
-
-    candidates = (
-        pairs.union(added.select(*_PAIR, F.lit(0)))
-        .groupBy(*_PAIR)
-        .agg(F.sum("shared_users").alias("ordinary_users"))
-    )
-    circles = _describe_both(candidates, repos.drop("size"), "left")
-    shared = F.col("ordinary_users") + F.coalesce("shared_users", F.lit(0))
-    return lookup(circles, overlaps, _CIRCLE_PAIR, "left").select(
-        *_PAIR, shared.alias("shared_users")
+    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "user_id")).alias(half) for half in "ab"])
+    tiers = []
+    while members is not None:
+        limit = (limit + 1) * _TIER_GROWTH
+        parts = members.withColumnRenamed("circle", "part")
+        circles = materialize(parts.groupBy("part").agg(digest.alias("circle")))
+        merged = materialize(lookup(parts, circles, "part").select("user_id", "circle").distinct())
+        own, members = _split_by_reach(merged, limit)
+        tiers.append(_Tier(circles, materialize(_pair_in_blocks(own))))
+    return tiers
+
+
+def _pair_in_lists(members: DataFrame) -> DataFrame:
+    """``shared_users`` of different circles, for users with few. Each pair is shuffled once."""
+    later_circles = F.slice("circles", F.col("index") + 2, F.size("circles"))
+    counted = (
+        members.groupBy("user_id")
+        .agg(F.sort_array(F.collect_list("circle")).alias("circles"))
+        .select("circles", F.posexplode("circles").alias("index", "low"))
+        .select("low", F.explode(later_circles).alias("high"))
+        .groupBy("low", "high")
+        .agg(F.count("*").alias("shared_users"))
     )
+    both_orders = F.stack(F.lit(2), "low", "high", "high", "low").alias(*_CIRCLE_PAIR)
+    return counted.select(both_orders, "shared_users")
 
 
-def _circle_overlaps(members: DataFrame) -> DataFrame:
+def _pair_in_blocks(members: DataFrame) -> DataFrame:
     """``shared_users`` of each two circles that have any, a circle with itself included."""
     partitions = shuffle_partitions(members.sparkSession)
     own_block = F.pmod(F.hash("circle"), F.lit(_BLOCKS))
@@ -122,16 +130,57 @@ def _circle_overlaps(members: DataFrame) -> DataFrame:
     )
 
 
-def _as_related(repos: DataFrame) -> DataFrame:
-    return repos.toDF(*[f"related_{name}" for name in repos.columns])
+def _close_pairs(pairs: DataFrame, higher_tiers: Sequence[_Tier]) -> DataFrame:
+    """Add the users that pairs share in higher tiers, and keep the pairs that then have enough."""
+    above = ["above", "related_above"]
+    rows = pairs.withColumns(dict(zip(above, map(F.col, _CIRCLE_PAIR))))
+    for tier in higher_tiers:
+        for column in above:
+            rows = _move_up(rows, column, tier, "left")
+        rows = (
+            lookup(rows, tier.pairs.toDF(*above, "more"), above, "left")
+            .withColumn("shared_users", F.col("shared_users") + F.coalesce("more", F.lit(0)))
+            .drop("more")
+        )
+    return rows.where(F.col("shared_users") >= MIN_SHARED_USERS).select(*pairs.columns)
+
+
+def _move_up(rows: DataFrame, column: str, tier: _Tier, how: str = "inner") -> DataFrame:
+    """Replace the circles in a column with those of the next tier that they are part of."""
+    found = lookup(rows, tier.circles.toDF(column, "whole"), column, how)
+    return found.drop(column).withColumnRenamed("whole", column)
+
+
+def _best_in_circles(close_circles: DataFrame, repos: DataFrame, top: int) -> DataFrame:
+    """Each repository's best matches if no users of lower tiers were shared."""
+    # A repository may find itself among the best, so one more is kept throughout.
+    keep = top + 1
+    smallest = first_per_group(repos, ["circle"], ["size", "repo_id"], keep).drop("position")
+    offers = first_per_group(
+        lookup(close_circles, _as_related(smallest), "related_circle"),
+        ["circle", "shared_users"],
+        ["related_size", "related_repo_id"],
+        keep,
+    )
+    alike = ["circle", "size"]
+    best = _best(lookup(repos.select(*alike).distinct(), offers, "circle"), alike, keep)
+    return lookup(repos, best, alike).where(F.col("repo_id") != F.col("related_repo_id"))
 
 
-def _describe_both(pairs: DataFrame, repos: DataFrame, how: str = "inner") -> DataFrame:
-    described = lookup(pairs, repos, "repo_id", how)
-    return lookup(described, _as_related(repos), "related_repo_id", how)
+def _merged(matches: Sequence[DataFrame]) -> DataFrame:
+    """The matches of all tiers. A winning pair is counted in full by the lowest that offers it."""
+    if len(matches) == 1:
+        return matches[0]
+    key = [*_PAIR, "size", "related_size"]
+    offered = reduce(DataFrame.union, [rows.select(*key, "shared_users") for rows in matches])
+    return offered.groupBy(*key).agg(F.max("shared_users").alias("shared_users"))
+
+
+def _as_related(repos: DataFrame) -> DataFrame:
+    return repos.toDF(*[f"related_{name}" for name in repos.columns])
 
 
-def _best(matches: DataFrame, group: list[str], count: int) -> DataFrame:
+def _best(matches: DataFrame, group: Sequence[str], count: int) -> DataFrame:
     either = F.col("size") + F.col("related_size") - F.col("shared_users")
     scored = matches.withColumn("similarity", F.col("shared_users") / either)
     return first_per_group(scored, group, [F.desc("similarity"), "related_repo_id"], count)

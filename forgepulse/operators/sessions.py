@@ -1,12 +1,11 @@
 """Work sessions: a user's events that follow each other by at most a given pause.
 
-Events are first folded into spans, one per user and time slot as long as the pause. No session
-can break inside such a slot, and a user has only so many slots a day, so the window that strings
-spans together stays small even for an account that makes a third of all events.
+Sessions are built from *spans*: rows with ``user_id``, ``started_at``, ``ended_at`` and ``events``
+that are known to hold no break. A span can be one event, one session found earlier, or all of a
+user's events in a time slot as long as the pause. A day has only so many slots, which keeps the
+window over a user's spans small even for an account that makes a third of all events.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,16 +14,15 @@ from forgepulse.functions.utc import shifted, time_slot
 SESSION_PAUSE_SECONDS = 30 * 60
 
 
-def event_spans(
-    events: DataFrame, pause: int, also_by: Sequence[str] = (), measures: Sequence[Column] = ()
-) -> DataFrame:
-    """``started_at``, ``ended_at`` and ``events`` per ``user_id`` and ``slot``."""
-    slot = time_slot("created_at", pause).alias("slot")
-    return events.groupBy("user_id", slot, *also_by).agg(
-        F.min("created_at").alias("started_at"),
-        F.max("created_at").alias("ended_at"),
-        F.count("*").alias("events"),
-        *measures,
+def as_spans(events: DataFrame, pause: int) -> DataFrame:
+    """Each timed event as a span of its own, with the ``slot`` that it falls in."""
+    return events.withColumns(
+        {
+            "slot": time_slot("created_at", pause),
+            "started_at": F.col("created_at"),
+            "ended_at": F.col("created_at"),
+            "events": F.lit(1),
+        }
     )
 
 
@@ -37,6 +35,11 @@ def span_totals() -> list[Column]:
     ]
 
 
+def fold_slots(spans: DataFrame) -> DataFrame:
+    """One span per user and slot."""
+    return spans.groupBy("user_id", "slot").agg(*span_totals())
+
+
 def number_sessions(spans: DataFrame, pause: int) -> DataFrame:
     """Give each span the ``session_no`` of its session, from 1 per user. Spans may overlap."""
     in_time = Window.partitionBy("user_id").orderBy("started_at")
@@ -50,6 +53,6 @@ def number_sessions(spans: DataFrame, pause: int) -> DataFrame:
 
 
 def merge_spans(spans: DataFrame, pause: int) -> DataFrame:
-    """Join spans, or sessions found earlier, into whole sessions."""
+    """Join spans into whole sessions."""
     numbered = number_sessions(spans, pause)
     return numbered.groupBy("user_id", "session_no").agg(*span_totals()).drop("session_no")

@@ -1,10 +1,21 @@
-"""Joins in which one account or repository may hold a large share of the rows."""
+"""Joins and windows in which one account or repository may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key with more rows than this is not left to one task.
+HOT_KEY_ROWS = 200_000
+
+# Any key beyond so many of the largest holds less than a ten-thousandth of the rows.
+_MAX_HOT_KEYS = 10_000
+
+# Keys are counted in a sample that holds about this many rows of a barely hot one.
+_SAMPLED_ROWS_PER_HOT_KEY = 50
+
+Transformation = Callable[[DataFrame], DataFrame]
+
 
 def lookup(
     facts: DataFrame, details: DataFrame, key: str | Sequence[str], how: str = "inner"
@@ -23,3 +34,25 @@ def lookup(
         .join(details.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how)
         .drop("_key_hash")
     )
+
+
+def split_hot_keys(
+    rows: DataFrame,
+    key: str,
+    direct: Transformation,
+    divided: Transformation,
+    hot_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Apply ``divided`` to the rows of hot integer keys and ``direct`` to all others.
+
+    Both must compute the same thing: ``direct`` cheaply, with each key in one task, ``divided``
+    with more shuffles but never a whole key in one place. A sample only chooses the route.
+    """
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    sampled = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
+    hot = sampled.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count"))
+    values = ", ".join(str(row[key]) for row in hot.limit(_MAX_HOT_KEYS).collect())
+    if not values:
+        return direct(rows)
+    is_hot = F.expr(f"{key} IS NOT NULL AND {key} IN ({values})")
+    return direct(rows.where(~is_hot)).unionByName(divided(rows.where(is_hot)))

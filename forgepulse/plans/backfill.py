@@ -10,12 +10,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.functions.filters import date_in
 from forgepulse.periods import Period
 from forgepulse.plans.daily import Warehouse, activity_from_lines
 from forgepulse.plans.load_log import LoadLog
+from forgepulse.schemas import DATE, TEXT, record
 from forgepulse.scratch import scratch_path
+from forgepulse.session import local_rows
 from forgepulse.sources.raw_area import RawArea
-from forgepulse.warehouse.tables import scratch_namespace, value_in
+from forgepulse.warehouse.catalog import scratch_namespace
 
 
 class MissingArchive(LookupError):
@@ -54,7 +57,7 @@ class Loader:
         """
         pending = set(period.dates()) - set(skip) - self.log.finished_dates()
         if pending and lines is not None:
-            self.raw.land(lines.where(value_in("archive_date", pending)))
+            self.raw.land(lines.where(date_in("archive_date", pending)))
         available = pending.intersection(self.raw.dates())
         self._load(available)
         return Outcome(sorted(available), sorted(pending - available))
@@ -82,6 +85,18 @@ class Loader:
         self._load(dates)
         return sorted(dates)
 
+    def describe(self, outcome: Outcome) -> DataFrame:
+        """Each ``logical_date`` of a backfill with its ``status`` and its rows in both tables."""
+        statuses = [(day, "loaded") for day in outcome.loaded]
+        statuses += [(day, "no_input") for day in outcome.without_input]
+        pending = local_rows(self.raw.spark, statuses, record(archive_date=DATE, status=TEXT))
+        stored = self.warehouse.tally("archive_date").where(date_in("archive_date", outcome.loaded))
+        return (
+            pending.join(stored.drop("rollup_events"), "archive_date", "left")
+            .withColumnRenamed("archive_date", "logical_date")
+            .fillna(0)
+        )
+
     def _load(self, dates: set[date]) -> None:
         if dates:
             self.warehouse.replace(dates, activity_from_lines(self.raw.lines(dates)))

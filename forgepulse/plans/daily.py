@@ -1,6 +1,6 @@
 """The daily load: one input, and two tables that are appended to."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,6 +13,7 @@ from forgepulse.schemas import DATE
 from forgepulse.scratch import cached
 from forgepulse.sources.archives import read_archives
 from forgepulse.sources.events import parse_events
+from forgepulse.warehouse.catalog import partition_columns
 from forgepulse.warehouse.tables import (
     ACTIVE_USERS,
     GENERAL_ACTIVITY,
@@ -20,7 +21,6 @@ from forgepulse.warehouse.tables import (
     Layout,
     Storage,
     Table,
-    value_in,
 )
 
 
@@ -29,6 +29,11 @@ def activity_from_lines(lines: DataFrame) -> DataFrame:
     return general_activity(parse_events(lines, ACTIVITY_FIELDS), keep=["archive_date"])
 
 
+def by_archive_date(layout: Layout) -> Layout:
+    """A layout whose partitions are subdivided by the archive date that brought each row."""
+    return layout.also_partitioned_by("archive_date", DATE)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The event-level table and the per-user daily counts, which are loaded together.
@@ -52,10 +57,10 @@ class Warehouse:
         storage: Storage = PARQUET,
     ) -> "Warehouse":
         """Open both tables by name, creating them if absent."""
+        by_archive = by_archive or "archive_date" in partition_columns(spark, activity_table)
 
         def table(name: str, layout: Layout) -> Table:
-            if by_archive:
-                layout = layout.also_partitioned_by("archive_date", DATE)
+            layout = by_archive_date(layout) if by_archive else layout
             return Table.create(spark, name, layout, storage)
 
         return cls(table(activity_table, GENERAL_ACTIVITY), table(users_table, ACTIVE_USERS))
@@ -89,15 +94,13 @@ class Warehouse:
             self.users.append(counts.drop(*unstored))
         return events
 
-    def replace(self, archive_dates: Iterable[date], activity: DataFrame) -> int:
+    def replace(self, archive_dates: Collection[date], activity: DataFrame) -> None:
         """Replace all that some archive dates brought, on whichever days, with their activity."""
         if not self.by_archive:
             raise ValueError("only tables that were created by archive can replace archive dates")
-        theirs = value_in("archive_date", archive_dates)
         with cached(activity), cached(active_users(activity, ["archive_date"])) as counts:
-            events = self.activity.replace_where(theirs, activity)
-            self.users.replace_where(theirs, counts)
-        return events
+            for table, rows in ((self.activity, activity), (self.users, counts)):
+                table.replace_dates("archive_date", archive_dates, table.check(rows))
 
     def tally(self, *keys: str) -> DataFrame:
         """What both tables hold per key: ``activity_rows``, ``rollup_rows``, ``rollup_events``."""
@@ -134,16 +137,10 @@ def run_daily(
     *,
     by_archive: bool = False,
     storage: Storage = PARQUET,
-    partitions: int | None = None,
 ) -> Warehouse:
-    """Append the events of an archive file, glob or folder, and their counts, to two tables.
-
-    One task unzips a file. If the input is a single large object, ``partitions`` spreads its
-    lines over that many tasks before they are parsed.
-    """
+    """Append the events of an archive file, glob or folder, and their counts, to two tables."""
     warehouse = Warehouse.open(
         spark, activity_table, users_table, by_archive=by_archive, storage=storage
     )
-    lines = read_archives(spark, input_file)
-    warehouse.append(activity_from_lines(lines.repartition(partitions) if partitions else lines))
+    warehouse.append(activity_from_lines(read_archives(spark, input_file)))
     return warehouse

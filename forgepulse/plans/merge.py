@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.functions.filters import date_in
 from forgepulse.operators.activity import active_users, sum_user_counts
 from forgepulse.plans.daily import activity_from_lines
 from forgepulse.schemas import DATE, INSTANT, INTEGER, TEXT, record
-from forgepulse.scratch import cached
+from forgepulse.scratch import Snapshot, cached
 from forgepulse.sources.events import parse_events
 from forgepulse.warehouse.journal import Journal
-from forgepulse.warehouse.tables import Layout, Table, value_in
+from forgepulse.warehouse.tables import Layout, Table
 
 LATEST_EVENTS = Layout(
     record(
@@ -55,7 +56,7 @@ def merge_archives(table: Table, lines: DataFrame) -> list[date]:
     """
     journal = Journal(table)
     merged = {date.fromisoformat(day) for day in journal.progress.get("archive_dates", [])}
-    fresh = lines.where(~value_in("archive_date", merged))
+    fresh = lines.where(~date_in("archive_date", merged))
     with cached(active_users(activity_from_lines(fresh), ["archive_date"])) as counts:
         added = {day for (day,) in counts.select("archive_date").distinct().collect()}
         if added:
@@ -88,18 +89,18 @@ def upsert_events(table: Table, lines: DataFrame, source: str, download_no: int)
             "line AS tie_break",
         )
     )
-    with cached(_newest(versions)) as offered:
-        # An id can move to another archive date, so its old partition is rewritten as well.
-        matched = table.read().join(offered, "event_id", "left_semi")
-        dates = journal.partitions_of(matched.unionByName(offered))
-        journal.rewrite(
-            dates,
-            lambda stored: _newest(
-                stored.withColumn("tie_break", F.lit(0)).unionByName(
-                    offered.withColumn("tie_break", F.lit(1))
-                )
-            ),
-        )
+    offered = Snapshot(_newest(versions), first=F.min("event_id"), last=F.max("event_id"))
+
+    def merged(stored: DataFrame) -> DataFrame:
+        replacements = offered.rows.withColumn("tie_break", F.lit(1))
+        return _newest(stored.withColumn("tie_break", F.lit(0)).unionByName(replacements))
+
+    # An id can move to another archive date, so its old partition is rewritten as well. Files are
+    # ordered by id, so the search for it skips those outside the range of the offered ids.
+    in_range = F.col("event_id").between(offered.measures["first"], offered.measures["last"])
+    matched = table.read().where(in_range).join(offered.rows, "event_id", "left_semi")
+    journal.rewrite(journal.partitions_of(matched.unionByName(offered.rows)), merged)
+    offered.discard()
 
 
 def _newest(versions: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Validation before loading: good lines become typed events, the rest is set aside with a reason."""
+"""Validation before loading: good lines become events, the rest is set aside with a reason."""
 
 from dataclasses import dataclass
 
@@ -30,7 +30,7 @@ def with_verdict(lines: DataFrame) -> DataFrame:
     """Add the event fields and the first ``verdict`` that applies to (file_name, line) rows."""
     judged = with_record(lines).withColumn(
         "verdict",
-        F.when(hourly_file_date("file_name").isNull(), "bad_file_name")
+        F.when(hourly_file_date(F.col("file_name")).isNull(), "bad_file_name")
         .when(is_blank(F.col("line")), "blank")
         .when(F.col("record").isNull(), "malformed")
         .when(F.col("record.created_at").isNull(), "missing_time"),

@@ -12,14 +12,13 @@ from forgepulse.plans.daily import activity_from_lines, run_daily
 from forgepulse.plans.merge import LATEST_EVENTS, upsert_events
 from forgepulse.plans.quarantine import validate_lines
 from forgepulse.reports.busiest import activity_report
-from forgepulse.schemas import DATE, TEXT, record
 from forgepulse.scratch import cached, scratch_path
-from forgepulse.session import local_rows
 from forgepulse.sources.archives import read_hourly_files
 from forgepulse.sources.datasets import ARCHIVE_LINES, LOAD_RUNS, REFETCHED_LINES, STORED_ACTIVITY
-from forgepulse.sources.downloads import hourly_lines, restore_hourly_files
+from forgepulse.sources.downloads import downloaded_lines, hourly_lines, restore_hourly_files
 from forgepulse.sources.raw_area import RawArea
-from forgepulse.warehouse.tables import GENERAL_ACTIVITY, scratch_namespace, scratch_table
+from forgepulse.warehouse.catalog import scratch_namespace
+from forgepulse.warehouse.tables import GENERAL_ACTIVITY, scratch_table
 
 
 def daily_load_general_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +62,7 @@ def backfill_pending_dates(
     if end is not None and end >= start:
         done = succeeded_dates(LOAD_RUNS.read(spark, data_dir))
         outcome = loader.backfill(Period(start, end), lines, skip=done)
-
-    statuses = [(day, "loaded") for day in outcome.loaded]
-    statuses += [(day, "no_input") for day in outcome.without_input]
-    pending = local_rows(spark, statuses, record(logical_date=DATE, status=TEXT))
-    stored = loader.warehouse.tally("archive_date").withColumnRenamed("archive_date", "logical_date")
-    return pending.join(stored, "logical_date", "left").drop("rollup_events").fillna(0)
+    return loader.describe(outcome)
 
 
 def reload_refetched_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +89,7 @@ def monthly_activity_report(
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every downloaded line, and count the verdicts of each file."""
-    lines = ARCHIVE_LINES.read(spark, data_dir)
+    lines = downloaded_lines(spark, data_dir)
     return validate_lines(lines, scratch_path(spark, "validated")).verdict_counts()
 
 

@@ -19,7 +19,9 @@ def reconcile(activity: DataFrame, user_counts: DataFrame) -> DataFrame:
     counted = user_counts.select("day", "event_type", F.col("count").alias("counted_events"))
     measures = ["activity_rows", "distinct_rows", "counted_events"]
     surplus = F.col("activity_rows") - F.col("counted_events")
-    status = F.when(surplus > 0, "more_activity").when(surplus < 0, "more_counted").otherwise("match")
+    status = (
+        F.when(surplus > 0, "more_activity").when(surplus < 0, "more_counted").otherwise("match")
+    )
     return (
         stored.unionByName(counted, allowMissingColumns=True)
         .groupBy("day", "event_type")
@@ -30,7 +32,7 @@ def reconcile(activity: DataFrame, user_counts: DataFrame) -> DataFrame:
 
 
 def payload_key_drift(events: DataFrame) -> DataFrame:
-    """Per event type and payload key: how common the key is, and when it was first and last seen."""
+    """Per event type and payload key: how common it is, and when it was first and last seen."""
     keys = (
         events.select("type", "archive_date", F.explode("payload"))
         .groupBy(F.col("type").alias("event_type"), F.col("key").alias("payload_key"))

@@ -30,7 +30,9 @@ def hourly_volume(events: DataFrame, period: Period) -> DataFrame:
 def missing_hours(events: DataFrame, period: Period) -> DataFrame:
     """Each UTC ``day`` and ``hour`` of a period in which no event was created."""
     empty = hourly_volume(events, period).where(F.col("events") == 0)
-    return empty.select(event_date("hour_start").alias("day"), event_hour("hour_start").alias("hour"))
+    return empty.select(
+        event_date("hour_start").alias("day"), event_hour("hour_start").alias("hour")
+    )
 
 
 def volume_anomalies(events: DataFrame, period: Period, factor: float = 2.0) -> DataFrame:

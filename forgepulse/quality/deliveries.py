@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.functions.filters import date_in
 from forgepulse.functions.utc import HOURS_PER_DAY, epoch_hour, epoch_hour_at
 from forgepulse.operators.accounts import keyed
 from forgepulse.sources.events import parse_events
-from forgepulse.warehouse.tables import value_in
 
 _DELIVERY_ORDER = (
     "archive_date",
@@ -79,7 +79,7 @@ def download_differences(first: DataFrame, second: DataFrame) -> DataFrame:
     """
     dates = [day for (day,) in second.select("archive_date").distinct().collect()]
     lines = (
-        first.where(value_in("archive_date", dates))
+        first.where(date_in("archive_date", dates))
         .select("archive_date", "line", F.lit(True).alias("is_first"))
         .union(second.select("archive_date", "line", F.lit(False)))
     )

@@ -10,7 +10,8 @@ WITH files AS (
 ), runs AS (
     SELECT hour_start,
            hour_start - to_hours(row_number() OVER (ORDER BY hour_start)) AS outage,
-           hour_start IN (SELECT hour_start FROM files WHERE source = 'refetched_lines') AS recovered
+           hour_start IN (SELECT hour_start FROM files WHERE source = 'refetched_lines')
+               AS recovered
     FROM missing
 )
 SELECT min(hour_start) AS first_hour,

@@ -37,10 +37,18 @@ _SHARED_SQL = (
 
 def ready_made_queries() -> dict[str, Query]:
     """Every query by name. Each takes a session and the folder that holds the data sets."""
-    modules = [import_module(f"forgepulse.{package}.queries") for package in PACKAGES]
+    return {
+        name: query
+        for package in PACKAGES
+        for name, query in queries_of(f"forgepulse.{package}").items()
+    }
+
+
+def queries_of(package: str) -> dict[str, Query]:
+    """The queries of one package by name."""
+    module = import_module(f"{package}.queries")
     return {
         name: value
-        for module in modules
         for name, value in vars(module).items()
         if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
     }

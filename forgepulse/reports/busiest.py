@@ -7,7 +7,7 @@ Weekdays are ranked by total, which favours those that a month has five of. For
 see ``dashboard.weekday_daily_means``.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,14 +22,15 @@ def activity_report(
     activity: DataFrame,
     period: Period | None = None,
     top: int | None = 1,
-    questions: Iterable[str] = QUESTIONS,
+    questions: Sequence[str] = QUESTIONS,
 ) -> DataFrame:
     """The winning ``answer`` and its ``events`` per ``question`` and ``event_type``.
 
     All questions share one scan: they are answered from the counts per date and event type.
     """
     timed = activity.where(period.covers() if period else F.col("created_at").isNotNull())
-    daily = timed.groupBy(event_date("created_at").alias("date"), "event_type").count()
+    types = ["event_type"] if any(name.endswith("_by_event") for name in questions) else []
+    daily = timed.groupBy(event_date("created_at").alias("date"), *types).count()
     totals = (
         daily.select(F.inline(F.array(*map(_candidate, questions))), "count")
         .groupBy("question", "event_type", "answer")
@@ -38,10 +39,13 @@ def activity_report(
     if top is None:
         return totals
     contest = Window.partitionBy("question", "event_type").orderBy(F.desc("events"))
-    return totals.withColumn("rank", F.rank().over(contest)).where(F.col("rank") <= top).drop("rank")
+    ranked = totals.withColumn("rank", F.rank().over(contest))
+    return ranked.where(F.col("rank") <= top).drop("rank")
 
 
-def busiest_day(activity: DataFrame, period: Period | None = None, top: int | None = 1) -> DataFrame:
+def busiest_day(
+    activity: DataFrame, period: Period | None = None, top: int | None = 1
+) -> DataFrame:
     """The ``day`` with the most ``events``."""
     return activity_report(activity, period, top, ["day"]).selectExpr("answer AS day", "events")
 

@@ -19,7 +19,7 @@ _TICKET = ["repo_id", "number"]
 
 
 def commit_authors(events: DataFrame) -> DataFrame:
-    """Each author's distinct commits and where they were pushed. ASCII case in emails is ignored."""
+    """Each author's distinct commits and where they were pushed, by email in ASCII lower case."""
     email = F.translate("commit.author.email", string.ascii_uppercase, string.ascii_lowercase)
     commits = (
         keyed(events.where(F.col("type") == "PushEvent"))

@@ -1,58 +1,69 @@
 """A dated history of each user's login and avatar.
 
-Changes are found within each day first. One summary row per user and day then settles whether the
-day's first identity is new and how many versions came before, so even an account that changes with
-every event is never sorted in one task.
+Most users' events are sorted in one piece. Those of a very active user are cut into days. One
+summary row per day then settles whether the day's first identity is new and how many versions came
+before, so even an account that changes with every event is never sorted in one task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forgepulse.operators.accounts import keyed
 from forgepulse.operators.ranking import sum_before
+from forgepulse.operators.skew import HOT_KEY_ROWS, split_hot_keys
 
 _USER_DAY = ["user_id", "day"]
 
 
-def identity_history(events: DataFrame) -> DataFrame:
+def identity_history(events: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """One row per ``version`` of a user's login and avatar, valid until the next one begins.
 
     Of several identities at one instant the greatest counts. Going back to an earlier identity
-    starts a new version.
+    starts a new version. ``hot_rows`` has no effect on the result.
     """
-    runs = _runs_within_days(events)
-    run_no, carried_over = F.col("run_no"), F.col("carried_over")
+    sightings = keyed(events, "user_id", "actor.login", "created_at").select(
+        *_USER_DAY,
+        F.col("created_at").alias("valid_from"),
+        F.struct(F.col("actor.login").alias("username"), "actor.avatar_url").alias("identity"),
+    )
+    versions = split_hot_keys(
+        sightings, "user_id", lambda rows: _runs(rows, ["user_id"]), _versions_by_day, hot_rows
+    )
+    return versions.select("user_id", "version", "identity.*", "valid_from", "valid_to")
+
+
+def _runs(sightings: DataFrame, within: list[str]) -> DataFrame:
+    """The stretches with one identity within each group, numbered from 1 as ``version``."""
+    in_time = Window.partitionBy(*within).orderBy("valid_from")
+    greatest_first = in_time.orderBy("valid_from", F.desc("identity"))
+
+    def changes(rows: DataFrame, column: str, window: WindowSpec) -> DataFrame:
+        is_repeat = F.col(column).eqNullSafe(F.lag(column).over(window))
+        return rows.withColumn("is_repeat", is_repeat).where("NOT is_repeat")
+
+    instants = changes(sightings, "valid_from", greatest_first)
+    return changes(instants, "identity", in_time).select(
+        *within,
+        F.row_number().over(in_time).cast("long").alias("version"),
+        "identity",
+        "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"),
+    )
+
+
+def _versions_by_day(sightings: DataFrame) -> DataFrame:
+    instants = sightings.groupBy(*_USER_DAY, "valid_from").agg(F.max("identity").alias("identity"))
+    runs = _runs(instants, _USER_DAY)
+    run_no, carried_over = F.col("version"), F.col("carried_over")
     return (
         runs.join(_link_days(runs), _USER_DAY)
         .where(run_no > carried_over)
         .select(
             "user_id",
             (F.col("versions_before") + run_no - carried_over).alias("version"),
-            "identity.username",
-            "identity.avatar_url",
+            "identity",
             "valid_from",
-            F.coalesce("next_run_from", "next_change_after_day").alias("valid_to"),
-        )
-    )
-
-
-def _runs_within_days(events: DataFrame) -> DataFrame:
-    """The stretches of each user's day with one identity, numbered from 1 as ``run_no``."""
-    identity = F.struct(F.col("actor.login").alias("username"), F.col("actor.avatar_url"))
-    instants = (
-        keyed(events, "user_id", "actor.login", "created_at")
-        .groupBy(*_USER_DAY, F.col("created_at").alias("valid_from"))
-        .agg(F.max(identity).alias("identity"))
-    )
-    in_day = Window.partitionBy(*_USER_DAY).orderBy("valid_from")
-    return (
-        instants.withColumn("previous", F.lag("identity").over(in_day))
-        .where(~F.col("identity").eqNullSafe(F.col("previous")))
-        .withColumns(
-            {
-                "run_no": F.row_number().over(in_day),
-                "next_run_from": F.lead("valid_from").over(in_day),
-            }
+            F.coalesce("valid_to", "next_change_after_day").alias("valid_to"),
         )
     )
 
@@ -61,21 +72,15 @@ def _link_days(runs: DataFrame) -> DataFrame:
     """Per user and day: is its first run carried over (1 or 0), and what lies before and after."""
     days = runs.groupBy(*_USER_DAY).agg(
         F.count("*").alias("runs"),
-        F.min_by("identity", "run_no").alias("first_identity"),
-        F.max_by("identity", "run_no").alias("last_identity"),
+        F.min_by("identity", "version").alias("first_identity"),
+        F.max_by("identity", "version").alias("last_identity"),
         F.min("valid_from").alias("first_run_from"),
-        F.min("next_run_from").alias("second_run_from"),
+        F.min("valid_to").alias("second_run_from"),
     )
     forwards = Window.partitionBy("user_id").orderBy("day")
-    later_days = (
-        Window.partitionBy("user_id")
-        .orderBy(F.desc("day"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    later_days = forwards.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     unchanged = F.col("first_identity").eqNullSafe(F.lag("last_identity").over(forwards))
-    first_change = F.when(F.col("carried_over") == 1, F.col("second_run_from")).otherwise(
-        F.col("first_run_from")
-    )
+    first_change = F.expr("if(carried_over = 1, second_run_from, first_run_from)")
     return (
         days.withColumn("carried_over", unchanged.cast("int"))
         .withColumn("versions", F.col("runs") - F.col("carried_over"))

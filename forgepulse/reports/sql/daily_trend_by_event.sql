@@ -12,7 +12,8 @@ WITH counts AS (
     GROUP BY ALL
 )
 SELECT *,
-       CASE WHEN day >= '2022-04-07' THEN avg(events) OVER (in_time ROWS 6 PRECEDING) END AS mean_7d,
+       CASE WHEN day >= '2022-04-07' THEN avg(events) OVER (in_time ROWS 6 PRECEDING) END
+           AS mean_7d,
        events / nullif(lag(events, 7) OVER in_time, 0) - 1 AS week_change
 FROM series
 WINDOW in_time AS (PARTITION BY event_type ORDER BY day)

@@ -1,7 +1,8 @@
 SELECT repo_id,
        try_cast(payload['number'] AS BIGINT) AS number,
        payload['action'] AS action,
-       json_extract(try_cast(payload['pull_request'] AS JSON), '$.merged')::VARCHAR = 'true' AS merged,
+       json_extract(try_cast(payload['pull_request'] AS JSON), '$.merged')::VARCHAR = 'true'
+           AS merged,
        created_at
 FROM timeline
 WHERE event_type = 'PullRequestEvent' AND repo_id IS NOT NULL AND created_at IS NOT NULL

@@ -13,7 +13,8 @@ SELECT repo_id,
        count(DISTINCT user_id) AS starred,
        count(DISTINCT user_id) FILTER (fork_at IS NOT NULL) AS forked,
        count(DISTINCT user_id) FILTER (
-           event_type = 'PullRequestEvent' AND payload['action'] = 'opened' AND created_at >= fork_at
+           event_type = 'PullRequestEvent' AND payload['action'] = 'opened'
+           AND created_at >= fork_at
        ) AS pulled
 FROM forked
 GROUP BY repo_id

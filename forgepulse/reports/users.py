@@ -1,7 +1,7 @@
 """Reports on developers. A user is an actor id, whatever its login was at the time.
 
-One account can make a third of all events, so events are always folded into days or time slots
-before a window looks at one user's rows.
+One account can make a third of all events, so such an account's events are always folded into
+days or time slots before a window looks at them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,11 +11,12 @@ from forgepulse.functions.utc import DAYS_PER_WEEK, week_start
 from forgepulse.operators.accounts import active_dates, keyed
 from forgepulse.operators.sessions import (
     SESSION_PAUSE_SECONDS,
-    event_spans,
+    as_spans,
+    fold_slots,
     number_sessions,
     span_totals,
 )
-from forgepulse.operators.skew import lookup
+from forgepulse.operators.skew import HOT_KEY_ROWS, lookup, split_hot_keys
 from forgepulse.periods import Period
 
 ROLLING_WINDOW_DAYS = (1, 7, 28)
@@ -108,18 +109,30 @@ def activity_streaks(events: DataFrame) -> DataFrame:
     )
 
 
-def work_sessions(events: DataFrame, pause: int = SESSION_PAUSE_SECONDS) -> DataFrame:
-    """Each user's sessions, split where more than ``pause`` seconds pass, and what they hold."""
-    pushes = F.count_if(F.col("event_type") == "PushEvent").alias("pushes")
-    by_repo = event_spans(keyed(events, "user_id", "created_at"), pause, ["repo_id"], [pushes])
-    slots = by_repo.groupBy("user_id", "slot").agg(*span_totals())
-    session_of_slot = number_sessions(slots, pause).select("user_id", "slot", "session_no")
-    return (
-        lookup(by_repo, session_of_slot, ["user_id", "slot"])
-        .groupBy("user_id", "session_no")
-        .agg(
-            *span_totals(),
-            F.sum("pushes").alias("pushes"),
-            F.count_distinct("repo_id").alias("repos"),
-        )
-    )
+def work_sessions(
+    events: DataFrame, pause: int = SESSION_PAUSE_SECONDS, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Each user's sessions, split where more than ``pause`` seconds pass, and what they hold.
+
+    Most users need one shuffle. For those with more than about ``hot_rows`` events, only time
+    slots go through the window, and the events are given their session by a join.
+    """
+
+    def totals() -> list[Column]:
+        return [*span_totals(), F.sum("pushes").alias("pushes")]
+
+    def sessions(numbered: DataFrame) -> DataFrame:
+        repos = F.count_distinct("repo_id").alias("repos")
+        return numbered.groupBy("user_id", "session_no").agg(*totals(), repos)
+
+    def event_by_event(spans: DataFrame) -> DataFrame:
+        return sessions(number_sessions(spans, pause))
+
+    def slot_by_slot(spans: DataFrame) -> DataFrame:
+        slots = number_sessions(fold_slots(spans), pause).select("user_id", "slot", "session_no")
+        by_repo = spans.groupBy("user_id", "slot", "repo_id").agg(*totals())
+        return sessions(lookup(by_repo, slots, ["user_id", "slot"]))
+
+    is_push = F.col("event_type").eqNullSafe("PushEvent")
+    timed = keyed(events, "user_id", "created_at").withColumn("pushes", is_push.cast("int"))
+    return split_hot_keys(as_spans(timed, pause), "user_id", event_by_event, slot_by_slot, hot_rows)

@@ -31,23 +31,25 @@ def heavy_users(events: DataFrame, min_share: float = 0.005) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(user_id, {tracked}) AS sketch"),
             F.count("*").alias("events"),
         )
+        # With a constant key, no events give no row. Combining no sketches would fail.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
             F.sum("events").alias("total_events"),
         )
     )
-    return (
-        summary.selectExpr(
-            f"inline(approx_top_k_estimate(sketch, {reported})) AS (user_id, events)", "total_events"
-        )
-    ).where(F.col("events") >= F.col("total_events") * (min_share * 3 / 4))
+    estimates = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})"))
+    return summary.select(estimates.alias("user_id", "events"), "total_events").where(
+        F.col("events") >= F.col("total_events") * (min_share * 3 / 4)
+    )
 
 
 def daily_activity_quantiles(
     events: DataFrame, percentiles: Sequence[int] = (50, 90, 99), accuracy: int = 10_000
 ) -> DataFrame:
     """Percentiles of a user's events of one type in one day, within ``1 / accuracy`` in rank."""
-    user_days = keyed(events, "user_id", "created_at").groupBy("event_type", "user_id", "day").count()
+    timed = keyed(events, "user_id", "created_at")
+    user_days = timed.groupBy("event_type", "user_id", "day").count()
     fractions = [percentile / 100 for percentile in percentiles]
     by_type = user_days.groupBy("event_type").agg(
         F.count("*").alias("user_days"),

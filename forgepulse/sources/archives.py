@@ -8,23 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.filesystem import Folder
-from forgepulse.functions.archive_names import (
-    archive_file_date,
-    hourly_file_date,
-    hourly_file_hour,
-)
+from forgepulse.functions.archive_names import archive_file_date, hourly_file_date, hourly_file_hour
 
 # Only a line feed ends a line, and a damaged file is an error whatever the session allows.
 TEXT_OPTIONS = {"lineSep": "\n", "ignoreCorruptFiles": "false"}
 _ARCHIVES_AT_ANY_DEPTH = {"recursiveFileLookup": "true", "pathGlobFilter": "*.json.gz"}
 
+# A gzip file below this size is parsed in about a second, which no shuffle would improve on.
+MIN_BYTES_TO_SPREAD = 4 << 20
+
 
 def hourly_only(rows: DataFrame) -> DataFrame:
     """Keep rows whose ``file_name`` is that of an hourly file; add its archive date and hour."""
     dated = rows.withColumns(
         {
-            "archive_date": hourly_file_date("file_name"),
-            "archive_hour": hourly_file_hour("file_name"),
+            "archive_date": hourly_file_date(F.col("file_name")),
+            "archive_hour": hourly_file_hour(F.col("file_name")),
         }
     )
     return dated.where(F.col("archive_date").isNotNull())
@@ -44,7 +43,7 @@ def read_hourly_files(spark: SparkSession, folder: str) -> DataFrame:
     A filter on those two columns is applied to the listing, so other files are never opened.
     """
     text = spark.read.options(**TEXT_OPTIONS, **_ARCHIVES_AT_ANY_DEPTH).text(folder)
-    return hourly_only(_named_lines(text))
+    return hourly_only(_balanced_lines(text, folder))
 
 
 def stream_hourly_files(
@@ -66,10 +65,33 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     is_folder = Folder(spark, path).is_directory()
     reader = spark.read.options(**TEXT_OPTIONS, **(_ARCHIVES_AT_ANY_DEPTH if is_folder else {}))
-    lines = _named_lines(reader.text(path))
-    dated = lines.withColumn("archive_date", archive_file_date("file_name"))
+    lines = _balanced_lines(reader.text(path), path)
+    dated = lines.withColumn("archive_date", archive_file_date(F.col("file_name")))
     return dated.where(F.col("archive_date").isNotNull()) if is_folder else dated
 
 
+def read_all_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(``file_name``, ``line``) of every file below a folder, whatever it is called."""
+    reader = spark.read.options(**TEXT_OPTIONS, recursiveFileLookup="true")
+    return _balanced_lines(reader.text(folder), folder)
+
+
+def _balanced_lines(text: DataFrame, path: str) -> DataFrame:
+    """Deal out the lines of files that hold far more than one core's share of the input.
+
+    One task has to unzip such a file, but parsing costs several times as much and need not wait
+    for that task. The lines of all other files are not shuffled.
+    """
+    spark = text.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    total_bytes = Folder(spark, path).size()
+    limit = max(MIN_BYTES_TO_SPREAD, 2 * total_bytes // cores)
+    if total_bytes <= limit:
+        return _named_lines(text)
+    is_large = F.col("_metadata.file_size") > limit
+    spread = _named_lines(text.where(is_large)).repartition(cores)
+    return _named_lines(text.where(~is_large)).union(spread)
+
+
 def _named_lines(text: DataFrame) -> DataFrame:
     return text.select("_metadata.file_name", F.col("value").alias("line"))

@@ -16,8 +16,11 @@ class Dataset:
     name: str
     schema: StructType
 
+    def path(self, data_dir: str) -> str:
+        return f"{data_dir}/{self.name}.parquet"
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
 
 # Typed events, one row per delivery, each with the hourly file that delivered it.

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from forgepulse.functions.utc import event_date, event_hour
 from forgepulse.scratch import scratch_path
 from forgepulse.sources.archives import read_archives, read_hourly_files
-from forgepulse.sources.datasets import ARCHIVE_LINES
 from forgepulse.sources.discovery import discover_paths
-from forgepulse.sources.downloads import hourly_lines, restore_hourly_files
+from forgepulse.sources.downloads import downloaded_lines, hourly_lines, restore_hourly_files
 from forgepulse.sources.events import parse_events, payload_entries
 from forgepulse.sources.packing import write_daily_objects
 from forgepulse.sources.raw_area import RawArea
@@ -72,7 +71,7 @@ def scan_raw_day(
 
 def infer_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path in the downloaded records, at any depth, with the kind of its values."""
-    return discover_paths(ARCHIVE_LINES.read(spark, data_dir))
+    return discover_paths(downloaded_lines(spark, data_dir))
 
 
 def payload_as_map(spark: SparkSession, data_dir: str) -> DataFrame:

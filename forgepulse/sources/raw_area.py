@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.filesystem import Folder
-from forgepulse.schemas import DATE, TEXT, record
+from forgepulse.schemas import DATE, INTEGER, TEXT, record
 from forgepulse.session import local_rows
 from forgepulse.sources.archives import TEXT_OPTIONS
 from forgepulse.sources.events import EVENT_FIELDS, parse_events
@@ -67,9 +67,15 @@ class RawArea:
         return parse_events(self.lines(dates), fields).drop("line")
 
     def inventory(self, hourly_files: DataFrame) -> DataFrame:
-        """Per landed date: how many of the listed files are its own, and its lines and bytes."""
-        sizes = self.lines().groupBy("archive_date").agg(
-            F.count("*").alias("line_count"), F.sum(F.octet_length("line")).alias("line_bytes")
+        """Per date in a listing of hourly files: their number, and the lines and bytes landed."""
+        files = dict(hourly_files.groupBy("archive_date").count().collect())
+        sizes = (
+            self.lines(files)
+            .groupBy("archive_date")
+            .agg(
+                F.count("*").alias("line_count"), F.sum(F.octet_length("line")).alias("line_bytes")
+            )
         )
-        files = hourly_files.groupBy("archive_date").agg(F.count("*").alias("hourly_files"))
-        return files.join(sizes, "archive_date", "right").fillna(0)
+        schema = record(archive_date=DATE, hourly_files=INTEGER)
+        dates = local_rows(self.spark, files.items(), schema)
+        return dates.join(sizes, "archive_date", "left").fillna(0)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgepulse.functions.utc import epoch_hour, hour_start, month_start
+from forgepulse.functions.utc import epoch_hour, event_date, hour_start, month_start
 from forgepulse.operators.accounts import keyed
 from forgepulse.quality.deliveries import delay_hours
 from forgepulse.schemas import DATE, INSTANT, INTEGER, TEXT, record
@@ -53,9 +53,15 @@ def track_busiest_days(events: DataFrame, table: Table) -> Job:
     contest = Window.partitionBy("month", "event_type").orderBy(F.desc("events"))
 
     def refresh(daily: DataFrame, _batch_id: int) -> None:
-        ranked = daily.withColumn("month", month_start("day")).withColumn("rank", F.rank().over(contest))
-        with cached(ranked.where("rank = 1").drop("rank")) as winners:
+        leading = daily.withColumn("rank", F.rank().over(contest)).where("rank = 1")
+        with cached(leading.drop("rank")) as winners:
             table.overwrite_partitions(winners)
 
-    daily = keyed(events, "created_at").groupBy("event_type", "day").agg(F.count("*").alias("events"))
+    day = event_date("created_at")
+    daily = (
+        events.where(F.col("created_at").isNotNull())
+        .groupBy(month_start(day).alias("month"), day.alias("day"), "type")
+        .agg(F.count("*").alias("events"))
+        .withColumnRenamed("type", "event_type")
+    )
     return {"winners": daily.writeStream.outputMode("complete").foreachBatch(refresh)}

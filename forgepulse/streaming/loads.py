@@ -1,22 +1,25 @@
 """Keeping the two warehouse tables current as archives and events arrive."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.operators.activity import USER_COUNT_KEY, count_by_user, flatten_user, general_activity
+from forgepulse.operators.activity import (
+    USER_COUNT_KEY,
+    count_by_user,
+    flatten_user,
+    general_activity,
+)
 from forgepulse.plans.daily import activity_from_lines
 from forgepulse.plans.merge import add_user_counts
-from forgepulse.schemas import DATE, INTEGER, extended
+from forgepulse.schemas import DATE, INTEGER
 from forgepulse.scratch import cached
 from forgepulse.streaming.runner import Job
 from forgepulse.streaming.sinks import merge_once
 from forgepulse.warehouse.tables import GENERAL_ACTIVITY, Table
 
-STREAMED_ACTIVITY = replace(
-    GENERAL_ACTIVITY, schema=extended(GENERAL_ACTIVITY.schema, archive_date=DATE)
-).also_partitioned_by("batch_id", INTEGER)
+STREAMED_ACTIVITY = GENERAL_ACTIVITY.with_column("archive_date", DATE).also_partitioned_by(
+    "batch_id", INTEGER
+)
 
 
 def ingest_archives(lines: DataFrame, table: Table) -> Job:
@@ -35,4 +38,5 @@ def ingest_archives(lines: DataFrame, table: Table) -> Job:
 def count_active_users(events: DataFrame, table: Table) -> Job:
     """Add each batch's counts to an ``active_users`` table. Late events raise their own day."""
     keys = flatten_user(general_activity(events)).select(*USER_COUNT_KEY)
-    return {"counts": keys.writeStream.foreachBatch(merge_once(table, count_by_user, add_user_counts))}
+    store = merge_once(table, add_user_counts, summarise=count_by_user)
+    return {"counts": keys.writeStream.foreachBatch(store)}

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgepulse.operators.activity import ACTIVITY_FIELDS, select_flat
+from forgepulse.operators.activity import select_flat
 from forgepulse.scratch import scratch_path
 from forgepulse.sources.datasets import TIMELINE_EVENTS
 from forgepulse.sources.downloads import hourly_lines
@@ -29,14 +29,16 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-user daily counts, kept up to date batch by batch."""
     table = scratch_table(spark, "active_users", ACTIVE_USERS)
-    replay_events(_headers(spark, data_dir), partial(loads.count_active_users, table=table))
+    events = _history(spark, data_dir, "type", "actor", "repo")
+    replay_events(events, partial(loads.count_active_users, table=table))
     return table.read()
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per hour and type, without those delivered more than two hours late."""
     table = scratch_table(spark, "hourly_counts", counts.HOURLY_COUNTS)
-    job = partial(counts.count_hourly, table=table, set_aside_folder=scratch_path(spark, "set_aside"))
+    set_aside = scratch_path(spark, "set_aside")
+    job = partial(counts.count_hourly, table=table, set_aside_folder=set_aside)
     replay_events(TIMELINE_EVENTS.read(spark, data_dir), job)
     return table.read().drop("month")
 
@@ -44,39 +46,44 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_busiest_day_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's busiest day per event type, refreshed after every batch."""
     table = scratch_table(spark, "busiest_days", counts.BUSIEST_DAYS)
-    replay_events(_headers(spark, data_dir), partial(counts.track_busiest_days, table=table))
+    events = _history(spark, data_dir, "type")
+    replay_events(events, partial(counts.track_busiest_days, table=table))
     return table.read()
 
 
 def stream_deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event once, although the stream delivers some again."""
     folder = scratch_path(spark, "unique_events")
-    replay_events(_headers(spark, data_dir), partial(repeats.unique_events, folder=folder))
+    events = _history(spark, data_dir, "id", "type", "actor", "repo")
+    replay_events(events, partial(repeats.unique_events, folder=folder))
     return read_appended(spark, folder, repeats.UNIQUE_EVENTS)
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Developers' work sessions, extended and joined as late events come in."""
     table = scratch_table(spark, "sessions", sessions.SESSIONS)
-    replay_events(_headers(spark, data_dir), partial(sessions.track_sessions, table=table))
+    events = _history(spark, data_dir, "actor")
+    replay_events(events, partial(sessions.track_sessions, table=table))
     return table.read().drop("day")
 
 
 def stream_star_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a repository got stars from five or more users."""
     table = scratch_table(spark, "star_bursts", repos.STAR_BURSTS)
-    replay_events(_headers(spark, data_dir), partial(repos.alert_on_star_bursts, table=table))
+    events = _history(spark, data_dir, "type", "actor", "repo")
+    replay_events(events, partial(repos.alert_on_star_bursts, table=table))
     return table.read().drop("day")
 
 
 def stream_pull_request_closures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Openings of pull requests matched with their closings of the next seven days."""
     folder = scratch_path(spark, "closures")
-    replay_events(TIMELINE_EVENTS.read(spark, data_dir), partial(repos.match_closures, folder=folder))
+    events = _history(spark, data_dir, "type", "repo", "payload")
+    replay_events(events, partial(repos.match_closures, folder=folder))
     return read_appended(spark, folder, repos.CLOSURES)
 
 
-def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All events, without the bulky columns that a replay would copy for nothing."""
+def _history(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """All events with their times and the given fields; a replay would copy others for nothing."""
     events = TIMELINE_EVENTS.read(spark, data_dir)
-    return events.select("id", *ACTIVITY_FIELDS, "archive_date", "archive_hour")
+    return events.select(*fields, "created_at", "archive_date", "archive_hour")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -25,7 +26,7 @@ def drop_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 
     def thin(batches):
         for batch in batches:
-            numbered = pa.table(batch.select(key)).append_column("_row", pa.array(range(len(batch))))
+            numbered = pa.table(batch.select(key)).append_column("_row", [np.arange(len(batch))])
             firsts = numbered.group_by(key, use_threads=False).aggregate([("_row", "min")])
             yield batch.take(firsts["_row_min"].combine_chunks())
 
@@ -34,5 +35,6 @@ def drop_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def unique_events(events: DataFrame, folder: str) -> Job:
     """Append each event id to a folder once, however far apart its copies arrive."""
-    identified = keyed(events, "id").withColumnRenamed("id", "event_id").select(*UNIQUE_EVENTS.names)
-    return {"events": append_to_folder(drop_repeats(identified, ["event_id"]), folder)}
+    identified = keyed(events, "id").withColumnRenamed("id", "event_id")
+    unique = drop_repeats(identified.select(*UNIQUE_EVENTS.names), ["event_id"])
+    return {"events": append_to_folder(unique, folder)}

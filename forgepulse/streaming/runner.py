@@ -1,6 +1,6 @@
 """Starting streaming jobs. A job is a set of named writers, each with its own saved progress."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -44,14 +44,19 @@ def start(
         ]
 
 
-def catch_up(
-    spark: SparkSession, job: Job, checkpoint: str, state_partitions: int | None = None
-) -> None:
-    """Process all that has arrived since the saved progress, then stop."""
-    queries = start(spark, job, checkpoint, state_partitions=state_partitions)
+def wait_for(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all of a job's queries have ended. If one fails, stop the others and raise."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()
+
+
+def catch_up(
+    spark: SparkSession, job: Job, checkpoint: str, state_partitions: int | None = None
+) -> None:
+    """Process all that has arrived since the saved progress, then stop."""
+    wait_for(start(spark, job, checkpoint, state_partitions=state_partitions))

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.functions.utc import SECONDS_PER_HOUR, event_date, seconds_between, shifted
-from forgepulse.operators.accounts import keyed
-from forgepulse.operators.sessions import SESSION_PAUSE_SECONDS, event_spans, merge_spans
+from forgepulse.operators.sessions import SESSION_PAUSE_SECONDS, as_spans, fold_slots, merge_spans
 from forgepulse.schemas import DATE, INSTANT, INTEGER, record
 from forgepulse.streaming.runner import Job
 from forgepulse.streaming.sinks import merge_once
@@ -29,9 +28,9 @@ def track_sessions(events: DataFrame, table: Table, pause: int = SESSION_PAUSE_S
     """Keep every user's sessions, open ones included, in a table laid out as ``SESSIONS``."""
 
     def summarise(batch: DataFrame) -> DataFrame:
-        return event_spans(batch, pause).drop("slot")
+        return fold_slots(as_spans(batch, pause)).drop("slot")
 
-    def merge(journal: Journal, spans: DataFrame, batch_id: int) -> None:
+    def merge(journal: Journal, spans: DataFrame, **progress: object) -> None:
         within_reach = F.sequence(
             event_date(shifted("started_at", -pause - LONGEST_DATED_SESSION_SECONDS)),
             event_date(shifted("ended_at", pause)),
@@ -40,11 +39,11 @@ def track_sessions(events: DataFrame, table: Table, pause: int = SESSION_PAUSE_S
         journal.rewrite(
             days | {None},
             lambda stored: _filed(merge_spans(stored.drop("day").unionByName(spans), pause)),
-            batch_id=batch_id,
+            **progress,
         )
 
-    times = keyed(events, "user_id", "created_at").select("user_id", "created_at")
-    return {"sessions": times.writeStream.foreachBatch(merge_once(table, summarise, merge))}
+    times = events.select(F.col("actor.id").alias("user_id"), "created_at").dropna()
+    return {"sessions": times.writeStream.foreachBatch(merge_once(table, merge, summarise))}
 
 
 def _filed(sessions: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Ends of a stream that store every batch exactly once, also when a batch is replayed."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from forgepulse.filesystem import Folder
-from forgepulse.scratch import cached
+from forgepulse.scratch import Snapshot
 from forgepulse.session import local_rows
 from forgepulse.warehouse.journal import Journal
 from forgepulse.warehouse.tables import Table
 
+# Set by Spark while it runs a batch. The id stays the same for as long as the checkpoint does.
+_STREAM_ID_PROPERTY = "sql.streaming.queryId"
+
 
 def append_to_folder(stream: DataFrame, folder: str) -> DataStreamWriter:
     """Append to a Parquet table in a folder. Spark's own log there hides unfinished batches."""
@@ -29,45 +31,38 @@ def read_appended(spark: SparkSession, folder: str, schema: StructType) -> DataF
 
 def merge_once(
     table: Table,
-    summarise: Callable[[DataFrame], DataFrame],
     merge: Callable[..., None],
+    summarise: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that calls ``merge(journal, summarise(batch), batch_id=...)``.
+    """A ``foreachBatch`` function that calls ``merge(journal, summarise(batch), **progress)``.
 
-    The table's journal records the batch id together with the rows, so the replay of a batch that
-    was already stored is skipped.
+    The table's journal records stream and batch together with the rows, so the replay of a batch
+    that was already stored is skipped.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
         journal = Journal(table)
-        last_stored = journal.progress.get("batch_id", -1)
-        if batch_id < last_stored:
-            raise RuntimeError(
-                f"{table.name} holds batch {last_stored} but the stream is at {batch_id}: "
-                "it was fed from another checkpoint"
-            )
-        with cached(summarise(batch)) as summary:
-            if batch_id > last_stored:
-                merge(journal, summary, batch_id=batch_id)
-            else:
-                # Stateful operators save their state only when their output is read.
-                summary.count()
+        stream_id = table.spark.sparkContext.getLocalProperty(_STREAM_ID_PROPERTY)
+        if journal.progress.get("stream_id", stream_id) != stream_id:
+            raise RuntimeError(f"{table.name} was fed from another checkpoint")
+        # Stateful operators save their state each time that a batch is read, and only then. So it
+        # is read exactly once, even if it is a replay.
+        summary = Snapshot(summarise(batch))
+        if batch_id > journal.progress.get("batch_id", -1):
+            merge(journal, summary.rows, stream_id=stream_id, batch_id=batch_id)
+        summary.discard()
 
     return store
 
 
 def upsert_into(updates: DataFrame, table: Table, key: Sequence[str]) -> DataStreamWriter:
     """Keep a table equal to a streaming aggregate, rewriting only the partitions that change."""
-    store = merge_once(table, lambda batch: batch, partial(_replace_by_key, key=key))
-    return updates.writeStream.outputMode("update").foreachBatch(store)
-
-
-def _replace_by_key(journal: Journal, rows: DataFrame, key: Sequence[str], batch_id: int) -> None:
     same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in key]
 
-    def updated(stored: DataFrame) -> DataFrame:
-        return stored.alias("old").join(rows.alias("new"), same_key, "left_anti").unionByName(rows)
+    def upsert(journal: Journal, new: DataFrame, **progress: object) -> None:
+        def updated(old: DataFrame) -> DataFrame:
+            return old.alias("old").join(new.alias("new"), same_key, "left_anti").unionByName(new)
+
+        journal.rewrite(journal.partitions_of(new), updated, **progress)
 
-    partitions = journal.partitions_of(rows)
-    if partitions:
-        journal.rewrite(partitions, updated, batch_id=batch_id)
+    return updates.writeStream.outputMode("update").foreachBatch(merge_once(table, upsert))

@@ -5,6 +5,8 @@ unknown one and converts between unrelated types.
 """
 
 from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,9 @@ from pyspark.sql.types import ByteType, DataType, IntegerType, LongType, ShortTy
 
 _INTEGERS_BY_WIDTH = [ByteType(), ShortType(), IntegerType(), LongType()]
 
+# The values of a partition's columns, as text.
+Partition = tuple[str | None, ...]
+
 
 class SchemaMismatch(ValueError):
     """Rows do not fit a table. ``column`` is the dotted name of the column at fault."""
@@ -21,49 +26,64 @@ class SchemaMismatch(ValueError):
         self.column = column
 
 
+@dataclass(frozen=True)
+class CheckedRows:
+    """Rows that fit a table, and how many of them fall in each of its partitions."""
+
+    rows: DataFrame
+    partition_sizes: Mapping[Partition, int]
+
+    @property
+    def count(self) -> int:
+        return sum(self.partition_sizes.values())
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Arrange rows as ``schema`` declares, or raise ``SchemaMismatch``.
 
     Columns and struct fields match by exact name, in any order, and integers may widen.
     """
-    _check_names(rows.schema, schema, prefix="")
-    return rows.select(
-        *[
-            _conform_value(F.col(name), rows.schema[name].dataType, field.dataType, name).alias(name)
-            for name, field in zip(schema.names, schema)
-        ]
-    )
+    return rows.select(*_conform_fields(F.col, rows.schema, schema, prefix=""))
 
 
-def count_valid_rows(rows: DataFrame, schema: StructType) -> int:
-    """Count the rows, and raise ``SchemaMismatch`` if a required column holds a null."""
+def check_rows(rows: DataFrame, schema: StructType, partition_by: Sequence[str]) -> CheckedRows:
+    """Conform rows, and make sure in one pass that no required column holds a null."""
+    rows = conform(rows, schema)
     required = [field.name for field in schema if not field.nullable]
-    total, *filled = rows.agg(F.count("*"), *map(F.count, required)).first()
-    for name, values in zip(required, filled):
-        if values < total:
-            raise SchemaMismatch(name, f"is required but null in {total - values} of {total} rows")
-    return total
+    partition = F.struct(*[F.col(name).cast("string") for name in partition_by])
+    tallies = (
+        rows.groupBy(*partition_by)
+        .agg(F.count("*").alias("_rows"), *[F.count(name).alias(name) for name in required])
+        .select(partition.alias("_partition"), "_rows", *required)
+        .collect()
+    )
+    for name in required:
+        if nulls := sum(tally["_rows"] - tally[name] for tally in tallies):
+            raise SchemaMismatch(name, f"is required, but null in {nulls} rows")
+    return CheckedRows(rows, {tuple(tally["_partition"]): tally["_rows"] for tally in tallies})
 
 
-def _check_names(offered: StructType, declared: StructType, prefix: str) -> None:
+def _conform_fields(
+    get: Callable[[str], Column], offered: StructType, declared: StructType, prefix: str
+) -> list[Column]:
     offered_names, declared_names = Counter(offered.names), Counter(declared.names)
-    for name in declared_names - offered_names:
-        raise SchemaMismatch(prefix + name, "is missing")
-    for name in offered_names - declared_names:
-        raise SchemaMismatch(prefix + name, "is not declared, or is given twice")
+    if missing := list(declared_names - offered_names):
+        raise SchemaMismatch(prefix + missing[0], "is missing")
+    if surplus := list(offered_names - declared_names):
+        raise SchemaMismatch(prefix + surplus[0], "is not declared, or is given twice")
+
+    def field(name: str) -> Column:
+        kinds = offered[name].dataType, declared[name].dataType
+        return _conform_value(get(name), *kinds, path=prefix + name).alias(name)
+
+    return [field(name) for name in declared.names]
 
 
 def _conform_value(value: Column, offered: DataType, declared: DataType, path: str) -> Column:
     if offered.simpleString() == declared.simpleString():
         return value
     if isinstance(offered, StructType) and isinstance(declared, StructType):
-        _check_names(offered, declared, prefix=f"{path}.")
-        fields = [
-            _conform_value(
-                value[name], offered[name].dataType, declared[name].dataType, f"{path}.{name}"
-            ).alias(name)
-            for name in declared.names
-        ]
+        fields = _conform_fields(value.getField, offered, declared, prefix=f"{path}.")
         return F.when(value.isNotNull(), F.struct(*fields))
     if _widens(offered, declared):
         return value.cast(declared)

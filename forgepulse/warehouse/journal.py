@@ -9,15 +9,17 @@ There must be one writer per table at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from forgepulse.filesystem import Folder
+from forgepulse.functions.filters import date_in
 from forgepulse.scratch import ScratchFolder
-from forgepulse.warehouse.conformance import conform
-from forgepulse.warehouse.tables import Table, value_in
+from forgepulse.warehouse.conformance import CheckedRows, conform
+from forgepulse.warehouse.tables import Table
 
 
 class Journal:
@@ -51,34 +53,49 @@ class Journal:
         The new rows and the progress take effect together or not at all.
         """
         partitions = set(partitions)
-        stored = self.table.read().where(value_in(self.partition_column, partitions))
+        stored = self.table.read().where(date_in(self.partition_column, partitions))
         staged = ScratchFolder(self.table.spark, "staged", parent=self._notes.path)
         conform(change(stored), self.table.layout.schema).write.parquet(staged.path)
+        new = self._staged_rows(staged.name)
 
         note = {
             "staged": staged.name,
             "partitions": [day and day.isoformat() for day in partitions],
             "progress": {**self._progress, **progress},
         }
+        if strays := {day for (day,) in new.partition_sizes}.difference(note["partitions"]):
+            raise ValueError(f"rows of {strays} would replace partitions that were not read")
         self._last_number += 1
-        self._notes.write_text(f"{self._last_number:012}.json", json.dumps(note))
-        self._publish(note)
+        self._notes.write_text(f"{self._last_number}.json", json.dumps(note))
+        self._publish(note, new)
         staged.discard()
 
     def _resume(self) -> None:
-        names = self._notes.names("[0-9]*.json")
-        if not names:
+        self._last_number = self._count_notes()
+        if not self._last_number:
             return
-        note = json.loads(self._notes.read_text(names[-1]))
-        self._last_number = int(names[-1].removesuffix(".json"))
+        note = json.loads(self._notes.read_text(f"{self._last_number}.json"))
         self._progress = note["progress"]
-        if not self._notes.contains(f"{self._last_number:012}.done"):
-            self._publish(note)
+        if not self._notes.contains(f"{self._last_number}.done"):
+            self._publish(note, self._staged_rows(note["staged"]))
 
-    def _publish(self, note: dict) -> None:
+    def _count_notes(self) -> int:
+        """Notes are numbered from 1 without gaps, so a few probes do instead of a listing."""
+
+        def is_absent(number: int) -> bool:
+            return not self._notes.contains(f"{number}.json")
+
+        bound = 1
+        while not is_absent(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=is_absent)
+
+    def _staged_rows(self, name: str) -> CheckedRows:
         reader = self.table.spark.read.schema(self.table.layout.schema)
-        rows = reader.parquet(f"{self._notes.path}/{note['staged']}")
+        return self.table.check(reader.parquet(f"{self._notes.path}/{name}"))
+
+    def _publish(self, note: dict, new: CheckedRows) -> None:
         partitions = [day and date.fromisoformat(day) for day in note["partitions"]]
-        self.table.replace_where(value_in(self.partition_column, partitions), rows)
-        self._notes.write_text(f"{self._last_number:012}.done", "")
+        self.table.replace_dates(self.partition_column, partitions, new)
+        self._notes.write_text(f"{self._last_number}.done", "")
         self._progress = note["progress"]

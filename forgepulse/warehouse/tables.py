@@ -4,21 +4,37 @@ import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from forgepulse import schemas
 from forgepulse.filesystem import Folder
-from forgepulse.scratch import ScratchFolder
 from forgepulse.session import session_settings
-from forgepulse.warehouse.conformance import conform, count_valid_rows
+from forgepulse.warehouse.catalog import (
+    partition_columns,
+    scratch_namespace,
+    sql_literal,
+    sql_name,
+    stored_partitions,
+    table_folder,
+)
+from forgepulse.warehouse.conformance import CheckedRows, Partition, check_rows, conform
 
 ROWS_PER_FILE = 2_000_000
 
-# Small writes spend their time opening partition folders, so a few tasks share them.
-_MIN_WRITE_TASKS = 8
+# A write too small to fill several files still shares its folders and rows among a few tasks.
+_SMALL_WRITE_TASKS = 8
+_MIN_ROWS_PER_TASK = 50_000
+
+# Inserts take these from the session only, and ignore them as write options.
+_WRITE_SETTINGS = {
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # The default encoding of times has no statistics, so filters on time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
 @dataclass(frozen=True)
@@ -29,13 +45,12 @@ class Layout:
     partition_by: tuple[str, ...]
     cluster_by: tuple[str, ...]
 
+    def with_column(self, name: str, kind: DataType) -> "Layout":
+        return replace(self, schema=schemas.extended(self.schema, **{name: kind}))
+
     def also_partitioned_by(self, name: str, kind: DataType) -> "Layout":
         """The same layout with one more column, which subdivides each partition."""
-        return replace(
-            self,
-            schema=schemas.extended(self.schema, **{name: kind}),
-            partition_by=(*self.partition_by, name),
-        )
+        return replace(self.with_column(name, kind), partition_by=(*self.partition_by, name))
 
 
 GENERAL_ACTIVITY = Layout(schemas.GENERAL_ACTIVITY, ("day",), ("event_type", "created_at"))
@@ -53,26 +68,6 @@ class Storage:
 PARQUET = Storage()
 
 
-def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
-    """Create a namespace if it is absent, by default in the session's warehouse folder."""
-    place = f" LOCATION {_sql_literal(location)}" if location else ""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_sql_name(name)}{place}")
-
-
-def scratch_namespace(spark: SparkSession) -> str:
-    """Create an empty namespace in the shared scratch folder and return its name."""
-    folder = ScratchFolder(spark, "forgepulse")
-    create_namespace(spark, folder.name, folder.path)
-    return folder.name
-
-
-def value_in(column: str, values: Iterable[date | None]) -> Column:
-    """Whether a column holds one of the values, where ``None`` stands for null."""
-    wanted = set(values)
-    listed = F.col(column).isin(sorted(wanted - {None}))
-    return listed | F.col(column).isNull() if None in wanted else listed
-
-
 @dataclass(frozen=True)
 class Table:
     """A catalog table that only takes rows which fit its layout.
@@ -91,83 +86,87 @@ class Table:
     ) -> "Table":
         """Open ``namespace.table``, creating both if absent. Existing rows are kept."""
         table = cls(spark, name, layout)
-        if spark.catalog.tableExists(name):
-            conform(spark.table(name), layout.schema)
+        found = partition_columns(spark, name)
+        is_declared = spark.catalog.tableExists(table._sql_name)
+        if (found or is_declared) and found != layout.partition_by:
+            raise ValueError(f"{name} is partitioned by {found}, not by {layout.partition_by}")
+        if is_declared:
+            conform(spark.table(table._sql_name), layout.schema)
         else:
             table._declare(storage)
+            if found:
+                spark.catalog.recoverPartitions(table._sql_name)
         return table
 
-    @property
+    @cached_property
     def folder(self) -> Folder:
-        """Where the table lies within its namespace."""
-        namespace, _, table = self.name.rpartition(".")
-        database = self.spark.catalog.getDatabase(namespace or self.spark.catalog.currentDatabase())
-        return Folder(self.spark, f"{database.locationUri}/{table.lower()}")
+        return table_folder(self.spark, self.name)
 
     def read(self) -> DataFrame:
         """The current rows, in the declared column order."""
-        return self.spark.table(self.name).select(*self.layout.schema.names)
+        return self.spark.table(self._sql_name).select(*self.layout.schema.names)
+
+    def check(self, rows: DataFrame) -> CheckedRows:
+        """Hold rows to the layout, or raise ``SchemaMismatch``. Nothing is written."""
+        return check_rows(rows, self.layout.schema, self.layout.partition_by)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, all or none of them, and return their number."""
-        return self._insert(rows, overwrite=False)
+        return self._insert(self.check(rows), overwrite=False)
 
     def overwrite_partitions(self, rows: DataFrame) -> int:
         """Replace each partition that the rows fall in, and return the number of rows."""
-        return self._insert(rows, overwrite=True)
+        return self._insert(self.check(rows), overwrite=True)
 
-    def replace_where(self, partitions: Column, rows: DataFrame) -> int:
-        """Replace all partitions that meet a condition with rows that meet it too.
+    def replace_dates(self, column: str, dates: Iterable[date | None], new: CheckedRows) -> int:
+        """Replace all partitions in which ``column`` is one of the dates.
 
-        Unlike a dynamic overwrite, this also empties the partitions that get no new rows.
+        Unlike a dynamic overwrite, this also empties those partitions that get no new rows.
         """
-        keys = self.layout.partition_by
-        present = self.read().where(partitions).select(*keys).distinct()
-        vacated = present.subtract(rows.select(*keys).distinct()).collect()
-        written = self.overwrite_partitions(rows)
-        for partition in vacated:
-            self._vacate(partition)
+        index = self.layout.partition_by.index(column)
+        scope = {day and day.isoformat() for day in dates}
+        unwritten = stored_partitions(self.spark, self.name).difference(new.partition_sizes)
+        written = self._insert(new, overwrite=True)
+        for partition in unwritten:
+            if partition[index] in scope:
+                self._vacate(partition)
         return written
 
+    @property
+    def _sql_name(self) -> str:
+        return sql_name(self.name)
+
     def _declare(self, storage: Storage) -> None:
-        namespace, _, _ = self.name.rpartition(".")
-        if namespace:
-            create_namespace(self.spark, namespace)
-        folder = self.folder
         options = ", ".join(
-            f"{_sql_literal(key)} = {_sql_literal(value)}"
-            for key, value in {**storage.options, "path": folder.path}.items()
+            f"{sql_literal(key)} = {sql_literal(value)}"
+            for key, value in {**storage.options, "path": self.folder.path}.items()
         )
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {_sql_name(self.name)} ({self.layout.schema.toDDL()}) "
+            f"CREATE TABLE IF NOT EXISTS {self._sql_name} ({self.layout.schema.toDDL()}) "
             f"USING {storage.format} OPTIONS ({options}) "
             f"PARTITIONED BY ({', '.join(self.layout.partition_by)})"
         )
-        # Without a metastore the catalog starts empty in each session, but the files are there.
-        if folder.names(f"{self.layout.partition_by[0]}=*"):
-            self.spark.catalog.recoverPartitions(self.name)
-
-    def _insert(self, rows: DataFrame, overwrite: bool) -> int:
-        rows = conform(rows, self.layout.schema)
-        count = count_valid_rows(rows, self.layout.schema)
-        if count:
-            # Inserts go by position, and ignore an overwrite mode given as a write option.
-            by_position = rows.select(*self.spark.table(self.name).columns)
-            dynamic = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-            with session_settings(rows.sparkSession, dynamic if overwrite else {}):
-                self._clustered(by_position, count).write.insertInto(self.name, overwrite)
-            self.spark.catalog.refreshTable(self.name)
-        return count
-
-    def _clustered(self, rows: DataFrame, count: int) -> DataFrame:
-        """Cut rows into sorted ranges of about one file each.
+
+    def _insert(self, new: CheckedRows, overwrite: bool) -> int:
+        if new.count:
+            with session_settings(new.rows.sparkSession, _WRITE_SETTINGS):
+                self._clustered(new).write.insertInto(self._sql_name, overwrite)
+            # A stream's batches come with a session of their own.
+            if new.rows.sparkSession is not self.spark:
+                self.spark.catalog.refreshTable(self._sql_name)
+        return new.count
+
+    def _clustered(self, new: CheckedRows) -> DataFrame:
+        """Cut rows into sorted ranges of about one file each, with columns in the catalog's order.
 
         A large day spreads over many tasks, and each of its files covers its own range of the
         cluster columns, so a filter on them skips whole files. The input partition ends the key
         so that even a mass of identical rows can be cut, in the same way when a task is retried.
         """
+        rows = new.rows.select(*self.spark.table(self._sql_name).columns)
         order = [*self.layout.partition_by, *self.layout.cluster_by]
-        tasks = max(_MIN_WRITE_TASKS, math.ceil(count / ROWS_PER_FILE))
+        worth_sharing = max(len(new.partition_sizes), new.count // _MIN_ROWS_PER_TASK)
+        tasks = max(math.ceil(new.count / ROWS_PER_FILE), min(worth_sharing, _SMALL_WRITE_TASKS))
         return (
             rows.withColumn("_input", F.spark_partition_id())
             .repartitionByRange(tasks, *order, "_input")
@@ -175,11 +174,11 @@ class Table:
             .sortWithinPartitions(*order)
         )
 
-    def _vacate(self, partition: Row) -> None:
-        values = partition.asDict()
-        spec = ", ".join(f"{key} = {_sql_literal(value)}" for key, value in values.items())
+    def _vacate(self, partition: Partition) -> None:
+        values = dict(zip(self.layout.partition_by, partition))
+        spec = ", ".join(f"{key} = {sql_literal(value)}" for key, value in values.items())
         nulls = ", ".join("NULL" for name in self.layout.schema.names if name not in values)
-        name = _sql_name(self.name)
+        name = self._sql_name
         self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({spec}) SELECT {nulls} WHERE false")
         self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
 
@@ -187,13 +186,3 @@ class Table:
 def scratch_table(spark: SparkSession, name: str, layout: Layout) -> Table:
     """An empty table in a scratch namespace of its own."""
     return Table.create(spark, f"{scratch_namespace(spark)}.{name}", layout)
-
-
-def _sql_name(name: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
-
-
-def _sql_literal(value: object) -> str:
-    if value is None:
-        return "NULL"
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,13 +2,17 @@
 
 import os
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
+from urllib.parse import unquote, urlparse
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from forgepulse.registry import equivalent_sql
 from forgepulse.sources.datasets import ALL_DATASETS
+from forgepulse.warehouse.tables import Table
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -33,6 +37,21 @@ def assert_matches_sql(spark, query, data_dir: str) -> None:
     assert_rows(result, expected.fetchall())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; its final form if the frame has been collected."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def local_path(uri: str) -> str:
+    return unquote(urlparse(uri).path)
+
+
+def files_of(table: Table) -> set[str]:
+    return set(map(local_path, table.read().inputFiles()))
+
+
 def _relation(data_dir: str, sql: str):
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")

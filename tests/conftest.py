@@ -4,6 +4,7 @@ import pytest
 
 from forgepulse.scratch import SHARED_FOLDER_SETTING
 from forgepulse.session import build_session
+from tests.awkward_data import AwkwardData, write_data_sets
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +32,19 @@ def spark(tmp_path_factory):
 def sample_data():
     """The folder of the data sets at scale 0.01."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory):
+    return write_data_sets(tmp_path_factory.mktemp("awkward"), AwkwardData(1).data_sets())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_data_sets(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample_data", "awkward_data", "empty_data"])
+def any_data(request):
+    """Each folder of data sets in turn."""
+    return request.getfixturevalue(request.param)
