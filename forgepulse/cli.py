@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from forgepulse.operators.activity import filter_activity, sql_over_activity
 from forgepulse.periods import Period
 from forgepulse.plans.backfill import Loader
-from forgepulse.plans.daily import Warehouse, by_archive_date, run_daily
+from forgepulse.plans.daily import (
+    Warehouse,
+    by_archive_date,
+    run_daily,
+    run_daily_through_connector,
+)
 from forgepulse.plans.quarantine import validate_lines
 from forgepulse.quality.coverage import missing_hours
 from forgepulse.registry import ready_made_queries
@@ -20,6 +25,7 @@ from forgepulse.session import build_session
 from forgepulse.sources.archives import (
     list_hourly_files,
     read_all_files,
+    read_archives,
     read_hourly_files,
     stream_hourly_files,
 )
@@ -62,14 +68,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _daily(spark: SparkSession, arguments: Arguments) -> None:
     """Append the events of an archive, and their per-user counts, to the two tables."""
-    run_daily(
-        spark,
-        arguments.input_file,
-        arguments.general_activity,
-        arguments.active_users,
-        by_archive=arguments.by_archive,
-        storage=_storage(arguments),
-    )
+    job = spark, arguments.input_file, arguments.general_activity, arguments.active_users
+    if arguments.connector:
+        run_daily_through_connector(*job, Storage(arguments.connector, dict(arguments.option)))
+    else:
+        run_daily(*job, by_archive=arguments.by_archive, storage=_storage(arguments))
 
 
 def _land(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -82,13 +85,14 @@ def _land(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def _backfill(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Load every date of a period that is not finished, and repair half-written ones."""
     loader = _loader(spark, arguments)
-    lines = read_hourly_files(spark, arguments.source) if arguments.source else None
+    lines = arguments.source and read_archives(spark, arguments.source)
     return loader.describe(loader.backfill(Period(arguments.start, arguments.end), lines))
 
 
 def _reload(spark: SparkSession, arguments: Arguments) -> None:
-    """Load landed dates again, in place of all that they brought before."""
-    _loader(spark, arguments).reload(arguments.dates)
+    """Load dates again, in place of all that they brought before."""
+    lines = arguments.source and read_archives(spark, arguments.source)
+    _loader(spark, arguments).reload(arguments.dates, lines)
 
 
 def _validate(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -180,13 +184,15 @@ def _parser() -> argparse.ArgumentParser:
 
     daily = command(_daily, "input_file", *tables)
     daily.add_argument("--by_archive", action="store_true", help="create tables that can reload")
+    daily.add_argument("--connector", help="append through this Spark data source instead")
 
     command(_land, "source", "raw_root")
 
     backfill = command(_backfill, *period, "raw_root", *tables)
-    backfill.add_argument("--source", help="folder of hourly files to land first")
+    backfill.add_argument("--source", help="folder of hourly or daily archives to land first")
 
     reload = command(_reload, "raw_root", *tables)
+    reload.add_argument("--source", help="folder of corrected archives to land first")
     reload.add_argument("dates", nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD")
 
     command(_validate, "source", "target")

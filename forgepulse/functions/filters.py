@@ -1,12 +1,17 @@
-"""Conditions that scans can use to skip partitions."""
+"""Sets of dates: finding them in rows, and turning them into conditions that skip partitions."""
 
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
+    """The distinct values of a date column. The calendar bounds their number, not the data."""
+    return {day for (day,) in rows.select(column).distinct().collect()}
+
+
 def date_in(column: str, dates: Iterable[date | None]) -> Column:
     """Whether a date column holds one of the dates, where ``None`` stands for null."""
     wanted = set(dates)

@@ -1,24 +1,31 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.graph.contraction import both_ways, contract, first_edges, group_nodes, one_way
+from forgepulse.graph.contraction import contract, first_edges, group_nodes, one_way
 from forgepulse.scratch import Snapshot
 
+# At Spark's default batch size this is a million edges, which a task holds in under 200 MB.
+BATCHES_PER_BLOCK = 100
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, batches_per_block: int = BATCHES_PER_BLOCK) -> DataFrame:
     """Each node with its component's smallest user id and numbers of users and repositories.
 
-    At each level the vertices are put in a fresh pseudo-random order, and each joins the first of
-    itself and its neighbours. That removes a constant share of vertices whatever the shape of the
-    graph, so even a very long chain takes only a logarithmic number of levels.
+    At each level the vertices are put in a fresh pseudo-random order, and each joins the first one
+    that it is seen to be connected to. That removes a constant share of vertices whatever the
+    shape of the graph, so even a very long chain takes only a logarithmic number of levels.
     """
     repo_vertices = links.groupBy("repo_id").agg(F.min("user_id").alias("vertex"))
     edges = Snapshot(_simple(first_edges(links, repo_vertices)), edges=F.count("*"))
     levels: list[Snapshot] = []
     while edges.measures["edges"]:
-        levels.append(Snapshot(_first_in_reach(edges.rows, seed=len(levels))))
+        levels.append(Snapshot(_first_in_reach(edges.rows, len(levels), batches_per_block)))
         edges = edges.followed_by(_simple(contract(edges.rows, levels[-1].rows)))
     edges.discard()
     return group_nodes(links, repo_vertices, levels, "component")
@@ -28,16 +35,39 @@ def _simple(edges: DataFrame) -> DataFrame:
     return one_way(edges.where(F.col("vertex") != F.col("neighbour"))).distinct()
 
 
-def _first_in_reach(edges: DataFrame, seed: int) -> DataFrame:
-    # For a given seed this hash never maps two ids to one value, so a retried task picks alike.
-    def turn(vertex: str):
-        return F.xxhash64(F.lit(seed), vertex)
+def _first_in_reach(edges: DataFrame, seed: int, batches_per_block: int) -> DataFrame:
+    """The ``parent`` of each vertex: the first vertex that any block of edges connects it to.
 
-    first_end = F.when(turn("vertex") < turn("neighbour"), F.col("vertex")).otherwise(
-        F.col("neighbour")
-    )
+    That is at least its first neighbour. Following longer paths within a block needs no shuffle,
+    and saves most of the last levels, where blocks hold much of what is left.
+    """
+
+    def first_connected(one_end, other_end, count):
+        first = np.arange(count)
+        while (first[one_end] != first[other_end]).any():
+            ends = first[one_end], first[other_end]
+            np.minimum.at(first, np.maximum(*ends), np.minimum(*ends))
+            while (first[first] != first).any():
+                first = first[first]
+        return first
+
+    def search_blocks(batches):
+        while block := list(islice(batches, batches_per_block)):
+            columns = [column.to_numpy() for column in pa.Table.from_batches(block)]
+            turns, places, ends = np.unique(
+                np.concatenate(columns[2:]), return_index=True, return_inverse=True
+            )
+            vertices = np.concatenate(columns[:2])[places]
+            first = first_connected(*np.split(ends, 2), len(vertices))
+            yield pa.record_batch(
+                {"vertex": vertices, "parent": vertices[first], "turn": turns[first]}
+            )
+
+    # For a given seed, this hash never maps two 64-bit ids to the same value.
+    turns = [F.xxhash64(F.lit(seed), end) for end in ("vertex", "neighbour")]
     return (
-        both_ways(edges.withColumn("candidate", first_end))
+        edges.select("vertex", "neighbour", *turns)
+        .mapInArrow(search_blocks, "vertex long, parent long, turn long")
         .groupBy("vertex")
-        .agg(F.min_by("candidate", turn("candidate")).alias("parent"))
+        .agg(F.min_by("parent", "turn").alias("parent"))
     )

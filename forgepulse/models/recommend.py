@@ -20,46 +20,49 @@ _POSITIONS_PER_ROW = 1_000
 
 
 def recommend(events: DataFrame, history: Period, count: int = 10) -> DataFrame:
-    """For each person active in ``history``, so many repositories that they have not touched.
+    """For each person active in ``history``, the best repositories that they have not touched.
 
-    A repository scores its similarity to each of the user's own that it is a nearest neighbour
-    of, plus a part for its popularity. Users are never compared with the whole catalogue.
+    A repository scores its popularity, plus its similarity to each of the user's own that it is a
+    nearest neighbour of. Any other must be among the most popular to win, so the best of the whole
+    catalogue are found without comparing users with all of it.
     """
     touched = keyed(events.where(history.covers()), "user_id", "repo_id")
     links = materialize(without_bots(touched.select("user_id", "repo_id").distinct(), events))
+    users = Snapshot(links.groupBy("user_id").agg(F.count("*").alias("own")), users=F.count("*"))
+    popularity = F.count("*") * POPULARITY_WEIGHT / max(users.measures["users"], 1)
+    chart = with_position(
+        links.groupBy("repo_id").agg(popularity.alias("popularity")),
+        [F.desc("popularity"), "repo_id"],
+    ).withColumnRenamed("repo_id", "offer")
 
-    similar = lookup(links, most_similar_repos(links, NEIGHBOURS), "repo_id").selectExpr(
-        "user_id", "related_repo_id AS repo_id", "similarity AS score"
+    neighbours = most_similar_repos(links, NEIGHBOURS).selectExpr(
+        "repo_id", "related_repo_id AS offer", "similarity"
     )
-    own = links.withColumn("is_own", F.lit(True))
-    # Exact sums keep the order of near ties the same from run to run.
-    exact_score = F.col("score").cast("decimal(8, 7)")
+    similar = lookup(links, lookup(neighbours, chart, "offer"), "repo_id")
+    popular = lookup(_positions_to_try(users.rows, count), chart, "position")
+    own = links.selectExpr("user_id", "repo_id AS offer", "true AS is_own")
+
+    # Decimal sums keep the order of near ties the same from run to run.
+    affinity = F.coalesce(F.sum(F.col("similarity").cast("decimal(8, 7)")), F.lit(0))
     scores = (
-        similar.unionByName(_popular_offers(links, count))
+        similar.unionByName(popular, allowMissingColumns=True)
         .unionByName(own, allowMissingColumns=True)
-        .groupBy("user_id", "repo_id")
-        .agg(F.sum(exact_score).alias("score"), F.max("is_own").alias("is_own"))
+        .groupBy("user_id", "offer")
+        .agg((affinity + F.max("popularity")).alias("score"), F.max("is_own").alias("is_own"))
         .where(F.col("is_own").isNull())
     )
-    best = first_per_group(scores, ["user_id"], [F.desc("score"), "repo_id"], count)
-    return best.select("user_id", "position", "repo_id")
+    best = first_per_group(scores, ["user_id"], [F.desc("score"), "offer"], count)
+    return best.select("user_id", "position", F.col("offer").alias("repo_id"))
 
 
-def _popular_offers(links: DataFrame, count: int) -> DataFrame:
-    """The most popular repositories for each user: ``count`` more than they can have touched."""
-    users = Snapshot(
-        links.groupBy("user_id").agg((F.count("*") + count).alias("depth")), users=F.count("*")
-    )
-    popularity = F.count("*") * POPULARITY_WEIGHT / max(users.measures["users"], 1)
-    chart = with_position(
-        links.groupBy("repo_id").agg(popularity.alias("score")), [F.desc("score"), "repo_id"]
-    )
-    # Positions are counted out in two steps, so that a very active user's spread over many tasks.
-    starts = F.sequence(F.lit(1), "depth", F.lit(_POSITIONS_PER_ROW))
-    positions = F.sequence("start", F.least("depth", F.col("start") + _POSITIONS_PER_ROW - 1))
-    wanted = (
-        users.rows.withColumn("start", F.explode(starts))
-        .repartition(shuffle_partitions(links.sparkSession), "user_id", "start")
+def _positions_to_try(users: DataFrame, count: int) -> DataFrame:
+    """For each user, so many chart positions that ``count`` of them cannot be their ``own``."""
+    # They are counted out in two steps, so that a very active user's spread over many tasks.
+    depth = F.col("own") + count
+    starts = F.sequence(F.lit(1), depth, F.lit(_POSITIONS_PER_ROW))
+    positions = F.sequence("start", F.least(depth, F.col("start") + _POSITIONS_PER_ROW - 1))
+    return (
+        users.withColumn("start", F.explode(starts))
+        .repartition(shuffle_partitions(users.sparkSession), "user_id", "start")
         .select("user_id", F.explode(positions).alias("position"))
     )
-    return lookup(wanted, chart, "position").drop("position")

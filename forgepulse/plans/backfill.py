@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.functions.filters import date_in
+from forgepulse.functions.filters import date_in, distinct_dates
 from forgepulse.periods import Period
 from forgepulse.plans.daily import Warehouse, activity_from_lines
 from forgepulse.plans.load_log import LoadLog
@@ -35,8 +35,7 @@ class Outcome:
 
 def succeeded_dates(load_runs: DataFrame) -> set[date]:
     """The archive dates for which a scheduler's log has a successful attempt."""
-    successes = load_runs.where(F.col("outcome") == "success").select("logical_date")
-    return {day for (day,) in successes.distinct().collect()}
+    return distinct_dates(load_runs.where(F.col("outcome") == "success"), "logical_date")
 
 
 class Loader:
@@ -68,22 +67,22 @@ class Loader:
         self._load(unfinished)
         return sorted(unfinished)
 
-    def reload(self, dates: Iterable[date]) -> None:
-        """Load landed dates again, in place of all that they brought before."""
-        dates = set(dates)
-        missing = sorted(dates.difference(self.raw.dates()))
-        if missing:
-            raise MissingArchive(f"no input for {', '.join(map(str, missing))} in {self.raw.root}")
-        self.log.mark_unfinished(dates)
-        self._load(dates)
+    def reload(self, dates: Iterable[date] | None = None, lines: DataFrame | None = None) -> None:
+        """Load dates again, in place of all that they brought before; by default all with input.
 
-    def reload_from(self, lines: DataFrame) -> list[date]:
-        """Land the hourly lines of a new download and reload the dates that it covers."""
-        dates = {day for (day,) in lines.select("archive_date").distinct().collect()}
+        The input is a new download's ``lines``, which are landed first, or else the raw area. A
+        date without input is refused, since loading it would only wipe its rows.
+        """
+        available = set(self.raw.dates()) if lines is None else distinct_dates(
+            lines, "archive_date"
+        )
+        dates = available if dates is None else set(dates)
+        if missing := sorted(dates - available):
+            raise MissingArchive(f"no input for {', '.join(map(str, missing))}")
         self.log.mark_unfinished(dates)
-        self.raw.land(lines)
+        if lines is not None:
+            self.raw.land(lines.where(date_in("archive_date", dates)))
         self._load(dates)
-        return sorted(dates)
 
     def describe(self, outcome: Outcome) -> DataFrame:
         """Each ``logical_date`` of a backfill with its ``status`` and its rows in both tables."""

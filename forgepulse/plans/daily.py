@@ -1,6 +1,6 @@
 """The daily load: one input, and two tables that are appended to."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,9 +11,11 @@ from forgepulse.functions.utc import day_to_date, event_date
 from forgepulse.operators.activity import ACTIVITY_FIELDS, active_users, general_activity
 from forgepulse.schemas import DATE
 from forgepulse.scratch import cached
+from forgepulse.session import side_by_side
 from forgepulse.sources.archives import read_archives
 from forgepulse.sources.events import parse_events
 from forgepulse.warehouse.catalog import partition_columns
+from forgepulse.warehouse.connector import ConnectorTable
 from forgepulse.warehouse.tables import (
     ACTIVE_USERS,
     GENERAL_ACTIVITY,
@@ -23,6 +25,8 @@ from forgepulse.warehouse.tables import (
     Table,
 )
 
+Target = Table | ConnectorTable
+
 
 def activity_from_lines(lines: DataFrame) -> DataFrame:
     """Activity rows, each with its ``archive_date``, from lines that have one."""
@@ -82,25 +86,19 @@ class Warehouse:
     def by_archive(self) -> bool:
         return "archive_date" in self.activity.layout.partition_by
 
-    def append(self, activity: DataFrame) -> int:
-        """Add activity and its counts, and return the number of events.
-
-        Each archive date is counted on its own, so loading several at once equals loading them
-        one by one. Nothing is merged: loading a date twice stores it twice.
-        """
-        unstored = () if self.by_archive else ("archive_date",)
-        with cached(activity), cached(active_users(activity, ["archive_date"])) as counts:
-            events = self.activity.append(activity.drop(*unstored))
-            self.users.append(counts.drop(*unstored))
-        return events
+    def append(self, activity: DataFrame) -> None:
+        """Add activity and its counts. Nothing is merged: a date loaded twice is stored twice."""
+        _write_both(activity, self.activity, self.users, _append)
 
     def replace(self, archive_dates: Collection[date], activity: DataFrame) -> None:
         """Replace all that some archive dates brought, on whichever days, with their activity."""
         if not self.by_archive:
             raise ValueError("only tables that were created by archive can replace archive dates")
-        with cached(activity), cached(active_users(activity, ["archive_date"])) as counts:
-            for table, rows in ((self.activity, activity), (self.users, counts)):
-                table.replace_dates("archive_date", archive_dates, table.check(rows))
+
+        def replace_in(table: Table, rows: DataFrame) -> None:
+            table.replace_dates("archive_date", archive_dates, table.check(rows))
+
+        _write_both(activity, self.activity, self.users, replace_in)
 
     def tally(self, *keys: str) -> DataFrame:
         """What both tables hold per key: ``activity_rows``, ``rollup_rows``, ``rollup_events``."""
@@ -144,3 +142,38 @@ def run_daily(
     )
     warehouse.append(activity_from_lines(read_archives(spark, input_file)))
     return warehouse
+
+
+def run_daily_through_connector(
+    spark: SparkSession, input_file: str, activity_table: str, users_table: str, connector: Storage
+) -> None:
+    """Like ``run_daily``, for two existing tables of an outside warehouse."""
+    _write_both(
+        activity_from_lines(read_archives(spark, input_file)),
+        ConnectorTable(activity_table, GENERAL_ACTIVITY, connector),
+        ConnectorTable(users_table, ACTIVE_USERS, connector),
+        _append,
+    )
+
+
+def _write_both(
+    activity: DataFrame, activity_table: Target, users_table: Target, write: Callable[..., None]
+) -> None:
+    """Parse once, and ``write`` the activity to one table and its counts to the other.
+
+    Each archive date is counted on its own, so loading several at once equals loading them one by
+    one.
+    """
+    with cached(activity), cached(active_users(activity, ["archive_date"])) as counts:
+        # Filling the cache first keeps the two writes from both parsing the same files.
+        activity.count()
+        side_by_side(
+            activity.sparkSession,
+            lambda: write(activity_table, activity),
+            lambda: write(users_table, counts),
+        )
+
+
+def _append(table: Target, rows: DataFrame) -> None:
+    keeps_date = "archive_date" in table.layout.schema.names
+    table.append(rows if keeps_date else rows.drop("archive_date"))

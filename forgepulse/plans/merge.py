@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.functions.filters import date_in
+from forgepulse.functions.filters import date_in, distinct_dates
 from forgepulse.operators.activity import active_users, sum_user_counts
 from forgepulse.plans.daily import activity_from_lines
 from forgepulse.schemas import DATE, INSTANT, INTEGER, TEXT, record
@@ -58,8 +58,8 @@ def merge_archives(table: Table, lines: DataFrame) -> list[date]:
     merged = {date.fromisoformat(day) for day in journal.progress.get("archive_dates", [])}
     fresh = lines.where(~date_in("archive_date", merged))
     with cached(active_users(activity_from_lines(fresh), ["archive_date"])) as counts:
-        added = {day for (day,) in counts.select("archive_date").distinct().collect()}
-        if added:
+        added = distinct_dates(counts, "archive_date")
+        if added or not journal.progress.get("folded"):
             add_user_counts(journal, counts, archive_dates=sorted(map(str, merged | added)))
     return sorted(added)
 

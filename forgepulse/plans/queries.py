@@ -11,14 +11,21 @@ from forgepulse.plans.backfill import Outcome, scratch_loader, succeeded_dates
 from forgepulse.plans.daily import activity_from_lines, run_daily
 from forgepulse.plans.merge import LATEST_EVENTS, upsert_events
 from forgepulse.plans.quarantine import validate_lines
+from forgepulse.plans.upkeep import rebuild_user_counts
 from forgepulse.reports.busiest import activity_report
 from forgepulse.scratch import cached, scratch_path
 from forgepulse.sources.archives import read_hourly_files
-from forgepulse.sources.datasets import ARCHIVE_LINES, LOAD_RUNS, REFETCHED_LINES, STORED_ACTIVITY
+from forgepulse.sources.datasets import (
+    ARCHIVE_LINES,
+    LOAD_RUNS,
+    REFETCHED_LINES,
+    STORED_ACTIVITY,
+    STORED_USER_COUNTS,
+)
 from forgepulse.sources.downloads import downloaded_lines, hourly_lines, restore_hourly_files
 from forgepulse.sources.raw_area import RawArea
 from forgepulse.warehouse.catalog import scratch_namespace
-from forgepulse.warehouse.tables import GENERAL_ACTIVITY, scratch_table
+from forgepulse.warehouse.tables import ACTIVE_USERS, GENERAL_ACTIVITY, scratch_table
 
 
 def daily_load_general_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +77,7 @@ def reload_refetched_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     loader = scratch_loader(spark)
     loader.raw.land(hourly_lines(spark, data_dir))
     loader.resume()
-    loader.reload_from(hourly_lines(spark, data_dir, REFETCHED_LINES))
+    loader.reload(lines=hourly_lines(spark, data_dir, REFETCHED_LINES))
     return loader.warehouse.tally("archive_date", "day")
 
 
@@ -99,3 +106,11 @@ def upsert_events_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     for download_no, download in enumerate((ARCHIVE_LINES, REFETCHED_LINES), start=1):
         upsert_events(table, hourly_lines(spark, data_dir, download), download.name, download_no)
     return table.read().drop("download_no", "archive_hour")
+
+
+def rebuild_disagreeing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored counts, after the days that disagree with the stored activity are recounted."""
+    table = scratch_table(spark, "active_users", ACTIVE_USERS)
+    table.append(STORED_USER_COUNTS.read(spark, data_dir))
+    rebuild_user_counts(table, STORED_ACTIVITY.read(spark, data_dir))
+    return table.read()

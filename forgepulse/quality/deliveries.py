@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.functions.filters import date_in
+from forgepulse.functions.filters import date_in, distinct_dates
 from forgepulse.functions.utc import HOURS_PER_DAY, epoch_hour, epoch_hour_at
 from forgepulse.operators.accounts import keyed
 from forgepulse.sources.events import parse_events
@@ -77,7 +77,7 @@ def download_differences(first: DataFrame, second: DataFrame) -> DataFrame:
     Both inputs are hourly lines. Events are compared by what the warehouse stores of them, so
     repeats, key order and the spelling of times make no difference.
     """
-    dates = [day for (day,) in second.select("archive_date").distinct().collect()]
+    dates = distinct_dates(second, "archive_date")
     lines = (
         first.where(date_in("archive_date", dates))
         .select("archive_date", "line", F.lit(True).alias("is_first"))

@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from forgepulse.filesystem import Folder
+from forgepulse.session import session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -86,7 +87,10 @@ class Snapshot:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the length of a block. Lineage stays, so lost blocks are recomputed."""
-    rows.persist(StorageLevel.MEMORY_AND_DISK)
+    # Without this, a small aggregate would be cached in as many pieces as its shuffle began with.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_settings(rows.sparkSession, coalescing):
+        rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield rows
     finally:

@@ -4,10 +4,13 @@ No job depends on these settings for its result: times are converted to UTC by a
 write modes are stated per table, so any session will do.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +23,10 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Per session and key: the original value, then the values of the blocks that are running.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overrides_lock = Lock()
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and sizing come from ``spark-submit`` or ``settings``."""
@@ -29,18 +36,54 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block and put the earlier values back."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply SQL settings for the length of a block.
+
+    Blocks may overlap in several threads: a setting goes back only when the last one has ended.
+    """
+
+    def apply(key: str) -> None:
+        values = _overrides[spark, key]
+        if values[-1] is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, values[-1])
+
+    def release(key: str, value: str) -> None:
+        with _overrides_lock:
+            original, *wanted = _overrides[spark, key]
+            wanted.reverse()
+            wanted.remove(value)
+            _overrides[spark, key] = [original, *reversed(wanted)]
+            apply(key)
+            if not wanted:
+                del _overrides[spark, key]
+
+    with ExitStack() as cleanup:
         for key, value in settings.items():
-            spark.conf.set(key, value)
+            with _overrides_lock:
+                _overrides.setdefault((spark, key), [spark.conf.get(key, None)]).append(value)
+                cleanup.callback(release, key, value)
+                apply(key)
         yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent actions at once, so that one's tasks fill the cores that another leaves idle.
+
+    All are waited for, and the first failure is raised.
+    """
+
+    def in_session(action: Callable[[], object]) -> None:
+        # A new thread has no active session, through which Spark finds registered data sources.
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        action()
+
+    with ThreadPoolExecutor(len(actions)) as pool:
+        runs = [
+            pool.submit(inheritable_thread_target(spark)(in_session), action) for action in actions
+        ]
+    for run in runs:
+        run.result()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -19,7 +19,7 @@ def approx_period_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each day's users, and estimate weeks, months and all time from those."""
     table = scratch_table(spark, "daily_user_sketches", reach.DAILY_USER_SKETCHES)
     with cached(reach.daily_user_sketches(TIMELINE_EVENTS.read(spark, data_dir))) as sketches:
-        table.overwrite_partitions(sketches)
+        table.append(sketches)
     return reach.period_users(table.read())
 
 

@@ -45,7 +45,10 @@ def daily_user_sketches(events: DataFrame) -> DataFrame:
 
 
 def period_users(sketches: DataFrame) -> DataFrame:
-    """Estimated distinct ``users`` per week, per month and in all, from daily sketches alone."""
+    """Estimated distinct ``users`` per week, per month and in all, from daily sketches alone.
+
+    A day may have several sketches, so late events are taken in by simply appending theirs.
+    """
     periods = F.stack(
         F.lit(3),
         *(F.lit("week"), week_start("day")),
@@ -53,10 +56,10 @@ def period_users(sketches: DataFrame) -> DataFrame:
         *(F.lit("all"), F.lit(None)),
     )
     return (
-        sketches.select(periods.alias("grain", "period_start"), "users")
+        sketches.select(periods.alias("grain", "period_start"), "day", "users")
         .groupBy("grain", "period_start")
         .agg(
-            F.count("*").alias("days"),
+            F.count_distinct("day").alias("days"),
             F.hll_sketch_estimate(F.hll_union_agg("users")).alias("users"),
         )
     )

@@ -54,7 +54,8 @@ def stream_hourly_files(
     reader = spark.readStream.options(**TEXT_OPTIONS, **_ARCHIVES_AT_ANY_DEPTH, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return hourly_only(_named_lines(reader.text(folder)))
+    # A batch usually has far fewer files than there are cores.
+    return hourly_only(_spread_large_files(reader.text(folder), MIN_BYTES_TO_SPREAD))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -77,18 +78,20 @@ def read_all_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _balanced_lines(text: DataFrame, path: str) -> DataFrame:
-    """Deal out the lines of files that hold far more than one core's share of the input.
-
-    One task has to unzip such a file, but parsing costs several times as much and need not wait
-    for that task. The lines of all other files are not shuffled.
-    """
+    """Named lines, dealt out if their file holds far more than one core's share of the input."""
     spark = text.sparkSession
-    cores = spark.sparkContext.defaultParallelism
     total_bytes = Folder(spark, path).size()
-    limit = max(MIN_BYTES_TO_SPREAD, 2 * total_bytes // cores)
-    if total_bytes <= limit:
-        return _named_lines(text)
-    is_large = F.col("_metadata.file_size") > limit
+    limit = max(MIN_BYTES_TO_SPREAD, 2 * total_bytes // spark.sparkContext.defaultParallelism)
+    return _spread_large_files(text, limit) if total_bytes > limit else _named_lines(text)
+
+
+def _spread_large_files(text: DataFrame, max_bytes: int) -> DataFrame:
+    """Named lines, with those of large files spread over all cores and the others unshuffled.
+
+    One task has to unzip a file, but parsing costs several times as much and need not wait for it.
+    """
+    is_large = F.col("_metadata.file_size") > max_bytes
+    cores = text.sparkSession.sparkContext.defaultParallelism
     spread = _named_lines(text.where(is_large)).repartition(cores)
     return _named_lines(text.where(~is_large)).union(spread)
 

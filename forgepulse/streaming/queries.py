@@ -78,7 +78,7 @@ def stream_star_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pull_request_closures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Openings of pull requests matched with their closings of the next seven days."""
     folder = scratch_path(spark, "closures")
-    events = _history(spark, data_dir, "type", "repo", "payload")
+    events = _history(spark, data_dir, "type", "actor", "repo", "payload")
     replay_events(events, partial(repos.match_closures, folder=folder))
     return read_appended(spark, folder, repos.CLOSURES)
 

@@ -43,6 +43,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
     Columns and struct fields match by exact name, in any order, and integers may widen.
     """
+    if rows.schema.simpleString() == schema.simpleString():
+        return rows
     return rows.select(*_conform_fields(F.col, rows.schema, schema, prefix=""))
 
 

@@ -16,7 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from forgepulse.filesystem import Folder
-from forgepulse.functions.filters import date_in
+from forgepulse.functions.filters import date_in, distinct_dates
 from forgepulse.scratch import ScratchFolder
 from forgepulse.warehouse.conformance import CheckedRows, conform
 from forgepulse.warehouse.tables import Table
@@ -39,8 +39,8 @@ class Journal:
         return dict(self._progress)
 
     def partitions_of(self, rows: DataFrame) -> set[date | None]:
-        """The partitions that rows belong to. The calendar bounds their number."""
-        return {value for (value,) in rows.select(self.partition_column).distinct().collect()}
+        """The partitions that rows belong to."""
+        return distinct_dates(rows, self.partition_column)
 
     def rewrite(
         self,

@@ -12,7 +12,7 @@ from forgepulse.graph.core import core
 from forgepulse.graph.forks import lineage
 from forgepulse.graph.influence import influence
 from forgepulse.schemas import INTEGER, record
-from forgepulse.session import local_rows
+from forgepulse.session import local_rows, session_settings
 from tests.builders import links_of
 from tests.comparing import assert_rows, rows_of, run_sql
 
@@ -79,10 +79,13 @@ def test_components(spark, any_data):
     assert_rows(queries.collaboration_components(spark, any_data), expected)
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+@pytest.mark.parametrize("batches_per_block", [1, 1_000])
+def test_components_of_a_long_chain_and_a_star(spark, batches_per_block):
     chain = [(number, number + step) for number in range(3_000) for step in (0, 1)]
     links = [*chain, *[(user, -1) for user in range(5_000, 6_000)], (-7, -7)]
-    assert_rows(connected_components(links_of(spark, links)), components_by_search(links))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        found = connected_components(links_of(spark, links), batches_per_block)
+    assert_rows(found, components_by_search(links))
 
 
 def test_core(spark, any_data):

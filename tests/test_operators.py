@@ -123,7 +123,11 @@ def similar_by_brute_force(links, top):
 def test_similar_repos_are_exact_however_users_are_divided(spark, max_reach):
     draw = random.Random(max_reach)
     reaches = [120, 100, 60, 30, *draw.choices(range(1, 16), k=50)]
-    links = {(user, repo) for user, reach in enumerate(reaches) for repo in draw.sample(range(120), reach)}
+    links = {
+        (user, repo)
+        for user, reach in enumerate(reaches)
+        for repo in draw.sample(range(120), reach)
+    }
     result = most_similar_repos(links_of(spark, links), top=3, max_reach=max_reach)
     assert_rows(result, list(similar_by_brute_force(links, top=3)))
 

@@ -1,16 +1,27 @@
+import json
 from contextlib import contextmanager
+from pathlib import Path
+from uuid import uuid4
 
 import pytest
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
+from forgepulse.operators.activity import active_users, general_activity
 from forgepulse.periods import Period
 from forgepulse.plans.backfill import Loader, MissingArchive, Outcome, scratch_loader
-from forgepulse.plans.daily import Warehouse, activity_from_lines, run_daily
+from forgepulse.plans.daily import (
+    Warehouse,
+    activity_from_lines,
+    run_daily,
+    run_daily_through_connector,
+)
 from forgepulse.plans.merge import LATEST_EVENTS, merge_archives, upsert_events
 from forgepulse.plans.quarantine import validate_lines
+from forgepulse.plans.upkeep import rebuild_user_counts
 from forgepulse.session import local_rows
 from forgepulse.warehouse.catalog import scratch_namespace
-from forgepulse.warehouse.tables import ACTIVE_USERS, Table, scratch_table
-from tests.builders import NOON, april, at, download, hourly, line, write_gzip
+from forgepulse.warehouse.tables import ACTIVE_USERS, Storage, Table, scratch_table
+from tests.builders import NOON, april, at, download, event, hourly, line, timeline, write_gzip
 from tests.comparing import assert_rows, files_of, rows_of
 
 # The archive of 2 April also delivers a late event of 1 April and an untimed one.
@@ -67,10 +78,35 @@ def test_a_folder_of_dates_loads_like_one_date_at_a_time(spark, tmp_path):
     assert_rows(at_once.users.read().where("day = '2022-04-01'").select("count"), [(2,), (1,)])
 
 
+def test_a_connector_is_given_both_tables_rows_and_its_options(spark, tmp_path):
+    class JsonLinesWriter(DataSourceWriter):
+        def __init__(self, options):
+            self.folder = Path(options["root"], options["table"])
+
+        def write(self, rows):
+            self.folder.mkdir(exist_ok=True)
+            texts = [json.dumps(row.asDict(recursive=True), default=str) for row in rows]
+            (self.folder / f"{uuid4()}.json").write_text("\n".join(texts))
+            return WriterCommitMessage()
+
+    class OutsideWarehouse(DataSource):
+        def writer(self, _schema, overwrite):
+            return None if overwrite else JsonLinesWriter(self.options)
+
+    spark.dataSource.register(OutsideWarehouse)
+    archive = write_gzip(tmp_path / "2022-04-01.json.gz", [line(), line()])
+    connector = Storage("OutsideWarehouse", {"root": str(tmp_path)})
+    run_daily_through_connector(spark, str(archive), "set.activity", "set.users", connector)
+
+    assert rows_of(spark.read.json(str(tmp_path / "set.activity")), "weekday") == [("Friday",)] * 2
+    users = spark.read.json(str(tmp_path / "set.users"))
+    assert (users.columns, rows_of(users, "count")) == (sorted(ACTIVE_USERS.schema.names), [(2,)])
+
+
 def test_a_repeated_append_doubles_and_a_backfill_mends_it(spark, loader):
     lines = hourly(spark, ARCHIVES)
     for _ in range(2):
-        assert loader.warehouse.append(activity_from_lines(lines)) == 6
+        loader.warehouse.append(activity_from_lines(lines))
     assert_rows(loader.warehouse.tally("archive_date").groupBy().sum(), [(12, 10, 12)])
     loader.backfill(FIRST_DAYS, lines)
     assert_rows(tally(loader.warehouse), LOADED)
@@ -111,11 +147,11 @@ def test_a_reload_replaces_exactly_what_its_date_brought(spark, loader, monkeypa
     expected = [(april(1), april(1), 2, 1, 2), (april(2), april(2), 3, 1, 3)]
 
     with stopped_before_writing(loader.warehouse.users, monkeypatch):
-        loader.reload_from(corrected)
+        loader.reload(lines=corrected)
     assert loader.resume() == [april(2), april(4)]
     assert_rows(tally(loader.warehouse), expected)
 
-    loader.reload_from(corrected)
+    loader.reload(lines=corrected)
     assert_rows(tally(loader.warehouse), expected)
 
 
@@ -152,6 +188,27 @@ def test_merging_folds_keys_and_counts_each_date_once(spark):
     )
 
 
+def test_merging_nothing_still_folds_the_stored_keys(spark):
+    table = scratch_table(spark, "active_users", ACTIVE_USERS)
+    table.append(local_rows(spark, [(None, None, None, None, None, 2)] * 2, ACTIVE_USERS.schema))
+    assert merge_archives(table, hourly(spark, {})) == []
+    assert rows_of(table.read(), "count") == [(4,)]
+
+
+def test_rebuilding_mends_only_the_days_that_disagree(spark):
+    table = scratch_table(spark, "active_users", ACTIVE_USERS)
+    stored = [(april(day), 1, "user1", None, "PushEvent", 1) for day in (1, 2, 3)]
+    table.append(local_rows(spark, stored, ACTIVE_USERS.schema))
+    untouched = {path for path in files_of(table) if "04-01" in path}
+    events = [event(), event("2022-04-02 01:00"), event("2022-04-02 02:00"), event(None)]
+    activity = general_activity(timeline(spark, events))
+
+    assert rebuild_user_counts(table, activity) == {april(2), april(3), None}
+    assert rebuild_user_counts(table, activity) == set()
+    assert untouched < files_of(table)
+    assert_rows(table.read(), active_users(activity))
+
+
 @pytest.mark.parametrize("order", [(1, 2, 2), (2, 1)])
 def test_the_newest_version_wins_in_any_order_of_upserts(spark, order):
     downloads = {
