@@ -18,6 +18,8 @@ from forgepulse.plans.daily import (
     run_daily_through_connector,
 )
 from forgepulse.plans.quarantine import validate_lines
+from forgepulse.plans.upkeep import rebuild_user_counts
+from forgepulse.quality.consistency import reconcile
 from forgepulse.quality.coverage import missing_hours
 from forgepulse.registry import ready_made_queries
 from forgepulse.reports.busiest import activity_report
@@ -126,6 +128,19 @@ def _gaps(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return missing_hours(activity, period).orderBy("day", "hour")
 
 
+def _reconcile(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """List the days and event types on which the two tables disagree."""
+    activity = _activity(spark, arguments)
+    tables = arguments.general_activity, arguments.active_users
+    warehouse = Warehouse.open(spark, *tables, storage=_storage(arguments))
+    if arguments.repair:
+        if warehouse.by_archive:
+            raise SystemExit("these tables know their archive dates: use reload to repair them")
+        rebuild_user_counts(warehouse.users, activity)
+    differences = reconcile(activity, warehouse.users.read()).where("status != 'match'")
+    return differences.orderBy("day", "event_type")
+
+
 def _sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run SQL that sees the event-level table as gen_activity."""
     return sql_over_activity(_activity(spark, arguments), arguments.text)
@@ -206,6 +221,9 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--types", nargs="+", help="event types to count")
 
     command(_gaps, "general_activity", *period)
+    command(_reconcile, *tables).add_argument(
+        "--repair", action="store_true", help="first recount those days from the events"
+    )
     command(_sql, "general_activity").add_argument("text", help="the query")
 
     names = sorted(ready_made_queries())

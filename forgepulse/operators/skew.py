@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with more rows than this is not left to one task.
@@ -36,6 +36,19 @@ def lookup(
     )
 
 
+def fan_out(facts: DataFrame, details: DataFrame, key: str, rows_per_key: int) -> DataFrame:
+    """An inner join on an integer key with at most ``rows_per_key`` details for each.
+
+    Spark judges skew by a join's input, but here the output is what overloads a task. So the facts
+    of hot keys stay where they are, and only the bounded details of those keys are broadcast.
+    """
+    is_hot = hot_key_condition(facts, key, HOT_KEY_ROWS // rows_per_key)
+    if is_hot is None:
+        return lookup(facts, details, key)
+    in_place = facts.where(is_hot).join(F.broadcast(details.where(is_hot)), key)
+    return lookup(facts.where(~is_hot), details, key).unionByName(in_place)
+
+
 def split_hot_keys(
     rows: DataFrame,
     key: str,
@@ -46,13 +59,21 @@ def split_hot_keys(
     """Apply ``divided`` to the rows of hot integer keys and ``direct`` to all others.
 
     Both must compute the same thing: ``direct`` cheaply, with each key in one task, ``divided``
-    with more shuffles but never a whole key in one place. A sample only chooses the route.
+    with more shuffles but never a whole key in one place.
+    """
+    is_hot = hot_key_condition(rows, key, hot_rows)
+    if is_hot is None:
+        return direct(rows)
+    return direct(rows.where(~is_hot)).unionByName(divided(rows.where(is_hot)))
+
+
+def hot_key_condition(rows: DataFrame, key: str, hot_rows: int) -> Column | None:
+    """Whether an integer key has more than about ``hot_rows`` rows; ``None`` if no key has.
+
+    The answer comes from a sample, so it may choose a route but must never decide a result.
     """
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
     sampled = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
     hot = sampled.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count"))
     values = ", ".join(str(row[key]) for row in hot.limit(_MAX_HOT_KEYS).collect())
-    if not values:
-        return direct(rows)
-    is_hot = F.expr(f"{key} IS NOT NULL AND {key} IN ({values})")
-    return direct(rows.where(~is_hot)).unionByName(divided(rows.where(is_hot)))
+    return F.expr(f"{key} IS NOT NULL AND {key} IN ({values})") if values else None

@@ -73,9 +73,10 @@ class Loader:
         The input is a new download's ``lines``, which are landed first, or else the raw area. A
         date without input is refused, since loading it would only wipe its rows.
         """
-        available = set(self.raw.dates()) if lines is None else distinct_dates(
-            lines, "archive_date"
-        )
+        if lines is None:
+            available = set(self.raw.dates())
+        else:
+            available = distinct_dates(lines, "archive_date")
         dates = available if dates is None else set(dates)
         if missing := sorted(dates - available):
             raise MissingArchive(f"no input for {', '.join(map(str, missing))}")

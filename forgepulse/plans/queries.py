@@ -22,7 +22,7 @@ from forgepulse.sources.datasets import (
     STORED_ACTIVITY,
     STORED_USER_COUNTS,
 )
-from forgepulse.sources.downloads import downloaded_lines, hourly_lines, restore_hourly_files
+from forgepulse.sources.downloads import hourly_lines, restore_hourly_files
 from forgepulse.sources.raw_area import RawArea
 from forgepulse.warehouse.catalog import scratch_namespace
 from forgepulse.warehouse.tables import ACTIVE_USERS, GENERAL_ACTIVITY, scratch_table
@@ -96,7 +96,7 @@ def monthly_activity_report(
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every downloaded line, and count the verdicts of each file."""
-    lines = downloaded_lines(spark, data_dir)
+    lines = ARCHIVE_LINES.read_for_parsing(spark, data_dir)
     return validate_lines(lines, scratch_path(spark, "validated")).verdict_counts()
 
 

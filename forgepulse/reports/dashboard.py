@@ -140,7 +140,8 @@ def org_monthly_activity(events: DataFrame) -> DataFrame:
     """
     months = (
         keyed(events, "created_at")
-        .groupBy(F.col("org.id").alias("org_id"), month_start("day").alias("month"))
+        .withColumn("org_id", F.col("org.id"))
+        .groupBy("org_id", month_start("day").alias("month"))
         .agg(
             F.count("*").alias("events"),
             F.count_distinct("user_id").alias("users"),

@@ -129,7 +129,7 @@ def related_repos(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame
 
 def commit_author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's distinct commits, however often they were pushed."""
-    return contributions.commit_authors(TIMELINE_EVENTS.read(spark, data_dir))
+    return contributions.commit_authors(TIMELINE_EVENTS.read_for_parsing(spark, data_dir))
 
 
 def pull_request_cycle_times(spark: SparkSession, data_dir: str) -> DataFrame:

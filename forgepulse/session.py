@@ -1,7 +1,7 @@
-"""Session set-up.
+"""Setting up a session, and borrowing one without leaving changes behind.
 
-No job depends on these settings for its result: times are converted to UTC by arithmetic and
-write modes are stated per table, so any session will do.
+No job needs ``build_session`` to get its result right: times are converted to UTC by arithmetic,
+and each write applies the settings that it depends on.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -20,6 +20,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds classes to its session, and isolating them has the same code compiled again.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

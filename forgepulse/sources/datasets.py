@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forgepulse import schemas
+from forgepulse.filesystem import Folder
 from forgepulse.schemas import DATE, FLAG, INSTANT, INTEGER, TEXT, extended, record
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -22,6 +25,18 @@ class Dataset:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
+    def read_for_parsing(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The same rows, for work that is heavy on every one of them.
+
+        Parquet is only split between row groups. A few small files would leave most cores idle, so
+        their rows are dealt out first; a larger data set is not shuffled.
+        """
+        rows = self.read(spark, data_dir)
+        cores = spark.sparkContext.defaultParallelism
+        row_groups = Folder(spark, self.path(data_dir)).size() // _ROW_GROUP_BYTES
+        is_narrow = row_groups < cores / 2 and len(rows.inputFiles()) < cores / 2
+        return rows.repartition(cores) if is_narrow else rows
+
 
 # Typed events, one row per delivery, each with the hourly file that delivered it.
 TIMELINE_EVENTS = Dataset(

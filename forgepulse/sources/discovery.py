@@ -1,21 +1,43 @@
 """Finding out what shapes the raw records have. Loads never use this: their schema is fixed."""
 
 import json
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
+from forgepulse.filesystem import Folder
 from forgepulse.functions.json_text import json_shape
+from forgepulse.schemas import INTEGER, TEXT, record
 from forgepulse.scratch import materialize
 from forgepulse.sources.events import with_record
 
 
 def read_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
     """Read JSON archives under the union of their shapes, to explore payloads as deep structs."""
+    folder = Folder(spark, path)
+    if folder.exists() and not folder.size():
+        return spark.range(0).drop("id")
     return spark.read.json(path, samplingRatio=sampling_ratio, pathGlobFilter="*.json.gz")
 
 
+def field_coverage(records: DataFrame) -> DataFrame:
+    """Each ``field`` at any depth of struct, with its ``data_type`` and its ``filled`` rows."""
+
+    def leaves(path: str, value: Column, kind: DataType) -> Iterator[Column]:
+        if isinstance(kind, StructType):
+            for inner in kind:
+                yield from leaves(f"{path}.{inner.name}", value[inner.name], inner.dataType)
+        else:
+            yield F.struct(F.lit(path[1:]), F.lit(kind.simpleString()), F.count(value))
+
+    schema = ArrayType(record(field=TEXT, data_type=TEXT, filled=INTEGER))
+    counts = list(leaves("", F.struct("*"), records.schema))
+    return records.agg(F.array(*counts).cast(schema).alias("fields")).select(F.inline("fields"))
+
+
 def discover_paths(lines: DataFrame) -> DataFrame:
     """Every ``path`` in the lines that are JSON objects, with the ``kind`` of its values.
 

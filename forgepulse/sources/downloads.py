@@ -2,39 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgepulse.filesystem import Folder
 from forgepulse.scratch import scratch_path
 from forgepulse.sources.archives import hourly_only
 from forgepulse.sources.datasets import ARCHIVE_LINES, Dataset
 from forgepulse.sources.packing import write_hourly_files
 
-_ROW_GROUP_BYTES = 128 << 20
-
-
-def downloaded_lines(
-    spark: SparkSession, data_dir: str, download: Dataset = ARCHIVE_LINES
-) -> DataFrame:
-    """(``file_name``, ``line``) of a download, ready for work that is heavy on every line.
-
-    Parquet is only split between row groups. A download of a few small files would leave most
-    cores idle, so its lines are dealt out first; a larger one is not shuffled.
-    """
-    lines = download.read(spark, data_dir)
-    cores = spark.sparkContext.defaultParallelism
-    row_groups = Folder(spark, download.path(data_dir)).size() // _ROW_GROUP_BYTES
-    is_narrow = row_groups < cores / 2 and len(lines.inputFiles()) < cores / 2
-    return lines.repartition(cores) if is_narrow else lines
-
 
 def hourly_lines(
     spark: SparkSession, data_dir: str, download: Dataset = ARCHIVE_LINES
 ) -> DataFrame:
     """The lines of a download's hourly files, with archive date and hour."""
-    return hourly_only(downloaded_lines(spark, data_dir, download))
+    return hourly_only(download.read_for_parsing(spark, data_dir))
 
 
 def restore_hourly_files(spark: SparkSession, data_dir: str) -> str:
     """Turn the downloaded lines back into hourly gzip files and return their folder."""
     folder = scratch_path(spark, "hourly")
-    write_hourly_files(downloaded_lines(spark, data_dir), folder)
+    write_hourly_files(ARCHIVE_LINES.read_for_parsing(spark, data_dir), folder)
     return folder

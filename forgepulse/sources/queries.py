@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.functions.utc import event_date, event_hour
-from forgepulse.scratch import scratch_path
+from forgepulse.scratch import materialize, scratch_path
+from forgepulse.session import session_settings
 from forgepulse.sources.archives import read_archives, read_hourly_files
-from forgepulse.sources.discovery import discover_paths
-from forgepulse.sources.downloads import downloaded_lines, hourly_lines, restore_hourly_files
+from forgepulse.sources.datasets import ARCHIVE_LINES
+from forgepulse.sources.discovery import discover_paths, field_coverage, read_inferred
+from forgepulse.sources.downloads import hourly_lines, restore_hourly_files
 from forgepulse.sources.events import parse_events, payload_entries
 from forgepulse.sources.packing import write_daily_objects
 from forgepulse.sources.raw_area import RawArea
@@ -69,9 +71,17 @@ def scan_raw_day(
     ).agg(F.count("*").alias("events"))
 
 
+def scan_json_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly files under the schema that Spark infers, and how many rows fill each field."""
+    folder = restore_hourly_files(spark, data_dir)
+    # Otherwise two keys that differ only in case would be refused as one column given twice.
+    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
+        return materialize(field_coverage(read_inferred(spark, folder)))
+
+
 def infer_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path in the downloaded records, at any depth, with the kind of its values."""
-    return discover_paths(downloaded_lines(spark, data_dir))
+    return discover_paths(ARCHIVE_LINES.read_for_parsing(spark, data_dir))
 
 
 def payload_as_map(spark: SparkSession, data_dir: str) -> DataFrame:

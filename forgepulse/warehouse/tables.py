@@ -119,7 +119,7 @@ class Table:
         return self._insert(self.check(rows), overwrite=True)
 
     def replace_dates(self, column: str, dates: Iterable[date | None], new: CheckedRows) -> int:
-        """Replace all partitions in which ``column`` is one of the dates.
+        """Replace all partitions whose ``column`` is one of the dates with rows of those dates.
 
         Unlike a dynamic overwrite, this also empties those partitions that get no new rows.
         """

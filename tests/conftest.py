@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         "forgepulse-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

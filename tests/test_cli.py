@@ -60,6 +60,14 @@ def test_backfill_then_reload_a_correction(run, tmp_path):
     assert_rows(total, [(6,)])
 
 
+def test_counts_that_missed_a_load_are_found_and_repaired(run):
+    run("daily --input_file {tmp}/in/2022-04-01-12.json.gz {tables}")
+    run("daily --input_file {tmp}/in/2022-04-02-0.json.gz {activity} --active_users {namespace}.x")
+    differences = run("reconcile {tables}", result=True)
+    assert_rows(differences, [(april(2), "PushEvent", 1, 1, 0, "more_activity")])
+    assert run("reconcile {tables} --repair", result=True).isEmpty()
+
+
 def test_validate_and_ingest(run):
     verdicts = run("validate --source {tmp}/in --target {tmp}/checked", result=True)
     assert_rows(verdicts.groupBy("verdict").sum(), [("ok", 3), ("blank", 1)])

@@ -26,8 +26,10 @@ def plan(spark, awkward_data):
 
 
 @pytest.mark.parametrize("name", READ_ONLY)
-def test_reports_stay_in_the_jvm_and_join_on_keys(plan, name):
-    assert not re.search("Python|InArrow|InPandas|CartesianProduct|NestedLoop", plan(name))
+def test_reports_stay_in_the_jvm_join_on_keys_and_prune_structs(plan, name):
+    text = plan(name)
+    assert not re.search("Python|InArrow|InPandas|CartesianProduct|NestedLoop", text)
+    assert not re.search(r"ReadSchema: .*[,<]url:", text)
 
 
 def test_user_counts_read_five_fields_and_shuffle_once(plan):

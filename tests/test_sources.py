@@ -16,6 +16,7 @@ from forgepulse.sources.downloads import hourly_lines
 from forgepulse.sources.events import parse_events, payload_entries
 from forgepulse.sources.packing import write_daily_objects, write_hourly_files
 from forgepulse.sources.raw_area import RawArea
+from tests.awkward_data import write_data_sets
 from tests.builders import NOON, april, at, download, hourly, line, write_gzip
 from tests.comparing import assert_rows, plan_of, rows_of
 
@@ -241,3 +242,25 @@ def test_inferred_reading_opens_up_payloads(spark, tmp_path):
     write_gzip(tmp_path / "2022-04-01-0.json.gz", texts)
     events = read_inferred(spark, str(tmp_path))
     assert_rows(events.select("payload.size", "payload.issue.number"), [(2, None), (None, 5)])
+
+
+def test_inferred_fields_are_counted_at_any_depth(spark, tmp_path):
+    texts = ['{"a":{"b.c":1,"d":[1]},"A":"x"}', '{"a":{"b.c":null,"d":[]}}', "", '{"cut":']
+    rows = [{"file_name": "2022-04-01-0.json.gz", "line": text} for text in texts]
+    assert_rows(
+        queries.scan_json_inferred(spark, write_data_sets(tmp_path, {"archive_lines": rows})),
+        [
+            ("A", "string", 1),
+            ("a.b.c", "bigint", 1),
+            ("a.d", "array<bigint>", 2),
+            ("_corrupt_record", "string", 1),
+        ],
+    )
+
+
+def test_inferred_and_fixed_schema_agree_on_the_sample(spark, sample_data, empty_data):
+    filled = dict(rows_of(queries.scan_json_inferred(spark, sample_data), "field", "filled"))
+    fields = ["actor.id", "org.login", "payload.size"]
+    events = parse_events(hourly_lines(spark, sample_data))
+    assert [filled[name] for name in fields] == list(events.agg(*map(F.count, fields)).first())
+    assert queries.scan_json_inferred(spark, empty_data).isEmpty()
