@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.graph.network import NODE, degrees
-from forgepulse.operators.skew import lookup
+from forgepulse.graph.network import NODE, SIDES, degrees
+from forgepulse.operators.skew import hot_keys, lookup
 from forgepulse.scratch import Snapshot
 
 
@@ -13,17 +13,18 @@ def core(links: DataFrame, min_links: int = 3) -> DataFrame:
 
     Returns those nodes with their ``core_links`` and all their ``links``.
     """
-    remaining = Snapshot(_peel(links, min_links), links=F.count("*"))
+    hot = {side: hot_keys(links, side) for side in SIDES}
+
+    def peel(rest: DataFrame) -> DataFrame:
+        """Drop weak users, then the repositories that are weak without them."""
+        for side in SIDES:
+            weak = rest.groupBy(side).count().where(F.col("count") < min_links)
+            rest = lookup(rest, weak, side, "left_anti", hot[side])
+        return rest
+
+    remaining = Snapshot(peel(links), links=F.count("*"))
     before = None
     while remaining.measures["links"] not in (0, before):
         before = remaining.measures["links"]
-        remaining = remaining.followed_by(_peel(remaining.rows, min_links))
+        remaining = remaining.followed_by(peel(remaining.rows))
     return degrees(remaining.rows, "core_links").join(degrees(links), NODE)
-
-
-def _peel(links: DataFrame, min_links: int) -> DataFrame:
-    """Drop weak users, then the repositories that are weak without them."""
-    for side in ("user_id", "repo_id"):
-        weak = links.groupBy(side).count().where(F.col("count") < min_links)
-        links = lookup(links, weak, side, "left_anti")
-    return links

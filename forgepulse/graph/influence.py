@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.graph.network import as_nodes
-from forgepulse.operators.skew import lookup
+from forgepulse.graph.network import SIDES, as_nodes
+from forgepulse.operators.skew import hot_keys, lookup
 from forgepulse.scratch import Snapshot
 
 _PASSES_PER_SNAPSHOT = 5
@@ -17,9 +17,22 @@ def influence(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     direction, can carry two successive iterations at once, and the sides take turns. That joins
     half as many rows as updating both sides in every iteration, for the same scores.
     """
-    source, target = "user_id", "repo_id"
+    hot = {side: hot_keys(links, side) for side in SIDES}
+
+    def received(name: str) -> Column:
+        score = 1 - damping + damping * F.sum(F.col(name) / F.col("links"))
+        return F.coalesce(score, F.lit(1.0)).alias(name)
+
+    def pass_on(scores: DataFrame, source: str, target: str) -> DataFrame:
+        return (
+            lookup(links, scores, source, hot=hot[source])
+            .groupBy(target)
+            .agg(F.count("*").alias("links"), received("newer"), received("older"))
+        )
+
     # After n passes, ``newer`` holds iteration n of one side and ``older`` iteration n - 1.
     # There is none before iteration 0, and a null passed on yields the starting score.
+    source, target = SIDES
     scores = links.groupBy(source).agg(
         F.count("*").alias("links"),
         F.lit(1.0).alias("newer"),
@@ -27,29 +40,14 @@ def influence(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     )
     snapshot = None
     for done in range(1, iterations + 1):
-        scores = _pass_on(links, scores, source, target, damping)
+        scores = pass_on(scores, source, target)
         source, target = target, source
         if done % _PASSES_PER_SNAPSHOT == 0 or done == iterations:
             snapshot = snapshot.followed_by(scores) if snapshot else Snapshot(scores)
             scores = snapshot.rows
 
-    other_side = _pass_on(links, scores, source, target, damping)
     final = {
-        source: scores.select(source, "links", F.col("newer").alias("score")),
-        target: other_side.select(target, "links", F.col("older").alias("score")),
+        source: scores.selectExpr(source, "links", "newer AS score"),
+        target: pass_on(scores, source, target).selectExpr(target, "links", "older AS score"),
     }
     return as_nodes(final["user_id"], final["repo_id"])
-
-
-def _pass_on(
-    links: DataFrame, scores: DataFrame, source: str, target: str, damping: float
-) -> DataFrame:
-    def received(name: str) -> Column:
-        score = 1 - damping + damping * F.sum(F.col(name) / F.col("links"))
-        return F.coalesce(score, F.lit(1.0)).alias(name)
-
-    return (
-        lookup(links, scores, source)
-        .groupBy(target)
-        .agg(F.count("*").alias("links"), received("newer"), received("older"))
-    )

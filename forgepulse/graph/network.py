@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forgepulse.operators.accounts import contribution_counts
 from forgepulse.scratch import materialize
 
+SIDES = ("user_id", "repo_id")
 NODE = ["node_kind", "node_id"]
 
 

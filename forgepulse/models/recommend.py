@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forgepulse.operators.accounts import keyed, without_bots
 from forgepulse.operators.overlap import most_similar_repos
 from forgepulse.operators.ranking import first_per_group, with_position
-from forgepulse.operators.skew import fan_out, lookup
+from forgepulse.operators.skew import HOT_KEY_ROWS, hot_keys, lookup
 from forgepulse.periods import Period
 from forgepulse.scratch import Snapshot, materialize
 from forgepulse.session import shuffle_partitions
@@ -38,8 +38,10 @@ def recommend(events: DataFrame, history: Period, count: int = 10) -> DataFrame:
     neighbours = most_similar_repos(links, NEIGHBOURS).selectExpr(
         "repo_id", "related_repo_id AS offer", "similarity"
     )
-    similar = fan_out(links, materialize(lookup(neighbours, chart, "offer")), "repo_id", NEIGHBOURS)
-    popular = lookup(_positions_to_try(users.rows, count), chart, "position")
+    crowded = hot_keys(links, "repo_id", HOT_KEY_ROWS // NEIGHBOURS)
+    similar = lookup(links, lookup(neighbours, chart, "offer"), "repo_id", hot=crowded)
+    tried_by_most = F.col("position") <= 10 * count
+    popular = lookup(_positions_to_try(users.rows, count), chart, "position", hot=tried_by_most)
     own = links.selectExpr("user_id", "repo_id AS offer", "true AS is_own")
 
     # Decimal sums keep the order of near ties the same from run to run.

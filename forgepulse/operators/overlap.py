@@ -12,11 +12,11 @@ Among the repositories of a circle that share nothing else with a given one, the
 rank higher, so only the few smallest of each circle can be anyone's best match.
 
 Nobody is left out and nothing is estimated; ``max_reach`` only moves work between the tiers.
+Circles only save work where repositories are alike. Hundreds of wide users with unrelated tastes
+leave many circles, and the work still grows with the square of each user's number of them.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,16 +35,11 @@ _TIER_GROWTH = 8
 # Above the first tier, the circles of one user are compared in this many separate blocks.
 _BLOCKS = 32
 
-_PAIR = ["repo_id", "related_repo_id"]
-_CIRCLE_PAIR = ["circle", "related_circle"]
+_DIGEST = ["digest_low", "digest_high"]
+_MATCH = ["repo_id", "size", "related_repo_id", "related_size"]
 
-
-@dataclass(frozen=True)
-class _Tier:
-    """``circle`` per ``part``, a circle of the tier below, and ``shared_users`` per circle pair."""
-
-    circles: DataFrame
-    pairs: DataFrame
+# The name of a tier's circle column, and ``shared_users`` per pair of its circles.
+_Tier = tuple[str, DataFrame]
 
 
 def most_similar_repos(
@@ -55,132 +50,152 @@ def most_similar_repos(
     A match needs at least two shared users. Equal similarities go by the smaller id. The links are
     read several times, so they should be materialized.
     """
+    ordinary, wider = _split_by_reach(links, max_reach)
     sizes = links.groupBy("repo_id").agg(F.count("*").alias("size"))
-    ordinary, wider = _split_by_reach(links.withColumnRenamed("repo_id", "circle"), max_reach)
-    tiers = _tiers_of(wider, max_reach)
-
-    pairs = _close_pairs(_pair_in_lists(ordinary), tiers).toDF(*_PAIR, "shared_users")
-    matches = [lookup(lookup(pairs, sizes, "repo_id"), _as_related(sizes), "related_repo_id")]
-    repos = sizes.withColumn("circle", F.col("repo_id"))
-    for number, tier in enumerate(tiers, start=1):
-        repos = materialize(_move_up(repos, "circle", tier))
-        matches.append(_best_in_circles(_close_pairs(tier.pairs, tiers[number:]), repos, top))
-
-    return _best(_merged(matches), ["repo_id"], top).select(
+    repos, tiers = _form_circles(sizes, wider, max_reach)
+
+    pairs = _close_pairs(_pair_in_lists(ordinary), "repo_id", repos, tiers)
+    matches = _in_both_orders(pairs, "repo_id", "size")
+
+    for number, (circle, circle_pairs) in enumerate(tiers, start=1):
+        higher = tiers[number:]
+        members = repos.where(F.col(circle).isNotNull())
+        circles = members.select(circle, *dict(higher)).distinct()
+        close = _in_both_orders(_close_pairs(circle_pairs, circle, circles, higher), circle)
+        matches = matches.unionByName(_best_in_circles(close, circle, members, top))
+    if tiers:
+        # A winning pair is counted in full by the lowest tier in which it shares a user.
+        matches = matches.groupBy(*_MATCH).agg(F.max("shared_users").alias("shared_users"))
+
+    return _best(matches, ["repo_id"], top).select(
         "repo_id", "position", "related_repo_id", "shared_users", "similarity"
     )
 
 
-def _split_by_reach(members: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The (user, circle) rows of users with at most ``limit`` circles, and of the rest, if any."""
-    reach = members.groupBy("user_id").count()
+def _split_by_reach(links: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The links of users with at most ``limit`` of them, and those of the rest, if any."""
+    reach = links.groupBy("user_id").count()
     wide = Snapshot(reach.where(F.col("count") > limit), users=F.count("*"))
     if not wide.measures["users"]:
-        return members, None
+        return links, None
     return (
-        lookup(members, wide.rows, "user_id", "left_anti"),
-        lookup(members, wide.rows, "user_id", "left_semi"),
+        lookup(links, wide.rows, "user_id", "left_anti"),
+        lookup(links, wide.rows, "user_id", "left_semi"),
     )
 
 
-def _tiers_of(members: DataFrame | None, limit: int) -> list[_Tier]:
-    # A circle is named by a 128-bit digest of its users, so no list of users is ever collected.
-    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "user_id")).alias(half) for half in "ab"])
-    tiers = []
-    while members is not None:
-        limit = (limit + 1) * _TIER_GROWTH
-        parts = members.withColumnRenamed("circle", "part")
-        circles = materialize(parts.groupBy("part").agg(digest.alias("circle")))
-        merged = materialize(lookup(parts, circles, "part").select("user_id", "circle").distinct())
-        own, members = _split_by_reach(merged, limit)
-        tiers.append(_Tier(circles, materialize(_pair_in_blocks(own))))
-    return tiers
-
-
-def _pair_in_lists(members: DataFrame) -> DataFrame:
-    """``shared_users`` of different circles, for users with few. Each pair is shuffled once."""
-    later_circles = F.slice("circles", F.col("index") + 2, F.size("circles"))
-    counted = (
-        members.groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("circle")).alias("circles"))
-        .select("circles", F.posexplode("circles").alias("index", "low"))
-        .select("low", F.explode(later_circles).alias("high"))
-        .groupBy("low", "high")
+def _form_circles(
+    repos: DataFrame, wider: DataFrame | None, limit: int
+) -> tuple[DataFrame, list[_Tier]]:
+    """The tiers of the wider users, and the repositories with their circle in each, if any."""
+    part, tiers = "repo_id", []
+    while wider is not None:
+        circle, limit = f"circle_{len(tiers) + 1}", (limit + 1) * _TIER_GROWTH
+        circles = materialize(_group_by_users(wider, part, circle))
+        repos = materialize(lookup(repos, circles, part, "left"))
+        links = materialize(lookup(wider, circles, part).select("user_id", circle).distinct())
+        own, wider = _split_by_reach(links, limit)
+        tiers.append((circle, materialize(_pair_in_blocks(own, circle))))
+        part = circle
+    return repos, tiers
+
+
+def _group_by_users(links: DataFrame, part: str, circle: str) -> DataFrame:
+    """Each part with its circle, named after the smallest part that has the very same users."""
+    # Sets of users are told apart by a 128-bit digest, so no list of users is ever collected.
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), "user_id")).alias(half) for half in _DIGEST]
+    parts = links.groupBy(part).agg(*digest)
+    names = parts.groupBy(*_DIGEST).agg(F.min(part).alias(circle))
+    return lookup(parts, names, _DIGEST).select(part, circle)
+
+
+def _pair_in_lists(links: DataFrame) -> DataFrame:
+    """``shared_users`` of repositories, the smaller id first, for users who have few."""
+    later_repos = F.slice("repos", F.col("index") + 2, F.size("repos"))
+    return (
+        links.groupBy("user_id")
+        .agg(F.sort_array(F.collect_list("repo_id")).alias("repos"))
+        .select("repos", F.posexplode("repos").alias("index", "repo_id"))
+        .select("repo_id", F.explode(later_repos).alias("related_repo_id"))
+        .groupBy("repo_id", "related_repo_id")
         .agg(F.count("*").alias("shared_users"))
     )
-    both_orders = F.stack(F.lit(2), "low", "high", "high", "low").alias(*_CIRCLE_PAIR)
-    return counted.select(both_orders, "shared_users")
 
 
-def _pair_in_blocks(members: DataFrame) -> DataFrame:
-    """``shared_users`` of each two circles that have any, a circle with itself included."""
-    partitions = shuffle_partitions(members.sparkSession)
-    own_block = F.pmod(F.hash("circle"), F.lit(_BLOCKS))
+def _pair_in_blocks(links: DataFrame, circle: str) -> DataFrame:
+    """``shared_users`` of circles, the smaller id first, and of each circle with itself."""
+    partitions = shuffle_partitions(links.sparkSession)
+    own_block = F.pmod(F.hash(circle), F.lit(_BLOCKS))
     every_block = F.explode(F.sequence(F.lit(0), F.lit(_BLOCKS - 1)))
 
-    def in_blocks(circle: str, block: Column) -> DataFrame:
-        rows = members.select(F.col("circle").alias(circle), "user_id", block.alias("block"))
+    def in_blocks(name: str, block: Column) -> DataFrame:
+        rows = links.select(F.col(circle).alias(name), "user_id", block.alias("block"))
         return rows.repartition(partitions, "user_id", "block")
 
     return (
-        in_blocks("circle", own_block)
-        .join(in_blocks("related_circle", every_block), ["user_id", "block"])
-        .groupBy(*_CIRCLE_PAIR)
+        in_blocks(circle, own_block)
+        .join(in_blocks(f"related_{circle}", every_block), ["user_id", "block"])
+        .where(F.col(circle) <= F.col(f"related_{circle}"))
+        .groupBy(*_both(circle))
         .agg(F.count("*").alias("shared_users"))
     )
 
 
-def _close_pairs(pairs: DataFrame, higher_tiers: Sequence[_Tier]) -> DataFrame:
+def _close_pairs(
+    pairs: DataFrame, key: str, details: DataFrame, higher: Sequence[_Tier]
+) -> DataFrame:
     """Add the users that pairs share in higher tiers, and keep the pairs that then have enough."""
-    above = ["above", "related_above"]
-    rows = pairs.withColumns(dict(zip(above, map(F.col, _CIRCLE_PAIR))))
-    for tier in higher_tiers:
-        for column in above:
-            rows = _move_up(rows, column, tier, "left")
+    rows = lookup(lookup(pairs, details, key), _as_related(details), f"related_{key}")
+    for circle, circle_pairs in higher:
+        in_order = F.sort_array(F.array(*_both(circle)))
+        keyed = rows.withColumns({"low": in_order[0], "high": in_order[1]})
         rows = (
-            lookup(rows, tier.pairs.toDF(*above, "more"), above, "left")
+            lookup(keyed, circle_pairs.toDF("low", "high", "more"), ["low", "high"], "left")
             .withColumn("shared_users", F.col("shared_users") + F.coalesce("more", F.lit(0)))
-            .drop("more")
+            .drop("low", "high", "more")
         )
-    return rows.where(F.col("shared_users") >= MIN_SHARED_USERS).select(*pairs.columns)
+    return rows.where(F.col("shared_users") >= MIN_SHARED_USERS)
 
 
-def _move_up(rows: DataFrame, column: str, tier: _Tier, how: str = "inner") -> DataFrame:
-    """Replace the circles in a column with those of the next tier that they are part of."""
-    found = lookup(rows, tier.circles.toDF(column, "whole"), column, how)
-    return found.drop(column).withColumnRenamed("whole", column)
-
-
-def _best_in_circles(close_circles: DataFrame, repos: DataFrame, top: int) -> DataFrame:
-    """Each repository's best matches if no users of lower tiers were shared."""
+def _best_in_circles(close: DataFrame, circle: str, members: DataFrame, top: int) -> DataFrame:
+    """Each member's best matches in ``close`` circles, as if lower tiers added no shared users."""
     # A repository may find itself among the best, so one more is kept throughout.
     keep = top + 1
-    smallest = first_per_group(repos, ["circle"], ["size", "repo_id"], keep).drop("position")
+    repos = members.select("repo_id", "size", circle)
+    smallest = first_per_group(repos, [circle], ["size", "repo_id"], keep).drop("position")
+    offers = lookup(close, _as_related(smallest), f"related_{circle}")
     offers = first_per_group(
-        lookup(close_circles, _as_related(smallest), "related_circle"),
-        ["circle", "shared_users"],
-        ["related_size", "related_repo_id"],
-        keep,
+        offers, [circle, "shared_users"], ["related_size", "related_repo_id"], keep
+    )
+    alike = [circle, "size"]
+    best = _best(lookup(repos.select(*alike).distinct(), offers, circle), alike, keep)
+    return (
+        lookup(repos, best, alike)
+        .where(F.col("repo_id") != F.col("related_repo_id"))
+        .select(*_MATCH, "shared_users")
     )
-    alike = ["circle", "size"]
-    best = _best(lookup(repos.select(*alike).distinct(), offers, "circle"), alike, keep)
-    return lookup(repos, best, alike).where(F.col("repo_id") != F.col("related_repo_id"))
-
-
-def _merged(matches: Sequence[DataFrame]) -> DataFrame:
-    """The matches of all tiers. A winning pair is counted in full by the lowest that offers it."""
-    if len(matches) == 1:
-        return matches[0]
-    key = [*_PAIR, "size", "related_size"]
-    offered = reduce(DataFrame.union, [rows.select(*key, "shared_users") for rows in matches])
-    return offered.groupBy(*key).agg(F.max("shared_users").alias("shared_users"))
-
-
-def _as_related(repos: DataFrame) -> DataFrame:
-    return repos.toDF(*[f"related_{name}" for name in repos.columns])
 
 
 def _best(matches: DataFrame, group: Sequence[str], count: int) -> DataFrame:
     either = F.col("size") + F.col("related_size") - F.col("shared_users")
     scored = matches.withColumn("similarity", F.col("shared_users") / either)
     return first_per_group(scored, group, [F.desc("similarity"), "related_repo_id"], count)
+
+
+def _in_both_orders(pairs: DataFrame, *columns: str) -> DataFrame:
+    """Each pair as seen from either side; the first of the columns identifies a side."""
+    related = [f"related_{name}" for name in columns]
+    both = F.stack(F.lit(2), F.lit(False), *columns, *related, F.lit(True), *related, *columns)
+    return (
+        pairs.select(both.alias("mirrored", *columns, *related), "shared_users")
+        .where(~F.col("mirrored") | (F.col(columns[0]) != F.col(related[0])))
+        .drop("mirrored")
+    )
+
+
+def _both(column: str) -> list[str]:
+    return [column, f"related_{column}"]
+
+
+def _as_related(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*[f"related_{name}" for name in rows.columns])

@@ -5,11 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.session import shuffle_partitions
+
 # A key with more rows than this is not left to one task.
-HOT_KEY_ROWS = 200_000
+HOT_KEY_ROWS = 20_000
 
-# Any key beyond so many of the largest holds less than a ten-thousandth of the rows.
-_MAX_HOT_KEYS = 10_000
+# Any key beyond so many of the largest holds less than a thousandth of the rows.
+_MAX_HOT_KEYS = 1_000
 
 # Keys are counted in a sample that holds about this many rows of a barely hot one.
 _SAMPLED_ROWS_PER_HOT_KEY = 50
@@ -17,38 +19,50 @@ _SAMPLED_ROWS_PER_HOT_KEY = 50
 Transformation = Callable[[DataFrame], DataFrame]
 
 
+def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> Column | None:
+    """A test for the values of an integer key with over ``hot_rows`` rows; ``None`` if none has.
+
+    The answer comes from a sample, so it may choose a route but must never decide a result.
+    """
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    sampled = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
+    hot = sampled.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count"))
+    values = ", ".join(str(row[key]) for row in hot.limit(_MAX_HOT_KEYS).collect())
+    return F.expr(f"{key} IS NOT NULL AND {key} IN ({values})") if values else None
+
+
 def lookup(
-    facts: DataFrame, details: DataFrame, key: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    details: DataFrame,
+    key: str | Sequence[str],
+    how: str = "inner",
+    hot: Column | None = None,
 ) -> DataFrame:
     """Join ``details``, with few rows per key, to ``facts``, where any key may be hot.
 
     Adaptive execution broadcasts the details if they turn out small, and otherwise splits an
     oversized partition of the facts over many tasks. But it only splits a join that has shuffles
     of its own: not one that is fed by, or feeds, an aggregation on the same key, as most lookups
-    are. Joining on the key's hash as well changes no result and keeps those shuffles separate.
+    are. A further join key, by default just the key's hash, keeps those shuffles separate.
+
+    Spark only steps in at hundreds of megabytes of input. For a join that is repeated many times
+    or multiplies its rows, pass the ``hot_keys`` of distinct facts as ``hot``. Those keys are
+    salted: their facts spread over all partitions, and only their details are copied to each.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    key_hash = F.hash(*keys)
+    fact_salt = detail_salt = key_hash = F.hash(*keys)
+    if hot is not None:
+        salts = shuffle_partitions(facts.sparkSession)
+        every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
+        fact_salt = F.when(hot, F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(key_hash)
+        detail_salt = F.explode(F.when(hot, every_salt).otherwise(F.array(key_hash)))
     return (
-        facts.withColumn("_key_hash", key_hash)
-        .join(details.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how)
-        .drop("_key_hash")
+        facts.withColumn("_salt", fact_salt)
+        .join(details.withColumn("_salt", detail_salt), [*keys, "_salt"], how)
+        .drop("_salt")
     )
 
 
-def fan_out(facts: DataFrame, details: DataFrame, key: str, rows_per_key: int) -> DataFrame:
-    """An inner join on an integer key with at most ``rows_per_key`` details for each.
-
-    Spark judges skew by a join's input, but here the output is what overloads a task. So the facts
-    of hot keys stay where they are, and only the bounded details of those keys are broadcast.
-    """
-    is_hot = hot_key_condition(facts, key, HOT_KEY_ROWS // rows_per_key)
-    if is_hot is None:
-        return lookup(facts, details, key)
-    in_place = facts.where(is_hot).join(F.broadcast(details.where(is_hot)), key)
-    return lookup(facts.where(~is_hot), details, key).unionByName(in_place)
-
-
 def split_hot_keys(
     rows: DataFrame,
     key: str,
@@ -61,19 +75,7 @@ def split_hot_keys(
     Both must compute the same thing: ``direct`` cheaply, with each key in one task, ``divided``
     with more shuffles but never a whole key in one place.
     """
-    is_hot = hot_key_condition(rows, key, hot_rows)
+    is_hot = hot_keys(rows, key, hot_rows)
     if is_hot is None:
         return direct(rows)
     return direct(rows.where(~is_hot)).unionByName(divided(rows.where(is_hot)))
-
-
-def hot_key_condition(rows: DataFrame, key: str, hot_rows: int) -> Column | None:
-    """Whether an integer key has more than about ``hot_rows`` rows; ``None`` if no key has.
-
-    The answer comes from a sample, so it may choose a route but must never decide a result.
-    """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    sampled = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
-    hot = sampled.where(F.col("count") > hot_rows * fraction).orderBy(F.desc("count"))
-    values = ", ".join(str(row[key]) for row in hot.limit(_MAX_HOT_KEYS).collect())
-    return F.expr(f"{key} IS NOT NULL AND {key} IN ({values})") if values else None

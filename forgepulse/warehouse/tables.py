@@ -141,11 +141,13 @@ class Table:
             f"{sql_literal(key)} = {sql_literal(value)}"
             for key, value in {**storage.options, "path": self.folder.path}.items()
         )
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._sql_name} ({self.layout.schema.toDDL()}) "
-            f"USING {storage.format} OPTIONS ({options}) "
-            f"PARTITIONED BY ({', '.join(self.layout.partition_by)})"
-        )
+        # TIMESTAMP in the statement must mean an instant, whatever the session takes it for.
+        with session_settings(self.spark, {"spark.sql.timestampType": "TIMESTAMP_LTZ"}):
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self._sql_name} ({self.layout.schema.toDDL()}) "
+                f"USING {storage.format} OPTIONS ({options}) "
+                f"PARTITIONED BY ({', '.join(self.layout.partition_by)})"
+            )
 
     def _insert(self, new: CheckedRows, overwrite: bool) -> int:
         if new.count:

@@ -11,7 +11,9 @@ from forgepulse.graph.components import connected_components
 from forgepulse.graph.core import core
 from forgepulse.graph.forks import lineage
 from forgepulse.graph.influence import influence
+from forgepulse.operators.skew import HOT_KEY_ROWS, hot_keys
 from forgepulse.schemas import INTEGER, record
+from forgepulse.scratch import materialize
 from forgepulse.session import local_rows, session_settings
 from tests.builders import links_of
 from tests.comparing import assert_rows, rows_of, run_sql
@@ -110,6 +112,15 @@ def test_influence_after_any_number_of_iterations(spark, iterations):
     assert_influence(influence(links_of(spark, links), iterations), links, iterations)
 
 
+def test_a_repository_with_most_of_the_links_changes_no_result(spark):
+    crowd = range(2 * HOT_KEY_ROWS)
+    links = [(user, -1) for user in crowd] + [(user, user % 7) for user in crowd[::100]]
+    rows = materialize(links_of(spark, links))
+    assert hot_keys(rows, "repo_id") is not None
+    assert_influence(influence(rows, 3), links, 3)
+    assert_rows(core(rows, min_links=2), core_by_peeling(links, 2))
+
+
 def test_lineage_of_a_long_chain_and_of_cycles(spark):
     chain = [(number, number - 1) for number in range(1, 301)]
     cyclic = [(1001, 1002), (1002, 1001), (1003, 1001), (2001, 2002), (2002, 2003), (2003, 2001)]

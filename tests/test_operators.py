@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forgepulse.operators import activity
 from forgepulse.operators.overlap import most_similar_repos
 from forgepulse.operators.ranking import exact_median, with_position
-from forgepulse.operators.skew import fan_out, lookup, split_hot_keys
+from forgepulse.operators.skew import hot_keys, lookup, split_hot_keys
 from forgepulse.session import session_settings
 from tests.builders import april, event, links_of, timeline
 from tests.comparing import assert_rows, plan_of, rows_of
@@ -157,8 +157,16 @@ def test_only_hot_keys_take_the_divided_route(spark):
     assert_rows(routed, [("direct", 20_000), ("divided", 10_000)])
 
 
-@pytest.mark.parametrize("rows_per_key", [2, 1_000])
-def test_fanning_out_equals_a_plain_join_with_or_without_hot_keys(spark, rows_per_key):
-    facts = spark.range(3_000).selectExpr("if(id % 3 = 0, 0, nullif(id, 5)) AS key", "id")
-    details = spark.range(4_000).selectExpr("id div 2 AS key", "id AS detail")
-    assert_rows(fan_out(facts, details, "key", rows_per_key), facts.join(details, "key"))
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salting_spreads_hot_keys_and_changes_no_result(spark, how):
+    facts = spark.range(3_000).selectExpr("if(id % 3 > 0, -(id % 3), nullif(id, 6)) AS key", "id")
+    details = spark.range(-2, 4_000).selectExpr("floor(id / 2) AS key", "id AS detail")
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, as_if_large):
+        joined = lookup(facts, details, "key", how, hot=hot_keys(facts, "key", hot_rows=100))
+        assert_rows(joined, facts.join(details, "key", how))
+        placed = rows_of(joined.select("key", F.spark_partition_id()))
+    assert len({task for key, task in placed if key in (-1, -2)}) > 3

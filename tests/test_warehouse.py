@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from forgepulse.operators.activity import filter_activity, general_activity
 from forgepulse.plans.daily import by_archive_date
 from forgepulse.schemas import ACTOR
-from forgepulse.session import local_rows
+from forgepulse.session import local_rows, session_settings
 from forgepulse.sources.datasets import TIMELINE_EVENTS
 from forgepulse.warehouse import queries, tables
 from forgepulse.warehouse.catalog import scratch_namespace
@@ -47,7 +47,8 @@ def activity(spark):
 
 
 def test_rows_read_back_as_declared(spark, activity):
-    table = scratch_table(spark, "general_activity", GENERAL_ACTIVITY)
+    with session_settings(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"}):
+        table = scratch_table(spark, "general_activity", GENERAL_ACTIVITY)
     assert table.read().count() == 0
     assert table.append(activity) == table.append(activity) == 3
     assert table.read().schema.simpleString() == GENERAL_ACTIVITY.schema.simpleString()
