@@ -50,6 +50,10 @@ def lookup(
     salted: their facts spread over all partitions, and only their details are copied to each.
     """
     keys = [key] if isinstance(key, str) else list(key)
+    for name in keys:
+        if facts.schema[name].dataType != details.schema[name].dataType:
+            raise TypeError(f"{name} has two types, so equal values would not hash alike")
+
     fact_salt = detail_salt = key_hash = F.hash(*keys)
     if hot is not None:
         salts = shuffle_partitions(facts.sparkSession)

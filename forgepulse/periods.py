@@ -31,11 +31,6 @@ class Period:
         """So many days from ``first`` on."""
         return cls(first, first + timedelta(days - 1))
 
-    @classmethod
-    def before(cls, end: date, days: int) -> "Period":
-        """So many days up to, but without, ``end``."""
-        return cls.starting(end - timedelta(days), days)
-
     @property
     def day_after(self) -> date:
         return self.last + timedelta(1)

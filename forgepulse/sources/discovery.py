@@ -89,7 +89,7 @@ def _walk(shapes: DataFrame) -> DataFrame:
 
 
 def _unite(sightings: DataFrame) -> DataFrame:
-    def only(*kinds: str):
+    def only(*kinds: str) -> Column:
         return F.size(F.array_except("seen", F.lit(list(kinds)))) == 0
 
     kind = (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.filesystem import Folder
 from forgepulse.functions.utc import epoch_hour_at
-from forgepulse.scratch import ScratchFolder
+from forgepulse.scratch import ScratchFolder, scratch_path
 from forgepulse.session import shuffle_partitions
 from forgepulse.sources.archives import stream_hourly_files
 from forgepulse.sources.packing import write_hourly_files
@@ -64,7 +64,9 @@ def _instalment(rows: DataFrame, instalments: int) -> Column:
 def _deliver(spark: SparkSession, folder: ScratchFolder, job: Job) -> None:
     by_size = math.ceil(folder.size() / _INPUT_BYTES_PER_STATE_PARTITION)
     state_partitions = min(max(by_size, _MIN_STATE_PARTITIONS), shuffle_partitions(spark))
+    checkpoint = scratch_path(spark, "progress")
     names = folder.names("pending/instalment=*")
     for name in sorted(names, key=lambda name: int(name.removeprefix("instalment="))):
         folder.move(f"pending/{name}", f"arrived/{name}")
-        catch_up(spark, job, f"{folder.path}/progress", state_partitions)
+        catch_up(spark, job, checkpoint, state_partitions)
+    folder.discard()

@@ -9,12 +9,15 @@ from tests.awkward_data import AwkwardData, write_data_sets
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose zone is far from UTC and changes its clocks, which must not matter."""
+    """A session whose zone is far from UTC and changes its clocks, which must not matter.
+
+    As on a cluster, a task that fails is tried again.
+    """
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "forgepulse-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -45,7 +48,7 @@ def empty_data(tmp_path_factory):
     return write_data_sets(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample_data", "awkward_data", "empty_data"])
+@pytest.fixture(scope="module", params=["sample_data", "awkward_data", "empty_data"])
 def any_data(request):
     """Each folder of data sets in turn."""
     return request.getfixturevalue(request.param)

@@ -1,5 +1,7 @@
 """Every ready-made query that has SQL gives exactly the rows that DuckDB gets from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from forgepulse.registry import equivalent_sql, ready_made_queries
@@ -8,6 +10,21 @@ from tests.comparing import assert_matches_sql
 WITH_SQL = {name: query for name, query in ready_made_queries().items() if equivalent_sql(query)}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, any_data):
+    """The outcome for each selected query. Several run at once, sharing one session."""
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module
+    }
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            name: pool.submit(assert_matches_sql, spark, WITH_SQL[name], any_data)
+            for name in sorted(selected)
+        }
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, any_data, name):
-    assert_matches_sql(spark, WITH_SQL[name], any_data)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -153,7 +153,7 @@ def test_every_known_type_gets_a_forecast_for_each_day(spark, any_data):
 
 
 def test_forecast_beats_a_flat_mean(events):
-    recent = events.where(Period.before(date(2022, 5, 25), 28).covers())
+    recent = events.where(Period.starting(april(27), 28).covers())
     flat = {kind: count / 28 for kind, count in rows_of(recent.groupBy("type").count())}
     rows = rows_of(forecast_activity(events, queries.FORECAST_HISTORY))
     error = sum(abs(forecast - actual) for _, _, forecast, actual in rows)

@@ -105,6 +105,11 @@ def test_lookups_split_a_hot_key_between_aggregations(spark, how):
         assert "skew=true" in plan_of(result)
 
 
+def test_lookups_refuse_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError, match="id has two types"):
+        lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
+
+
 def similar_by_brute_force(links, top):
     users = defaultdict(set)
     for user, repo in links:

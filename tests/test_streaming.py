@@ -7,11 +7,12 @@ import pytest
 
 from forgepulse.sources.archives import stream_hourly_files
 from forgepulse.sources.datasets import TIMELINE_EVENTS
-from forgepulse.streaming import counts, loads, repeats, repos, sessions
+from forgepulse.streaming import counts, loads, queries, repeats, repos, runner, sessions
+from forgepulse.streaming.replay import replay_events
 from forgepulse.streaming.runner import catch_up
 from forgepulse.warehouse.tables import ACTIVE_USERS, scratch_table
 from tests.builders import NOON, april, at, event, line, timeline, write_gzip
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, rows_of, run_sql
 
 
 class Feed:
@@ -43,6 +44,30 @@ def feed(spark, tmp_path):
     return Feed(spark, tmp_path)
 
 
+def test_a_replay_delivers_history_in_order_as_separate_batches(spark):
+    batches = {}
+
+    def note_days(batch, batch_id):
+        batches[batch_id] = sorted(day.day for (day,) in rows_of(batch, "archive_date"))
+
+    history = timeline(spark, [event(archive_date=april(day)) for day in (6, 1, 4, 2, 3, 5)])
+    replay_events(history, lambda events: {"days": events.writeStream.foreachBatch(note_days)})
+    assert batches == {0: [1, 2], 1: [3, 4], 2: [5, 6]}
+
+
+def test_a_live_job_keeps_running_and_takes_what_arrives(spark, feed, tmp_path):
+    folder = str(tmp_path / "unique")
+    job = repeats.unique_events(feed.events, folder)
+    timeline(spark, [event(id="a")]).write.mode("append").parquet(str(feed.inbox))
+    (query,) = runner.start(spark, job, str(feed.checkpoint), every="1 second", state_partitions=1)
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert rows_of(spark.read.parquet(folder), "event_id") == [("a",)]
+
+
 def test_each_file_is_ingested_once_however_old(spark, feed):
     table = scratch_table(spark, "general_activity", loads.STREAMED_ACTIVITY)
     job = loads.ingest_archives(stream_hourly_files(spark, str(feed.inbox), 1), table)
@@ -121,6 +146,17 @@ def test_ids_stay_known_across_restarts(spark, feed, tmp_path):
     )
 
 
+def test_a_replay_keeps_one_whole_copy_of_every_id(spark, any_data):
+    copies = run_sql(
+        any_data,
+        """SELECT id, created_at::TIMESTAMP, type, actor.id, repo.id
+           FROM timeline_events WHERE id IS NOT NULL""",
+    )
+    rows = rows_of(queries.stream_deduplicate_events(spark, any_data))
+    assert set(rows) <= set(copies)
+    assert sorted(row[0] for row in rows) == sorted({row[0] for row in copies})
+
+
 def test_a_late_event_joins_sessions_across_midnight(spark, feed):
     table = scratch_table(spark, "sessions", sessions.SESSIONS)
     job = sessions.track_sessions(feed.events, table)
