@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from forgepulse.filesystem import Folder
 from forgepulse.functions.json_text import json_shape
 from forgepulse.schemas import INTEGER, TEXT, record
 from forgepulse.scratch import materialize
@@ -16,11 +15,14 @@ from forgepulse.sources.events import with_record
 
 
 def read_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
-    """Read JSON archives under the union of their shapes, to explore payloads as deep structs."""
-    folder = Folder(spark, path)
-    if folder.exists() and not folder.size():
+    """Read gzipped JSON under the union of its shapes, to explore payloads as deep structs.
+
+    One task reads each file, so a raw area, whose files are of limited size, is the best input.
+    """
+    reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.gz")
+    if not reader.text(path).inputFiles():
         return spark.range(0).drop("id")
-    return spark.read.json(path, samplingRatio=sampling_ratio, pathGlobFilter="*.json.gz")
+    return reader.json(path, samplingRatio=sampling_ratio)
 
 
 def field_coverage(records: DataFrame) -> DataFrame:

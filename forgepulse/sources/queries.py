@@ -72,11 +72,12 @@ def scan_raw_day(
 
 
 def scan_json_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly files under the schema that Spark infers, and how many rows fill each field."""
-    folder = restore_hourly_files(spark, data_dir)
+    """The landed archives under the schema that Spark infers, and the rows that fill each field."""
+    raw = RawArea(spark, scratch_path(spark, "raw"))
+    raw.land(hourly_lines(spark, data_dir))
     # Otherwise two keys that differ only in case would be refused as one column given twice.
     with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        return materialize(field_coverage(read_inferred(spark, folder)))
+        return materialize(field_coverage(read_inferred(spark, raw.root)))
 
 
 def infer_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
