@@ -1,5 +1,5 @@
 """The network of people and the repositories that they contribute to, and the tree of forks.
 
-Every iteration writes its state to the shared scratch folder, so plans stay short and a lost
-executor costs one iteration at most. All joins allow for nodes with a huge number of links.
+Iterations write their state to the shared scratch folder, so plans stay short and a lost executor
+costs only the work since the last write. All joins allow for nodes with a huge number of links.
 """
