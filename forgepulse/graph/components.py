@@ -7,28 +7,54 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.graph.contraction import contract, first_edges, group_nodes, one_way
-from forgepulse.scratch import Snapshot
+from forgepulse.graph.contraction import (
+    both_ways,
+    contract,
+    first_edges,
+    follow_levels,
+    group_nodes,
+    one_way,
+)
+from forgepulse.scratch import Snapshot, Workspace
 
 # At Spark's default batch size this is a million edges, which a task holds in under 200 MB.
 BATCHES_PER_BLOCK = 100
 
 
 def connected_components(links: DataFrame, batches_per_block: int = BATCHES_PER_BLOCK) -> DataFrame:
-    """Each node with its component's smallest user id and numbers of users and repositories.
+    """Each node with its component's smallest user id and numbers of users and repositories."""
+    repo_vertices = links.groupBy("repo_id").agg(F.min("user_id").alias("vertex"))
+    levels = _contract_fully(first_edges(links, repo_vertices), batches_per_block)
+    return group_nodes(links, repo_vertices, levels, "component")
+
+
+def component_roots(edges: DataFrame, space: Workspace) -> DataFrame:
+    """Each ``vertex`` of any graph with a ``root`` that is the same throughout its component.
+
+    An edge joins a ``vertex`` and a ``neighbour``, both 64-bit ids. The result lies in ``space``.
+    """
+    levels = _contract_fully(edges, BATCHES_PER_BLOCK)
+    vertices = both_ways(edges).select("vertex", F.col("vertex").alias("parent")).distinct()
+    roots = space.store(follow_levels(vertices, levels).withColumnRenamed("parent", "root"))
+    for level in levels:
+        level.discard()
+    return roots
+
+
+def _contract_fully(first: DataFrame, batches_per_block: int) -> list[Snapshot]:
+    """The parents at each level, until no edge is left.
 
     At each level the vertices are put in a fresh pseudo-random order, and each joins the first one
     that it is seen to be connected to. That removes a constant share of vertices whatever the
     shape of the graph, so even a very long chain takes only a logarithmic number of levels.
     """
-    repo_vertices = links.groupBy("repo_id").agg(F.min("user_id").alias("vertex"))
-    edges = Snapshot(_simple(first_edges(links, repo_vertices)), edges=F.count("*"))
+    edges = Snapshot(_simple(first), edges=F.count("*"))
     levels: list[Snapshot] = []
     while edges.measures["edges"]:
         levels.append(Snapshot(_first_in_reach(edges.rows, len(levels), batches_per_block)))
         edges = edges.followed_by(_simple(contract(edges.rows, levels[-1].rows)))
     edges.discard()
-    return group_nodes(links, repo_vertices, levels, "component")
+    return levels
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -44,6 +44,17 @@ def contract(edges: DataFrame, parents: DataFrame) -> DataFrame:
     return edges
 
 
+def follow_levels(nodes: DataFrame, levels: Sequence[Snapshot]) -> DataFrame:
+    """Replace each node's ``parent`` by the vertex in which it ends up after all levels."""
+    # From the top down, so that each join is only as large as its own level.
+    resolved, *lower_levels = [*(level.rows for level in reversed(levels)), nodes]
+    for level in lower_levels:
+        above = resolved.selectExpr("vertex AS parent", "parent AS top")
+        joined = lookup(level, above, "parent", "left")
+        resolved = joined.withColumn("parent", F.coalesce("top", "parent")).drop("top")
+    return resolved
+
+
 def group_nodes(
     links: DataFrame, repo_vertices: DataFrame, levels: Sequence[Snapshot], noun: str
 ) -> DataFrame:
@@ -53,14 +64,7 @@ def group_nodes(
     """
     users = links.select("user_id", F.col("user_id").alias("parent")).distinct()
     nodes = as_nodes(users, repo_vertices.withColumnRenamed("vertex", "parent"))
-
-    # From the top down, so that each join is only as large as its own level.
-    resolved, *lower_levels = [*(level.rows for level in reversed(levels)), nodes]
-    for level in lower_levels:
-        above = resolved.selectExpr("vertex AS parent", "parent AS top")
-        joined = lookup(level, above, "parent", "left")
-        resolved = joined.withColumn("parent", F.coalesce("top", "parent")).drop("top")
-    members = materialize(resolved)
+    members = materialize(follow_levels(nodes, levels))
     for level in levels:
         level.discard()
 

@@ -16,6 +16,9 @@ _MAX_HOT_KEYS = 1_000
 # Keys are counted in a sample that holds about this many rows of a barely hot one.
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 
+# So many rows of a few numbers each make a hash table of under 100 MB.
+BROADCAST_ROWS = 500_000
+
 Transformation = Callable[[DataFrame], DataFrame]
 
 
@@ -67,6 +70,14 @@ def lookup(
     )
 
 
+def broadcast_if_few(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table of a few fixed-width columns for broadcast if it has few enough rows.
+
+    The other side of the join is then never shuffled. A larger table is joined the usual way.
+    """
+    return F.broadcast(table) if table.count() <= max_rows else table
+
+
 def split_hot_keys(
     rows: DataFrame,
     key: str,

@@ -84,6 +84,33 @@ class Snapshot:
         self._folder.discard()
 
 
+class Workspace:
+    """The intermediate tables of one job. What is left of them is discarded when its block ends.
+
+    The job's result must not depend on them any more by then: ``materialize`` it inside the block.
+    """
+
+    def __init__(self):
+        self._folders: dict[DataFrame, ScratchFolder] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = ScratchFolder(rows.sparkSession, "step")
+        table = materialize(rows, folder.path)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Discard stored tables that later steps do not need."""
+        for table in tables:
+            self._folders.pop(table).discard()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the length of a block. Lineage stays, so lost blocks are recomputed."""
