@@ -1,16 +1,34 @@
-"""Each corpus operator applied to a whole data set, with the settings used in production."""
+"""Each corpus operator applied to a whole data set, with the settings used in production.
 
-from pyspark.sql import DataFrame, SparkSession
+The classifiers leave one fold of the documents out of training and mark it as ``held_out``, so
+that their accuracy can be measured on the result.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.llm import block_naming, jaccard_join, token_files, winnowing
-from forgepulse.llm.corpus import BENCHMARK, DOCUMENTS
-from forgepulse.scratch import scratch_path
+from forgepulse.llm import (
+    block_naming,
+    domains,
+    jaccard_join,
+    language,
+    mixing,
+    page_archive,
+    quality,
+    style_tree,
+    token_files,
+    toxicity,
+    winnowing,
+)
+from forgepulse.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, PAGES
+from forgepulse.llm.training import in_fold
+from forgepulse.scratch import materialize, scratch_path
 
 
 def token_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and give each one's place and checksum in them."""
-    return token_files.store_and_list(DOCUMENTS.read(spark, data_dir), scratch_path(spark, "tokens"))
+    docs = DOCUMENTS.read(spark, data_dir)
+    return token_files.store_and_list(docs, scratch_path(spark, "tokens"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +51,69 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as WARC, and list what the archives hold."""
+    path = scratch_path(spark, "archives")
+    page_archive.archive_pages(PAGES.read(spark, data_dir), path)
+    return page_archive.archived_pages(spark, path)
+
+
+def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's rate and copies in a mixture that gives small languages more weight."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    labelled = domains.reviewed_domains(docs, LABELS.read(spark, data_dir), "lang")
+    plan = mixing.mixing_plan(docs, domains.train_domain_model(docs, labelled))
+    likeliest = F.expr("array_max(transform(map_entries(posteriors), p -> (p.value, p.key)))")
+    return plan.select(
+        "doc_id",
+        likeliest["key"].alias("domain"),
+        likeliest["value"].alias("posterior"),
+        "n_tokens",
+        "rate",
+        "copies",
+    )
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs, held_out = DOCUMENTS.read_for_parsing(spark, data_dir), in_fold(4, 2)
+    model = language.train_language_model(DOCUMENTS.read(spark, data_dir).where(~held_out))
+    return language.identify_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "family"
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents that share at least 90 % of their three-word shingles."""
     docs = DOCUMENTS.read_for_parsing(spark, data_dir)
     return jaccard_join.similarity_classes(docs, shingle_words=3, threshold=0.9).select(
         "doc_id", "n_shingles", "component_id", "n_links"
     )
+
+
+def toxic_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document and where it offends, learned from two thirds of the labels."""
+    docs, held_out = DOCUMENTS.read_for_parsing(spark, data_dir), in_fold(3, 1)
+    labels = LABELS.read(spark, data_dir).where(~held_out)
+    model = toxicity.train_toxicity_model(DOCUMENTS.read(spark, data_dir), labels)
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select(*_verdict(held_out, toxicity.THRESHOLD), F.to_json("spans").alias("spans"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from four fifths of the labels."""
+    docs, held_out = DOCUMENTS.read_for_parsing(spark, data_dir), in_fold(5, 0)
+    statistics = materialize(quality.document_statistics(docs))
+    model = quality.train_quality_model(statistics, LABELS.read(spark, data_dir).where(~held_out))
+    return quality.score_quality(statistics, model).select(*_verdict(held_out, 0.3))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without the furniture of its site."""
+    texts = style_tree.extract_main_text(PAGES.read_for_parsing(spark, data_dir))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def _verdict(held_out: Column, threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return ["doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")]

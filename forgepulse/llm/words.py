@@ -102,6 +102,5 @@ class Words:
     def character_offsets(self, positions: np.ndarray, text: np.ndarray) -> np.ndarray:
         """Byte positions as numbers of characters since the beginning of their ``text``."""
         continuations = np.flatnonzero((self.data & 0xC0) == 0x80)
-        bounds = np.stack([self.text_starts[text], positions])
-        beginning, position = bounds - np.searchsorted(continuations, bounds)
-        return position - beginning
+        beginnings = self.text_starts - np.searchsorted(continuations, self.text_starts)
+        return positions - np.searchsorted(continuations, positions) - beginnings[text]
