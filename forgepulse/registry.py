@@ -60,7 +60,7 @@ def equivalent_sql(query: Query) -> str | None:
     The SQL lies in the ``sql`` folder beside the query and sees each data set under its name.
     """
     package, _, _ = query.__module__.rpartition(".")
-    sql = _read_sql(package, query.__name__)
+    sql = _read_sql(package, query.__name__) if package else None
     if sql is None:
         return None
     views: list[str] = []
