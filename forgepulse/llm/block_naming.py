@@ -85,7 +85,7 @@ def _identities(texts: DataFrame, block_bytes: int, space: Workspace) -> DataFra
         )
         for level, names in enumerate(levels)
     )
-    return reduce(DataFrame.union, finished).join(digests, "doc_key")
+    return reduce(DataFrame.union, finished).distinct().join(digests.distinct(), "doc_key")
 
 
 def _blocks(texts: DataFrame, block_bytes: int) -> DataFrame:

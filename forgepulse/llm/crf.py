@@ -31,13 +31,10 @@ def token_features(words: Words) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Marginals:
-    """For each token: the chance that it is marked, that the one before is too, and its share of
-    the log partition function. The chance that a sequence has no mark is ``exp(-sum(shares))``.
-    """
+    """For each token, the chance that it is marked, and that both it and the one before are."""
 
     marked: np.ndarray
     continued: np.ndarray
-    log_partition: np.ndarray
 
 
 def forward_backward(logits: np.ndarray, coupling: float, is_first: np.ndarray) -> Marginals:
@@ -52,7 +49,6 @@ def forward_backward(logits: np.ndarray, coupling: float, is_first: np.ndarray)
     return Marginals(
         marked=both / (odds + both),
         continued=together / (1 + before + backward + together),
-        log_partition=np.log1p(forward),
     )
 
 

@@ -109,12 +109,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _summarise(words: Words, marginals: Marginals) -> np.ndarray:
-    """Per text: one, the chance of any toxic word, their expected number, and the dilution."""
-    any_toxic = -np.expm1(-reduce_lists(marginals.log_partition, words.offsets))
-    expected = reduce_lists(marginals.marked, words.offsets)
-    return np.column_stack(
-        [np.ones(len(expected)), any_toxic, np.log1p(expected), any_toxic * np.log1p(words.counts)]
-    )
+    """Per text: one, the highest marginal, the mass of all marginals, and how diluted that is.
+
+    The mass adds up squares, so that the faint doubts about a million clean words make no insult.
+    """
+    peak = reduce_lists(marginals.marked, words.offsets, np.maximum)
+    mass = reduce_lists(np.square(marginals.marked), words.offsets)
+    return np.column_stack([np.ones(len(peak)), peak, np.log1p(mass), peak * np.log1p(words.counts)])
 
 
 def _fit_scores(sample: DataFrame, tagger: Tagger) -> np.ndarray:

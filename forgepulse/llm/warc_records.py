@@ -79,6 +79,8 @@ def _open_member(member: bytes) -> Record:
 
     def read_block() -> bytes:
         rest = io.BytesIO(begun + inflater.decompress(inflater.unconsumed_tail))
+        if not inflater.eof:
+            raise EOFError("a gzip member ends before its checksum")
         return _read_exactly(rest, int(headers["content-length"]))
 
     return headers, read_block
