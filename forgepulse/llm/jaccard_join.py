@@ -5,9 +5,11 @@
    most of them, and it takes only a part of each set to prove it.
 3. The shingles of the other sets are put in one global order, rarest first. Two similar sets have
    their first common shingle within a short prefix of both.
-4. Each prefix shingle is assigned to a leader, the first set that has it. Sets meet at the leaders
+4. *Twins*, sets of one size that differ only in shingles that no other set has, become one set too.
+   Any number of pages from one template therefore cost as much as a single one.
+5. Each prefix shingle is assigned to a leader, the first set that has it. Sets meet at the leaders
    of their prefix shingles, so near copies meet a few times and not once per shingle.
-5. At each meeting the sets are stored in a trie and searched against it; see ``prefix_tree``.
+6. At each meeting the sets are stored in a trie and searched against it; see ``prefix_tree``.
    Large meetings are split into blocks. A pair counts only at the leader of its first common
    shingle, and a task returns one row per set, never the pairs.
 
@@ -73,9 +75,12 @@ def similarity_classes(
         shingled = space.store(_shingles_of(candidates, texts, shingle_words))
         ordered = space.store(_rarest_first(shingled, candidates, least))
         space.release(shingled)
-        meetings = space.store(_meetings(ordered, least))
-        links = space.store(_search(_block_pairs(meetings, ordered, block_shingles), least))
-        return materialize(_describe(members, _classes(sets, links, space)))
+        merged = space.store(_merge_twins(ordered))
+        meetings = space.store(_meetings(merged, least))
+        links = space.store(_search(_block_pairs(meetings, merged, block_shingles), least))
+        roots = component_roots(links.drop("linked"), space)
+        linked = space.store(_linked_sets(ordered, merged, links, roots, least))
+        return materialize(_describe(members, _classes(sets, linked)))
 
 
 def drop_near_duplicates(
@@ -139,7 +144,7 @@ def _candidates(sets: DataFrame, profiles: DataFrame, threshold: Fraction) -> Da
         profiles.select(owner, "size", "head")
         .select("owner", "size", F.explode("head").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.min("owner").alias("owner"), F.max("owner").alias("last"), F.min("size").alias("size"))
+        .agg(*(F.min(name).alias(name) for name in ("owner", "size")), F.max("owner").alias("last"))
         .where("owner = last")
         .groupBy("owner", "size")
         .agg(F.count("*").alias("unshared"))
@@ -166,7 +171,7 @@ def _shingles_of(candidates: DataFrame, texts: DataFrame, shingle_words: int) ->
 
 
 def _rarest_first(shingled: DataFrame, candidates: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set's shingles that occur elsewhere too, with the log of their count in the high bits."""
+    """Each set's shingles that others have too, with the log of their count in the high bits."""
     postings = shingled.select("set_id", F.explode("shingles").alias("shingle"))
     frequencies = (
         postings.groupBy("shingle")
@@ -184,6 +189,12 @@ def _rarest_first(shingled: DataFrame, candidates: DataFrame, threshold: Fractio
     )
 
 
+def _merge_twins(ordered: DataFrame) -> DataFrame:
+    return ordered.groupBy("shingles", "size").agg(
+        F.min("set_id").alias("set_id"), F.sum("copies").alias("copies")
+    )
+
+
 def _meetings(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set with every ``leader`` that it goes to, and the ``openers`` that bring it there."""
     prefix = f"slice(shingles, 1, int(size(shingles) - ({_least_overlap('size', threshold)}) + 1))"
@@ -247,17 +258,38 @@ def _search(block_pairs: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _classes(sets: DataFrame, links: DataFrame, space: Workspace) -> DataFrame:
-    """Each set's number of links per document, and the ``first`` document of its component."""
-    linked = space.store(
-        links.groupBy("vertex")
-        .agg(F.sum("linked").alias("linked"))
-        .join(component_roots(links.drop("linked"), space), "vertex")
-        .withColumnRenamed("vertex", "set_id")
-        .join(sets.select("set_id", "first"), "set_id")
+def _linked_sets(
+    ordered: DataFrame, merged: DataFrame, links: DataFrame, roots: DataFrame, threshold: Fraction
+) -> DataFrame:
+    """Each set that is ``linked`` to documents of other sets, and the ``root`` of its component.
+
+    Twins have the same links to others. Among themselves they share just their listed shingles.
+    """
+    twins = F.array(*(F.xxhash64(F.lit(half), "size", "shingles") for half in range(2)))
+    shared = F.size("shingles").cast("long")
+    either = 2 * F.col("size") - shared
+    are_similar = shared * threshold.denominator >= either * threshold.numerator
+    found = links.groupBy("vertex").agg(F.sum("linked").alias("outside")).join(roots, "vertex")
+    groups = merged.select(
+        twins.alias("twins"),
+        F.col("set_id").alias("vertex"),
+        F.when(are_similar, F.col("copies")).alias("inside"),
+    ).join(found, "vertex", "left")
+    return (
+        lookup(ordered.select(twins.alias("twins"), "set_id", "copies"), groups, "twins")
+        .selectExpr(
+            "set_id",
+            "coalesce(root, vertex) AS root",
+            "coalesce(outside, 0) + coalesce(inside - copies, 0) AS linked",
+        )
+        .where("linked > 0")
     )
-    earliest = linked.groupBy("root").agg(F.min("first").alias("earliest"))
-    return sets.join(lookup(linked.drop("first"), earliest, "root"), "set_id", "left").select(
+
+
+def _classes(sets: DataFrame, linked: DataFrame) -> DataFrame:
+    """Each set's number of links per document, and the ``first`` document of its component."""
+    earliest = linked.join(sets, "set_id").groupBy("root").agg(F.min("first").alias("earliest"))
+    return sets.join(lookup(linked, earliest, "root"), "set_id", "left").select(
         "digest",
         F.coalesce("earliest", "first")["doc_key"].alias("first"),
         (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from forgepulse.llm import jaccard_join
 from forgepulse.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from forgepulse.llm.prefix_tree import PrefixTree
 from tests.comparing import assert_rows
@@ -80,6 +81,26 @@ def test_classes_and_links_are_those_of_all_pairs(spark, length, threshold, bloc
     assert_rows(found.select(COLUMNS), list(by_all_pairs(rows, length, threshold)))
 
 
+def test_a_mass_of_pages_from_one_template_is_searched_as_one_set(spark, monkeypatch):
+    template, count, searched = Prose(1).text(60), 20_000, []
+    rows = [(n, f"{template} serial{n}") for n in range(count)]
+    # These two resemble only the bare template, and not each other.
+    rows += [(-1, template), (count, f"a b c d e f {template}"), (-2, f"g h i j k l {template}")]
+    search = jaccard_join._search
+
+    def counting(sets, threshold):
+        searched.append(sets.count())
+        return search(sets, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_search", counting)
+    found = similarity_classes(documents(spark, rows), shingle_words=3, threshold=0.9)
+    assert_rows(
+        found.groupBy("component_id", "n_links").count(),
+        [(-2, count, count), (-2, count + 2, 1), (-2, 1, 2)],
+    )
+    assert searched == [3]
+
+
 def test_one_row_of_each_class_stays_and_long_texts_count_whole(spark):
     prose = Prose(1)
     long = prose.text(60_000)
