@@ -91,9 +91,8 @@ def train_quality_model(
     """
     label = (F.col("quality").cast("int") == 1).cast("double")
     with workspace(statistics.sparkSession) as space:
-        examples = space.store(
-            statistics.select("doc_id", "statistics").join(verdicts(labels, label), "doc_id")
-        )
+        known = verdicts(labels, label).distinct()
+        examples = space.store(statistics.select("doc_id", "statistics").join(known, "doc_id"))
         count, features = _fourier_map(examples, fourier_features, bandwidth, seed)
         # Every task adds a whole matrix to the shuffle, so none should be small.
         examples = examples.coalesce(count // _EXAMPLES_PER_TASK + 1)

@@ -16,12 +16,12 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def verdicts(labels: DataFrame, label: Column) -> DataFrame:
-    """The distinct pairs of ``doc_id`` and ``label`` in which neither is null."""
-    return labels.select("doc_id", label.alias("label")).dropna().distinct()
+    """The pairs of ``doc_id`` and ``label`` in which neither is null."""
+    return labels.select("doc_id", label.alias("label")).dropna()
 
 
 def balanced_sample(rows: DataFrame, identity: Sequence[str], max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows, with about as many of each ``label`` as its class can supply.
+    """At most ``max_rows`` distinct rows, equally many of each ``label`` as far as they last.
 
     The choice follows from the ``identity`` columns. ``weight`` restores the true class sizes.
     """
@@ -31,7 +31,7 @@ def balanced_sample(rows: DataFrame, identity: Sequence[str], max_rows: int) ->
     class_size = F.create_map(*map(F.lit, chain.from_iterable(sizes)))[F.col("label")]
     # About n rows of every class have a turn below n.
     turn = uniform(*identity) * class_size
-    chosen = rows.where(turn < max_rows + 30).orderBy(turn, "label").limit(max_rows)
+    chosen = rows.where(turn < max_rows).distinct().orderBy(turn, "label").limit(max_rows)
     return chosen.withColumn("weight", class_size / F.count("*").over(Window.partitionBy("label")))
 
 
@@ -41,7 +41,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: Column, max_rows:
     Only ids are sampled and, being at most ``max_rows``, broadcast; no other text is shuffled.
     Labels without a document are ignored, and an id that has several texts gives the first.
     """
-    known = verdicts(labels, label).join(docs.select("doc_id"), "doc_id", "left_semi")
+    known = verdicts(labels, label)
+    if labels is not docs:
+        known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
     return (
         docs.select("doc_id", "text")
         .join(F.broadcast(balanced_sample(known, ["doc_id"], max_rows)), "doc_id")
