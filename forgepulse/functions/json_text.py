@@ -1,10 +1,12 @@
 """Strict reading of JSON text. Bad text gives null; it never fails a job."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from forgepulse.schemas import FLAG, record
+from forgepulse.schemas import FLAG, TEXT, extended, record
 
 # What lies between a JSON string's quotes. Possessive loops keep long texts off the regex stack.
 _STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
@@ -13,6 +15,16 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _LOCAL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
+# The extended and the basic form of a time, where the smaller units may be left out.
+_ANY_TIME = (
+    r"\A(?:(\d{4})-(\d\d)-(\d\d)T(\d\d)(?::(\d\d)(?::(\d\d)(?:[.,](\d+))?)?)?"
+    r"|(\d{4})(\d\d)(\d\d)T(\d\d)(?:(\d\d)(?:(\d\d)(?:[.,](\d+))?)?)?)"
+    rf"({_OFFSET}?)\z"
+)
+
+# A key that no text can know, and so none can forge.
+_SEAL = f"seal{uuid4().hex[:12]}"
+
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or holds only spaces and tabs."""
@@ -24,18 +36,28 @@ def parse_json(text: Column, kind: DataType) -> Column:
 
     A field of the wrong type is null and leaves its neighbours intact. ``from_json`` alone cannot
     tell that case from broken syntax, where it also returns the fields it got to, and it ignores
-    whatever follows the first value. So the text is put in an envelope with a flag at its end,
-    which the parser only reaches if all before it was well formed. One parse answers both.
+    whatever follows the first value. So the text is put in an array, followed by a seal, and then
+    by a flag. The parser only finds both in their places if the text was well formed and left the
+    array as it found it. One parse answers everything. ``kind`` is a struct or an array of structs.
     """
+    is_array = isinstance(kind, ArrayType)
+    sealed = extended(kind.elementType if is_array else kind, **{_SEAL: FLAG})
+    seal = f'{{"{_SEAL}":true}}'
+    if is_array:
+        sealed, seal = ArrayType(sealed), f"[{seal}]"
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"reached_end":true}')),
-        record(values=ArrayType(kind), reached_end=FLAG),
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{seal}],"reached_end":true}}')),
+        record(**{_SEAL: ArrayType(sealed)}, reached_end=FLAG),
         _STANDARD_JSON,
     )
 
     def only_value(parsed: Column) -> Column:
-        values = parsed["values"]
-        return F.when(parsed["reached_end"] & (F.size(values) == 1), values[0])
+        value, second = (F.get(parsed[_SEAL], index) for index in range(2))
+        if is_array:
+            value, second = F.transform(value, lambda each: each.dropFields(_SEAL)), F.get(second, 0)
+        else:
+            value = value.dropFields(_SEAL)
+        return F.when(parsed["reached_end"] & second[_SEAL], value)
 
     # The lambda names the parse result, so that its three uses do not become three parses.
     return F.transform(F.array(envelope), only_value)[0]
@@ -54,10 +76,35 @@ def parse_instant(text: Column) -> Column:
 
     A plain cast would also take a bare year or date, and read it in the session time zone.
     """
-    with_offset = F.when(text.rlike(_LOCAL_TIME + _OFFSET + r"\z"), text).when(
-        text.rlike(_LOCAL_TIME + r"\z"), F.concat(text, F.lit("Z"))
+    spelled_out = F.regexp_replace(text, _ANY_TIME, "$1$8-$2$9-$3$10T$4$11:$5$12:$6$13.$7$14$15")
+    # Units that were left out are zero, and a time without an offset is in UTC.
+    completed = F.regexp_replace(
+        F.regexp_replace(spelled_out, r"(?<=[:.])(?!\d)", "00"), r"\.\d+\z", "$0Z"
     )
-    return with_offset.try_cast("timestamp_ltz")
+    usual = text.rlike(_LOCAL_TIME + _OFFSET + r"\z")
+    return F.when(usual, text).when(text.rlike(_ANY_TIME), completed).try_cast("timestamp_ltz")
+
+
+def scalar_texts_sql(value: str, text: str, kind: StructType) -> str:
+    """SQL for a struct parsed from ``text``, with null in each text field that held no scalar.
+
+    The parser gives an object or array as its JSON text, which looks just like a string that begins
+    with a bracket. Only the rare rows with such a field are parsed again to tell the two apart.
+    """
+    suspects = []
+
+    def cleaned(path: str, own: DataType) -> str:
+        if isinstance(own, StructType):
+            fields = (f"'{each.name}', {cleaned(f'{path}.{each.name}', each.dataType)}" for each in own)
+            return f"IF({value}{path} IS NULL, NULL, named_struct({', '.join(fields)}))"
+        if own != TEXT:
+            return value + path
+        suspects.append(f"startswith({value}{path}, '{{') OR startswith({value}{path}, '[')")
+        as_json = f"to_json(try_variant_get(try_parse_json({text}), '${path}'))"
+        return f"IF(left({as_json}, 1) IN ('{{', '['), NULL, {value}{path})"
+
+    checked = cleaned("", kind)
+    return f"IF({' OR '.join(suspects)}, {checked}, {value})" if suspects else value
 
 
 def quote_numbers(text: Column) -> Column:

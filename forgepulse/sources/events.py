@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.functions.json_text import is_blank, parse_instant, parse_json
+from forgepulse.functions.json_text import is_blank, parse_instant, parse_json, scalar_texts_sql
 from forgepulse.functions.payload import is_nested, with_numbers_as_written
 from forgepulse.schemas import EVENT, TEXT, record
 
@@ -22,10 +22,14 @@ def with_record(lines: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataF
     The parser steps over fields that are not asked for, which spares it most of each line when
     the payload is not needed.
     """
-    kinds = {name: TEXT if name == "created_at" else EVENT[name].dataType for name in fields}
-    parsed = parse_json(F.col("line"), record(**kinds))
+    kinds = {name: EVENT[name].dataType for name in fields}
+    as_written = {name: TEXT if name == "created_at" else kind for name, kind in kinds.items()}
+    parsed = parse_json(F.col("line"), record(**as_written))
+    checked = scalar_texts_sql("event", "line", record(**kinds))
     # As the output of a generator, the parse is not copied into the filters that follow it.
-    return lines.select("*", F.explode(F.array(parsed)).alias("record"))
+    return lines.withColumn("record", F.array(parsed)).withColumn(
+        "record", F.expr(f"explode(transform(record, event -> {checked}))")
+    )
 
 
 def unpack_record(rows: DataFrame) -> DataFrame:

@@ -45,6 +45,12 @@ def test_only_real_iso_times_are_instants(spark):
         "2022-04-25T09:30:00.123456789Z": at("2022-04-25 09:30:00.123456"),
         "2022-04-25T01:30:00+02:00": at("2022-04-24 23:30"),
         "2022-04-25T01:30:00-0530": at("2022-04-25 07:00"),
+        "2022-04-25T09:30Z": at("2022-04-25 09:30"),
+        "2022-04-25T09-02": at("2022-04-25 11:00"),
+        "2022-04-25T09:30:00,5Z": at("2022-04-25 09:30:00.5"),
+        "20220425T093000Z": at("2022-04-25 09:30"),
+        "20220425T093000.25+0100": at("2022-04-25 08:30:00.25"),
+        **dict.fromkeys(["2022-04-25T09:", "2022-0425T0930Z", "20220230T000000Z", "2022-04-25T9:30Z"]),
         **dict.fromkeys(["", "now", "2022", "2022-04-25", "09:30:00", "1650879000", None]),
         **dict.fromkeys(["2022-02-30T00:00:00Z", "2022-04-25T25:00:00Z", "2022-04-25T09:30:00Z\n"]),
     }
@@ -64,6 +70,7 @@ def test_json_is_accepted_exactly_when_it_is_one_whole_object(spark):
     # A made-up record, corrupted for the test by cutting, dropping and doubling characters.
     whole = '{"id":"1","actor":{"id":12,"login":"a\\"b"},"other":[1,{"k":null}],"public":true}'
     texts = {whole, whole + whole, f"{whole},{whole}", f"[{whole}]", whole.replace('"', "'")}
+    texts |= {whole + tail for tail in ('],"x":[1', ',null],"x":[1', '],"reached_end":true}')}
     for index in range(len(whole)):
         head, tail = whole[:index], whole[index:]
         texts |= {head, tail, head + tail[1:], head + tail[0] + tail}
