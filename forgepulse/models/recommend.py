@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.operators.accounts import keyed, without_bots
-from forgepulse.operators.overlap import most_similar_repos
+from forgepulse.operators.overlap import similar_repos_in
 from forgepulse.operators.ranking import first_per_group, with_position
 from forgepulse.operators.skew import HOT_KEY_ROWS, hot_keys, lookup
 from forgepulse.periods import Period
-from forgepulse.scratch import Snapshot, materialize
+from forgepulse.scratch import Workspace, materialize
 from forgepulse.session import shuffle_partitions
 
 NEIGHBOURS = 20
@@ -27,21 +27,27 @@ def recommend(events: DataFrame, history: Period, count: int = 10) -> DataFrame:
     catalogue are found without comparing users with all of it.
     """
     touched = keyed(events.where(history.covers()), "user_id", "repo_id")
-    links = materialize(without_bots(touched.select("user_id", "repo_id").distinct(), events))
-    users = Snapshot(links.groupBy("user_id").agg(F.count("*").alias("own")), users=F.count("*"))
-    popularity = F.count("*") * POPULARITY_WEIGHT / max(users.measures["users"], 1)
+    with Workspace() as space:
+        links = space.store(without_bots(touched.select("user_id", "repo_id").distinct(), events))
+        return materialize(_best_offers(links, count, space))
+
+
+def _best_offers(links: DataFrame, count: int, space: Workspace) -> DataFrame:
+    users = space.store(links.groupBy("user_id").agg(F.count("*").alias("own")))
+    popularity = F.count("*") * POPULARITY_WEIGHT / max(users.count(), 1)
     chart = with_position(
         links.groupBy("repo_id").agg(popularity.alias("popularity")),
         [F.desc("popularity"), "repo_id"],
+        space.store,
     ).withColumnRenamed("repo_id", "offer")
 
-    neighbours = most_similar_repos(links, NEIGHBOURS).selectExpr(
+    neighbours = similar_repos_in(space, links, NEIGHBOURS).selectExpr(
         "repo_id", "related_repo_id AS offer", "similarity"
     )
     crowded = hot_keys(links, "repo_id", HOT_KEY_ROWS // NEIGHBOURS)
     similar = lookup(links, lookup(neighbours, chart, "offer"), "repo_id", hot=crowded)
     tried_by_most = F.col("position") <= 10 * count
-    popular = lookup(_positions_to_try(users.rows, count), chart, "position", hot=tried_by_most)
+    popular = lookup(_positions_to_try(users, count), chart, "position", hot=tried_by_most)
     own = links.selectExpr("user_id", "repo_id AS offer", "true AS is_own")
 
     # Decimal sums keep the order of near ties the same from run to run.

@@ -1,112 +1,75 @@
 """The repositories with the most similar users, exactly, even if some users are everywhere.
 
-Pairing up the repositories of each user is quadratic in that user's reach. So users go in tiers:
+Pairing up the repositories of each user is quadratic in that user's reach. So there are two routes:
 
 * An ordinary user has at most ``max_reach`` repositories. Pairing those costs a bounded amount of
-  work per link.
-* The repositories of wider users are never paired. Those with the same set of wider users form a
-  *circle*, and the next tier pairs circles instead.
-* Users who are in too many circles even so go up again, to a tier whose circles are fewer still.
-
-Among the repositories of a circle that share nothing else with a given one, the smaller always
-rank higher, so only the few smallest of each circle can be anyone's best match.
-
-Nobody is left out and nothing is estimated; ``max_reach`` only moves work between the tiers.
-Circles only save work where repositories are alike. Hundreds of wide users with unrelated tastes
-leave many circles, and the work still grows with the square of each user's number of them.
+  work per link. The wide users that such a pair shares as well are looked up afterwards.
+* The repositories of a wide user are never paired. A match that rests on wide users alone has at
+  least two, and is found at the narrowest of them, its *anchor*; so a repository's widest user is
+  never needed as one. At an anchor, repositories of equal size with the same wider users are alike,
+  and only the few first of them can be anyone's best match. These classes are compared block by
+  block as matrices, and a task passes on nothing but each class's few best.
+
+Nobody is left out and nothing is estimated; ``max_reach`` only moves work between the routes.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.operators import overlap_tasks
 from forgepulse.operators.ranking import first_per_group
 from forgepulse.operators.skew import lookup
-from forgepulse.scratch import Snapshot, materialize
-from forgepulse.session import shuffle_partitions
+from forgepulse.scratch import Workspace, materialize
 
 MIN_SHARED_USERS = 2
 MAX_ORDINARY_REACH = 200
+CLASSES_PER_BLOCK = 1_500
 
-# Each tier takes users of this many times the reach of the one below, so there are few tiers.
-_TIER_GROWTH = 8
-
-# Above the first tier, the circles of one user are compared in this many separate blocks.
-_BLOCKS = 32
-
-_DIGEST = ["digest_low", "digest_high"]
+_CLASS = ["anchor", "size", "digest_low", "digest_high"]
+_PAIR = ["repo_id", "related_repo_id"]
 _MATCH = ["repo_id", "size", "related_repo_id", "related_size"]
 
-# The name of a tier's circle column, and ``shared_users`` per pair of its circles.
-_Tier = tuple[str, DataFrame]
+# The task code travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(overlap_tasks)
 
 
 def most_similar_repos(
-    links: DataFrame, top: int, max_reach: int = MAX_ORDINARY_REACH
+    links: DataFrame,
+    top: int,
+    max_reach: int = MAX_ORDINARY_REACH,
+    classes_per_block: int = CLASSES_PER_BLOCK,
 ) -> DataFrame:
     """Each repository's ``top`` matches by Jaccard similarity, from distinct (user, repo) links.
 
     A match needs at least two shared users. Equal similarities go by the smaller id. The links are
-    read several times, so they should be materialized.
+    read several times, so they should be materialized; the result does not depend on them.
     """
-    ordinary, wider = _split_by_reach(links, max_reach)
-    sizes = links.groupBy("repo_id").agg(F.count("*").alias("size"))
-    repos, tiers = _form_circles(sizes, wider, max_reach)
-
-    pairs = _close_pairs(_pair_in_lists(ordinary), "repo_id", repos, tiers)
-    matches = _in_both_orders(pairs, "repo_id", "size")
-
-    for number, (circle, circle_pairs) in enumerate(tiers, start=1):
-        higher = tiers[number:]
-        members = repos.where(F.col(circle).isNotNull())
-        circles = members.select(circle, *dict(higher)).distinct()
-        close = _in_both_orders(_close_pairs(circle_pairs, circle, circles, higher), circle)
-        matches = matches.unionByName(_best_in_circles(close, circle, members, top))
-    if tiers:
-        # A winning pair is counted in full by the lowest tier in which it shares a user.
-        matches = matches.groupBy(*_MATCH).agg(F.max("shared_users").alias("shared_users"))
-
-    return _best(matches, ["repo_id"], top).select(
-        "repo_id", "position", "related_repo_id", "shared_users", "similarity"
-    )
-
+    with Workspace() as space:
+        return materialize(similar_repos_in(space, links, top, max_reach, classes_per_block))
 
-def _split_by_reach(links: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """The links of users with at most ``limit`` of them, and those of the rest, if any."""
-    reach = links.groupBy("user_id").count()
-    wide = Snapshot(reach.where(F.col("count") > limit), users=F.count("*"))
-    if not wide.measures["users"]:
-        return links, None
-    return (
-        lookup(links, wide.rows, "user_id", "left_anti"),
-        lookup(links, wide.rows, "user_id", "left_semi"),
-    )
-
-
-def _form_circles(
-    repos: DataFrame, wider: DataFrame | None, limit: int
-) -> tuple[DataFrame, list[_Tier]]:
-    """The tiers of the wider users, and the repositories with their circle in each, if any."""
-    part, tiers = "repo_id", []
-    while wider is not None:
-        circle, limit = f"circle_{len(tiers) + 1}", (limit + 1) * _TIER_GROWTH
-        circles = materialize(_group_by_users(wider, part, circle))
-        repos = materialize(lookup(repos, circles, part, "left"))
-        links = materialize(lookup(wider, circles, part).select("user_id", circle).distinct())
-        own, wider = _split_by_reach(links, limit)
-        tiers.append((circle, materialize(_pair_in_blocks(own, circle))))
-        part = circle
-    return repos, tiers
 
+def similar_repos_in(
+    space: Workspace,
+    links: DataFrame,
+    top: int,
+    max_reach: int = MAX_ORDINARY_REACH,
+    classes_per_block: int = CLASSES_PER_BLOCK,
+) -> DataFrame:
+    """Like ``most_similar_repos``, as a step of a job: the result lasts as long as ``space``."""
+    reaches = links.groupBy("user_id").agg(F.count("*").alias("reach"))
+    wide_users = space.store(reaches.where(F.col("reach") > max_reach))
+    sizes = links.groupBy("repo_id").agg(F.count("*").alias("size"))
+    if wide_users.isEmpty():
+        return _best(_as_matches(_pair_in_lists(links), sizes), top)
 
-def _group_by_users(links: DataFrame, part: str, circle: str) -> DataFrame:
-    """Each part with its circle, named after the smallest part that has the very same users."""
-    # Sets of users are told apart by a 128-bit digest, so no list of users is ever collected.
-    digest = [F.bit_xor(F.xxhash64(F.lit(half), "user_id")).alias(half) for half in _DIGEST]
-    parts = links.groupBy(part).agg(*digest)
-    names = parts.groupBy(*_DIGEST).agg(F.min(part).alias(circle))
-    return lookup(parts, names, _DIGEST).select(part, circle)
+    wide = space.store(lookup(links, wide_users, "user_id"))
+    pairs = _pair_in_lists(lookup(links, wide_users, "user_id", "left_anti"))
+    matches = _as_matches(_add_wide_users(pairs, wide), sizes).unionByName(
+        _matches_at_anchors(space, wide, sizes, top, classes_per_block)
+    )
+    # A pair may be found several times; one of those counts all its users, and none counts more.
+    return _best(matches.groupBy(*_MATCH).agg(F.max("shared_users").alias("shared_users")), top)
 
 
 def _pair_in_lists(links: DataFrame) -> DataFrame:
@@ -117,85 +80,91 @@ def _pair_in_lists(links: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list("repo_id")).alias("repos"))
         .select("repos", F.posexplode("repos").alias("index", "repo_id"))
         .select("repo_id", F.explode(later_repos).alias("related_repo_id"))
-        .groupBy("repo_id", "related_repo_id")
+        .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared_users"))
     )
 
 
-def _pair_in_blocks(links: DataFrame, circle: str) -> DataFrame:
-    """``shared_users`` of circles, the smaller id first, and of each circle with itself."""
-    partitions = shuffle_partitions(links.sparkSession)
-    own_block = F.pmod(F.hash(circle), F.lit(_BLOCKS))
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(_BLOCKS - 1)))
-
-    def in_blocks(name: str, block: Column) -> DataFrame:
-        rows = links.select(F.col(circle).alias(name), "user_id", block.alias("block"))
-        return rows.repartition(partitions, "user_id", "block")
-
+def _add_wide_users(pairs: DataFrame, wide: DataFrame) -> DataFrame:
+    """Count in the wide users of each pair, by trying those of the side that has fewer."""
+    widths = wide.groupBy("repo_id").agg(F.count("*").alias("width"))
+    is_narrower = F.col("width") <= F.col("related_width")
+    sides = _with_both(pairs, widths).select(
+        *_PAIR,
+        F.when(is_narrower, F.col(_PAIR[0])).otherwise(F.col(_PAIR[1])).alias("narrow"),
+        F.when(is_narrower, F.col(_PAIR[1])).otherwise(F.col(_PAIR[0])).alias("broad"),
+    )
+    tried = lookup(sides, wide.selectExpr("repo_id AS narrow", "user_id"), "narrow")
+    shared = lookup(tried, wide.selectExpr("repo_id AS broad", "user_id"), ["broad", "user_id"])
     return (
-        in_blocks(circle, own_block)
-        .join(in_blocks(f"related_{circle}", every_block), ["user_id", "block"])
-        .where(F.col(circle) <= F.col(f"related_{circle}"))
-        .groupBy(*_both(circle))
-        .agg(F.count("*").alias("shared_users"))
+        pairs.union(shared.select(*_PAIR, F.lit(1)))
+        .groupBy(*_PAIR)
+        .agg(F.sum("shared_users").alias("shared_users"))
     )
 
 
-def _close_pairs(
-    pairs: DataFrame, key: str, details: DataFrame, higher: Sequence[_Tier]
-) -> DataFrame:
-    """Add the users that pairs share in higher tiers, and keep the pairs that then have enough."""
-    rows = lookup(lookup(pairs, details, key), _as_related(details), f"related_{key}")
-    for circle, circle_pairs in higher:
-        in_order = F.sort_array(F.array(*_both(circle)))
-        keyed = rows.withColumns({"low": in_order[0], "high": in_order[1]})
-        rows = (
-            lookup(keyed, circle_pairs.toDF("low", "high", "more"), ["low", "high"], "left")
-            .withColumn("shared_users", F.col("shared_users") + F.coalesce("more", F.lit(0)))
-            .drop("low", "high", "more")
-        )
-    return rows.where(F.col("shared_users") >= MIN_SHARED_USERS)
+def _as_matches(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The pairs with enough shared users, with their sizes, as seen from either side."""
+    close = _with_both(pairs.where(F.col("shared_users") >= MIN_SHARED_USERS), sizes)
+    either_side = F.stack(F.lit(2), *_MATCH, *_MATCH[2:], *_MATCH[:2])
+    return close.select(either_side.alias(*_MATCH), "shared_users")
 
 
-def _best_in_circles(close: DataFrame, circle: str, members: DataFrame, top: int) -> DataFrame:
-    """Each member's best matches in ``close`` circles, as if lower tiers added no shared users."""
+def _matches_at_anchors(
+    space: Workspace, wide: DataFrame, sizes: DataFrame, top: int, classes_per_block: int
+) -> DataFrame:
+    """Each repository's best matches at each of its anchors, counting only users from there up."""
     # A repository may find itself among the best, so one more is kept throughout.
     keep = top + 1
-    repos = members.select("repo_id", "size", circle)
-    smallest = first_per_group(repos, [circle], ["size", "repo_id"], keep).drop("position")
-    offers = lookup(close, _as_related(smallest), f"related_{circle}")
-    offers = first_per_group(
-        offers, [circle, "shared_users"], ["related_size", "related_repo_id"], keep
+    narrowest_first = F.sort_array(F.collect_list(F.struct("reach", "user_id")))["user_id"]
+    repos = wide.groupBy("repo_id").agg(narrowest_first.alias("users"))
+    repos = space.store(repos.where(F.size("users") >= MIN_SHARED_USERS).join(sizes, "repo_id"))
+
+    # Sets of users are told apart by a 128-bit digest, so they need not travel with every row.
+    wider = F.slice("users", F.col("index") + 2, F.size("users"))
+    anchors = F.posexplode(F.slice("users", 1, F.size("users") - 1)).alias("index", "anchor")
+    digest = [F.xxhash64(F.lit(half), wider).alias(half) for half in _CLASS[2:]]
+    members = space.store(
+        repos.select("*", anchors).select("repo_id", "index", "anchor", "size", *digest)
+    )
+    classes = space.store(
+        first_per_group(members, _CLASS, ["repo_id"], keep)
+        .groupBy(*_CLASS)
+        .agg(
+            F.min("repo_id").alias("repo_id"),
+            F.min_by("index", "repo_id").alias("index"),
+            F.collect_list("repo_id").alias("offers"),
+        )
     )
-    alike = [circle, "size"]
-    best = _best(lookup(repos.select(*alike).distinct(), offers, circle), alike, keep)
+
+    blocks = classes.groupBy("anchor").agg(F.ceil(F.count("*") / classes_per_block).alias("blocks"))
+    block = F.pmod(F.xxhash64("repo_id"), F.col("blocks")).alias("block")
+    found = (
+        lookup(lookup(classes, blocks, "anchor"), repos.drop("size"), "repo_id")
+        .select("anchor", "repo_id", "size", "offers", wider.alias("wider"), block, "blocks")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .groupBy("anchor", "low", "high")
+        .applyInArrow(lambda pair: overlap_tasks.best_classes(pair, keep), overlap_tasks.FOUND)
+    )
+    order = [F.desc("similarity"), F.array_min("offers")]
+    best = first_per_group(found, ["anchor", "repo_id"], order, keep)
+    offered = best.join(classes.select(*_CLASS, "repo_id"), ["anchor", "repo_id"]).drop("repo_id")
     return (
-        lookup(repos, best, alike)
+        lookup(members, offered, _CLASS)
+        .withColumn("related_repo_id", F.explode("offers"))
         .where(F.col("repo_id") != F.col("related_repo_id"))
         .select(*_MATCH, "shared_users")
     )
 
 
-def _best(matches: DataFrame, group: Sequence[str], count: int) -> DataFrame:
+def _best(matches: DataFrame, top: int) -> DataFrame:
     either = F.col("size") + F.col("related_size") - F.col("shared_users")
     scored = matches.withColumn("similarity", F.col("shared_users") / either)
-    return first_per_group(scored, group, [F.desc("similarity"), "related_repo_id"], count)
-
-
-def _in_both_orders(pairs: DataFrame, *columns: str) -> DataFrame:
-    """Each pair as seen from either side; the first of the columns identifies a side."""
-    related = [f"related_{name}" for name in columns]
-    both = F.stack(F.lit(2), F.lit(False), *columns, *related, F.lit(True), *related, *columns)
-    return (
-        pairs.select(both.alias("mirrored", *columns, *related), "shared_users")
-        .where(~F.col("mirrored") | (F.col(columns[0]) != F.col(related[0])))
-        .drop("mirrored")
-    )
-
-
-def _both(column: str) -> list[str]:
-    return [column, f"related_{column}"]
+    best = first_per_group(scored, ["repo_id"], [F.desc("similarity"), "related_repo_id"], top)
+    return best.select("repo_id", "position", "related_repo_id", "shared_users", "similarity")
 
 
-def _as_related(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*[f"related_{name}" for name in rows.columns])
+def _with_both(pairs: DataFrame, details: DataFrame) -> DataFrame:
+    related = details.toDF(*[f"related_{name}" for name in details.columns])
+    return lookup(lookup(pairs, details, "repo_id"), related, "related_repo_id")

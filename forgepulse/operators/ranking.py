@@ -1,6 +1,6 @@
 """Ranks, positions and medians that never need a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -30,13 +30,18 @@ def first_per_group(
     )
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def with_position(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
     """Number all rows from 1 in one global order, as ``position``.
 
     A window without partitions would sort everything in one task. Here each range of a
     distributed sort numbers its own rows, and is then shifted by the sizes of the ranges before.
+    The result reads the sorted rows from wherever ``store`` puts them.
     """
-    ranges = materialize(
+    ranges = store(
         rows.orderBy(*order).withColumns(
             {
                 "_range": F.spark_partition_id(),

@@ -9,7 +9,7 @@ from forgepulse.operators.accounts import contribution_counts, keyed, without_bo
 from forgepulse.operators.overlap import most_similar_repos
 from forgepulse.operators.ranking import first_per_group, sum_before
 from forgepulse.operators.skew import lookup
-from forgepulse.scratch import materialize
+from forgepulse.scratch import Workspace
 
 
 def activity_summary(events: DataFrame) -> DataFrame:
@@ -116,7 +116,8 @@ def star_fork_pull_funnel(events: DataFrame) -> DataFrame:
 def related(events: DataFrame, top: int = 5) -> DataFrame:
     """For each repository, the others whose people overlap most with its own."""
     links = keyed(events, "user_id", "repo_id").select("user_id", "repo_id").distinct()
-    return most_similar_repos(materialize(without_bots(links, events)), top)
+    with Workspace() as space:
+        return most_similar_repos(space.store(without_bots(links, events)), top)
 
 
 def _is(event_type: str) -> Column:

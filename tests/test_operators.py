@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgepulse.operators import activity
-from forgepulse.operators.overlap import most_similar_repos
+from forgepulse.operators.overlap import most_similar_repos, similar_repos_in
 from forgepulse.operators.ranking import exact_median, with_position
-from forgepulse.operators.skew import hot_keys, lookup, split_hot_keys
+from forgepulse.operators.skew import broadcast_if_few, hot_keys, lookup, split_hot_keys
+from forgepulse.scratch import Workspace
 from forgepulse.session import session_settings
 from tests.builders import april, event, links_of, timeline
 from tests.comparing import assert_rows, plan_of, rows_of
@@ -133,7 +134,7 @@ def test_similar_repos_are_exact_however_users_are_divided(spark, max_reach):
         for user, reach in enumerate(reaches)
         for repo in draw.sample(range(120), reach)
     }
-    result = most_similar_repos(links_of(spark, links), top=3, max_reach=max_reach)
+    result = most_similar_repos(links_of(spark, links), 3, max_reach, classes_per_block=25)
     assert_rows(result, list(similar_by_brute_force(links, top=3)))
 
 
@@ -152,6 +153,32 @@ def test_users_who_are_everywhere_cause_no_quadratic_work(spark):
     )
 
 
+def test_wide_users_of_unrelated_tastes_store_no_pairs(spark):
+    class CountingWorkspace(Workspace):
+        rows = 0
+
+        def store(self, rows):
+            table = super().store(rows)
+            self.rows += table.count()
+            return table
+
+    for reach in (300, 600, 1_200):
+        draw = random.Random(reach)
+        links = {(user, repo) for user in range(60) for repo in draw.sample(range(10 * reach), reach)}
+        with CountingWorkspace() as space:
+            matches = space.store(similar_repos_in(space, links_of(spark, links), top=5))
+            assert space.rows < 4.5 * len(links)
+            if reach == 300:
+                assert_rows(matches, list(similar_by_brute_force(links, top=5)))
+
+
+def test_only_a_table_of_few_rows_is_broadcast(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for max_rows in (9, 10):
+            joined = spark.range(99).join(broadcast_if_few(spark.range(10), max_rows), "id")
+            assert ("Broadcast" in plan_of(joined)) == (max_rows == 10)
+
+
 def test_only_hot_keys_take_the_divided_route(spark):
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, nullif(id div 10, 5)) AS key")
 
