@@ -1,30 +1,108 @@
-"""The k-core: what is left when weakly linked nodes are peeled away until none remains."""
+"""The k-core: what is left when weakly linked nodes are peeled away until none remains.
 
+The links are never rewritten. A table of degrees is kept instead, and each round works on the
+*fringe*: the links of nodes whose degree is low enough to be at risk. A task peels its block of the
+fringe until nothing more falls, so a long thin tail goes in a few rounds, not one per layer.
+"""
+
+import math
+from itertools import count, islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgepulse.graph.network import NODE, SIDES, degrees
-from forgepulse.operators.skew import hot_keys, lookup
-from forgepulse.scratch import Snapshot
+from forgepulse.graph.components import BATCHES_PER_BLOCK, component_roots
+from forgepulse.graph.network import NODE, degrees
+from forgepulse.operators.skew import lookup
+from forgepulse.scratch import Snapshot, Workspace
+
+# Nodes with fewer than this many times the required links are in the fringe.
+_AT_RISK = 4
+
+# If the fringe fills several blocks, every so many rounds its connected parts are brought together.
+_ROUNDS_PER_GATHERING = 4
 
+_OTHER_END = ["other_kind", "other_id"]
 
-def core(links: DataFrame, min_links: int = 3) -> DataFrame:
+
+def core(
+    links: DataFrame, min_links: int = 3, batches_per_block: int = BATCHES_PER_BLOCK
+) -> DataFrame:
     """The largest set of nodes that each have ``min_links`` within it.
 
     Returns those nodes with their ``core_links`` and all their ``links``.
     """
-    hot = {side: hot_keys(links, side) for side in SIDES}
-
-    def peel(rest: DataFrame) -> DataFrame:
-        """Drop weak users, then the repositories that are weak without them."""
-        for side in SIDES:
-            weak = rest.groupBy(side).count().where(F.col("count") < min_links)
-            rest = lookup(rest, weak, side, "left_anti", hot[side])
-        return rest
-
-    remaining = Snapshot(peel(links), links=F.count("*"))
-    before = None
-    while remaining.measures["links"] not in (0, before):
-        before = remaining.measures["links"]
-        remaining = remaining.followed_by(peel(remaining.rows))
-    return degrees(remaining.rows, "core_links").join(degrees(links), NODE)
+    batch_rows = int(links.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
+    user, repo = (F.lit("user"), "user_id"), (F.lit("repo"), "repo_id")
+    arcs = links.select(F.stack(F.lit(2), *user, *repo, *repo, *user).alias(*NODE, *_OTHER_END))
+    is_at_risk = F.col("core_links") < _AT_RISK * min_links
+    nodes = Snapshot(
+        degrees(links).select(*NODE, F.col("links").alias("core_links"), "links"),
+        weak=F.count_if(F.col("core_links") < min_links),
+        fringe=F.sum(F.when(is_at_risk, F.col("links"))),
+    )
+    for number in count(1):
+        if not nodes.measures["weak"]:
+            return nodes.rows
+        with Workspace() as space:
+            fringe = lookup(arcs, nodes.rows.where(is_at_risk).drop("links"), NODE)
+            blocks = math.ceil(nodes.measures["fringe"] / (batches_per_block * max(batch_rows, 1)))
+            if blocks == 1:
+                fringe = fringe.repartition(1)
+            elif number % _ROUNDS_PER_GATHERING == 0:
+                fringe = _gather(space.store(fringe), blocks, space)
+            fallen = space.store(_peel(fringe, min_links, batches_per_block).distinct())
+            nodes = nodes.followed_by(_without(nodes.rows, fallen, arcs))
+
+
+def _gather(fringe: DataFrame, blocks: int, space: Workspace) -> DataFrame:
+    """Put connected nodes of the fringe next to each other. Their hashes only decide the place."""
+    named = fringe.withColumns({"vertex": F.xxhash64(*NODE), "neighbour": F.xxhash64(*_OTHER_END)})
+    at_risk = named.select(F.col("vertex").alias("neighbour")).distinct()
+    roots = component_roots(lookup(named, at_risk, "neighbour").select("vertex", "neighbour"), space)
+    rooted = lookup(named, roots, "vertex", "left")
+    return rooted.repartitionByRange(blocks, "root", "node_id").sortWithinPartitions("root", "node_id")
+
+
+def _peel(fringe: DataFrame, min_links: int, batches_per_block: int) -> DataFrame:
+    """The nodes that fall within any block. What a block cannot see could only fell more."""
+
+    def fallen(vertex, neighbour, degree):
+        order = np.argsort(vertex)
+        neighbour, starts = neighbour[order], np.searchsorted(vertex[order], np.arange(len(degree) + 1))
+        has_fallen = degree < min_links
+        frontier = np.flatnonzero(has_fallen)
+        while len(frontier):
+            counts = starts[frontier + 1] - starts[frontier]
+            arcs = np.repeat(starts[frontier + 1] - counts.cumsum(), counts) + np.arange(counts.sum())
+            hit, losses = np.unique(neighbour[arcs], return_counts=True)
+            degree[hit] -= losses
+            frontier = hit[(degree[hit] < min_links) & ~has_fallen[hit]]
+            has_fallen[frontier] = True
+        return np.flatnonzero(has_fallen)
+
+    def peel_blocks(batches):
+        while block := list(islice(batches, batches_per_block)):
+            is_user, node_id, other_id, links = map(np.asarray, pa.Table.from_batches(block))
+            ids, ends = np.unique([node_id, other_id], return_inverse=True)
+            vertex, neighbour = 2 * ends.reshape(2, -1) + [is_user, ~is_user]
+            degree = np.full(2 * len(ids), np.inf)
+            degree[vertex] = links
+            number, kind = np.divmod(fallen(vertex, neighbour, degree), 2)
+            kinds = pa.array(["repo", "user"]).take(kind)
+            yield pa.record_batch({"node_kind": kinds, "node_id": ids[number]})
+
+    columns = fringe.select(F.col("node_kind") == "user", "node_id", "other_id", "core_links")
+    return columns.mapInArrow(peel_blocks, "node_kind string, node_id long")
+
+
+def _without(nodes: DataFrame, fallen: DataFrame, arcs: DataFrame) -> DataFrame:
+    """The other nodes, each with its degree lowered by the links that it has lost."""
+    losses = lookup(arcs, fallen, NODE).groupBy(*_OTHER_END).count().toDF(*NODE, "lost")
+    return (
+        nodes.join(fallen, NODE, "left_anti")
+        .join(losses, NODE, "left")
+        .selectExpr(*NODE, "core_links - coalesce(lost, 0) AS core_links", "links")
+    )

@@ -7,13 +7,13 @@ import pytest
 
 from forgepulse.graph import queries
 from forgepulse.graph.communities import communities
-from forgepulse.graph.components import connected_components
+from forgepulse.graph.components import component_roots, connected_components
 from forgepulse.graph.core import core
 from forgepulse.graph.forks import lineage
 from forgepulse.graph.influence import influence
 from forgepulse.operators.skew import HOT_KEY_ROWS, hot_keys
 from forgepulse.schemas import INTEGER, record
-from forgepulse.scratch import materialize
+from forgepulse.scratch import Snapshot, Workspace, materialize
 from forgepulse.session import local_rows, session_settings
 from tests.builders import links_of
 from tests.comparing import assert_rows, rows_of, run_sql
@@ -90,6 +90,16 @@ def test_components_of_a_long_chain_and_a_star(spark, batches_per_block):
     assert_rows(found, components_by_search(links))
 
 
+def test_roots_are_shared_exactly_within_a_component(spark):
+    pairs = [(1, 2), (3, 2), (4, 4), (6, 5), (5, 6)]
+    edges = local_rows(spark, pairs, record(vertex=INTEGER, neighbour=INTEGER))
+    members = defaultdict(set)
+    with Workspace() as space:
+        for vertex, root in rows_of(component_roots(edges, space), "vertex", "root"):
+            members[root].add(vertex)
+    assert sorted(members.values(), key=min) == [{1, 2, 3}, {4}, {5, 6}]
+
+
 def test_core(spark, any_data):
     expected = core_by_peeling(run_sql(any_data, CONTRIBUTIONS), 3)
     assert_rows(queries.collaboration_core(spark, any_data), expected)
@@ -101,6 +111,27 @@ def test_core_loses_a_tail_that_unravels_link_by_link(spark):
     assert_rows(core(links_of(spark, links), min_links=2), core_by_peeling(links, 2))
 
 
+@pytest.mark.parametrize(("ladders", "rungs", "batch_rows"), [(1, 1_000, 10_000), (10, 100, 3_000)])
+def test_long_ladders_on_a_dense_core_fall_in_a_few_rounds(
+    spark, monkeypatch, ladders, rungs, batch_rows
+):
+    links = [(user, repo) for user in range(-20, 0) for repo in range(-20, 0)]
+    ids = random.Random(1).sample(range(10**6), ladders * rungs)
+    for start in range(0, len(ids), rungs):
+        ladder = ids[start : start + rungs]
+        for lower, upper in zip([-1, *ladder], ladder):
+            links += [(upper, upper), (upper, lower), (lower, upper)]
+
+    states, follow = [], Snapshot.followed_by
+    monkeypatch.setattr(
+        Snapshot, "followed_by", lambda self, rows: states.append(rows.columns) or follow(self, rows)
+    )
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        found = core(links_of(spark, links), batches_per_block=1)
+    assert_rows(found, core_by_peeling(links, 3))
+    assert sum("core_links" in columns for columns in states) <= 6
+
+
 def test_influence(spark, any_data):
     result = queries.collaboration_influence(spark, any_data)
     assert_influence(result, run_sql(any_data, CONTRIBUTIONS), 20)
