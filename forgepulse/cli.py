@@ -10,15 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.operators.activity import filter_activity, sql_over_activity
 from forgepulse.periods import Period
-from forgepulse.plans.backfill import Loader
-from forgepulse.plans.daily import (
-    Warehouse,
-    by_archive_date,
-    run_daily,
-    run_daily_through_connector,
-)
+from forgepulse.plans.backfill import DATES_PER_GROUP, Loader
+from forgepulse.plans.daily import run_daily, run_daily_through_connector
 from forgepulse.plans.quarantine import validate_lines
-from forgepulse.plans.upkeep import rebuild_user_counts
+from forgepulse.plans.targets import OutsideWarehouse, Warehouse, with_origin
+from forgepulse.plans.upkeep import COMPACT_ROWS_PER_FILE, compact, rebuild_user_counts
 from forgepulse.quality.consistency import reconcile
 from forgepulse.quality.coverage import missing_hours
 from forgepulse.registry import ready_made_queries
@@ -31,19 +27,23 @@ from forgepulse.sources.archives import (
     read_hourly_files,
     stream_hourly_files,
 )
+from forgepulse.sources.lake import Lake
 from forgepulse.sources.raw_area import RawArea
 from forgepulse.streaming import runner
-from forgepulse.streaming.loads import STREAMED_ACTIVITY, ingest_archives
+from forgepulse.streaming.loads import ingest_archives
 from forgepulse.warehouse.catalog import partition_columns
-from forgepulse.warehouse.tables import GENERAL_ACTIVITY, Storage, Table
+from forgepulse.warehouse.tables import ACTIVE_USERS, GENERAL_ACTIVITY, Storage, Table
 
 Arguments = argparse.Namespace
 
+_log = logging.getLogger(__name__)
+
 _REQUIRED = {
     "input_file": (str, "archive file, glob or folder"),
     "general_activity": (str, "event-level table, as namespace.table"),
     "active_users": (str, "table of per-user daily counts, as namespace.table"),
-    "table": (str, "table to load, as namespace.table"),
+    "activity_from": (str, "folder of a plain event-level table or an export of one"),
+    "users_from": (str, "folder of a plain table of counts or an export of one"),
     "source": (str, "folder of downloaded hourly files"),
     "raw_root": (str, "folder of the raw area"),
     "target": (str, "new folder to write to"),
@@ -72,9 +72,9 @@ def _daily(spark: SparkSession, arguments: Arguments) -> None:
     """Append the events of an archive, and their per-user counts, to the two tables."""
     job = spark, arguments.input_file, arguments.general_activity, arguments.active_users
     if arguments.connector:
-        run_daily_through_connector(*job, Storage(arguments.connector, dict(arguments.option)))
+        run_daily_through_connector(*job, _connector(arguments))
     else:
-        run_daily(*job, by_archive=arguments.by_archive, storage=_storage(arguments))
+        run_daily(*job, plain=arguments.plain, storage=_storage(arguments))
 
 
 def _land(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -84,17 +84,34 @@ def _land(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return raw.inventory(list_hourly_files(spark, arguments.source))
 
 
+def _adopt(spark: SparkSession, arguments: Arguments) -> None:
+    """Start two new tables, which every kind of load can share, with the rows of older ones."""
+    warehouse = _warehouse(spark, arguments)
+    if not (warehouse.activity.read().isEmpty() and warehouse.users.read().isEmpty()):
+        raise SystemExit("only empty tables can adopt rows")
+    sources = (GENERAL_ACTIVITY, arguments.activity_from), (ACTIVE_USERS, arguments.users_from)
+    warehouse.adopt(
+        *(spark.read.load(path, arguments.format, layout.schema) for layout, path in sources)
+    )
+
+
 def _backfill(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Load every date of a period that is not finished, and repair half-written ones."""
-    loader = _loader(spark, arguments)
-    lines = arguments.source and read_archives(spark, arguments.source)
-    return loader.describe(loader.backfill(Period(arguments.start, arguments.end), lines))
+    if arguments.connector:
+        tables = arguments.general_activity, arguments.active_users
+        warehouse = OutsideWarehouse.open(spark, *tables, _connector(arguments), arguments.progress)
+    else:
+        warehouse = _warehouse(spark, arguments)
+    loader = Loader(_raw(spark, arguments), warehouse, arguments.dates_per_group)
+    period = Period(arguments.start, arguments.end)
+    lines = arguments.source and read_archives(spark, arguments.source, period.dates())
+    return loader.describe(loader.backfill(period, lines))
 
 
 def _reload(spark: SparkSession, arguments: Arguments) -> None:
     """Load dates again, in place of all that they brought before."""
-    lines = arguments.source and read_archives(spark, arguments.source)
-    _loader(spark, arguments).reload(arguments.dates, lines)
+    lines = arguments.source and read_archives(spark, arguments.source, arguments.dates)
+    Loader(_raw(spark, arguments), _warehouse(spark, arguments)).reload(arguments.dates, lines)
 
 
 def _validate(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -105,9 +122,8 @@ def _validate(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> None:
     """Load hourly files as they arrive in a folder, each exactly once."""
-    table = Table.create(spark, arguments.table, STREAMED_ACTIVITY, _storage(arguments))
     lines = stream_hourly_files(spark, arguments.source, arguments.files_per_batch)
-    job = ingest_archives(lines, table)
+    job = ingest_archives(lines, _warehouse(spark, arguments))
     runner.wait_for(runner.start(spark, job, arguments.checkpoint, every=arguments.every))
 
 
@@ -131,16 +147,21 @@ def _gaps(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def _reconcile(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """List the days and event types on which the two tables disagree."""
     activity = _activity(spark, arguments)
-    tables = arguments.general_activity, arguments.active_users
-    warehouse = Warehouse.open(spark, *tables, storage=_storage(arguments))
+    warehouse = _warehouse(spark, arguments)
     if arguments.repair:
-        if warehouse.by_archive:
-            raise SystemExit("these tables know their archive dates: use reload to repair them")
-        rebuild_user_counts(warehouse.users, activity)
+        for day in sorted(rebuild_user_counts(warehouse.users, activity).need_reload, key=str):
+            _log.warning("the events of %s are doubled or incomplete: reload their archives", day)
     differences = reconcile(activity, warehouse.users.read()).where("status != 'match'")
     return differences.orderBy("day", "event_type")
 
 
+def _compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge the small files of both tables and restore their order."""
+    warehouse = _warehouse(spark, arguments)
+    for table in warehouse.activity, warehouse.users:
+        _log.info("%s: %d days rewritten", table.name, len(compact(table, arguments.rows_per_file)))
+
+
 def _sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run SQL that sees the event-level table as gen_activity."""
     return sql_over_activity(_activity(spark, arguments), arguments.text)
@@ -155,15 +176,26 @@ def _storage(arguments: Arguments) -> Storage:
     return Storage(arguments.format, dict(arguments.option))
 
 
-def _loader(spark: SparkSession, arguments: Arguments) -> Loader:
+def _connector(arguments: Arguments) -> Storage:
+    return Storage(arguments.connector, dict(arguments.option))
+
+
+def _warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
     tables = arguments.general_activity, arguments.active_users
-    warehouse = Warehouse.open(spark, *tables, by_archive=True, storage=_storage(arguments))
-    return Loader(RawArea(spark, arguments.raw_root), warehouse)
+    return Warehouse.open(spark, *tables, storage=_storage(arguments))
+
+
+def _raw(spark: SparkSession, arguments: Arguments) -> RawArea | Lake:
+    if arguments.raw_root:
+        return RawArea(spark, arguments.raw_root)
+    if arguments.source:
+        raise SystemExit("a lake is read in place, so nothing can be landed from --source")
+    return Lake(spark, arguments.lake)
 
 
 def _activity(spark: SparkSession, arguments: Arguments) -> DataFrame:
     name = arguments.general_activity
-    layouts = (GENERAL_ACTIVITY, by_archive_date(GENERAL_ACTIVITY), STREAMED_ACTIVITY)
+    layouts = GENERAL_ACTIVITY, with_origin(GENERAL_ACTIVITY)
     layout = {known.partition_by: known for known in layouts}.get(partition_columns(spark, name))
     if layout is None:
         raise SystemExit(f"{name} is no table of activity, or nothing was loaded into it")
@@ -180,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
         for name in required:
             kind, text = _REQUIRED[name]
             sub.add_argument(f"--{name}", required=True, type=kind, help=text)
-        if {"general_activity", "table"}.intersection(required):
+        if "general_activity" in required:
             sub.add_argument("--format", default="parquet", help="file format of the tables")
             sub.add_argument(
                 "--option",
@@ -198,21 +230,29 @@ def _parser() -> argparse.ArgumentParser:
     tables, period = ("general_activity", "active_users"), ("start", "end")
 
     daily = command(_daily, "input_file", *tables)
-    daily.add_argument("--by_archive", action="store_true", help="create tables that can reload")
-    daily.add_argument("--connector", help="append through this Spark data source instead")
+    daily.add_argument("--plain", action="store_true", help="create tables that only take appends")
 
+    command(_adopt, "activity_from", "users_from", *tables)
     command(_land, "source", "raw_root")
 
-    backfill = command(_backfill, *period, "raw_root", *tables)
-    backfill.add_argument("--source", help="folder of hourly or daily archives to land first")
-
-    reload = command(_reload, "raw_root", *tables)
-    reload.add_argument("--source", help="folder of corrected archives to land first")
+    backfill = command(_backfill, *period, *tables)
+    backfill.add_argument("--progress", help="folder that records what a connector was given")
+    backfill.add_argument(
+        "--dates_per_group", type=int, default=DATES_PER_GROUP, help="dates to commit at once"
+    )
+    reload = command(_reload, *tables)
     reload.add_argument("dates", nargs="+", type=date.fromisoformat, metavar="YYYY-MM-DD")
+    for load in daily, backfill:
+        load.add_argument("--connector", help="append through this Spark data source instead")
+    for load in backfill, reload:
+        load.add_argument("--source", help="folder of hourly or daily archives to land first")
+        raw = load.add_mutually_exclusive_group(required=True)
+        raw.add_argument("--raw_root", help=_REQUIRED["raw_root"][1])
+        raw.add_argument("--lake", help="root of daily objects, YYYY/YYYY-MM/YYYY-MM-DD.json.gz")
 
     command(_validate, "source", "target")
 
-    ingest = command(_ingest, "source", "table", "checkpoint")
+    ingest = command(_ingest, "source", *tables, "checkpoint")
     ingest.add_argument("--every", help='keep running, with an interval such as "5 minutes"')
     ingest.add_argument("--files_per_batch", type=int, help="load at most so many files at once")
 
@@ -222,7 +262,10 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_gaps, "general_activity", *period)
     command(_reconcile, *tables).add_argument(
-        "--repair", action="store_true", help="first recount those days from the events"
+        "--repair", action="store_true", help="first recount the days whose events are sound"
+    )
+    command(_compact, *tables).add_argument(
+        "--rows_per_file", type=int, default=COMPACT_ROWS_PER_FILE, help="most rows in a file"
     )
     command(_sql, "general_activity").add_argument("text", help="the query")
 

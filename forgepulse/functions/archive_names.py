@@ -6,6 +6,9 @@ An hourly file is ``YYYY-MM-DD-H.json.gz`` with an unpadded hour; a daily one ha
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A set of the hours of a date is kept as a number with a bit for each.
+ALL_HOURS = (1 << 24) - 1
+
 _HOURLY = r"\A\d{4}-\d\d-\d\d-(?:1?\d|2[0-3])\.json\.gz\z"
 _HOURLY_OR_DAILY = r"\A\d{4}-\d\d-\d\d(?:-(?:1?\d|2[0-3]))?\.json\.gz\z"
 
@@ -20,6 +23,11 @@ def hourly_file_hour(file_name: Column) -> Column:
     return F.substring_index(F.substring_index(file_name, ".", 1), "-", -1).try_cast("long")
 
 
+def hour_bit() -> Column:
+    """The set of just a line's ``archive_hour``. A daily file has no hour, and stands for all."""
+    return F.expr(f"coalesce(shiftleft(1, int(archive_hour)), {ALL_HOURS})")
+
+
 def archive_file_date(file_name: Column) -> Column:
     """The archive date of an hourly or a daily file; null for any other name."""
     return _leading_date(file_name, _HOURLY_OR_DAILY)

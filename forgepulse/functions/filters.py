@@ -5,6 +5,9 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from forgepulse.schemas import DATE
 
 
 def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
@@ -12,10 +15,30 @@ def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
     return {day for (day,) in rows.select(column).distinct().collect()}
 
 
+def distinct_texts(rows: DataFrame, column: str) -> set[str | None]:
+    """Like ``distinct_dates``, as text. A stray event can lie in a year that Python has no date for."""
+    values = rows.select(column).distinct().select(F.col(column).cast("string"))
+    return {value for (value,) in values.collect()}
+
+
 def date_in(column: str, dates: Iterable[date | None]) -> Column:
     """Whether a date column holds one of the dates, where ``None`` stands for null."""
-    wanted = set(dates)
+    return text_in(column, {day and day.isoformat() for day in dates}, DATE)
+
+
+def text_in(column: str, texts: Iterable[str | None], kind: DataType) -> Column:
+    """Whether a column of some type holds one of the values that are written so."""
+    wanted = set(texts)
     # One SQL string, since ``isin`` makes several calls to the JVM for every value.
-    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(wanted - {None}))
+    literals = ", ".join(
+        f"CAST({sql_literal(text)} AS {kind.simpleString()})" for text in sorted(wanted - {None})
+    )
     listed = F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
     return listed | F.col(column).isNull() if None in wanted else listed
+
+
+def sql_literal(value: object) -> str:
+    """A value as a SQL string, or NULL."""
+    if value is None:
+        return "NULL"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

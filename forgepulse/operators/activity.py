@@ -46,6 +46,11 @@ def general_activity(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def with_true_day(activity: DataFrame) -> DataFrame:
+    """Activity from elsewhere, with ``day`` set by ``created_at`` so that it can prune partitions."""
+    return activity.withColumn("day", event_day("created_at"))
+
+
 def select_flat(activity: DataFrame, *columns: str) -> DataFrame:
     """Select columns of activity, where names such as ``username`` reach into its structs."""
     return activity.select(*[F.col(_FLAT_NAMES.get(name, name)).alias(name) for name in columns])

@@ -1,25 +1,30 @@
 """Loads that can be repeated: catching up, restarting after a failure, and loading corrections.
 
-However many dates are due, they are read in one scan and stored in one write per table.
+Dates are loaded in groups, each with one scan and one write per table. A group is recorded as soon
+as it is stored, so a failure costs only the group that it hit.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgepulse.functions.archive_names import ALL_HOURS
 from forgepulse.functions.filters import date_in, distinct_dates
 from forgepulse.periods import Period
-from forgepulse.plans.daily import Warehouse, activity_from_lines
-from forgepulse.plans.load_log import LoadLog
+from forgepulse.plans.load_log import Hours
+from forgepulse.plans.targets import OutsideWarehouse, Warehouse
 from forgepulse.schemas import DATE, TEXT, record
 from forgepulse.scratch import scratch_path
 from forgepulse.session import local_rows
+from forgepulse.sources.lake import Lake
 from forgepulse.sources.raw_area import RawArea
 from forgepulse.warehouse.catalog import scratch_namespace
 
+DATES_PER_GROUP = 31
+
 
 class MissingArchive(LookupError):
     """A date was to be reloaded, but there is nothing to load it from."""
@@ -38,33 +43,37 @@ def succeeded_dates(load_runs: DataFrame) -> set[date]:
     return distinct_dates(load_runs.where(F.col("outcome") == "success"), "logical_date")
 
 
+@dataclass(frozen=True)
 class Loader:
-    """Takes archive dates from a raw area to a warehouse, exactly once each."""
+    """Takes archive dates from a raw area or a lake to a warehouse, exactly once each."""
 
-    def __init__(self, raw: RawArea, warehouse: Warehouse):
-        self.raw = raw
-        self.warehouse = warehouse
-        self.log = LoadLog(raw.spark, f"{warehouse.activity.folder.path}_load_log")
+    raw: RawArea | Lake
+    warehouse: Warehouse | OutsideWarehouse
+    dates_per_group: int = DATES_PER_GROUP
 
     def backfill(
         self, period: Period, lines: DataFrame | None = None, skip: Iterable[date] = ()
     ) -> Outcome:
-        """Load each date of a period that is neither finished nor in ``skip``.
+        """Load each date of a period that no kind of load has finished and that is not in ``skip``.
 
-        If hourly ``lines`` are given, those of the pending dates are landed first. A date without
-        input stays pending and holds up no other.
+        If downloaded ``lines`` are given, those of the pending dates are landed in the raw area
+        first. A date without input stays pending and holds up no other.
         """
-        pending = set(period.dates()) - set(skip) - self.log.finished_dates()
-        if pending and lines is not None:
-            self.raw.land(lines.where(date_in("archive_date", pending)))
-        available = pending.intersection(self.raw.dates())
-        self._load(available)
-        return Outcome(sorted(available), sorted(pending - available))
+        outcome = Outcome([], [])
+        for dates in self._groups(set(period.dates()) - set(skip) - self.warehouse.finished_dates()):
+            landed = self._land(dates, lines)
+            dates -= self._complete(landed, lines)
+            available = self.raw.available(dates)
+            self._load(available, landed)
+            outcome.loaded.extend(sorted(available))
+            outcome.without_input.extend(sorted(dates - available))
+        return outcome
 
     def resume(self) -> list[date]:
-        """Load every landed date that is not finished, half-written ones included."""
-        unfinished = set(self.raw.dates()) - self.log.finished_dates()
-        self._load(unfinished)
+        """Load every date in the raw area that is not finished, half-written ones included."""
+        unfinished = set(self.raw.dates()) - self.warehouse.finished_dates()
+        for dates in self._groups(unfinished):
+            self._load(dates, {})
         return sorted(unfinished)
 
     def reload(self, dates: Iterable[date] | None = None, lines: DataFrame | None = None) -> None:
@@ -73,37 +82,59 @@ class Loader:
         The input is a new download's ``lines``, which are landed first, or else the raw area. A
         date without input is refused, since loading it would only wipe its rows.
         """
+        dates = None if dates is None else set(dates)
         if lines is None:
-            available = set(self.raw.dates())
+            available = set(self.raw.dates()) if dates is None else self.raw.available(dates)
         else:
-            available = distinct_dates(lines, "archive_date")
-        dates = available if dates is None else set(dates)
-        if missing := sorted(dates - available):
+            wanted = lines if dates is None else lines.where(date_in("archive_date", dates))
+            available = distinct_dates(wanted, "archive_date")
+        if missing := sorted((dates or available) - available):
             raise MissingArchive(f"no input for {', '.join(map(str, missing))}")
-        self.log.mark_unfinished(dates)
-        if lines is not None:
-            self.raw.land(lines.where(date_in("archive_date", dates)))
-        self._load(dates)
+        for group in self._groups(available):
+            self.warehouse.withdraw(group)
+            self._load(group, self._land(group, lines))
 
     def describe(self, outcome: Outcome) -> DataFrame:
-        """Each ``logical_date`` of a backfill with its ``status`` and its rows in both tables."""
+        """Each ``logical_date`` of a backfill with its ``status``, and its rows in both tables if
+        they know their archive dates.
+        """
         statuses = [(day, "loaded") for day in outcome.loaded]
         statuses += [(day, "no_input") for day in outcome.without_input]
-        pending = local_rows(self.raw.spark, statuses, record(archive_date=DATE, status=TEXT))
-        stored = self.warehouse.tally("archive_date").where(date_in("archive_date", outcome.loaded))
-        return (
-            pending.join(stored.drop("rollup_events"), "archive_date", "left")
-            .withColumnRenamed("archive_date", "logical_date")
-            .fillna(0)
-        )
-
-    def _load(self, dates: set[date]) -> None:
+        dates = local_rows(self.raw.spark, statuses, record(archive_date=DATE, status=TEXT))
+        if isinstance(self.warehouse, Warehouse):
+            stored = self.warehouse.tally("archive_date").drop("rollup_events")
+            loaded = stored.where(date_in("archive_date", outcome.loaded))
+            dates = dates.join(loaded, "archive_date", "left").fillna(0)
+        return dates.withColumnRenamed("archive_date", "logical_date")
+
+    def _groups(self, dates: set[date]) -> Iterator[set[date]]:
+        ordered = sorted(dates)
+        for start in range(0, len(ordered), self.dates_per_group):
+            yield set(ordered[start : start + self.dates_per_group])
+
+    def _land(self, dates: set[date], lines: DataFrame | None) -> Hours:
+        return {} if lines is None else self.raw.land(lines.where(date_in("archive_date", dates)))
+
+    def _complete(self, landed: Hours, lines: DataFrame | None) -> set[date]:
+        """Finish the dates that other loads began file by file, and return them.
+
+        The download may lack hours that the warehouse has, so such dates are added to, not replaced.
+        """
+        stored = self.warehouse.log.hours() if isinstance(self.warehouse, Warehouse) else {}
+        begun = {day: hours for day, hours in landed.items() if day in stored and hours != ALL_HOURS}
+        if lacking := [day for day, hours in begun.items() if hours & ~stored[day]]:
+            self.warehouse.add_files(lines.where(date_in("archive_date", lacking)))
+        if begun:
+            self.warehouse.log.add(begun, finished=True)
+        return set(begun)
+
+    def _load(self, dates: set[date], landed: Hours) -> None:
         if dates:
-            self.warehouse.replace(dates, activity_from_lines(self.raw.lines(dates)))
-            self.log.mark_finished(dates)
+            hours = {day: landed.get(day, ALL_HOURS) for day in dates}
+            self.warehouse.load(hours, self.raw.lines(dates))
 
 
 def scratch_loader(spark: SparkSession) -> Loader:
     """A loader with an empty raw area and empty tables in the shared scratch folder."""
     raw = RawArea(spark, scratch_path(spark, "raw"))
-    return Loader(raw, Warehouse.in_namespace(spark, scratch_namespace(spark), by_archive=True))
+    return Loader(raw, Warehouse.in_namespace(spark, scratch_namespace(spark)))

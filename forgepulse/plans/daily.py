@@ -1,31 +1,12 @@
 """The daily load: one input, and two tables that are appended to."""
 
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from forgepulse.functions.utc import day_to_date, event_date
-from forgepulse.operators.activity import ACTIVITY_FIELDS, active_users, general_activity
-from forgepulse.schemas import DATE
-from forgepulse.scratch import cached
-from forgepulse.session import side_by_side
+from forgepulse.operators.activity import ACTIVITY_FIELDS, general_activity
+from forgepulse.plans.targets import OutsideWarehouse, Warehouse
 from forgepulse.sources.archives import read_archives
 from forgepulse.sources.events import parse_events
-from forgepulse.warehouse.catalog import partition_columns
-from forgepulse.warehouse.connector import ConnectorTable
-from forgepulse.warehouse.tables import (
-    ACTIVE_USERS,
-    GENERAL_ACTIVITY,
-    PARQUET,
-    Layout,
-    Storage,
-    Table,
-)
-
-Target = Table | ConnectorTable
+from forgepulse.warehouse.tables import PARQUET, Storage
 
 
 def activity_from_lines(lines: DataFrame) -> DataFrame:
@@ -33,147 +14,24 @@ def activity_from_lines(lines: DataFrame) -> DataFrame:
     return general_activity(parse_events(lines, ACTIVITY_FIELDS), keep=["archive_date"])
 
 
-def by_archive_date(layout: Layout) -> Layout:
-    """A layout whose partitions are subdivided by the archive date that brought each row."""
-    return layout.also_partitioned_by("archive_date", DATE)
-
-
-@dataclass(frozen=True)
-class Warehouse:
-    """The event-level table and the per-user daily counts, which are loaded together.
-
-    Tables are partitioned by event day, but an archive also delivers events of earlier days. To
-    take back what one archive date brought, tables must be created ``by_archive``: they then have
-    ``archive_date`` as a further column, which subdivides each day.
-    """
-
-    activity: Table
-    users: Table
-
-    @classmethod
-    def open(
-        cls,
-        spark: SparkSession,
-        activity_table: str,
-        users_table: str,
-        *,
-        by_archive: bool = False,
-        storage: Storage = PARQUET,
-    ) -> "Warehouse":
-        """Open both tables by name, creating them if absent."""
-        by_archive = by_archive or "archive_date" in partition_columns(spark, activity_table)
-
-        def table(name: str, layout: Layout) -> Table:
-            layout = by_archive_date(layout) if by_archive else layout
-            return Table.create(spark, name, layout, storage)
-
-        return cls(table(activity_table, GENERAL_ACTIVITY), table(users_table, ACTIVE_USERS))
-
-    @classmethod
-    def in_namespace(
-        cls,
-        spark: SparkSession,
-        namespace: str,
-        *,
-        by_archive: bool = False,
-        storage: Storage = PARQUET,
-    ) -> "Warehouse":
-        """Open ``general_activity`` and ``active_users`` of a namespace."""
-        names = f"{namespace}.general_activity", f"{namespace}.active_users"
-        return cls.open(spark, *names, by_archive=by_archive, storage=storage)
-
-    @property
-    def by_archive(self) -> bool:
-        return "archive_date" in self.activity.layout.partition_by
-
-    def append(self, activity: DataFrame) -> None:
-        """Add activity and its counts. Nothing is merged: a date loaded twice is stored twice."""
-        _write_both(activity, self.activity, self.users, _append)
-
-    def replace(self, archive_dates: Collection[date], activity: DataFrame) -> None:
-        """Replace all that some archive dates brought, on whichever days, with their activity."""
-        if not self.by_archive:
-            raise ValueError("only tables that were created by archive can replace archive dates")
-
-        def replace_in(table: Table, rows: DataFrame) -> None:
-            table.replace_dates("archive_date", archive_dates, table.check(rows))
-
-        _write_both(activity, self.activity, self.users, replace_in)
-
-    def tally(self, *keys: str) -> DataFrame:
-        """What both tables hold per key: ``activity_rows``, ``rollup_rows``, ``rollup_events``."""
-        activity = self.activity.read().withColumn("day", day_to_date(F.col("day")))
-        rows = activity.select(*keys).unionByName(
-            self.users.read().select(*keys, "count"), allowMissingColumns=True
-        )
-        return rows.groupBy(*keys).agg(
-            F.count_if(F.col("count").isNull()).alias("activity_rows"),
-            F.count("count").alias("rollup_rows"),
-            F.coalesce(F.sum("count"), F.lit(0)).alias("rollup_events"),
-        )
-
-    def daily_totals(self) -> DataFrame:
-        """Per ``table_name`` and ``day``: its ``row_count``, and the ``events`` they stand for."""
-        activity = self.activity.read().select(
-            F.lit("general_activity").alias("table_name"),
-            event_date("created_at").alias("day"),
-            F.lit(1).alias("count"),
-        )
-        users = self.users.read().select(F.lit("active_users"), "day", "count")
-        return (
-            activity.union(users)
-            .groupBy("table_name", "day")
-            .agg(F.count("*").alias("row_count"), F.sum("count").alias("events"))
-        )
-
-
 def run_daily(
     spark: SparkSession,
     input_file: str,
     activity_table: str,
     users_table: str,
     *,
-    by_archive: bool = False,
+    plain: bool = False,
     storage: Storage = PARQUET,
 ) -> Warehouse:
     """Append the events of an archive file, glob or folder, and their counts, to two tables."""
-    warehouse = Warehouse.open(
-        spark, activity_table, users_table, by_archive=by_archive, storage=storage
-    )
-    warehouse.append(activity_from_lines(read_archives(spark, input_file)))
+    warehouse = Warehouse.open(spark, activity_table, users_table, plain=plain, storage=storage)
+    warehouse.append(read_archives(spark, input_file))
     return warehouse
 
 
 def run_daily_through_connector(
     spark: SparkSession, input_file: str, activity_table: str, users_table: str, connector: Storage
 ) -> None:
-    """Like ``run_daily``, for two existing tables of an outside warehouse."""
-    _write_both(
-        activity_from_lines(read_archives(spark, input_file)),
-        ConnectorTable(activity_table, GENERAL_ACTIVITY, connector),
-        ConnectorTable(users_table, ACTIVE_USERS, connector),
-        _append,
-    )
-
-
-def _write_both(
-    activity: DataFrame, activity_table: Target, users_table: Target, write: Callable[..., None]
-) -> None:
-    """Parse once, and ``write`` the activity to one table and its counts to the other.
-
-    Each archive date is counted on its own, so loading several at once equals loading them one by
-    one.
-    """
-    with cached(activity), cached(active_users(activity, ["archive_date"])) as counts:
-        # Filling the cache first keeps the two writes from both parsing the same files.
-        activity.count()
-        side_by_side(
-            activity.sparkSession,
-            lambda: write(activity_table, activity),
-            lambda: write(users_table, counts),
-        )
-
-
-def _append(table: Target, rows: DataFrame) -> None:
-    keeps_date = "archive_date" in table.layout.schema.names
-    table.append(rows if keeps_date else rows.drop("archive_date"))
+    """Like ``run_daily``, for two tables of an outside warehouse."""
+    warehouse = OutsideWarehouse.open(spark, activity_table, users_table, connector)
+    warehouse.append(read_archives(spark, input_file))

@@ -1,53 +1,97 @@
-"""Which archive dates are completely in the warehouse.
+"""Which archive files are completely in a warehouse.
 
-Two tables cannot be written in one transaction, so a date only counts as loaded once the log,
-which is written last, says so. Whatever a stopped load left behind is replaced by the next one.
+Two tables cannot be written in one transaction, so a file only counts as loaded once the log, which
+is written last, says so. Whatever a stopped load left behind is replaced by the next one.
 """
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.filesystem import Folder
-from forgepulse.schemas import DATE, FLAG, INTEGER, record
-from forgepulse.session import local_rows
+from forgepulse.functions.archive_names import ALL_HOURS, hour_bit
+from forgepulse.functions.filters import date_in
+from forgepulse.warehouse.connector import ConnectorTable
+from forgepulse.warehouse.notes import Notes
 
-_ENTRY = record(archive_date=DATE, revision=INTEGER, finished=FLAG)
+# For each archive date, a bit for each of its hourly files.
+Hours = Mapping[date, int]
 
 
 class LoadLog:
-    """An append-only Parquet log. The entry with the highest revision holds for each date."""
+    """The loaded hours of every archive date, and the dates that no catch-up need look at again."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._folder = Folder(spark, path)
+        self._notes = Notes(spark, path)
+
+    def hours(self) -> dict[date, int]:
+        return {date.fromisoformat(day): hours for day, (hours, _) in self._notes.latest().items()}
 
     def finished_dates(self) -> set[date]:
-        return {day for day, (_, finished) in self._latest().items() if finished}
-
-    def mark_finished(self, dates: Iterable[date]) -> None:
-        self._change(dates, finished=True)
-
-    def mark_unfinished(self, dates: Iterable[date]) -> None:
-        self._change(dates, finished=False)
-
-    def _latest(self) -> dict[date, tuple[int, bool]]:
-        """One entry per archive date, so the calendar bounds what is collected."""
-        if not self._folder.exists():
-            return {}
-        entries = self._spark.read.schema(_ENTRY).parquet(self._folder.path)
-        latest = entries.groupBy("archive_date").agg(F.max(F.struct("revision", "finished")))
-        return dict(latest.collect())
-
-    def _change(self, dates: Iterable[date], finished: bool) -> None:
-        latest = self._latest()
-        entries = []
-        for day in sorted(set(dates)):
-            revision, was_finished = latest.get(day, (0, False))
-            if was_finished != finished:
-                entries.append((day, revision + 1, finished))
-        if entries:
-            rows = local_rows(self._spark, entries, _ENTRY)
-            rows.coalesce(1).write.mode("append").parquet(self._folder.path)
+        return {date.fromisoformat(day) for day, (_, done) in self._notes.latest().items() if done}
+
+    def add(self, hours: Hours, finished: bool = False) -> None:
+        """Note more hours as loaded. A date that has all of them is finished in any case."""
+        entries = self._notes.latest()
+        for day, added in hours.items():
+            before, was_finished = entries.get(day.isoformat(), (0, False))
+            now = before | added
+            entries[day.isoformat()] = now, finished or was_finished or now == ALL_HOURS
+        if hours:
+            self._notes.add(entries)
+
+    def forget(self, dates: Iterable[date]) -> None:
+        entries, forgotten = self._notes.latest(), {day.isoformat() for day in dates}
+        if forgotten.intersection(entries):
+            self._notes.add({day: entry for day, entry in entries.items() if day not in forgotten})
+
+    def covers(self) -> Column:
+        """Whether a line's hourly file is loaded, in a form that is applied to a file listing."""
+        dates_with = defaultdict(list)
+        for day, hours in self.hours().items():
+            dates_with[hours].append(day)
+        loaded = F.when(F.lit(False), 0)
+        for hours, dates in dates_with.items():
+            loaded = loaded.when(date_in("archive_date", dates), hours)
+        return loaded.otherwise(0).bitwiseAND(hour_bit()) != 0
+
+
+class AppendLog:
+    """Appends each archive date exactly once to a table from which nothing can be taken back.
+
+    Before an append, the log notes how many rows the table has and will have. After a failure, the
+    table's size then tells whether the append took effect.
+    """
+
+    def __init__(self, table: ConnectorTable, path: str):
+        self._table, self._notes = table, Notes(table.spark, path)
+
+    def finished_dates(self) -> set[date]:
+        note = self._notes.latest()
+        dates = note.get("dates", [])
+        if "appending" in note:
+            size = self._table.read().count()
+            if size not in (note["before"], note["after"]):
+                raise RuntimeError(
+                    f"{self._table.name} has {size} rows, not {note['before']} or {note['after']}: "
+                    f"the append of {note['appending']} was torn, or another job writes to it"
+                )
+            dates += note["appending"] if size == note["after"] else []
+            self._notes.add({"dates": dates})
+        return set(map(date.fromisoformat, dates))
+
+    def append(self, dates: Iterable[date], rows: DataFrame) -> None:
+        """Append those of the dates that are still missing, without the ``archive_date`` column."""
+        finished = self.finished_dates()
+        if not (due := set(dates) - finished):
+            return
+        new = self._table.check(rows.where(date_in("archive_date", due)).drop("archive_date"))
+        size = self._table.read().count()
+        done, appending = sorted(map(str, finished)), sorted(map(str, due))
+        self._notes.add(
+            {"dates": done, "appending": appending, "before": size, "after": size + new.count}
+        )
+        self._table.append(new)
+        self._notes.add({"dates": done + appending})

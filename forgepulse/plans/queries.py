@@ -1,17 +1,19 @@
 """Ready-made loads. Each fills a scratch namespace and answers from the tables it wrote."""
 
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forgepulse.operators.activity import select_flat
+from forgepulse.functions.utc import event_date
+from forgepulse.operators.activity import filter_activity, select_flat, with_true_day
 from forgepulse.periods import COLLECTION_PERIOD, REPORTING_MONTH, Period
+from forgepulse.plans import upkeep
 from forgepulse.plans.backfill import Outcome, scratch_loader, succeeded_dates
 from forgepulse.plans.daily import activity_from_lines, run_daily
 from forgepulse.plans.merge import LATEST_EVENTS, upsert_events
 from forgepulse.plans.quarantine import validate_lines
-from forgepulse.plans.upkeep import rebuild_user_counts
 from forgepulse.reports.busiest import activity_report
 from forgepulse.scratch import cached, scratch_path
 from forgepulse.sources.archives import read_hourly_files
@@ -19,6 +21,7 @@ from forgepulse.sources.datasets import (
     ARCHIVE_LINES,
     LOAD_RUNS,
     REFETCHED_LINES,
+    STAMPED_ACTIVITY,
     STORED_ACTIVITY,
     STORED_USER_COUNTS,
 )
@@ -51,6 +54,7 @@ def daily_load_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
         restore_hourly_files(spark, data_dir),
         f"{namespace}.general_activity",
         f"{namespace}.active_users",
+        plain=True,
     )
     return warehouse.users.read()
 
@@ -88,10 +92,10 @@ def monthly_activity_report(
     raw = RawArea(spark, scratch_path(spark, "raw"))
     raw.land(hourly_lines(spark, data_dir))
     table = scratch_table(spark, "general_activity", GENERAL_ACTIVITY)
-    table.append(STORED_ACTIVITY.read(spark, data_dir))
+    table.append(with_true_day(STORED_ACTIVITY.read(spark, data_dir)))
     with cached(activity_from_lines(raw.lines()).drop("archive_date")) as activity:
         table.append(activity)
-    return activity_report(table.read(), month)
+    return activity_report(filter_activity(table.read(), month.first, month.last), month)
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +113,31 @@ def upsert_events_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_disagreeing_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored counts, after the days that disagree with the stored activity are recounted."""
+    """The stored counts, after recounting the days that lack events which were soundly stored."""
     table = scratch_table(spark, "active_users", ACTIVE_USERS)
     table.append(STORED_USER_COUNTS.read(spark, data_dir))
-    rebuild_user_counts(table, STORED_ACTIVITY.read(spark, data_dir))
+    upkeep.rebuild_user_counts(table, STORED_ACTIVITY.read(spark, data_dir))
     return table.read()
+
+
+def remove_retried_appends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete what retried loads doubled, and count the rows kept and removed per date and day."""
+    stamped = STAMPED_ACTIVITY.read(spark, data_dir)
+    layout = replace(GENERAL_ACTIVITY, schema=STAMPED_ACTIVITY.schema)
+    table = scratch_table(spark, "general_activity", layout)
+    table.append(stamped)
+    upkeep.remove_retried_appends(table)
+
+    place = ["archive_date", event_date("created_at").alias("day"), "attempt"]
+    kept, offered = F.count_if("is_kept"), F.count_if(~F.col("is_kept"))
+    return (
+        stamped.select(*place, F.lit(False).alias("is_kept"))
+        .union(table.read().select(*place, F.lit(True)))
+        .groupBy("archive_date", "day")
+        .agg(
+            F.max("attempt").alias("kept_attempt"),
+            kept.alias("rows_kept"),
+            (offered - kept).alias("rows_removed"),
+        )
+        .withColumn("kept_attempt", F.max("kept_attempt").over(Window.partitionBy("archive_date")))
+    )

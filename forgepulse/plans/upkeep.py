@@ -1,25 +1,103 @@
-"""Upkeep of tables that loads have appended to. Only the partitions that need it are rewritten."""
+"""Upkeep of tables that loads have appended to.
 
-from datetime import date
+Only the days that need it are rewritten, through the table's journal: a job that stops half way can
+simply be run again.
+"""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
 
-from forgepulse.functions.filters import date_in
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from forgepulse.functions.filters import text_in
 from forgepulse.functions.utc import event_date
 from forgepulse.operators.activity import active_users
 from forgepulse.quality.consistency import reconcile
+from forgepulse.schemas import DATE
+from forgepulse.scratch import Workspace
 from forgepulse.warehouse.journal import Journal
 from forgepulse.warehouse.tables import Table
 
+COMPACT_ROWS_PER_FILE = 1_000_000
+
+# The archive repeats about one event in a hundred. Far more repeats than that come from a retry.
+MAX_SOUND_REPEATS = 0.05
+
+
+@dataclass(frozen=True)
+class Repair:
+    """The days, as text, that were counted again, and those that only a reload can mend."""
+
+    recounted: set[str | None]
+    need_reload: set[str | None]
 
-def rebuild_user_counts(table: Table, activity: DataFrame) -> set[date | None]:
-    """Count again, from ``activity``, each day on which a table of counts disagrees with it.
 
-    A day disagrees if the total of any event type does. Returns those days.
+def rebuild_user_counts(table: Table, activity: DataFrame) -> Repair:
+    """Count again, from ``activity``, each day whose counts lack events that were soundly stored.
+
+    Activity is not trusted on a day where any type has fewer rows than were counted, where repeats
+    are too many to be the archive's own, or where they explain most of the difference.
     """
+    repeats = F.sum("activity_rows") - F.sum("distinct_rows")
+    is_sound = (
+        F.bool_and(F.col("status") != "more_counted")
+        & (repeats <= MAX_SOUND_REPEATS * F.sum("activity_rows"))
+        & (repeats < F.sum("distinct_rows") - F.sum("counted_events"))
+    )
     journal = Journal(table)
-    days = journal.partitions_of(reconcile(activity, table.read()).where("status != 'match'"))
-    if days:
-        dated = activity.withColumn("day", event_date("created_at"))
-        journal.rewrite(days, lambda _stored: active_users(dated.where(date_in("day", days))))
+    verdicts = (
+        reconcile(activity, table.read())
+        .groupBy(F.col("day").cast("string").alias("day"))
+        .agg(is_sound.alias("is_sound"), F.bool_or(F.col("status") != "match").alias("disagrees"))
+        .where("disagrees")
+        .collect()
+    )
+    sound = {verdict.day for verdict in verdicts if verdict.is_sound}
+    if sound:
+        events = activity.withColumn("day", event_date("created_at"))
+        _, *origin = table.layout.partition_by
+        counts = active_users(events.where(text_in("day", sound, DATE)), origin)
+        journal.rewrite(sound, lambda _stored: counts)
+    return Repair(sound, {verdict.day for verdict in verdicts} - sound)
+
+
+def file_sizes(table: Table) -> DataFrame:
+    """The partition columns and number of ``rows`` of every data file."""
+    return (
+        table.read()
+        .groupBy(*table.layout.partition_by, "_metadata.file_name")
+        .agg(F.count("*").alias("rows"))
+    )
+
+
+def compact(table: Table, rows_per_file: int = COMPACT_ROWS_PER_FILE) -> set[str | None]:
+    """Rewrite each day that has too many or too large files, in the table's order; return those.
+
+    Every partition then lies in the fewest files of at most ``rows_per_file`` rows.
+    """
+    journal, layout = Journal(table), table.layout
+    is_compact = (F.max("rows") <= rows_per_file) & (
+        F.count("*") == F.ceil(F.sum("rows") / rows_per_file)
+    )
+    partitions = file_sizes(table).groupBy(*layout.partition_by).agg(is_compact.alias("is_compact"))
+    if days := journal.partitions_of(partitions.where("NOT is_compact")):
+        order = [*layout.partition_by, *layout.cluster_by]
+        journal.rewrite(days, lambda rows: rows.orderBy(order), rows_per_file=rows_per_file)
+    return days
+
+
+def remove_retried_appends(table: Table) -> set[str | None]:
+    """Keep only each ``archive_date``'s greatest ``attempt``; return the days that lost rows.
+
+    Every attempt appended its whole date, so earlier ones are surplus. Rows are never compared:
+    events that the archive itself repeated stay, and so do rows without a stamp.
+    """
+    journal, stamp = Journal(table), ["archive_date", "attempt"]
+    latest = F.max("attempt").over(Window.partitionBy("archive_date"))
+    stamps = table.read().select(journal.partition_column, *stamp).dropna(subset=stamp).distinct()
+    with Workspace() as space:
+        # Stored, so that Spark sees how few rows these are and need not shuffle the table.
+        retried = space.store(stamps.withColumn("latest", latest).where("attempt < latest"))
+        if days := journal.partitions_of(retried):
+            journal.rewrite(days, lambda rows: rows.join(retried, stamp, "left_anti"))
     return days

@@ -4,11 +4,16 @@ The file name decides the archive date, never the content: a file also delivers
 days. Every member of a concatenated gzip file is read, and a truncated file fails the read.
 """
 
+import re
+from collections.abc import Collection, Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.filesystem import Folder
 from forgepulse.functions.archive_names import archive_file_date, hourly_file_date, hourly_file_hour
+from forgepulse.functions.filters import date_in
 
 # Only a line feed ends a line, and a damaged file is an error whatever the session allows.
 TEXT_OPTIONS = {"lineSep": "\n", "ignoreCorruptFiles": "false"}
@@ -58,17 +63,32 @@ def stream_hourly_files(
     return hourly_only(_spread_large_files(reader.text(folder), MIN_BYTES_TO_SPREAD))
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, a glob or a folder of hourly or daily archives, with ``archive_date``.
+def read_archives(
+    spark: SparkSession, path: str, dates: Collection[date] | None = None
+) -> DataFrame:
+    """The lines of a file, a glob or a folder of hourly or daily archives, or of some dates only.
 
-    In a folder, files with other names are leftovers and are ignored. A file or glob is read
-    whatever it is called; without a date in the name, its archive date is null.
+    Lines have ``archive_date`` and, if their file is hourly, ``archive_hour``. In a folder, files
+    with other names are leftovers and are ignored. A file or glob is read whatever it is called;
+    without a date in the name, its archive date is null. A date that is there both as hourly files
+    and as a daily one is refused, since its events would be read twice.
     """
     is_folder = Folder(spark, path).is_directory()
     reader = spark.read.options(**TEXT_OPTIONS, **(_ARCHIVES_AT_ANY_DEPTH if is_folder else {}))
-    lines = _balanced_lines(reader.text(path), path)
-    dated = lines.withColumn("archive_date", archive_file_date(F.col("file_name")))
-    return dated.where(F.col("archive_date").isNotNull()) if is_folder else dated
+    text = reader.text(path)
+    doubled = _in_both_forms(text.inputFiles())
+    lines = _dated(_balanced_lines(text, path))
+    if dates is not None:
+        doubled &= set(map(str, dates))
+        lines = lines.where(date_in("archive_date", dates))
+    if doubled:
+        raise ValueError(f"{path} has both hourly files and a daily one of {sorted(doubled)}")
+    return lines.where(F.col("archive_date").isNotNull()) if is_folder else lines
+
+
+def read_archive_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Like ``read_archives``, for exactly these files."""
+    return _dated(_balanced_lines(spark.read.options(**TEXT_OPTIONS).text(list(paths)), *paths))
 
 
 def read_all_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,10 +97,22 @@ def read_all_files(spark: SparkSession, folder: str) -> DataFrame:
     return _balanced_lines(reader.text(folder), folder)
 
 
-def _balanced_lines(text: DataFrame, path: str) -> DataFrame:
+def _dated(lines: DataFrame) -> DataFrame:
+    name = F.col("file_name")
+    hour = F.when(hourly_file_date(name).isNotNull(), hourly_file_hour(name))
+    return lines.withColumns({"archive_date": archive_file_date(name), "archive_hour": hour})
+
+
+def _in_both_forms(paths: Sequence[str]) -> set[str]:
+    names = filter(None, map(re.compile(r"/([\d-]{10})(-\d\d?)?\.json\.gz$").search, paths))
+    forms = {(name[1], bool(name[2])) for name in names}
+    return {day for day, is_hourly in forms if is_hourly and (day, False) in forms}
+
+
+def _balanced_lines(text: DataFrame, *paths: str) -> DataFrame:
     """Named lines, dealt out if their file holds far more than one core's share of the input."""
     spark = text.sparkSession
-    total_bytes = Folder(spark, path).size()
+    total_bytes = sum(Folder(spark, path).size() for path in paths)
     limit = max(MIN_BYTES_TO_SPREAD, 2 * total_bytes // spark.sparkContext.defaultParallelism)
     return _spread_large_files(text, limit) if total_bytes > limit else _named_lines(text)
 

@@ -51,6 +51,11 @@ REFETCHED_LINES = Dataset("refetched_lines", ARCHIVE_LINES.schema)
 STORED_ACTIVITY = Dataset("stored_activity", schemas.GENERAL_ACTIVITY)
 STORED_USER_COUNTS = Dataset("stored_user_counts", schemas.ACTIVE_USERS)
 
+# An export of activity in which each row is stamped with the load that appended it.
+STAMPED_ACTIVITY = Dataset(
+    "stamped_activity", extended(schemas.GENERAL_ACTIVITY, archive_date=DATE, attempt=INTEGER)
+)
+
 # The scheduler's log, one row per attempt to load an archive date.
 LOAD_RUNS = Dataset(
     "load_runs",
@@ -75,6 +80,7 @@ ALL_DATASETS = (
     REFETCHED_LINES,
     STORED_ACTIVITY,
     STORED_USER_COUNTS,
+    STAMPED_ACTIVITY,
     LOAD_RUNS,
     ACCOUNT_LABELS,
 )

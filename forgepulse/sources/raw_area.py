@@ -1,13 +1,16 @@
 """The raw area: unparsed lines, kept by archive date so that any date can be loaded again."""
 
+import json
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.filesystem import Folder
+from forgepulse.functions.archive_names import ALL_HOURS, hour_bit
 from forgepulse.schemas import DATE, INTEGER, TEXT, record
 from forgepulse.session import local_rows
 from forgepulse.sources.archives import TEXT_OPTIONS
@@ -26,13 +29,16 @@ class RawArea:
     spark: SparkSession
     root: str
 
-    def land(self, lines: DataFrame) -> None:
+    def land(self, lines: DataFrame) -> dict[date, int]:
         """Store (``archive_date``, ``line``) rows unchanged, without a shuffle.
 
-        A date that is landed again is replaced as a whole; other dates stay as they are.
+        A date that is landed again is replaced as a whole; other dates stay as they are. Returns
+        the set of hours that each landed date has, which is all of them if the lines do not tell.
         """
-        day = F.col("archive_date").cast("string")
-        placed = lines.select(
+        day, seen = F.col("archive_date").cast("string"), Observation()
+        hour = hour_bit() if "archive_hour" in lines.columns else F.lit(ALL_HOURS)
+        files = F.to_json(F.collect_set(F.array(day, hour.cast("string")))).alias("files")
+        placed = lines.observe(seen, files).select(
             "line", day.substr(1, 4).alias("year"), day.substr(6, 2).alias("month"), "archive_date"
         )
         (
@@ -41,16 +47,23 @@ class RawArea:
             .partitionBy("year", "month", "archive_date")
             .text(self.root, compression="gzip")
         )
+        hours = defaultdict(int)
+        for landed, bits in json.loads(seen.get["files"]):
+            hours[date.fromisoformat(landed)] |= int(bits)
+        return dict(hours)
 
     def dates(self) -> list[date]:
         """The landed dates in order, from folder names alone."""
         folders = Folder(self.spark, self.root).names("year=*/month=*/archive_date=*")
         return [date.fromisoformat(name.removeprefix("archive_date=")) for name in folders]
 
+    def available(self, dates: Iterable[date]) -> set[date]:
+        """Those of the dates that have been landed."""
+        return set(dates).intersection(self.dates())
+
     def lines(self, dates: Iterable[date] | None = None) -> DataFrame:
         """(``archive_date``, ``line``) of some or all dates. Other dates' files are not listed."""
-        landed = self.dates()
-        chosen = landed if dates is None else sorted(set(dates).intersection(landed))
+        chosen = self.dates() if dates is None else sorted(self.available(dates))
         folders = [
             f"{self.root}/year={day.year:04}/month={day.month:02}/archive_date={day}"
             for day in chosen

@@ -1,7 +1,6 @@
 """Keeping the two warehouse tables current as archives and events arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forgepulse.operators.activity import (
     USER_COUNT_KEY,
@@ -9,30 +8,20 @@ from forgepulse.operators.activity import (
     flatten_user,
     general_activity,
 )
-from forgepulse.plans.daily import activity_from_lines
 from forgepulse.plans.merge import add_user_counts
-from forgepulse.schemas import DATE, INTEGER
-from forgepulse.scratch import cached
+from forgepulse.plans.targets import Warehouse
 from forgepulse.streaming.runner import Job
 from forgepulse.streaming.sinks import merge_once
-from forgepulse.warehouse.tables import GENERAL_ACTIVITY, Table
-
-STREAMED_ACTIVITY = GENERAL_ACTIVITY.with_column("archive_date", DATE).also_partitioned_by(
-    "batch_id", INTEGER
-)
+from forgepulse.warehouse.tables import Table
 
 
-def ingest_archives(lines: DataFrame, table: Table) -> Job:
-    """Append a stream of hourly lines to a table laid out as ``STREAMED_ACTIVITY``.
+def ingest_archives(lines: DataFrame, warehouse: Warehouse) -> Job:
+    """Add a stream of hourly lines to both tables.
 
-    Each batch has its own folder within a day, so a replayed batch replaces only itself.
+    The warehouse's own log decides which files are new. So no file is loaded twice or displaces
+    another, whether a batch is replayed, the checkpoint is lost, or another load came first.
     """
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.withColumn("batch_id", F.lit(batch_id))) as activity:
-            table.overwrite_partitions(activity)
-
-    return {"activity": activity_from_lines(lines).writeStream.foreachBatch(store)}
+    return {"activity": lines.writeStream.foreachBatch(lambda batch, _: warehouse.add_files(batch))}
 
 
 def count_active_users(events: DataFrame, table: Table) -> Job:

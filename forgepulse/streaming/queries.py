@@ -5,21 +5,24 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.operators.activity import select_flat
+from forgepulse.plans.targets import Warehouse
 from forgepulse.scratch import scratch_path
 from forgepulse.sources.datasets import TIMELINE_EVENTS
 from forgepulse.sources.downloads import hourly_lines
 from forgepulse.streaming import counts, loads, repeats, repos, sessions
 from forgepulse.streaming.replay import replay_events, replay_hourly_files
 from forgepulse.streaming.sinks import read_appended
+from forgepulse.warehouse.catalog import scratch_namespace
 from forgepulse.warehouse.tables import ACTIVE_USERS, scratch_table
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load hourly files into ``general_activity`` as they arrive, and return the stored events."""
-    table = scratch_table(spark, "general_activity", loads.STREAMED_ACTIVITY)
-    replay_hourly_files(hourly_lines(spark, data_dir), partial(loads.ingest_archives, table=table))
+    warehouse = Warehouse.in_namespace(spark, scratch_namespace(spark))
+    job = partial(loads.ingest_archives, warehouse=warehouse)
+    replay_hourly_files(hourly_lines(spark, data_dir), job)
     return select_flat(
-        table.read(),
+        warehouse.activity.read(),
         *("archive_date", "created_at", "event_type"),
         *("user_id", "username", "repo_id"),
         *("day", "hour", "weekday"),

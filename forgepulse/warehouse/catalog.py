@@ -5,6 +5,7 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 
 from forgepulse.filesystem import Folder
+from forgepulse.functions.filters import sql_literal
 from forgepulse.scratch import ScratchFolder
 from forgepulse.warehouse.conformance import Partition
 
@@ -62,10 +63,3 @@ def stored_partitions(spark: SparkSession, name: str) -> set[Partition]:
 def sql_name(name: str) -> str:
     """A dotted name as SQL identifiers."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
-
-
-def sql_literal(value: object) -> str:
-    """A value as a SQL string, or NULL."""
-    if value is None:
-        return "NULL"
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

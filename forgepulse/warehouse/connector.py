@@ -1,27 +1,56 @@
-"""Tables of an outside warehouse, reached through its Spark connector."""
+"""Tables of an outside warehouse, reached by a format and its options alone."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from forgepulse.warehouse.conformance import check_rows
+from forgepulse.filesystem import Folder
+from forgepulse.session import local_rows
+from forgepulse.warehouse.conformance import CheckedRows, check_rows
+from forgepulse.warehouse.files import clustered
 from forgepulse.warehouse.tables import Layout, Storage
 
 
 @dataclass(frozen=True)
 class ConnectorTable:
-    """An existing table that can only be appended to. Its warehouse partitions and clusters it.
+    """A table outside the session's catalog that can only be appended to.
 
-    ``storage`` names the connector and its options. The table's name is passed as ``table``.
+    ``storage`` names the connector and its options, and the table's name is passed as ``table``.
+    If the options have a ``path``, the table is instead a folder of files of that name below it.
     """
 
+    spark: SparkSession
     name: str
     layout: Layout
     storage: Storage
 
-    def append(self, rows: DataFrame) -> int:
-        """Hand over rows that fit the layout, and return their number."""
-        new = check_rows(rows, self.layout.schema, self.layout.partition_by)
-        writer = new.rows.write.format(self.storage.format).options(**self.storage.options)
-        writer.save(mode="append", table=self.name)
-        return new.count
+    def check(self, rows: DataFrame) -> CheckedRows:
+        return check_rows(rows, self.layout.schema, self.layout.partition_by)
+
+    def append(self, new: CheckedRows) -> None:
+        storage, partition_by = self.storage, self.layout.partition_by
+        if not new.count:
+            return
+        if self._folder is None:
+            writer = new.rows.write.options(**storage.options, table=self.name)
+        else:
+            writer = clustered(new, partition_by, self.layout.cluster_by).write
+            writer = writer.partitionBy(*partition_by).options(**self._file_options)
+        writer.save(format=storage.format, mode="append")
+
+    def read(self) -> DataFrame:
+        reader, schema = self.spark.read.format(self.storage.format), self.layout.schema
+        if self._folder is None:
+            return reader.options(**self.storage.options, table=self.name).load().select(schema.names)
+        if not self._folder.exists():
+            return local_rows(self.spark, [], schema)
+        return reader.options(**self._file_options).load(schema=schema).select(schema.names)
+
+    @property
+    def _folder(self) -> Folder | None:
+        root = self.storage.options.get("path")
+        return None if root is None else Folder(self.spark, f"{root}/{self.name}")
+
+    @property
+    def _file_options(self) -> dict[str, str]:
+        return {**self.storage.options, "path": self._folder.path}

@@ -8,94 +8,77 @@ be repeated any number of times, and the next writer finishes it before doing an
 There must be one writer per table at a time.
 """
 
-import json
-from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from forgepulse.filesystem import Folder
-from forgepulse.functions.filters import date_in, distinct_dates
+from forgepulse.functions.filters import distinct_texts, text_in
 from forgepulse.scratch import ScratchFolder
 from forgepulse.warehouse.conformance import CheckedRows, conform
+from forgepulse.warehouse.notes import Notes
 from forgepulse.warehouse.tables import Table
 
 
 class Journal:
-    """The notes of a table that is partitioned by one date column."""
+    """The rewrites of a table. They go by values of its first partition column, as text."""
 
     def __init__(self, table: Table):
         self.table = table
-        (self.partition_column,) = table.layout.partition_by
-        self._notes = Folder(table.spark, f"{table.folder.path}_journal")
-        self._last_number = 0
-        self._progress: dict = {}
-        self._resume()
+        self.partition_column = table.layout.partition_by[0]
+        self._notes = Notes(table.spark, f"{table.folder.path}_journal")
+        note = self._notes.latest()
+        self._progress = note.get("progress", {})
+        if "staged" in note:
+            self._publish(note, self._staged_rows(note["staged"]))
 
     @property
     def progress(self) -> dict:
         """What the table has taken in, as stated by the rewrites so far."""
         return dict(self._progress)
 
-    def partitions_of(self, rows: DataFrame) -> set[date | None]:
+    def partitions_of(self, rows: DataFrame) -> set[str | None]:
         """The partitions that rows belong to."""
-        return distinct_dates(rows, self.partition_column)
+        return distinct_texts(rows, self.partition_column)
 
     def rewrite(
         self,
-        partitions: Iterable[date | None],
+        partitions: Iterable[str | date | None],
         change: Callable[[DataFrame], DataFrame],
+        *,
+        rows_per_file: int | None = None,
         **progress: object,
     ) -> None:
         """Replace the rows of some partitions with ``change`` of them, and record ``progress``.
 
-        The new rows and the progress take effect together or not at all.
+        The new rows and the progress take effect together or not at all. With ``rows_per_file``,
+        each partition ends up in the fewest files of at most that size.
         """
-        partitions = set(partitions)
-        stored = self.table.read().where(date_in(self.partition_column, partitions))
-        staged = ScratchFolder(self.table.spark, "staged", parent=self._notes.path)
+        values = {None if value is None else str(value) for value in partitions}
+        column = self.table.layout.schema[self.partition_column]
+        stored = self.table.read().where(text_in(column.name, values, column.dataType))
+        staged = ScratchFolder(self.table.spark, "staged", parent=self._notes.folder.path)
         conform(change(stored), self.table.layout.schema).write.parquet(staged.path)
         new = self._staged_rows(staged.name)
 
+        if strays := {partition[0] for partition in new.partition_sizes} - values:
+            raise ValueError(f"rows of {strays} would replace partitions that were not read")
         note = {
             "staged": staged.name,
-            "partitions": [day and day.isoformat() for day in partitions],
+            "partitions": list(values),
+            "rows_per_file": rows_per_file,
             "progress": {**self._progress, **progress},
         }
-        if strays := {day for (day,) in new.partition_sizes}.difference(note["partitions"]):
-            raise ValueError(f"rows of {strays} would replace partitions that were not read")
-        self._last_number += 1
-        self._notes.write_text(f"{self._last_number}.json", json.dumps(note))
+        self._notes.add(note)
         self._publish(note, new)
         staged.discard()
 
-    def _resume(self) -> None:
-        self._last_number = self._count_notes()
-        if not self._last_number:
-            return
-        note = json.loads(self._notes.read_text(f"{self._last_number}.json"))
-        self._progress = note["progress"]
-        if not self._notes.contains(f"{self._last_number}.done"):
-            self._publish(note, self._staged_rows(note["staged"]))
-
-    def _count_notes(self) -> int:
-        """Notes are numbered from 1 without gaps, so a few probes do instead of a listing."""
-
-        def is_absent(number: int) -> bool:
-            return not self._notes.contains(f"{number}.json")
-
-        bound = 1
-        while not is_absent(bound):
-            bound *= 2
-        return bisect_left(range(1, bound), True, key=is_absent)
-
     def _staged_rows(self, name: str) -> CheckedRows:
         reader = self.table.spark.read.schema(self.table.layout.schema)
-        return self.table.check(reader.parquet(f"{self._notes.path}/{name}"))
+        return self.table.check(reader.parquet(f"{self._notes.folder.path}/{name}"))
 
     def _publish(self, note: dict, new: CheckedRows) -> None:
-        partitions = [day and date.fromisoformat(day) for day in note["partitions"]]
-        self.table.replace_dates(self.partition_column, partitions, new)
-        self._notes.write_text(f"{self._last_number}.done", "")
+        values = set(note["partitions"])
+        self.table.replace(new, lambda partition: partition[0] in values, note["rows_per_file"])
         self._progress = note["progress"]
+        self._notes.add({"progress": self._progress})

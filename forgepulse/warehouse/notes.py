@@ -1,0 +1,34 @@
+"""The small state of a job, kept beside its tables as a series of JSON files."""
+
+import json
+from bisect import bisect_left
+
+from pyspark.sql import SparkSession
+
+from forgepulse.filesystem import Folder
+
+
+class Notes:
+    """Numbered notes that are never changed. The last one holds; there must be one writer."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.folder = Folder(spark, path)
+
+    def latest(self) -> dict:
+        """The last note, or an empty one."""
+        number = self._count()
+        return json.loads(self.folder.read_text(f"{number}.json")) if number else {}
+
+    def add(self, note: dict) -> None:
+        self.folder.write_text(f"{self._count() + 1}.json", json.dumps(note))
+
+    def _count(self) -> int:
+        """Notes are numbered from 1 without gaps, so a few probes do instead of a listing."""
+
+        def is_absent(number: int) -> bool:
+            return not self.folder.contains(f"{number}.json")
+
+        bound = 1
+        while not is_absent(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, key=is_absent)

@@ -1,33 +1,25 @@
 """Partitioned, clustered tables in Spark's catalog."""
 
-import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from forgepulse import schemas
 from forgepulse.filesystem import Folder
+from forgepulse.functions.filters import sql_literal
 from forgepulse.session import session_settings
 from forgepulse.warehouse.catalog import (
     partition_columns,
     scratch_namespace,
-    sql_literal,
     sql_name,
     stored_partitions,
     table_folder,
 )
 from forgepulse.warehouse.conformance import CheckedRows, Partition, check_rows, conform
-
-ROWS_PER_FILE = 2_000_000
-
-# A write too small to fill several files still shares its folders and rows among a few tasks.
-_SMALL_WRITE_TASKS = 8
-_MIN_ROWS_PER_TASK = 50_000
+from forgepulse.warehouse.files import clustered, packed
 
 # Inserts take these from the session only, and ignore them as write options.
 _WRITE_SETTINGS = {
@@ -72,8 +64,8 @@ PARQUET = Storage()
 class Table:
     """A catalog table that only takes rows which fit its layout.
 
-    Writing goes over the rows three times: to check them, to choose file boundaries and to store
-    them. Cache or materialize rows that are costly to compute.
+    Writing goes over the rows twice, to check them and to store them, and samples them in between
+    if a partition needs several files. Cache or materialize rows that are costly to compute.
     """
 
     spark: SparkSession
@@ -118,18 +110,20 @@ class Table:
         """Replace each partition that the rows fall in, and return the number of rows."""
         return self._insert(self.check(rows), overwrite=True)
 
-    def replace_dates(self, column: str, dates: Iterable[date | None], new: CheckedRows) -> int:
-        """Replace all partitions whose ``column`` is one of the dates with rows of those dates.
+    def replace(
+        self,
+        new: CheckedRows,
+        is_stale: Callable[[Partition], bool],
+        rows_per_file: int | None = None,
+    ) -> int:
+        """Overwrite the partitions that get new rows, and empty all other stale ones.
 
-        Unlike a dynamic overwrite, this also empties those partitions that get no new rows.
+        With ``rows_per_file``, rows that come straight from Parquet files fill files of that size.
         """
-        index = self.layout.partition_by.index(column)
-        scope = {day and day.isoformat() for day in dates}
         unwritten = stored_partitions(self.spark, self.name).difference(new.partition_sizes)
-        written = self._insert(new, overwrite=True)
-        for partition in unwritten:
-            if partition[index] in scope:
-                self._vacate(partition)
+        written = self._insert(new, overwrite=True, rows_per_file=rows_per_file)
+        for partition in filter(is_stale, unwritten):
+            self._vacate(partition)
         return written
 
     @property
@@ -149,33 +143,23 @@ class Table:
                 f"PARTITIONED BY ({', '.join(self.layout.partition_by)})"
             )
 
-    def _insert(self, new: CheckedRows, overwrite: bool) -> int:
-        if new.count:
-            with session_settings(new.rows.sparkSession, _WRITE_SETTINGS):
-                self._clustered(new).write.insertInto(self._sql_name, overwrite)
-            # A stream's batches come with a session of their own.
-            if new.rows.sparkSession is not self.spark:
-                self.spark.catalog.refreshTable(self._sql_name)
+    def _insert(self, new: CheckedRows, overwrite: bool, rows_per_file: int | None = None) -> int:
+        if not new.count:
+            return 0
+        keys, settings = (self.layout.partition_by, self.layout.cluster_by), dict(_WRITE_SETTINGS)
+        if rows_per_file is None:
+            rows = clustered(new, *keys)
+        else:
+            rows = packed(new, *keys, rows_per_file)
+            settings["spark.sql.files.maxRecordsPerFile"] = str(rows_per_file)
+        with session_settings(rows.sparkSession, settings):
+            in_catalog_order = rows.select(*self.spark.table(self._sql_name).columns)
+            in_catalog_order.write.insertInto(self._sql_name, overwrite)
+        # A stream's batches come with a session of their own.
+        if rows.sparkSession is not self.spark:
+            self.spark.catalog.refreshTable(self._sql_name)
         return new.count
 
-    def _clustered(self, new: CheckedRows) -> DataFrame:
-        """Cut rows into sorted ranges of about one file each, with columns in the catalog's order.
-
-        A large day spreads over many tasks, and each of its files covers its own range of the
-        cluster columns, so a filter on them skips whole files. The input partition ends the key
-        so that even a mass of identical rows can be cut, in the same way when a task is retried.
-        """
-        rows = new.rows.select(*self.spark.table(self._sql_name).columns)
-        order = [*self.layout.partition_by, *self.layout.cluster_by]
-        worth_sharing = max(len(new.partition_sizes), new.count // _MIN_ROWS_PER_TASK)
-        tasks = max(math.ceil(new.count / ROWS_PER_FILE), min(worth_sharing, _SMALL_WRITE_TASKS))
-        return (
-            rows.withColumn("_input", F.spark_partition_id())
-            .repartitionByRange(tasks, *order, "_input")
-            .drop("_input")
-            .sortWithinPartitions(*order)
-        )
-
     def _vacate(self, partition: Partition) -> None:
         values = dict(zip(self.layout.partition_by, partition))
         spec = ", ".join(f"{key} = {sql_literal(value)}" for key, value in values.items())

@@ -50,6 +50,7 @@ class AwkwardData(random.Random):
             "stored_user_counts": self.with_repeats([self.user_count() for _ in range(400)]),
             "load_runs": [self.load_run(number) for number in range(30)],
             "account_labels": [self.label() for _ in range(60)],
+            "stamped_activity": self.with_repeats([self.stamped() for _ in range(200)]),
         }
 
     def with_repeats(self, rows: list[dict]) -> list[dict]:
@@ -162,6 +163,11 @@ class AwkwardData(random.Random):
             "weekday": self.sometimes_null(time and f"{time:%A}"),
         }
 
+    def stamped(self) -> dict:
+        day = self.randint(1, 4)
+        stamp = {"archive_date": date(2022, 4, day), "attempt": self.randint(1, day)}
+        return {**self.activity(), **stamp}
+
     def user_count(self) -> dict:
         actor = self.actor()
         return {

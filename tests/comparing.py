@@ -1,17 +1,16 @@
 """Comparing results regardless of row order and time zone."""
 
-import os
 from collections import Counter
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
+from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from forgepulse.registry import equivalent_sql
-from forgepulse.sources.datasets import ALL_DATASETS
 from forgepulse.warehouse.tables import Table
 
 
@@ -55,10 +54,9 @@ def files_of(table: Table) -> set[str]:
 def _relation(data_dir: str, sql: str):
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for dataset in ALL_DATASETS:
-        path = os.path.join(data_dir, f"{dataset.name}.parquet")
-        files = f"{path}/*.parquet" if os.path.isdir(path) else path
-        connection.execute(f"CREATE VIEW {dataset.name} AS FROM '{files}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection.sql(sql)
 
 

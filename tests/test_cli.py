@@ -68,12 +68,33 @@ def test_counts_that_missed_a_load_are_found_and_repaired(run):
     assert run("reconcile {tables} --repair", result=True).isEmpty()
 
 
-def test_validate_and_ingest(run):
+def test_validate(run):
     verdicts = run("validate --source {tmp}/in --target {tmp}/checked", result=True)
     assert_rows(verdicts.groupBy("verdict").sum(), [("ok", 3), ("blank", 1)])
-    for _ in range(2):
-        run("ingest --source {tmp}/in --table {namespace}.activity --checkpoint {tmp}/progress")
-    assert run("sql {activity}", "TABLE gen_activity", result=True).count() == 3
+
+
+def test_every_kind_of_load_shares_one_pair_of_tables(run, tmp_path):
+    run("daily --input_file {tmp}/in/2022-04-01-12.json.gz {tables}")
+    run("backfill {period} --source {tmp}/in --raw_root {tmp}/raw {tables}", result=True)
+    write_gzip(tmp_path / "again/2022-04-01-12.json.gz", [line()] * 5)
+    run("reload 2022-04-01 --source {tmp}/again --raw_root {tmp}/raw {tables}")
+    write_gzip(tmp_path / "in/2022-04-02-1.json.gz", [line("2022-04-02 01:00")])
+    run("ingest --source {tmp}/in {tables} --checkpoint {tmp}/progress")
+    run("compact {tables} --rows_per_file 2")
+
+    assert run("reconcile {tables}", result=True).isEmpty()
+    days = run("sql {activity}", "SELECT day, count(*) n FROM gen_activity GROUP BY 1", result=True)
+    assert_rows(days, [("2022-04-01", 5), ("2022-04-02", 2)])
+
+
+def test_catch_up_from_a_lake_to_outside_tables_and_adopt_those(run, tmp_path):
+    write_gzip(tmp_path / "lake/2022/2022-04/2022-04-03.json.gz", [line()] * 4)
+    outside = "--general_activity a --active_users b --connector parquet --option path {tmp}/out"
+    run(f"backfill {{period}} --lake {{tmp}}/lake {outside} --progress {{tmp}}/log", result=True)
+    run("adopt --activity_from {tmp}/out/a --users_from {tmp}/out/b {tables}")
+    assert run("sql {activity}", "TABLE gen_activity", result=True).count() == 4
+    with pytest.raises(SystemExit, match="only empty tables"):
+        run("adopt --activity_from {tmp}/out/a --users_from {tmp}/out/b {tables}")
 
 
 def test_reports_create_no_table_by_a_mistyped_name(run):

@@ -152,12 +152,14 @@ def test_every_known_type_gets_a_forecast_for_each_day(spark, any_data):
     assert all(0 <= row[3] < math.inf for row in rows)
 
 
-def test_forecast_beats_a_flat_mean(events):
+def test_forecast_beats_a_flat_mean(spark, data_root):
+    events = TIMELINE_EVENTS.read(spark, f"{data_root}/sf0.1")
     recent = events.where(Period.starting(april(27), 28).covers())
     flat = {kind: count / 28 for kind, count in rows_of(recent.groupBy("type").count())}
     rows = rows_of(forecast_activity(events, queries.FORECAST_HISTORY))
     error = sum(abs(forecast - actual) for _, _, forecast, actual in rows)
-    assert error < 0.9 * sum(abs(flat.get(kind, 0) - actual) for kind, _, _, actual in rows)
+    assert sum(actual for *_, actual in rows) >= 10_000
+    assert error <= 0.8 * sum(abs(flat.get(kind, 0) - actual) for kind, _, _, actual in rows)
 
 
 def test_forecast_learns_the_rhythm_but_neither_outages_nor_the_future(spark):

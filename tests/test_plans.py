@@ -1,25 +1,23 @@
 import json
 from contextlib import contextmanager
+from dataclasses import replace
 from pathlib import Path
 from uuid import uuid4
 
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
-from forgepulse.operators.activity import active_users, general_activity
 from forgepulse.periods import Period
 from forgepulse.plans.backfill import Loader, MissingArchive, Outcome, scratch_loader
-from forgepulse.plans.daily import (
-    Warehouse,
-    activity_from_lines,
-    run_daily,
-    run_daily_through_connector,
-)
+from forgepulse.plans.daily import run_daily, run_daily_through_connector
 from forgepulse.plans.merge import LATEST_EVENTS, merge_archives, upsert_events
 from forgepulse.plans.quarantine import validate_lines
-from forgepulse.plans.upkeep import rebuild_user_counts
+from forgepulse.plans.targets import OutsideWarehouse, Warehouse, table_totals
 from forgepulse.session import local_rows
+from forgepulse.sources.archives import read_archives
+from forgepulse.sources.lake import Lake
 from forgepulse.warehouse.catalog import scratch_namespace
+from forgepulse.warehouse.connector import ConnectorTable
 from forgepulse.warehouse.tables import ACTIVE_USERS, Storage, Table, scratch_table
 from tests.builders import NOON, april, at, download, event, hourly, line, timeline, write_gzip
 from tests.comparing import assert_rows, files_of, rows_of
@@ -51,7 +49,7 @@ def loader(spark):
 
 @contextmanager
 def stopped_before_writing(table, monkeypatch):
-    write = Table.replace_dates
+    write = Table.replace
 
     def stop_at_table(self, *arguments):
         if self == table:
@@ -59,7 +57,7 @@ def stopped_before_writing(table, monkeypatch):
         return write(self, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Table, "replace_dates", stop_at_table)
+        patch.setattr(Table, "replace", stop_at_table)
         yield
 
 
@@ -103,12 +101,12 @@ def test_a_connector_is_given_both_tables_rows_and_its_options(spark, tmp_path):
     assert (users.columns, rows_of(users, "count")) == (sorted(ACTIVE_USERS.schema.names), [(2,)])
 
 
-def test_a_repeated_append_doubles_and_a_backfill_mends_it(spark, loader):
+def test_a_repeated_append_doubles_and_a_reload_mends_it(spark, loader):
     lines = hourly(spark, ARCHIVES)
     for _ in range(2):
-        loader.warehouse.append(activity_from_lines(lines))
+        loader.warehouse.append(lines)
     assert_rows(loader.warehouse.tally("archive_date").groupBy().sum(), [(12, 10, 12)])
-    loader.backfill(FIRST_DAYS, lines)
+    loader.reload(lines=lines)
     assert_rows(tally(loader.warehouse), LOADED)
 
 
@@ -162,10 +160,102 @@ def test_a_date_without_input_is_not_reloaded(spark, loader):
     assert loader.warehouse.activity.read().isEmpty()
 
 
-def test_plain_tables_refuse_to_replace_dates(spark):
-    warehouse = Warehouse.in_namespace(spark, scratch_namespace(spark))
-    with pytest.raises(ValueError, match="by archive"):
-        warehouse.replace([april(1)], activity_from_lines(hourly(spark, ARCHIVES)))
+def test_a_reload_opens_no_file_of_another_date(spark, loader, tmp_path):
+    write_gzip(tmp_path / "2022-04-01-12.json.gz", [line()])
+    other = write_gzip(tmp_path / "2022-04-02-0.json.gz", [line(user=user) for user in range(99)])
+    other.write_bytes(other.read_bytes()[:-40])
+    loader.reload([april(1)], read_archives(spark, str(tmp_path)))
+    assert_rows(tally(loader.warehouse), [(april(1), april(1), 1, 1, 1)])
+
+
+def test_a_failure_in_the_last_group_repeats_only_that_group(spark, loader, tmp_path):
+    paths = [write_gzip(tmp_path / f"{name}.json.gz", lines) for name, lines in ARCHIVES.items()]
+    whole = paths[-1].read_bytes()
+    paths[-1].write_bytes(whole[:-12])
+    loader = replace(loader, dates_per_group=2)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        loader.backfill(FIRST_DAYS, read_archives(spark, str(tmp_path)))
+    written = files_of(loader.warehouse.activity)
+
+    paths[-1].write_bytes(whole)
+    outcome = loader.backfill(FIRST_DAYS, read_archives(spark, str(tmp_path)))
+    assert outcome == Outcome([april(4)], [april(3)])
+    assert written and written < files_of(loader.warehouse.activity)
+    assert_rows(tally(loader.warehouse), LOADED)
+
+
+def test_a_catch_up_adds_only_the_files_that_other_loads_left(spark, loader):
+    files = {f"2022-04-01-{hour}": [line(user=hour)] for hour in range(5)}
+
+    def of_hours(*hours):
+        return hourly(spark, files).where(f"archive_hour IN {hours}")
+
+    loader.warehouse.append(of_hours(0, 1))
+    loader.warehouse.add_files(of_hours(1, 2))
+    loader.backfill(FIRST_DAYS, of_hours(2, 3))
+    assert loader.warehouse.finished_dates() == {april(1)}
+    loader.warehouse.add_files(of_hours(3, 4))
+    assert_rows(loader.warehouse.activity.read().select("user.id"), [(hour,) for hour in range(5)])
+    assert_rows(tally(loader.warehouse), [(april(1), april(1), 5, 5, 5)])
+
+
+def test_files_of_a_stopped_load_are_not_doubled_when_they_come_with_others(
+    spark, loader, monkeypatch
+):
+    files = {"2022-04-01-3": [line(user=3)], "2022-04-01-5": [line(None, user=5)]}
+    with stopped_before_writing(loader.warehouse.users, monkeypatch):
+        loader.warehouse.add_files(hourly(spark, files).where("archive_hour = 5"))
+    loader.warehouse.add_files(hourly(spark, files))
+    assert_rows(tally(loader.warehouse), [(april(1), april(1), 1, 1, 1), (april(1), None, 1, 1, 1)])
+
+
+@pytest.fixture
+def lake(spark, tmp_path):
+    for name, lines in ARCHIVES.items():
+        write_gzip(tmp_path / f"lake/2022/2022-04/{name[:10]}.json.gz", lines)
+    return Lake(spark, str(tmp_path / "lake"))
+
+
+def test_a_lake_is_read_by_path_and_never_listed(lake, loader, tmp_path):
+    # Listing any folder above this link would not end.
+    (tmp_path / "lake/2022/2022-04/loop").symlink_to(tmp_path / "lake")
+    assert len(lake.lines([april(2)]).inputFiles()) == 1
+    outcome = Loader(lake, loader.warehouse).backfill(FIRST_DAYS)
+    assert outcome == Outcome([april(1), april(2), april(4)], [april(3)])
+    assert_rows(tally(loader.warehouse), LOADED)
+
+
+@pytest.mark.parametrize("takes_effect", [False, True])
+def test_an_outside_warehouse_gets_each_date_once_whenever_an_append_fails(
+    spark, lake, tmp_path, monkeypatch, takes_effect
+):
+    storage = Storage("orc", {"path": str(tmp_path / "outside")})
+    warehouse = OutsideWarehouse.open(spark, "events", "counts", storage, str(tmp_path / "progress"))
+    loader, append = Loader(lake, warehouse), ConnectorTable.append
+
+    def fail_at_counts(table, new):
+        if takes_effect or table == warehouse.activity:
+            append(table, new)
+        if table == warehouse.users:
+            raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(ConnectorTable, "append", fail_at_counts)
+        loader.backfill(FIRST_DAYS)
+    assert bool(loader.backfill(FIRST_DAYS).loaded) != takes_effect
+    assert loader.backfill(FIRST_DAYS) == Outcome([], [april(3)])
+
+    assert warehouse.users.read().columns == ACTIVE_USERS.schema.names
+    totals = table_totals(warehouse).groupBy("table_name").sum()
+    assert_rows(totals, [("general_activity", 6, 6), ("active_users", 5, 6)])
+    with pytest.raises(ValueError, match="only takes appends"):
+        loader.reload([april(1)])
+
+
+def test_plain_tables_refuse_to_replace_dates(spark, lake):
+    warehouse = Warehouse.in_namespace(spark, scratch_namespace(spark), plain=True)
+    with pytest.raises(ValueError, match="adopt"):
+        Loader(lake, warehouse).reload([april(1)])
 
 
 def test_merging_folds_keys_and_counts_each_date_once(spark):
@@ -195,18 +285,12 @@ def test_merging_nothing_still_folds_the_stored_keys(spark):
     assert rows_of(table.read(), "count") == [(4,)]
 
 
-def test_rebuilding_mends_only_the_days_that_disagree(spark):
+def test_merging_takes_a_time_outside_the_common_era(spark):
     table = scratch_table(spark, "active_users", ACTIVE_USERS)
-    stored = [(april(day), 1, "user1", None, "PushEvent", 1) for day in (1, 2, 3)]
-    table.append(local_rows(spark, stored, ACTIVE_USERS.schema))
-    untouched = {path for path in files_of(table) if "04-01" in path}
-    events = [event(), event("2022-04-02 01:00"), event("2022-04-02 02:00"), event(None)]
-    activity = general_activity(timeline(spark, events))
-
-    assert rebuild_user_counts(table, activity) == {april(2), april(3), None}
-    assert rebuild_user_counts(table, activity) == set()
-    assert untouched < files_of(table)
-    assert_rows(table.read(), active_users(activity))
+    stray = line(created_at="0001-01-01T00:00:00+01:00")
+    for name in ("2022-04-01-0", "2022-04-02-0"):
+        merge_archives(table, hourly(spark, {name: [stray]}))
+    assert_rows(table.read().selectExpr("string(day)", "count"), [("0000-12-31", 2)])
 
 
 @pytest.mark.parametrize("order", [(1, 2, 2), (2, 1)])

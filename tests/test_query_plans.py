@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from forgepulse.registry import ready_made_queries
 from forgepulse.session import session_settings
@@ -49,3 +50,38 @@ def test_a_period_reaches_the_scan_of_times_alone(plan, name):
 @pytest.mark.parametrize("name", ["trending_repos", "commit_author_activity", "filter_activity"])
 def test_event_types_reach_the_scan(plan, name):
     assert re.search(r"PushedFilters: .*(EqualTo|In)\(type,", plan(name))
+
+
+def test_the_monthly_report_opens_only_its_month(plan):
+    text = plan("monthly_activity_report")
+    assert re.search(r"PartitionFilters: .*day#\d+ >= 2022-04-01.*day#\d+ <= 2022-04-30", text)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "backfill_pending_dates",
+        "remove_retried_appends",
+        "layout_active_users",
+        "collaboration_core",
+        "fork_lineage",
+        "recommend_repos",
+        "scan_raw_day",
+        "stream_star_bursts",
+    ],
+)
+def test_jobs_join_on_keys_and_run_no_python_per_row_in_any_step(plan, monkeypatch, name):
+    steps = []
+
+    def recording(write):
+        def record_and_write(writer, *arguments, **options):
+            steps.append(plan_of(writer._df))
+            return write(writer, *arguments, **options)
+
+        return record_and_write
+
+    for method in ("parquet", "text", "insertInto"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    steps.append(plan(name))
+    assert len(steps) > 1
+    assert not re.search("EvalPython|CartesianProduct|NestedLoop", "".join(steps))

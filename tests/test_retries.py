@@ -8,7 +8,6 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from forgepulse.plans.backfill import scratch_loader
-from forgepulse.plans.daily import activity_from_lines
 from forgepulse.scratch import Snapshot
 from forgepulse.sources import gzip_tasks
 from forgepulse.sources.archives import read_all_files
@@ -36,7 +35,7 @@ def test_a_load_stores_each_event_once(spark):
     lines = dying_once(hourly(spark, {"2022-04-01-12": [line()] * 40}).repartition(2))
     loader = scratch_loader(spark)
     loader.raw.land(lines)
-    loader.warehouse.append(activity_from_lines(lines))
+    loader.warehouse.append(lines)
     assert loader.raw.lines().count() == 40
     assert_rows(loader.warehouse.tally("archive_date"), [(april(1), 40, 1, 40)])
 

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from forgepulse.scratch import SHARED_FOLDER_SETTING, Snapshot, shared_folder
+from forgepulse.scratch import SHARED_FOLDER_SETTING, Snapshot, Workspace, shared_folder
 from tests.comparing import local_path
 
 
@@ -38,3 +38,13 @@ def test_snapshots_lie_in_the_shared_folder_until_they_are_followed(spark):
     assert (first.measures, second.measures) == ({"rows_left": 10}, {"rows_left": 4})
     assert second.rows.count() == 4
     assert files and not any(file.exists() for file in files)
+
+
+def test_a_workspace_discards_its_tables_even_after_a_failure(spark):
+    with pytest.raises(ConnectionError), Workspace() as space:
+        early, late = space.store(spark.range(1)), space.store(spark.range(2))
+        files = [Path(local_path(table.inputFiles()[0])) for table in (early, late)]
+        space.release(early)
+        assert [file.exists() for file in files] == [False, True]
+        raise ConnectionError
+    assert not files[1].exists()

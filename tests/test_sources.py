@@ -49,8 +49,22 @@ def test_a_bad_field_is_null_and_its_neighbours_stay(spark):
     ]
 
 
+def test_an_object_or_array_is_no_text_but_a_string_may_look_like_one(spark):
+    texts = [
+        line(kind=["x"], actor={"id": 1, "login": {"z": 1}, "url": "[kept]"}),
+        line(kind='["x"]', actor={"id": 2, "login": "{z"}, payload={"nested": [1]}),
+        line(kind={}, actor=None),
+    ]
+    assert parsed(spark, texts, "type", "actor.id", "actor.login", "actor.url", "payload.nested") == [
+        (None, 1, None, "[kept]", None),
+        ('["x"]', 2, "{z", None, "[1]"),
+        (None, None, None, None, None),
+    ]
+
+
 def test_a_line_that_is_no_object_is_one_event_of_nulls(spark):
     texts = [line()[:-1], line() + line(), f"[{line()},{line()}]", "[]", "null", "busy"]
+    texts.append('{"id":"4b","created_at":"2022-04-25T09:30:00Z"}],"x":[1')
     assert parsed(spark, [*texts, "", " \t"], *EVENT.names) == [(None,) * 8] * len(texts)
 
 
@@ -94,6 +108,14 @@ def test_daily_objects_are_the_hourly_bytes_in_order(spark, tmp_path):
     assert_rows(lines.select("archive_date", "line"), DATED_LINES)
 
 
+def test_a_date_in_both_forms_is_refused_but_holds_up_no_other(spark, tmp_path):
+    for name in ("2022-04-01-0", "daily/2022-04-01", "2022-04-02"):
+        write_gzip(tmp_path / f"{name}.json.gz", [line()])
+    with pytest.raises(ValueError, match="both hourly files and a daily one.*2022-04-01"):
+        read_archives(spark, str(tmp_path))
+    assert read_archives(spark, str(tmp_path), [april(2)]).count() == 1
+
+
 def test_a_truncated_object_fails_the_read(spark, tmp_path):
     path = write_gzip(tmp_path / "2022-04-01.json.gz", [line(user=user) for user in range(200)])
     path.write_bytes((path.read_bytes() * 2)[:-40])

@@ -5,11 +5,13 @@ from datetime import timedelta
 
 import pytest
 
+from forgepulse.plans.targets import Warehouse
 from forgepulse.sources.archives import stream_hourly_files
 from forgepulse.sources.datasets import TIMELINE_EVENTS
 from forgepulse.streaming import counts, loads, queries, repeats, repos, runner, sessions
 from forgepulse.streaming.replay import replay_events
 from forgepulse.streaming.runner import catch_up
+from forgepulse.warehouse.catalog import scratch_namespace
 from forgepulse.warehouse.tables import ACTIVE_USERS, scratch_table
 from tests.builders import NOON, april, at, event, line, timeline, write_gzip
 from tests.comparing import assert_rows, rows_of, run_sql
@@ -69,8 +71,8 @@ def test_a_live_job_keeps_running_and_takes_what_arrives(spark, feed, tmp_path):
 
 
 def test_each_file_is_ingested_once_however_old(spark, feed):
-    table = scratch_table(spark, "general_activity", loads.STREAMED_ACTIVITY)
-    job = loads.ingest_archives(stream_hourly_files(spark, str(feed.inbox), 1), table)
+    warehouse = Warehouse.in_namespace(spark, scratch_namespace(spark))
+    job = loads.ingest_archives(stream_hourly_files(spark, str(feed.inbox), 1), warehouse)
     write_gzip(feed.inbox / "2022-04-02-0.json.gz", [line(user=1), "", line(None, user=2)])
     write_gzip(feed.inbox / "2022-04-02-1.json.gz", [line(user=3)])
     write_gzip(feed.inbox / "2022-04-02-1.json.gz.tmp", [line(user=3)])
@@ -79,7 +81,7 @@ def test_each_file_is_ingested_once_however_old(spark, feed):
     os.utime(write_gzip(feed.inbox / "2022-04-01-12.json.gz", [line(user=4)]), (1, 1))
     feed.run(job)
     assert_rows(
-        table.read().select("archive_date", "day", "user.id"),
+        warehouse.activity.read().select("archive_date", "day", "user.id"),
         [
             (april(2), "2022-04-01", 1),
             (april(2), None, 2),
@@ -89,6 +91,18 @@ def test_each_file_is_ingested_once_however_old(spark, feed):
     )
 
 
+def test_a_new_checkpoint_neither_repeats_nor_displaces_a_file(spark, tmp_path):
+    warehouse = Warehouse.in_namespace(spark, scratch_namespace(spark))
+    write_gzip(tmp_path / "first/2022-04-01-0.json.gz", [line(user=1), line(user=2)])
+    write_gzip(tmp_path / "first/2022-04-01-1.json.gz", [line(user=3)])
+    write_gzip(tmp_path / "second/2022-04-01-2.json.gz", [line(user=4)])
+    for number, (folder, files_per_batch) in enumerate([("first", 1), ("first", 2), ("second", 1)]):
+        lines = stream_hourly_files(spark, str(tmp_path / folder), files_per_batch)
+        catch_up(spark, loads.ingest_archives(lines, warehouse), str(tmp_path / f"progress{number}"))
+    assert_rows(warehouse.activity.read().select("user.id"), [(1,), (2,), (3,), (4,)])
+    assert_rows(warehouse.tally("archive_date"), [(april(1), 4, 4, 4)])
+
+
 def test_late_events_raise_their_own_day_once(spark, feed):
     table = scratch_table(spark, "active_users", ACTIVE_USERS)
     job = loads.count_active_users(feed.events, table)

@@ -5,11 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgepulse.operators.activity import filter_activity, general_activity
-from forgepulse.plans.daily import by_archive_date
+from forgepulse.plans.targets import with_origin
 from forgepulse.schemas import ACTOR
 from forgepulse.session import local_rows, session_settings
 from forgepulse.sources.datasets import TIMELINE_EVENTS
-from forgepulse.warehouse import queries, tables
+from forgepulse.warehouse import files, queries
 from forgepulse.warehouse.catalog import scratch_namespace
 from forgepulse.warehouse.conformance import SchemaMismatch, conform
 from forgepulse.warehouse.exports import write_even_files
@@ -104,7 +104,7 @@ def test_creating_again_keeps_rows_even_if_the_catalog_forgot(spark, users_table
     assert_rows(stored(Table.create(spark, users_table.name, ACTIVE_USERS)), rows)
     spark.sql(f"DROP TABLE {users_table.name}")
     with pytest.raises(ValueError, match="partitioned by"):
-        Table.create(spark, users_table.name, by_archive_date(ACTIVE_USERS))
+        Table.create(spark, users_table.name, with_origin(ACTIVE_USERS))
     assert_rows(stored(Table.create(spark, users_table.name, ACTIVE_USERS)), rows)
 
 
@@ -120,7 +120,7 @@ def test_replacing_empties_partitions_that_get_no_rows(spark, users_table):
         counts(spark, *[(day, "old", 1) for day in (april(1), april(2), april(3), None)])
     )
     new = users_table.check(counts(spark, (april(1), "new", 5)))
-    users_table.replace_dates("day", [april(1), april(2), None], new)
+    users_table.replace(new, lambda partition: partition != ("2022-04-03",))
     expected = [(april(1), "new", 5), (april(3), "old", 1)]
     assert_rows(stored(users_table), expected)
     assert_rows(
@@ -129,18 +129,18 @@ def test_replacing_empties_partitions_that_get_no_rows(spark, users_table):
 
 
 def test_files_of_a_large_day_are_sorted_and_cover_separate_ranges(spark, users_table, monkeypatch):
-    monkeypatch.setattr(tables, "ROWS_PER_FILE", 100)
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 100)
     names = [f"user{number * 7919 % 1000:03}" for number in range(1000)]
     users_table.append(counts(spark, *[(april(1), name, 1) for name in names]))
-    files = sorted(
+    contents = sorted(
         pq.ParquetFile(path).read()["username"].to_pylist() for path in files_of(users_table)
     )
-    assert len(files) == 10
-    assert [name for file in files for name in file] == sorted(names)
+    assert len(contents) == 10
+    assert [name for file in contents for name in file] == sorted(names)
 
 
 def test_identical_rows_spread_over_files(spark, users_table, monkeypatch):
-    monkeypatch.setattr(tables, "ROWS_PER_FILE", 100)
+    monkeypatch.setattr(files, "ROWS_PER_FILE", 100)
     users_table.append(counts(spark, *[(april(1), "same", 1)] * 800).repartition(8))
     assert max(pq.read_metadata(path).num_rows for path in files_of(users_table)) <= 200
 
@@ -187,7 +187,7 @@ def test_a_rewrite_that_died_with_a_partition_lost_is_finished(spark, users_tabl
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Table, "replace_dates", die_half_way)
+        patch.setattr(Table, "replace", die_half_way)
         Journal(users_table).rewrite([april(1), april(2)], doubled, step=1)
 
     assert Journal(users_table).progress == {"step": 1}
