@@ -63,7 +63,7 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
 
 
 def lower_ascii(text: Column) -> Column:
-    """Lower-case A-Z and nothing else. For plain ASCII, the much faster ``lower`` does just that."""
+    """Lower-case A-Z and nothing else. For plain ASCII, the faster ``lower`` does just that."""
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(
         F.translate(text, ascii_uppercase, ascii_lowercase)
     )

@@ -99,9 +99,8 @@ class Outline:
             for block in self.blocks
             if block.linked_share < 1
         )
-        return [
-            out or (has_main and not branch.in_main) for out, branch in zip(ruled_out, self.branches)
-        ]
+        outside = (has_main and not branch.in_main for branch in self.branches)
+        return [any(reasons) for reasons in zip(ruled_out, outside)]
 
     def _ruled_out(self, spare_wrappers: bool) -> list[bool]:
         ruled_out = [False]
@@ -122,8 +121,7 @@ class Outline:
             return
 
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
-        marks = " ".join(attributes[name] for name in ("id", "class", "role") if name in attributes)
-        names = re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", marks).lower()) if marks else []
+        names = _names(attributes) if attributes else []
         is_suspect = tag not in ("html", "body") and not _FURNITURE_NAMES.isdisjoint(names)
         _, number, is_unseen = self._open[-1]
         is_unseen = is_unseen or tag in _NOT_PROSE or _is_hidden(attributes)
@@ -133,7 +131,9 @@ class Outline:
         self._open.append((tag, number, is_unseen or (is_suspect and not is_block)))
         self._open_tags[tag] += 1
 
-    def _place(self, tag: str, names: list[str], number: int, is_main: bool, is_suspect: bool) -> int:
+    def _place(
+        self, tag: str, names: list[str], number: int, is_main: bool, is_suspect: bool
+    ) -> int:
         """The branch of a block element. Plain paragraphs are just the text of their parent."""
         parent = self.branches[number]
         parent.style.append(tag)
@@ -187,5 +187,11 @@ class Outline:
         self._pieces, self._linked = [], 0
 
 
+def _names(attributes: dict[str, str]) -> list[str]:
+    """The words of an element's id, class and role. Numbers in them vary from page to page."""
+    marks = " ".join(attributes.get(name, "") for name in ("id", "class", "role"))
+    return re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", marks).lower())
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")

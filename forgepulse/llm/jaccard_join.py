@@ -31,7 +31,7 @@ from forgepulse.llm.prefix_tree import PrefixTree
 from forgepulse.llm.ragged import from_lists, to_lists
 from forgepulse.llm.shingles import SHINGLE_BITS, shingle_sets
 from forgepulse.operators.skew import broadcast_if_few, lookup
-from forgepulse.scratch import Workspace, materialize
+from forgepulse.scratch import materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -216,7 +216,7 @@ def _meetings(ordered: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _block_pairs(meetings: DataFrame, ordered: DataFrame, block_shingles: int) -> DataFrame:
-    """Cut each meeting into blocks, and send a set to every pair of blocks that includes its own."""
+    """Cut each meeting into blocks, and send a set to every pair of blocks with its own in it."""
     blocks = F.least(F.ceil(F.sum("weight") / block_shingles), F.count("*"))
     sizes = meetings.groupBy("leader").agg(blocks.alias("blocks"))
     return (
@@ -230,7 +230,7 @@ def _block_pairs(meetings: DataFrame, ordered: DataFrame, block_shingles: int) -
 
 
 def _search(block_pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each pair of blocks: a set's number of ``linked`` documents, and one set it is tied to."""
+    """Per pair of blocks: a set's number of ``linked`` documents, and one set it is tied to."""
 
     def search(key: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by("block")

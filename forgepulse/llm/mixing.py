@@ -132,7 +132,7 @@ def _descend(members: DataFrame, domains: tuple[str, ...], recipe: Recipe) -> _D
     for _ in range(_MAX_STEPS):
         if np.abs(reached - targets).max() <= tolerance:
             break
-        # Scaled by the domains' sizes, the gradient has Lipschitz constant one: a full step is safe.
+        # Scaled by the sizes, the gradient has Lipschitz constant one, so a full step is safe.
         step = (ahead - targets) / np.maximum(sizes, 1e-9)
         descent = replace(descent, steps=(*descent.steps, step))
         previous, (reached, ahead) = reached, totals(descent)

@@ -92,7 +92,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxic_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The toxicity of every document and where it offends, learned from two thirds of the labels."""
+    """How toxic every document is and where, learned from two thirds of the labels."""
     docs, held_out = DOCUMENTS.read_for_parsing(spark, data_dir), in_fold(3, 1)
     labels = LABELS.read(spark, data_dir).where(~held_out)
     model = toxicity.train_toxicity_model(DOCUMENTS.read(spark, data_dir), labels)

@@ -206,7 +206,7 @@ def _blocks(pages: DataFrame) -> DataFrame:
                     if not is_furniture[block.branch]
                 ]
             )
-        return {"page_id": chunk["page_id"], "url": chunk["url"], "layout": layouts, "blocks": blocks}
+        return dict(page_id=chunk["page_id"], url=chunk["url"], layout=layouts, blocks=blocks)
 
     schema = """page_id long, url string, layout long,
         blocks array<struct<node: long, is_main: boolean, text: string>>"""

@@ -60,7 +60,7 @@ class OneVersusOne:
         return cls(classes, weights.reshape(-1, features.shape[1]), biases)
 
     def predict(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The class that wins most duels, and the confidence of its closest one, which breaks ties."""
+        """The class that wins most duels, and its confidence in the closest, which breaks ties."""
         margins = features @ self.weights.T + self.biases
         count = len(self.classes)
         one, other = np.triu_indices(count, 1)

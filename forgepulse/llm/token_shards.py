@@ -59,7 +59,7 @@ class ShardWriter:
 
 
 class ShardReader:
-    """Random access to a file. Document ``i`` has the ids from ``offsets[i]`` to the next offset."""
+    """Random access to a file. The ids of document ``i`` begin at ``offsets[i]``."""
 
     def __init__(self, file: pa.NativeFile):
         self._file = file

@@ -115,7 +115,8 @@ def _summarise(words: Words, marginals: Marginals) -> np.ndarray:
     """
     peak = reduce_lists(marginals.marked, words.offsets, np.maximum)
     mass = reduce_lists(np.square(marginals.marked), words.offsets)
-    return np.column_stack([np.ones(len(peak)), peak, np.log1p(mass), peak * np.log1p(words.counts)])
+    dilution = peak * np.log1p(words.counts)
+    return np.column_stack([np.ones(len(peak)), peak, np.log1p(mass), dilution])
 
 
 def _fit_scores(sample: DataFrame, tagger: Tagger) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""The bytes of WARC records (ISO 28500), read so that a record's block costs nothing until asked for.
+"""The bytes of WARC records (ISO 28500), read so that a block costs nothing until asked for.
 
 Each record is written as a gzip member of its own, with its length in the ``sl`` extra field. A
 reader inflates just the headers of such a member. Other archives, plain or gzipped, are read as a

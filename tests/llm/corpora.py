@@ -59,8 +59,8 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Documents from (doc_id, text) or (doc_id, text, lang), with many columns that clash."""
-    full = [(*row, None)[:3] for row in rows]
-    return with_clashing_columns(_few_parts(spark, full, record(doc_id=INTEGER, text=TEXT, lang=TEXT)))
+    schema = record(doc_id=INTEGER, text=TEXT, lang=TEXT)
+    return with_clashing_columns(_few_parts(spark, [(*row, None)[:3] for row in rows], schema))
 
 
 def pages(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -44,8 +44,8 @@ def by_all_pairs(rows, length, threshold):
     threshold=st.sampled_from([Fraction(1, 2), Fraction(4, 5), Fraction(1)]),
 )
 def test_the_tree_finds_each_similar_pair_that_opens_here_once(sets, closed, threshold):
-    numbers = np.arange(len(sets))
-    tree = PrefixTree([np.array(sorted(each)) for each in sets], np.array([*map(len, sets)]), numbers)
+    numbers, sizes = np.arange(len(sets)), np.array([len(each) for each in sets])
+    tree = PrefixTree([np.array(sorted(each)) for each in sets], sizes, numbers)
     found = tree.search(numbers, threshold, ~np.isin(range(8), list(closed)))
     assert sorted((one, other) for one, others in found for other in others) == [
         (one, other)

@@ -68,7 +68,7 @@ def test_unseen_texts_get_their_family_and_language_without_a_shuffle(spark, mod
 def test_odd_rows_and_a_long_text_that_only_begins_in_english(spark, model):
     prose = Prose(3)
     rows = [*ODD_ROWS, (1, f"{prose.text(2_000)} {prose.text(150_000, 'es')}"), (2, "12 ?! 🙂")]
-    found = rows_of(identify_languages(documents(spark, rows), model), "doc_id", "lang_pred", "score")
+    found = rows_of(identify_languages(documents(spark, rows), model).drop("family"))
     assert Counter(row[0] for row in found) == Counter(row[0] for row in rows)
     assert {row[0] for row in found if row[1:] == ("und", 0)} == {2, 9001, 9002, 9003}
     assert (1, "es") in [row[:2] for row in found]

@@ -31,7 +31,8 @@ def test_each_stage_removes_just_what_was_planted_for_it(spark, tmp_path):
 
     docs = spark.read.parquet(DOCUMENTS.path(folder))
     stages, columns = dict(corpus_pipeline.STAGES), docs.columns
-    planted = {"toxicity": toxic, "near_duplicates": [*copies, ODD_ROWS[4]], "decontamination": leaks}
+    repeats = [*copies, ODD_ROWS[4]]
+    planted = {"toxicity": toxic, "near_duplicates": repeats, "decontamination": leaks}
     for name, removed in planted.items():
         docs = materialize(stages[name](spark, docs, folder))
         for row in removed:

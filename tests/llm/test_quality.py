@@ -29,7 +29,8 @@ JUNK = [
 def corpus(seed, count):
     prose = Prose(seed)
     texts = (prose.words(prose.randint(20, 200)) for _ in range(count))
-    return [(n, (" ".join if n % 4 else prose.choice(JUNK))(words)) for n, words in enumerate(texts)]
+    forms = [" ".join if n % 4 else prose.choice(JUNK) for n in range(count)]
+    return [(n, forms[n](words)) for n, words in enumerate(texts)]
 
 
 def trained(spark, rows, verdicts):
@@ -65,8 +66,8 @@ def test_statistics_of_a_known_text():
 
 def test_fourier_features_approximate_the_gaussian_kernel():
     draw = np.random.default_rng(1)
-    points = draw.normal(size=(20, 3))
-    mapped = FourierMap(np.zeros(3), np.ones(3), draw.normal(size=(3, 9_000)))(matrix_to_lists(points))
+    points, frequencies = draw.normal(size=(20, 3)), draw.normal(size=(3, 9_000))
+    mapped = FourierMap(np.zeros(3), np.ones(3), frequencies)(matrix_to_lists(points))
     kernel = np.exp(-np.square(points[:, None] - points).sum(axis=2) / 2)
     assert mapped @ mapped.T == pytest.approx(kernel + 1, abs=0.03)
 

@@ -75,7 +75,7 @@ def test_each_host_loses_its_own_template(spark):
         (-1, None, "<nav>x</nav>no address", "no address"),
         (-2, "not a url", None, ""),
         (-2, "http://a.test/empty", "", ""),
-        *[(-n, "http://same.test", f"<nav>{n}</nav><div>Copied</div>", "Copied") for n in (3, 4, 5)],
+        *[(-n, "http://same.test", f"<nav>{n}</nav><div>Copied", "Copied") for n in (3, 4, 5)],
     ]
     found = extract_main_text(pages(spark, [row[:3] for row in rows]))
     assert_rows(found, [(page_id, url, text) for page_id, url, _, text in rows])

@@ -68,7 +68,8 @@ def test_a_word_can_be_toxic_only_beside_another(spark):
 
 
 def test_unseen_documents_are_told_apart_and_spans_point_at_the_insults(spark, model):
-    rows = [*labelled_corpus(2, 200), (204, "Été 🙂 «DRÖPPEL», zilch!"), (205, Prose(9).text(60, "fr"))]
+    rows = labelled_corpus(2, 200)
+    rows += [(204, "Été 🙂 «DRÖPPEL», zilch!"), (205, Prose(9).text(60, "fr"))]
     texts = dict(rows)
     for doc_id, score, spans, _ in rows_of(score_toxicity(documents(spark, rows), model)):
         quoted = " ".join(texts[doc_id][span["start"] : span["end"]] for span in spans)

@@ -104,7 +104,8 @@ def test_retried_tasks_leave_each_record_once_in_files_of_limited_size(spark, tm
     ids=["plain", "one member", "a member each", "mixed members", "unzipped by gzip"],
 )
 def test_archives_of_other_writers(pack):
-    message = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n"
+    message = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
+    message += b"2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n"
     content = pack(
         [
             b"WARC/1.0\r\nwarc-type: warc\r\n info\r\nContent-Length: 2\r\n\r\n\n\n\r\n\r\n",
