@@ -39,7 +39,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out and repeat rows until each language's share follows the square root of its size.
 
-    The expected number of words stays the same. A null ``lang`` only teaches the classifier nothing.
+    The expected number of words stays the same. Rows with a null ``lang`` are mixed like others.
     """
     labelled = domains.reviewed_domains(docs, LABELS.read(spark, sf_dir), "lang")
     model = domains.train_domain_model(docs, labelled)
@@ -47,7 +47,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeats included, to token files, and list where it lies in their ``folder``."""
+    """Write every row, repeats included, to token files, and list its place and ``folder``."""
     folder = scratch_path(spark, "tokens")
     return token_files.store_and_list(docs, folder).withColumn("folder", F.lit(folder))
 
