@@ -16,7 +16,7 @@ def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
 
 
 def distinct_texts(rows: DataFrame, column: str) -> set[str | None]:
-    """Like ``distinct_dates``, as text. A stray event can lie in a year that Python has no date for."""
+    """Like ``distinct_dates``, as text: a stray event can lie in a year that Python lacks."""
     values = rows.select(column).distinct().select(F.col(column).cast("string"))
     return {value for (value,) in values.collect()}
 

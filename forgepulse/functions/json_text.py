@@ -54,7 +54,8 @@ def parse_json(text: Column, kind: DataType) -> Column:
     def only_value(parsed: Column) -> Column:
         value, second = (F.get(parsed[_SEAL], index) for index in range(2))
         if is_array:
-            value, second = F.transform(value, lambda each: each.dropFields(_SEAL)), F.get(second, 0)
+            value = F.transform(value, lambda element: element.dropFields(_SEAL))
+            second = F.get(second, 0)
         else:
             value = value.dropFields(_SEAL)
         return F.when(parsed["reached_end"] & second[_SEAL], value)
@@ -95,8 +96,9 @@ def scalar_texts_sql(value: str, text: str, kind: StructType) -> str:
 
     def cleaned(path: str, own: DataType) -> str:
         if isinstance(own, StructType):
-            fields = (f"'{each.name}', {cleaned(f'{path}.{each.name}', each.dataType)}" for each in own)
-            return f"IF({value}{path} IS NULL, NULL, named_struct({', '.join(fields)}))"
+            inner = {field.name: cleaned(f"{path}.{field.name}", field.dataType) for field in own}
+            fields = ", ".join(f"'{name}', {sql}" for name, sql in inner.items())
+            return f"IF({value}{path} IS NULL, NULL, named_struct({fields}))"
         if own != TEXT:
             return value + path
         suspects.append(f"startswith({value}{path}, '{{') OR startswith({value}{path}, '[')")

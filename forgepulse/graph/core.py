@@ -61,9 +61,10 @@ def _gather(fringe: DataFrame, blocks: int, space: Workspace) -> DataFrame:
     """Put connected nodes of the fringe next to each other. Their hashes only decide the place."""
     named = fringe.withColumns({"vertex": F.xxhash64(*NODE), "neighbour": F.xxhash64(*_OTHER_END)})
     at_risk = named.select(F.col("vertex").alias("neighbour")).distinct()
-    roots = component_roots(lookup(named, at_risk, "neighbour").select("vertex", "neighbour"), space)
-    rooted = lookup(named, roots, "vertex", "left")
-    return rooted.repartitionByRange(blocks, "root", "node_id").sortWithinPartitions("root", "node_id")
+    inner = lookup(named, at_risk, "neighbour").select("vertex", "neighbour")
+    rooted = lookup(named, component_roots(inner, space), "vertex", "left")
+    order = ["root", "node_id"]
+    return rooted.repartitionByRange(blocks, *order).sortWithinPartitions(*order)
 
 
 def _peel(fringe: DataFrame, min_links: int, batches_per_block: int) -> DataFrame:
@@ -71,12 +72,13 @@ def _peel(fringe: DataFrame, min_links: int, batches_per_block: int) -> DataFram
 
     def fallen(vertex, neighbour, degree):
         order = np.argsort(vertex)
-        neighbour, starts = neighbour[order], np.searchsorted(vertex[order], np.arange(len(degree) + 1))
+        vertex, neighbour = vertex[order], neighbour[order]
         has_fallen = degree < min_links
         frontier = np.flatnonzero(has_fallen)
         while len(frontier):
-            counts = starts[frontier + 1] - starts[frontier]
-            arcs = np.repeat(starts[frontier + 1] - counts.cumsum(), counts) + np.arange(counts.sum())
+            stops = np.searchsorted(vertex, frontier, "right")
+            counts = stops - np.searchsorted(vertex, frontier)
+            arcs = np.repeat(stops - counts.cumsum(), counts) + np.arange(counts.sum())
             hit, losses = np.unique(neighbour[arcs], return_counts=True)
             degree[hit] -= losses
             frontier = hit[(degree[hit] < min_links) & ~has_fallen[hit]]

@@ -47,7 +47,7 @@ def general_activity(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def with_true_day(activity: DataFrame) -> DataFrame:
-    """Activity from elsewhere, with ``day`` set by ``created_at`` so that it can prune partitions."""
+    """Activity from elsewhere, with ``day`` set by ``created_at`` so that pruning is safe."""
     return activity.withColumn("day", event_day("created_at"))
 
 

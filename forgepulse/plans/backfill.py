@@ -60,7 +60,8 @@ class Loader:
         first. A date without input stays pending and holds up no other.
         """
         outcome = Outcome([], [])
-        for dates in self._groups(set(period.dates()) - set(skip) - self.warehouse.finished_dates()):
+        pending = set(period.dates()) - set(skip) - self.warehouse.finished_dates()
+        for dates in self._groups(pending):
             landed = self._land(dates, lines)
             dates -= self._complete(landed, lines)
             available = self.raw.available(dates)
@@ -118,10 +119,10 @@ class Loader:
     def _complete(self, landed: Hours, lines: DataFrame | None) -> set[date]:
         """Finish the dates that other loads began file by file, and return them.
 
-        The download may lack hours that the warehouse has, so such dates are added to, not replaced.
+        The download may lack hours that the warehouse has, so these dates are only added to.
         """
         stored = self.warehouse.log.hours() if isinstance(self.warehouse, Warehouse) else {}
-        begun = {day: hours for day, hours in landed.items() if day in stored and hours != ALL_HOURS}
+        begun = {day: bits for day, bits in landed.items() if day in stored and bits != ALL_HOURS}
         if lacking := [day for day, hours in begun.items() if hours & ~stored[day]]:
             self.warehouse.add_files(lines.where(date_in("archive_date", lacking)))
         if begun:

@@ -94,7 +94,7 @@ class Warehouse:
         plain: bool = False,
         storage: Storage = PARQUET,
     ) -> "Warehouse":
-        """Open both tables by name, creating them if absent, and finish any rewrite that stopped."""
+        """Open both tables by name, creating them if absent, and finish a stopped rewrite."""
         plain = plain or partition_columns(spark, activity_table) == GENERAL_ACTIVITY.partition_by
 
         def table(name: str, layout: Layout) -> Table:
@@ -123,7 +123,7 @@ class Warehouse:
         return self.log.finished_dates()
 
     def adopt(self, activity: DataFrame, counts: DataFrame) -> None:
-        """Take over the rows of plain tables. They have no origin, so no load ever replaces them."""
+        """Take over the rows of plain tables. They have no origin, so no load replaces them."""
         undated = (
             rows.withColumn("archive_date", F.lit(None).cast(DATE))
             for rows in (with_true_day(activity), counts)
@@ -240,7 +240,7 @@ class OutsideWarehouse:
 
     def _log(self, table: ConnectorTable) -> AppendLog:
         if self.progress is None:
-            raise ValueError("catching up into an outside warehouse needs a folder for its progress")
+            raise ValueError("catching up into an outside warehouse needs a progress folder")
         return AppendLog(table, f"{self.progress}/{table.name}")
 
 

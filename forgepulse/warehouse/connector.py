@@ -41,7 +41,7 @@ class ConnectorTable:
     def read(self) -> DataFrame:
         reader, schema = self.spark.read.format(self.storage.format), self.layout.schema
         if self._folder is None:
-            return reader.options(**self.storage.options, table=self.name).load().select(schema.names)
+            return reader.load(**self.storage.options, table=self.name).select(schema.names)
         if not self._folder.exists():
             return local_rows(self.spark, [], schema)
         return reader.options(**self._file_options).load(schema=schema).select(schema.names)

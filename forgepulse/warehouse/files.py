@@ -16,10 +16,12 @@ ROWS_PER_FILE = 2_000_000
 _MIN_ROWS_PER_TASK = 50_000
 
 
-def clustered(new: CheckedRows, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
+def clustered(
+    new: CheckedRows, partition_by: Sequence[str], cluster_by: Sequence[str]
+) -> DataFrame:
     """Rows in sorted runs of about one file each.
 
-    If no partition is more than one task's share, each goes to a task whole. Otherwise Spark samples
+    If no partition exceeds one task's share, each goes to a task whole. Otherwise Spark samples
     the rows to cut them into ranges: a large day spreads over many tasks, and each of its files
     covers its own range of the cluster columns, so a filter on them skips whole files. The input
     partition ends the key so that even a mass of identical rows can be cut.

@@ -50,7 +50,8 @@ def test_only_real_iso_times_are_instants(spark):
         "2022-04-25T09:30:00,5Z": at("2022-04-25 09:30:00.5"),
         "20220425T093000Z": at("2022-04-25 09:30"),
         "20220425T093000.25+0100": at("2022-04-25 08:30:00.25"),
-        **dict.fromkeys(["2022-04-25T09:", "2022-0425T0930Z", "20220230T000000Z", "2022-04-25T9:30Z"]),
+        "2022-04-25T9:30Z": None,
+        **dict.fromkeys(["2022-04-25T09:", "2022-0425T0930Z", "20220230T000000Z"]),
         **dict.fromkeys(["", "now", "2022", "2022-04-25", "09:30:00", "1650879000", None]),
         **dict.fromkeys(["2022-02-30T00:00:00Z", "2022-04-25T25:00:00Z", "2022-04-25T09:30:00Z\n"]),
     }

@@ -123,9 +123,12 @@ def test_long_ladders_on_a_dense_core_fall_in_a_few_rounds(
             links += [(upper, upper), (upper, lower), (lower, upper)]
 
     states, follow = [], Snapshot.followed_by
-    monkeypatch.setattr(
-        Snapshot, "followed_by", lambda self, rows: states.append(rows.columns) or follow(self, rows)
-    )
+
+    def recording(snapshot, rows):
+        states.append(rows.columns)
+        return follow(snapshot, rows)
+
+    monkeypatch.setattr(Snapshot, "followed_by", recording)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
         found = core(links_of(spark, links), batches_per_block=1)
     assert_rows(found, core_by_peeling(links, 3))

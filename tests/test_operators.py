@@ -163,8 +163,8 @@ def test_wide_users_of_unrelated_tastes_store_no_pairs(spark):
             return table
 
     for reach in (300, 600, 1_200):
-        draw = random.Random(reach)
-        links = {(user, repo) for user in range(60) for repo in draw.sample(range(10 * reach), reach)}
+        draw, repos = random.Random(reach), range(10 * reach)
+        links = {(user, repo) for user in range(60) for repo in draw.sample(repos, reach)}
         with CountingWorkspace() as space:
             matches = space.store(similar_repos_in(space, links_of(spark, links), top=5))
             assert space.rows < 4.5 * len(links)

@@ -19,7 +19,7 @@ from forgepulse.sources.lake import Lake
 from forgepulse.warehouse.catalog import scratch_namespace
 from forgepulse.warehouse.connector import ConnectorTable
 from forgepulse.warehouse.tables import ACTIVE_USERS, Storage, Table, scratch_table
-from tests.builders import NOON, april, at, download, event, hourly, line, timeline, write_gzip
+from tests.builders import NOON, april, at, download, hourly, line, write_gzip
 from tests.comparing import assert_rows, files_of, rows_of
 
 # The archive of 2 April also delivers a late event of 1 April and an untimed one.
@@ -230,7 +230,7 @@ def test_an_outside_warehouse_gets_each_date_once_whenever_an_append_fails(
     spark, lake, tmp_path, monkeypatch, takes_effect
 ):
     storage = Storage("orc", {"path": str(tmp_path / "outside")})
-    warehouse = OutsideWarehouse.open(spark, "events", "counts", storage, str(tmp_path / "progress"))
+    warehouse = OutsideWarehouse.open(spark, "events", "counts", storage, str(tmp_path / "log"))
     loader, append = Loader(lake, warehouse), ConnectorTable.append
 
     def fail_at_counts(table, new):

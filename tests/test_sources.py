@@ -55,7 +55,8 @@ def test_an_object_or_array_is_no_text_but_a_string_may_look_like_one(spark):
         line(kind='["x"]', actor={"id": 2, "login": "{z"}, payload={"nested": [1]}),
         line(kind={}, actor=None),
     ]
-    assert parsed(spark, texts, "type", "actor.id", "actor.login", "actor.url", "payload.nested") == [
+    columns = "type", "actor.id", "actor.login", "actor.url", "payload.nested"
+    assert parsed(spark, texts, *columns) == [
         (None, 1, None, "[kept]", None),
         ('["x"]', 2, "{z", None, "[1]"),
         (None, None, None, None, None),

@@ -98,7 +98,7 @@ def test_a_new_checkpoint_neither_repeats_nor_displaces_a_file(spark, tmp_path):
     write_gzip(tmp_path / "second/2022-04-01-2.json.gz", [line(user=4)])
     for number, (folder, files_per_batch) in enumerate([("first", 1), ("first", 2), ("second", 1)]):
         lines = stream_hourly_files(spark, str(tmp_path / folder), files_per_batch)
-        catch_up(spark, loads.ingest_archives(lines, warehouse), str(tmp_path / f"progress{number}"))
+        catch_up(spark, loads.ingest_archives(lines, warehouse), f"{tmp_path}/progress{number}")
     assert_rows(warehouse.activity.read().select("user.id"), [(1,), (2,), (3,), (4,)])
     assert_rows(warehouse.tally("archive_date"), [(april(1), 4, 4, 4)])
 
