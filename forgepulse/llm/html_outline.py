@@ -45,6 +45,9 @@ _FURNITURE_NAMES = frozenset(
     sponsored subscribe toolbar widget""".split()
 )
 
+# What a page's markup says about a branch: it is the article, lies within it, or is no part of it.
+ARTICLE, INSIDE, FURNITURE, UNDECLARED = "article", "inside", "furniture", "undeclared"
+
 
 @dataclass
 class Branch:
@@ -60,6 +63,14 @@ class Branch:
     style: list[str] = field(default_factory=list)
     seen: Counter = field(default_factory=Counter)
 
+    @property
+    def role(self) -> str:
+        return ARTICLE if self.is_main else INSIDE if self.in_main else UNDECLARED
+
+    def is_like(self, other: "Branch") -> bool:
+        same_kind = self.label.partition("[")[0] == other.label.partition("[")[0]
+        return same_kind and self.parent == other.parent
+
 
 @dataclass
 class Block:
@@ -88,19 +99,45 @@ class Outline:
                 self._text(text)
         self._end_block()
 
-    def declared_furniture(self) -> list[bool]:
-        """For each branch, whether the markup itself says that it is no part of the article."""
-        ruled_out = self._ruled_out(spare_wrappers=False)
-        if all(ruled_out[block.branch] for block in self.blocks if block.linked_share < 1):
+    def roles(self) -> list[str]:
+        """The role of each branch."""
+        prose = self._prose(ruled_out := self._ruled_out(spare_wrappers=False))
+        if not prose[0]:
             # A form, or a class such as "with-sidebar", may enclose the whole page.
-            ruled_out = self._ruled_out(spare_wrappers=True)
-        has_main = any(
-            self.branches[block.branch].in_main and not ruled_out[block.branch]
-            for block in self.blocks
-            if block.linked_share < 1
-        )
-        outside = (has_main and not branch.in_main for branch in self.branches)
-        return [any(reasons) for reasons in zip(ruled_out, outside)]
+            prose = self._prose(ruled_out := self._ruled_out(spare_wrappers=True))
+        if any(branch.is_main and length for branch, length in zip(self.branches, prose)):
+            wanted = [branch.in_main for branch in self.branches]
+        else:
+            wanted = self._around_headline(prose)
+        return [
+            branch.role if is_wanted and not is_out else FURNITURE
+            for branch, is_wanted, is_out in zip(self.branches, wanted, ruled_out)
+        ]
+
+    def _prose(self, ruled_out: list[bool]) -> list[float]:
+        """The characters outside links in each branch and below it."""
+        lengths = [0.0] * len(self.branches)
+        for block in self.blocks:
+            if not ruled_out[block.branch]:
+                lengths[block.branch] += len(block.text) * (1 - block.linked_share)
+        for number in range(len(lengths) - 1, 0, -1):
+            lengths[self.branches[number].parent] += lengths[number]
+        return lengths
+
+    def _around_headline(self, prose: list[float]) -> list[bool]:
+        """Whether a branch is in the smallest that has a headline and most of the prose.
+
+        An article may go on in a sibling of the same kind, so those are included.
+        """
+        enclosing = [
+            branch
+            for branch, length in zip(self.branches[1:], prose[1:])
+            if branch.holds_article and len(branch.style) > 1 and length > prose[0] / 2
+        ]
+        wanted = [not enclosing]
+        for branch in self.branches[1:]:
+            wanted.append(wanted[branch.parent] or branch.is_like(enclosing[-1]))
+        return wanted
 
     def _ruled_out(self, spare_wrappers: bool) -> list[bool]:
         ruled_out = [False]

@@ -4,9 +4,9 @@ The pages of a host are merged into one tree, in which a node stands for the sam
 them. A node is important as far as its text and its presentation vary from page to page, both
 measured by entropy. Unimportant branches are the site's template, and are removed from each page.
 
-Entropy cannot tell rotating adverts or readers' comments from an article, and has nothing to go on
-at a host with one or two pages. So a branch that the page's own markup declares to be furniture has
-no importance either, and link text counts for none.
+Entropy cannot tell readers' comments from an article, and has little to go on at a host with a few
+pages. So nodes also carry the role that the markup gives them: declared furniture is unimportant
+however much it varies, and the declared article is important however often it is repeated.
 
 The tree is a table with a row per node, built by aggregation: no host is ever held by one task.
 """
@@ -18,13 +18,16 @@ from xxhash import xxh3_64_intdigest
 
 from forgepulse.llm.chunks import map_chunks
 from forgepulse.llm.corpus import whole_text, workspace
-from forgepulse.llm.html_outline import Outline
+from forgepulse.llm.html_outline import FURNITURE, INSIDE, UNDECLARED, Outline
 from forgepulse.operators.skew import lookup
 from forgepulse.scratch import materialize
 
 # Text that is the same on all of three pages falls below this; on two pages it does not.
 MIN_IMPORTANCE = 0.3
 
+# Adverts and teasers that rotate vary somewhat, but clearly less than the main text of their host.
+RELATIVE_IMPORTANCE = 0.75
+
 # A node with n styles gives the weight 1 - ATTENUATION ** n to its presentation.
 _ATTENUATION = 0.9
 
@@ -35,46 +38,55 @@ _SHORT_BLOCK = 20
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#]*)"
 
 _OUTLINES = """host string, version long, layout long, branches array<struct<
-    node: long, parent: long, label: string, style: long, is_furniture: boolean,
+    node: long, parent: long, label: string, style: long, role: string,
     words: long, linked_words: double, features: map<long, int>>>"""
 
 
-def style_tree(pages: DataFrame) -> DataFrame:
+def style_tree(pages: DataFrame, use_roles: bool = True) -> DataFrame:
     """One row per node of every host's tree.
 
-    Returns ``host``, ``node``, ``parent``, ``label``, the numbers of ``pages`` and ``styles``,
-    ``is_furniture`` (by the markup), and from 0 to 1: ``presentation`` and ``content`` importance,
-    ``linked_share`` and the combined ``importance``. The last three are null without own text.
+    Returns ``host``, ``node``, ``parent``, ``label``, ``role``, its ``pages``, ``styles`` and
+    ``words``, and from 0 to 1: ``presentation`` and ``content`` importance, ``linked_share``
+    and the combined ``importance``. The last three are null for a node without text of its own.
     """
     with workspace(pages.sparkSession) as space:
-        return materialize(_merge(space.store(_outlines(pages))))
+        return materialize(_merge(space.store(_outlines(pages, use_roles))))
 
 
-def extract_main_text(pages: DataFrame, min_importance: float = MIN_IMPORTANCE) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame,
+    min_importance: float = MIN_IMPORTANCE,
+    relative_importance: float = RELATIVE_IMPORTANCE,
+    use_roles: bool = True,
+) -> DataFrame:
     """For every row: ``page_id``, ``url`` and the ``text`` of its important branches.
 
+    A node needs ``min_importance`` and, outside a declared article, ``relative_importance`` times
+    that of its host's main text. At a host where nothing varies, only declared furniture goes.
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by line ends in page order. The paragraphs of a declared ``<article>`` or ``<main>`` stay
-    even if other pages repeat them, and nothing is pruned at a host where nothing varies.
+    joined by line ends in page order.
 
-    A null or empty ``html`` gives an empty text. A page whose URL is null or has no host is judged
-    by its markup alone. Repeated pages count once in the tree, and each gets its row.
+    A null or empty ``html`` gives an empty text. A page whose URL is null or has no host is a site
+    of its own. Repeated pages count once in the tree, and each gets its row. An empty table gives
+    an empty result.
     """
     with workspace(pages.sparkSession) as space:
-        outlines = space.store(_outlines(pages))
+        outlines = space.store(_outlines(pages, use_roles))
         tree = space.store(_merge(outlines))
+        noise = _unimportant(tree, min_importance, relative_importance)
         # Stored, so that Spark knows its size and broadcasts it only if it is small.
-        templates = materialize(_templates(outlines, tree, min_importance))
+        templates = materialize(_templates(outlines, noise))
     template = F.coalesce("template", F.array())
-    kept = F.filter("blocks", lambda block: block.is_main | ~F.array_contains(template, block.node))
-    return lookup(_blocks(pages), templates, "layout", "left").select(
+    kept = F.filter("blocks", lambda block: ~F.array_contains(template, block.node))
+    return lookup(_blocks(pages, use_roles), templates, "layout", "left").select(
         "page_id", "url", F.array_join(kept["text"], "\n").alias("text")
     )
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
     url = F.make_valid_utf8(F.col("url").cast("string"))
-    host = F.regexp_extract(F.lower(whole_text("url")), _HOST, 1)
+    named = F.nullif(F.regexp_extract(F.lower(url), _HOST, 1), F.lit(""))
+    host = F.coalesce(named, F.concat(F.lit("#"), F.xxhash64("html")))
     return pages.select("page_id", url.alias("url"), host.alias("host"), whole_text("html"))
 
 
@@ -82,32 +94,42 @@ def _hash(text: str) -> int:
     return xxh3_64_intdigest(text.encode()) >> 1
 
 
-def _nodes(outline: Outline, host: str) -> tuple[list[int], int]:
-    """The node of each branch, named by its path from the host, and a name for the whole layout."""
-    nodes = [_hash(host)]
-    for branch in outline.branches[1:]:
-        nodes.append(_hash(f"{nodes[branch.parent]}/{branch.label}"))
-    return nodes, _hash(str(sorted(set(nodes))))
+class _Page(Outline):
+    """A page whose branches are ``nodes``, named by their paths, and together a ``layout``."""
+
+    def __init__(self, host: str, markup: str, use_roles: bool):
+        super().__init__(markup)
+        self.host = host
+        self.node_roles = self.roles() if use_roles else [UNDECLARED] * len(self.branches)
+        self.nodes: list[int] = []
+        for branch, role in zip(self.branches, self.node_roles):
+            above = host if branch.parent is None else self.nodes[branch.parent]
+            self.nodes.append(_hash(f"{above}/{branch.label} {role}"))
+        self.layout = _hash(str(sorted(set(self.nodes))))
+
 
+def _parse(chunk: pa.RecordBatch, use_roles: bool) -> list[_Page]:
+    columns = chunk["host"].to_pylist(), chunk["html"].to_pylist()
+    return [_Page(host, markup, use_roles) for host, markup in zip(*columns)]
 
-def _describe(host: str, markup: str) -> dict:
+
+def _describe(page: _Page) -> dict:
     """What one page adds to its host's tree. A feature's weight is the words that it stands for."""
-    outline = Outline(markup)
-    nodes, layout = _nodes(outline, host)
+    nodes = page.nodes
     branches = {
         node: {
             "node": node,
             "parent": None if branch.parent is None else nodes[branch.parent],
             "label": branch.label,
             "style": _hash(" ".join(branch.style)),
-            "is_furniture": is_furniture,
+            "role": role,
             "words": 0,
             "linked_words": 0.0,
             "features": {},
         }
-        for node, branch, is_furniture in zip(nodes, outline.branches, outline.declared_furniture())
+        for node, branch, role in zip(nodes, page.branches, page.node_roles)
     }
-    for block in outline.blocks:
+    for block in page.blocks:
         branch, count = branches[nodes[block.branch]], block.text.count(" ") + 1
         branch["words"] += count
         branch["linked_words"] += count * block.linked_share
@@ -117,25 +139,23 @@ def _describe(host: str, markup: str) -> dict:
             branch["features"].update(dict.fromkeys(map(_hash, trigrams), 1))
         else:
             branch["features"][_hash(block.text)] = count
-    version = _hash("\n".join(block.text for block in outline.blocks))
-    return {"host": host, "version": version, "layout": layout, "branches": [*branches.values()]}
+    version = _hash("\n".join(block.text for block in page.blocks))
+    return dict(host=page.host, version=version, layout=page.layout, branches=[*branches.values()])
 
 
-def _outlines(pages: DataFrame) -> DataFrame:
+def _outlines(pages: DataFrame, use_roles: bool) -> DataFrame:
     def describe(chunk: pa.RecordBatch) -> dict:
-        rows = list(map(_describe, chunk["host"].to_pylist(), chunk["html"].to_pylist()))
+        rows = [_describe(page) for page in _parse(chunk, use_roles)]
         return {name: [row[name] for row in rows] for name in rows[0]}
 
-    sited = _with_host(pages).where("host != ''").select("host", "html")
+    sited = _with_host(pages).select("host", "html")
     return map_chunks(sited, describe, _OUTLINES, "html").dropDuplicates(["layout", "version"])
 
 
 def _merge(outlines: DataFrame) -> DataFrame:
     branches = outlines.select("host", F.inline("branches"))
-    identity = ["host", "node", "parent", "label"]
-    tallies = ["words", "linked_words"]
-    is_furniture = F.bool_and("is_furniture").alias("is_furniture")
-    totals = [is_furniture, *(F.sum(name).alias(name) for name in tallies)]
+    identity = ["host", "node", "parent", "label", "role"]
+    totals = [F.sum(name).alias(name) for name in ("words", "linked_words")]
     presentation = (
         branches.groupBy(*identity, "style")
         .agg(F.count("*").alias("pages"), *totals)
@@ -164,7 +184,7 @@ def _merge(outlines: DataFrame) -> DataFrame:
             *identity,
             "pages",
             "styles",
-            "is_furniture",
+            "words",
             F.abs((F.log("pages") - F.col("style_sharing")) / most_entropy).alias("presentation"),
             (1 - F.col("feature_entropy") / most_entropy).alias("content"),
             F.try_divide("linked_words", "words").alias("linked_share"),
@@ -177,37 +197,41 @@ def _mean_log(column: str, weight: str) -> Column:
     return F.sum(F.col(weight) * F.log(column)) / F.sum(weight)
 
 
-def _templates(outlines: DataFrame, tree: DataFrame, min_importance: float) -> DataFrame:
+def _unimportant(tree: DataFrame, min_importance: float, relative_importance: float) -> DataFrame:
+    """The nodes to remove. A host's main text is the node with the most important words."""
+    importance, role = F.col("importance"), F.col("role")
+    main_texts = (
+        tree.where((role != FURNITURE) & (importance >= min_importance))
+        .groupBy("host")
+        .agg(F.max_by(importance, importance * F.col("words")).alias("main"))
+    )
+    needed = F.when(role == INSIDE, min_importance).when(
+        role == UNDECLARED, F.greatest(F.lit(min_importance), relative_importance * F.col("main"))
+    )
+    is_noise = (role == FURNITURE) | (F.col("main").isNotNull() & (importance < needed))
+    return lookup(tree, main_texts, "host", "left").where(is_noise).select("node")
+
+
+def _templates(outlines: DataFrame, noise: DataFrame) -> DataFrame:
     """The unimportant nodes of each layout, which are never more than one page has."""
-    undeclared = tree.where("NOT is_furniture")
-    varied_hosts = undeclared.where(F.col("importance") >= min_importance).select("host").distinct()
-    unimportant = undeclared.where(F.col("importance") < min_importance).select("host", "node")
     layouts = outlines.select("layout", F.explode("branches.node").alias("node")).distinct()
-    return (
-        lookup(layouts, lookup(unimportant, varied_hosts, "host"), "node")
-        .groupBy("layout")
-        .agg(F.collect_list("node").alias("template"))
-    )
+    removed = lookup(layouts, noise, "node")
+    return removed.groupBy("layout").agg(F.collect_list("node").alias("template"))
 
 
-def _blocks(pages: DataFrame) -> DataFrame:
+def _blocks(pages: DataFrame, use_roles: bool) -> DataFrame:
     """Parse the pages again, which is cheaper than storing and shuffling all of their text."""
 
     def split(chunk: pa.RecordBatch) -> dict:
-        layouts, blocks = [], []
-        for host, markup in zip(chunk["host"].to_pylist(), chunk["html"].to_pylist()):
-            outline = Outline(markup)
-            (nodes, layout), is_furniture = _nodes(outline, host), outline.declared_furniture()
-            layouts.append(layout)
-            blocks.append(
-                [
-                    (nodes[block.branch], outline.branches[block.branch].is_main, block.text)
-                    for block in outline.blocks
-                    if not is_furniture[block.branch]
-                ]
-            )
-        return dict(page_id=chunk["page_id"], url=chunk["url"], layout=layouts, blocks=blocks)
-
-    schema = """page_id long, url string, layout long,
-        blocks array<struct<node: long, is_main: boolean, text: string>>"""
+        parsed = _parse(chunk, use_roles)
+        return {
+            "page_id": chunk["page_id"],
+            "url": chunk["url"],
+            "layout": [page.layout for page in parsed],
+            "blocks": [
+                [(page.nodes[block.branch], block.text) for block in page.blocks] for page in parsed
+            ],
+        }
+
+    schema = "page_id long, url string, layout long, blocks array<struct<node: long, text: string>>"
     return map_chunks(_with_host(pages), split, schema, "html")

@@ -1,6 +1,6 @@
 import pytest
 
-from forgepulse.llm.html_outline import Outline
+from forgepulse.llm.html_outline import FURNITURE, Outline
 from forgepulse.llm.style_tree import MIN_IMPORTANCE, extract_main_text, style_tree
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import Prose, pages
@@ -24,8 +24,8 @@ DECLARED = """<!DOCTYPE html><html><head><title>Title</title><style>p{}</style><
 
 def undeclared_text(markup):
     outline = Outline(markup)
-    is_furniture = outline.declared_furniture()
-    return "\n".join(block.text for block in outline.blocks if not is_furniture[block.branch])
+    roles = outline.roles()
+    return "\n".join(block.text for block in outline.blocks if roles[block.branch] != FURNITURE)
 
 
 def site(host, count, first_id=0):
@@ -48,6 +48,8 @@ def site(host, count, first_id=0):
         ("<P>one<SCRIPT>never closed<p>two", "one"),
         ("</div></p><table><tr><td>a<td>b<tr><td>c</table>d<p", "a\nb\nc\nd"),
         ("<p>a <span class=sponsored>x</span><svg/><button>x</button>b", "a b"),
+        ("<div class=a><h1>A</h1><p>tale</div><div class=b>x</div><div class=a>on", "A\ntale\non"),
+        ("<div class=a><h1>A long headline</h1></div><div class=b>on", "A long headline\non"),
         ("<div>" * 5_000 + "deep", "deep"),
     ],
     ids=lambda value: value[:20],
@@ -81,5 +83,16 @@ def test_each_host_loses_its_own_template(spark):
     assert_rows(found, [(page_id, url, text) for page_id, url, _, text in rows])
 
 
+def test_entropy_alone_removes_adverts_that_rotate(spark):
+    prose = Prose(1)
+    adverts, articles = ([prose.text(12) for _ in range(count)] for count in (9, 60))
+    rows = [
+        (n, "http://a.test", f"<div>{prose.choice(adverts)}</div><aside>{article}</aside>")
+        for n, article in enumerate(articles)
+    ]
+    found = extract_main_text(pages(spark, rows), use_roles=False)
+    assert_rows(found.select("page_id", "text"), list(enumerate(articles)))
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(pages(spark, [])).isEmpty()
