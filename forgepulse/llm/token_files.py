@@ -17,19 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.filesystem import Folder
-from forgepulse.llm.chunks import chunks
 from forgepulse.llm.corpus import whole_text
 from forgepulse.llm.patched_frames import PERCENTILE
 from forgepulse.llm.ragged import offsets_of, to_lists
 from forgepulse.llm.storage import locate
 from forgepulse.llm.token_shards import IDS_PER_STEP, ShardReader, ShardWriter
 from forgepulse.llm.tokenizing import Encoder
+from forgepulse.session import session_settings
 
 MANIFEST = "manifest.json"
 
-# The more text is encoded at once, the more of its words are repeats.
-_ENCODED_BYTES = 20 << 20
-_ENCODED_ROWS = 1 << 20
+# The longer a shard is, the more of its words have been encoded before.
+SHARD_BYTES = 128 << 20
+
+_BATCH_BYTES = 4 << 20
 
 
 def default_tokenizer() -> str:
@@ -43,11 +44,13 @@ def write_token_files(
     tokenizer_file: str | None = None,
     end_id: int = 0,
     percentile: float = PERCENTILE,
+    shard_bytes: int = SHARD_BYTES,
 ) -> None:
     """Encode every text, append ``end_id``, and write the ids in ascending ``doc_id`` order.
 
-    There is one shard per range of a distributed sort. ``percentile`` is the share of a block's
-    ids that must fit its slots. A folder that already holds a corpus is refused.
+    There is one shard per range of a distributed sort; Spark joins small ranges up to about
+    ``shard_bytes`` of compressed text, as long as every core gets one. ``percentile`` is the share
+    of a block's ids that must fit its slots. A folder that already holds a corpus is refused.
 
     A null or empty text is just the end id. Every row is written, so repeated rows repeat their
     ids; null ids come first, and rows with the same id are ordered by text. An empty table gives
@@ -68,20 +71,25 @@ def write_token_files(
         system, root = locate(uri)
         with system.open_output_stream(f"{root}/{name}") as file:
             shard = ShardWriter(file, percentile)
-            for chunk in chunks(chain([first], batches), "text", _ENCODED_BYTES, _ENCODED_ROWS):
-                ids, lengths = encoder.encode(chunk["text"])
-                shard.append(chunk["doc_id"], np.insert(ids, lengths.cumsum(), end_id), lengths + 1)
+            for batch in chain([first], batches):
+                ids, lengths = encoder.encode(batch["text"])
+                shard.append(batch["doc_id"], np.insert(ids, lengths.cumsum(), end_id), lengths + 1)
             tokens, documents = shard.finish()
         yield pa.record_batch({"name": [name], "tokens": [tokens], "documents": [documents]})
 
-    written = (
+    ordered = (
         docs.select(F.col("doc_id").cast("long"), "text")
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
         .select("doc_id", whole_text())
-        .mapInArrow(write_shard, "name string, tokens long, documents long")
-        .collect()
     )
+    sizes = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(shard_bytes),
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES),
+    }
+    with session_settings(docs.sparkSession, sizes):
+        shards = ordered.mapInArrow(write_shard, "name string, tokens long, documents long")
+        written = shards.collect()
     manifest = {"end_id": end_id, "shards": [shard.asDict() for shard in sorted(written)]}
     folder.write_text(MANIFEST, json.dumps(manifest, indent=1))
 

@@ -14,12 +14,15 @@ from forgepulse.llm.ragged import offsets_of, to_lists
 # The library keeps a record of some hundred bytes per token, so it gets little text at a time.
 _BYTES_PER_CALL = 1 << 17
 
+# Pieces and their ids are remembered until they take up this much.
+_MEMORY_BYTES = 32 << 20
+
 
 class Encoder:
     """Encodes exactly as the tokenizer does with ``add_special_tokens=False``, never truncating.
 
     Byte-level BPE merges nothing across the end of a word. For such a tokenizer, texts are cut at
-    word ends and only the distinct pieces are encoded, which is several times faster.
+    word ends and only pieces that were not seen before are encoded, which is many times faster.
     """
 
     def __init__(self, definition: str):
@@ -29,6 +32,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_words = _merges_only_within_words(json.loads(definition))
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
@@ -47,10 +52,22 @@ class Encoder:
             len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
         ).dictionary_encode()
 
-        ids = self._encode_each(pieces.dictionary).take(pieces.indices)
+        ids = self._ids_of(pieces.dictionary).take(pieces.indices)
         ids_before = ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
         return ids.values.to_numpy(), np.diff(ids_before)
 
+    def _ids_of(self, distinct: pa.LargeStringArray) -> pa.ListArray:
+        # Looking the many known pieces up among the few at hand keeps the hash table small.
+        at_hand = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        place = np.full(len(distinct), -1)
+        place[at_hand[at_hand >= 0]] = np.flatnonzero(at_hand >= 0)
+        new = distinct.filter(place < 0)
+        place[place < 0] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_each(new)])
+        if self._cuts_words and self._known.nbytes + self._known_ids.nbytes < _MEMORY_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(place)
+
     def _encode_each(self, pieces: pa.LargeStringArray) -> pa.ListArray:
         calls = offsets_of(pc.binary_length(pieces).to_numpy())[:-1] // _BYTES_PER_CALL
         firsts = [0, *np.flatnonzero(np.diff(calls)) + 1, len(pieces)]
