@@ -42,10 +42,10 @@ class DomainModel:
         return odds / odds.sum(axis=1, keepdims=True)
 
 
-def reviewed_domains(docs: DataFrame, reviews: DataFrame, column: str) -> DataFrame:
-    """A labelled table that trusts a column of the documents wherever they have been reviewed."""
+def declared_domains(docs: DataFrame, trusted: DataFrame, column: str) -> DataFrame:
+    """A labelled table that takes the ``domain`` from a column, for the ids in ``trusted`` only."""
     declared = docs.select("doc_id", F.col(column).alias("domain"))
-    return declared.join(reviews.select("doc_id"), "doc_id", "left_semi")
+    return declared.join(trusted.select("doc_id"), "doc_id", "left_semi")
 
 
 def train_domain_model(

@@ -61,7 +61,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def domain_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rate and copies in a mixture that gives small languages more weight."""
     docs = DOCUMENTS.read(spark, data_dir)
-    labelled = domains.reviewed_domains(docs, LABELS.read(spark, data_dir), "lang")
+    labelled = domains.declared_domains(docs, LABELS.read(spark, data_dir), "lang")
     plan = mixing.mixing_plan(docs, domains.train_domain_model(docs, labelled))
     likeliest = F.expr("array_max(transform(map_entries(posteriors), p -> (p.value, p.key)))")
     return plan.select(

@@ -1,12 +1,13 @@
 """Token labels for a corpus in which only whole documents are labelled.
 
-A document is taken to be toxic if any of its cues makes it so, each with a chance of its own (a
-noisy-or model). Cues compete for the documents that they explain, so a word that merely stands
-beside an insult, or in a much-copied toxic text, ends up with no blame.
+A cue is a word or the beginning of one. A document is taken to be toxic if the cues of any of its
+distinct words make it so, each with a chance of its own (a noisy-or model). Cues compete for the
+documents that they explain, so a word that merely stands beside an insult, or in a much-copied
+toxic text, ends up with no blame.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.llm.chunks import map_chunks
@@ -18,14 +19,17 @@ from forgepulse.scratch import Workspace
 MAX_CUES = 5_000
 SEQUENCE_WORDS = 12
 
-# A cue is in at least so many toxic documents, and they are at least this share of those it is in.
-_MIN_DOCUMENTS = 2
+# At least this share of a cue's occurrences lies in toxic documents.
 _MIN_PRECISION = 0.5
 
 # Every cue is imagined in so many more clean documents, which holds back the rare ones.
 _DOUBT = 2.0
-_ROUNDS = 30
-_MIN_BLAME = 0.15
+
+# The chance that a document is toxic for a reason that no cue captures.
+_UNEXPLAINED = 0.01
+
+_ITERATIONS = 30
+_MIN_BLAME = 0.1
 
 
 def tag_tokens(sample: DataFrame, space: Workspace) -> DataFrame:
@@ -54,38 +58,53 @@ def tag_tokens(sample: DataFrame, space: Workspace) -> DataFrame:
 
 
 def _features_present(sample: DataFrame) -> DataFrame:
-    def distinct_features(chunk):
+    """The ``features`` of each document's distinct words."""
+
+    def describe(chunk):
         words = Words(fold(chunk["text"]), ALPHANUMERIC)
-        keys = np.sort(owners(words.counts) << FEATURE_BITS | token_features(words), axis=None)
-        text, features = np.divmod(keys[np.diff(keys, prepend=-1) > 0], 1 << FEATURE_BITS)
-        lists = to_lists(features, np.bincount(text, minlength=len(chunk)))
+        text, features = owners(words.counts), token_features(words)
+        _, distinct = np.unique(text << FEATURE_BITS | features[0], return_index=True)
+        lengths = len(features) * np.bincount(text[distinct], minlength=len(chunk))
+        lists = to_lists(features[:, distinct].T.ravel(), lengths)
         return {name: chunk[name] for name in ("doc_id", "label", "weight")} | {"features": lists}
 
     schema = "doc_id long, label boolean, weight double, features array<int>"
-    return map_chunks(sample, distinct_features, schema)
+    return map_chunks(sample, describe, schema)
 
 
 def _blame(present: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The likeliest cues in ascending order, and their chances by expectation maximisation."""
-    pairs = present.select("doc_id", "label", "weight", F.explode("features").alias("feature"))
-    precision = F.sum(F.when(F.col("label"), F.col("weight"))) / F.sum("weight")
+
+    def if_toxic(value: str) -> Column:
+        return F.when(F.col("label"), F.col(value))
+
+    # A document has one vote to share, so the rare words of a long one crowd out no true cue.
+    occurrences = present.withColumn("vote", F.try_divide(F.lit(1), F.size("features"))).select(
+        "doc_id", "label", "weight", "vote", F.explode("features").alias("feature")
+    )
     likeliest = (
-        pairs.groupBy("feature")
-        .agg(F.count_if("label").alias("toxic"), precision.alias("precision"))
-        .where((F.col("toxic") >= _MIN_DOCUMENTS) & (F.col("precision") >= _MIN_PRECISION))
-        .orderBy(F.expr("toxic * precision").desc(), "feature")
+        occurrences.groupBy("feature")
+        .agg(
+            F.count_if("label").alias("toxic"),
+            F.sum(if_toxic("vote")).alias("votes"),
+            (F.sum(if_toxic("weight")) / F.sum("weight")).alias("precision"),
+            (F.min(if_toxic("doc_id")) < F.max(if_toxic("doc_id"))).alias("recurs"),
+        )
+        .where(F.col("recurs") & (F.col("precision") >= _MIN_PRECISION))
+        .orderBy(F.expr("votes * precision").desc(), "feature")
         .limit(MAX_CUES)
-        .selectExpr("feature", "toxic / precision AS documents")
+        .selectExpr("feature", "toxic / precision AS trials")
     )
     # At most one row per cue and sampled document.
-    found = pairs.where("label").join(F.broadcast(likeliest), "feature")
-    table = found.select("feature", "doc_id", "documents").toArrow()
+    found = occurrences.where("label").join(F.broadcast(likeliest), "feature")
+    table = found.groupBy("feature", "trials", "doc_id").count().toArrow()
     cues, first, cue = np.unique(table["feature"], return_index=True, return_inverse=True)
     _, document = np.unique(table["doc_id"], return_inverse=True)
-    trials = table["documents"].to_numpy()[first] + _DOUBT
+    counts, trials = table["count"].to_numpy(), table["trials"].to_numpy()[first] + _DOUBT
 
-    chances = np.full(len(cues), 0.01)
-    for _ in range(_ROUNDS):
-        explained = 1 - 0.99 * np.exp(np.bincount(document, np.log1p(-chances)[cue]))
-        chances *= np.bincount(cue, 1 / explained[document]) / trials
+    chances = np.full(len(cues), _UNEXPLAINED)
+    for _ in range(_ITERATIONS):
+        innocent = np.exp(np.bincount(document, counts * np.log1p(-chances)[cue]))
+        explained = 1 - (1 - _UNEXPLAINED) * innocent
+        chances *= np.bincount(cue, counts / explained[document]) / trials
     return cues, chances

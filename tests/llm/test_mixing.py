@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from forgepulse.llm.domains import UNLABELLED, reviewed_domains, train_domain_model
+from forgepulse.llm.domains import UNLABELLED, declared_domains, train_domain_model
 from forgepulse.llm.mixing import Recipe, apply_plan, mixing_plan
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, Prose, documents, labels
@@ -20,8 +20,8 @@ def docs(spark):
 
 @pytest.fixture(scope="module")
 def model(spark, docs):
-    reviews = labels(spark, [(n, 1) for n in [*range(0, 900, 2), 2, None, 9001, 77_777]])
-    return train_domain_model(docs, reviewed_domains(docs, reviews, "lang"), max_examples=300)
+    trusted = labels(spark, [(n, 1) for n in [*range(0, 900, 2), 2, None, 9001, 77_777]])
+    return train_domain_model(docs, declared_domains(docs, trusted, "lang"), max_examples=300)
 
 
 def expected_tokens(plan):
@@ -61,7 +61,7 @@ def test_rates_stay_within_their_bounds_when_targets_cannot_be_reached(docs, mod
 
 def test_without_examples_nothing_changes_and_no_rows_give_no_rows(spark):
     docs, nothing = documents(spark, ODD_ROWS), documents(spark, [])
-    model = train_domain_model(docs, reviewed_domains(docs, docs, "lang"))
+    model = train_domain_model(docs, declared_domains(docs, docs, "lang"))
     assert model.domains == (UNLABELLED,)
     assert_rows(apply_plan(docs, mixing_plan(docs, model)), docs)
     assert apply_plan(nothing, mixing_plan(nothing, model)).isEmpty()
