@@ -41,7 +41,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     The expected number of words stays the same. Rows with a null ``lang`` are mixed like others.
     """
-    labelled = domains.reviewed_domains(docs, LABELS.read(spark, sf_dir), "lang")
+    labelled = domains.declared_domains(docs, LABELS.read(spark, sf_dir), "lang")
     model = domains.train_domain_model(docs, labelled)
     return mixing.apply_plan(docs, mixing.mixing_plan(docs, model))
 
@@ -64,7 +64,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder of data sets."""
     (_, first), *later = STAGES
-    kept = Snapshot(first(spark, DOCUMENTS.read(spark, sf_dir), sf_dir))
+    kept = Snapshot(first(spark, DOCUMENTS.read_for_parsing(spark, sf_dir), sf_dir))
     for _, stage in later:
         kept = kept.followed_by(stage(spark, kept.rows, sf_dir))
     return kept.rows
