@@ -32,7 +32,7 @@ from forgepulse.sources.raw_area import RawArea
 from forgepulse.streaming import runner
 from forgepulse.streaming.loads import ingest_archives
 from forgepulse.warehouse.catalog import partition_columns
-from forgepulse.warehouse.tables import ACTIVE_USERS, GENERAL_ACTIVITY, Storage, Table
+from forgepulse.warehouse.tables import ACTIVE_USERS, GENERAL_ACTIVITY, Layout, Storage, Table
 
 Arguments = argparse.Namespace
 
@@ -89,10 +89,12 @@ def _adopt(spark: SparkSession, arguments: Arguments) -> None:
     warehouse = _warehouse(spark, arguments)
     if not (warehouse.activity.read().isEmpty() and warehouse.users.read().isEmpty()):
         raise SystemExit("only empty tables can adopt rows")
-    sources = (GENERAL_ACTIVITY, arguments.activity_from), (ACTIVE_USERS, arguments.users_from)
-    warehouse.adopt(
-        *(spark.read.load(path, arguments.format, layout.schema) for layout, path in sources)
-    )
+
+    def read(path: str, layout: Layout) -> DataFrame:
+        return spark.read.load(path, arguments.format, layout.schema).select(layout.schema.names)
+
+    activity = read(arguments.activity_from, GENERAL_ACTIVITY)
+    warehouse.adopt(activity, read(arguments.users_from, ACTIVE_USERS))
 
 
 def _backfill(spark: SparkSession, arguments: Arguments) -> DataFrame:

@@ -1,8 +1,8 @@
 """The k-core: what is left when weakly linked nodes are peeled away until none remains.
 
-The links are never rewritten. A table of degrees is kept instead, and each round works on the
+The links are never rewritten. A table of degrees is kept instead, and each pass works on the
 *fringe*: the links of nodes whose degree is low enough to be at risk. A task peels its block of the
-fringe until nothing more falls, so a long thin tail goes in a few rounds, not one per layer.
+fringe until nothing more falls, so a long thin tail goes in a few passes, not one per layer.
 """
 
 import math
@@ -21,8 +21,8 @@ from forgepulse.scratch import Snapshot, Workspace
 # Nodes with fewer than this many times the required links are in the fringe.
 _AT_RISK = 4
 
-# If the fringe fills several blocks, every so many rounds its connected parts are brought together.
-_ROUNDS_PER_GATHERING = 4
+# If the fringe fills several blocks, every so many passes its connected parts are brought together.
+_PASSES_PER_GATHERING = 4
 
 _OTHER_END = ["other_kind", "other_id"]
 
@@ -51,7 +51,7 @@ def core(
             blocks = math.ceil(nodes.measures["fringe"] / (batches_per_block * max(batch_rows, 1)))
             if blocks == 1:
                 fringe = fringe.repartition(1)
-            elif number % _ROUNDS_PER_GATHERING == 0:
+            elif number % _PASSES_PER_GATHERING == 0:
                 fringe = _gather(space.store(fringe), blocks, space)
             fallen = space.store(_peel(fringe, min_links, batches_per_block).distinct())
             nodes = nodes.followed_by(_without(nodes.rows, fallen, arcs))

@@ -52,10 +52,11 @@ def _jump(forks: DataFrame) -> DataFrame:
     onward = forks.selectExpr(
         "repo_id AS ancestor", "ancestor AS next", "depth AS steps", "rooted AS next_is_root"
     )
-    return lookup(forks, onward, "ancestor", "left").selectExpr(
+    jumped = lookup(forks.where("NOT rooted"), onward, "ancestor", "left").selectExpr(
         "repo_id",
         "parent_id",
         "coalesce(next, ancestor) AS ancestor",
         "depth + coalesce(steps, 0) AS depth",
         "coalesce(next_is_root, true) AS rooted",
     )
+    return forks.where("rooted").unionByName(jumped)

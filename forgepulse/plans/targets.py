@@ -139,9 +139,8 @@ class Warehouse:
     def load(self, hours: Hours, lines: DataFrame) -> None:
         """Store the lines of whole dates in place of all that those dates brought, on any day."""
         self.withdraw(hours)
-        dates = {day.isoformat() for day in hours}
         with parsed(lines) as batch:
-            self._write(batch, _replacing(lambda partition: partition[1] in dates))
+            self._write(batch, _replacing(hours))
         self.log.add(hours, finished=True)
 
     def withdraw(self, dates: Collection[date]) -> None:
@@ -161,11 +160,12 @@ class Warehouse:
             def is_debris(partition: Partition) -> bool:
                 _, day, hour = partition
                 own = ALL_HOURS if int(hour) == NO_PIECE else 1 << int(hour)
-                return day in loaded and not loaded[day] & own
+                return not loaded[day] & own
 
             firsts = ((day, (bits & -bits).bit_length() - 1) for day, bits in batch.hours.items())
             first_hours = F.create_map(*map(F.lit, chain.from_iterable(firsts)))
-            self._write(batch, _replacing(is_debris), first_hours[F.col("archive_date")])
+            first_hour = first_hours[F.col("archive_date")]
+            self._write(batch, _replacing(batch.hours, is_stale=is_debris), first_hour)
         self.log.add(batch.hours)
 
     def tally(self, *keys: str) -> DataFrame:
@@ -260,5 +260,6 @@ def table_totals(warehouse: Warehouse | OutsideWarehouse, *keys: str) -> DataFra
     )
 
 
-def _replacing(is_stale: Callable[[Partition], bool]) -> _Write:
-    return lambda table, rows: table.replace(table.check(rows), is_stale)
+def _replacing(archive_dates: Collection[date], **options) -> _Write:
+    texts = [day.isoformat() for day in archive_dates]
+    return lambda table, rows: table.replace(table.check(rows), "archive_date", texts, **options)

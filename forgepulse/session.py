@@ -69,6 +69,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
         yield
 
 
+def activate(spark: SparkSession) -> None:
+    """Make a session this thread's own. Spark finds registered data sources only through that."""
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Run independent actions at once, so that one's tasks fill the cores that another leaves idle.
 
@@ -76,8 +81,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """
 
     def in_session(action: Callable[[], object]) -> None:
-        # A new thread has no active session, through which Spark finds registered data sources.
-        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        activate(spark)
         action()
 
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -1,16 +1,22 @@
 """Namespaces, table locations and the quoting that catalog statements need."""
 
+from collections.abc import Collection
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from forgepulse.filesystem import Folder
-from forgepulse.functions.filters import sql_literal
+from forgepulse.functions.filters import sql_literal, text_in
+from forgepulse.schemas import TEXT
 from forgepulse.scratch import ScratchFolder
 from forgepulse.warehouse.conformance import Partition
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A daily load or a stream asks the catalog for its few dates only. For more, one listing is faster.
+_VALUES_ASKED_SINGLY = 8
+
 
 def create_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a namespace if it is absent, by default in the session's warehouse folder."""
@@ -49,15 +55,26 @@ def partition_columns(spark: SparkSession, name: str) -> tuple[str, ...]:
     return tuple(step.partition("=")[0] for step in path)
 
 
-def stored_partitions(spark: SparkSession, name: str) -> set[Partition]:
-    """The partitions that the catalog knows of a table."""
+def stored_partitions(
+    spark: SparkSession, name: str, column: str, values: Collection[str | None]
+) -> set[Partition]:
+    """The partitions of a table in which a column has one of the values."""
 
     def value(step: str) -> str | None:
         text = unquote(step.partition("=")[2])
         return None if text == _NULL_PARTITION else text
 
-    paths = spark.sql(f"SHOW PARTITIONS {sql_name(name)}").collect()
-    return {tuple(map(value, path.split("/"))) for (path,) in paths}
+    everything = f"SHOW PARTITIONS {sql_name(name)}"
+    if None not in values and len(values) <= _VALUES_ASKED_SINGLY:
+        specs = (f"PARTITION ({column} = {sql_literal(text)})" for text in values)
+        listings = [spark.sql(f"{everything} {spec}") for spec in specs]
+    else:
+        wanted = [_NULL_PARTITION if text is None else text for text in values]
+        own = F.regexp_extract("partition", f"(?:^|/){column}=([^/]*)", 1)
+        listing = spark.sql(everything).withColumn("own", own)
+        listings = [listing.where(text_in("own", wanted, TEXT))]
+    paths = (row.partition for listing in listings for row in listing.collect())
+    return {tuple(map(value, path.split("/"))) for path in paths}
 
 
 def sql_name(name: str) -> str:

@@ -78,7 +78,7 @@ class Journal:
         return self.table.check(reader.parquet(f"{self._notes.folder.path}/{name}"))
 
     def _publish(self, note: dict, new: CheckedRows) -> None:
-        values = set(note["partitions"])
-        self.table.replace(new, lambda partition: partition[0] in values, note["rows_per_file"])
+        scope = self.partition_column, note["partitions"]
+        self.table.replace(new, *scope, rows_per_file=note["rows_per_file"])
         self._progress = note["progress"]
         self._notes.add({"progress": self._progress})

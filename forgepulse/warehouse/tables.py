@@ -1,6 +1,6 @@
 """Partitioned, clustered tables in Spark's catalog."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
@@ -113,16 +113,20 @@ class Table:
     def replace(
         self,
         new: CheckedRows,
-        is_stale: Callable[[Partition], bool],
+        column: str,
+        values: Collection[str | None],
+        *,
+        is_stale: Callable[[Partition], bool] = lambda partition: True,
         rows_per_file: int | None = None,
     ) -> int:
-        """Overwrite the partitions that get new rows, and empty all other stale ones.
+        """Replace the partitions whose ``column`` has one of the values with rows of those values.
 
+        Unlike a dynamic overwrite, this also empties the stale partitions that get no new rows.
         With ``rows_per_file``, rows that come straight from Parquet files fill files of that size.
         """
-        unwritten = stored_partitions(self.spark, self.name).difference(new.partition_sizes)
+        stored = stored_partitions(self.spark, self.name, column, values)
         written = self._insert(new, overwrite=True, rows_per_file=rows_per_file)
-        for partition in filter(is_stale, unwritten):
+        for partition in filter(is_stale, stored.difference(new.partition_sizes)):
             self._vacate(partition)
         return written
 

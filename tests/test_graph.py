@@ -112,7 +112,7 @@ def test_core_loses_a_tail_that_unravels_link_by_link(spark):
 
 
 @pytest.mark.parametrize(("ladders", "rungs", "batch_rows"), [(1, 1_000, 10_000), (10, 100, 3_000)])
-def test_long_ladders_on_a_dense_core_fall_in_a_few_rounds(
+def test_long_ladders_on_a_dense_core_fall_in_a_few_passes(
     spark, monkeypatch, ladders, rungs, batch_rows
 ):
     links = [(user, repo) for user in range(-20, 0) for repo in range(-20, 0)]

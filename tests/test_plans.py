@@ -51,10 +51,10 @@ def loader(spark):
 def stopped_before_writing(table, monkeypatch):
     write = Table.replace
 
-    def stop_at_table(self, *arguments):
+    def stop_at_table(self, *arguments, **options):
         if self == table:
             raise ConnectionError
-        return write(self, *arguments)
+        return write(self, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Table, "replace", stop_at_table)

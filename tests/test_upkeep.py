@@ -83,7 +83,7 @@ def test_compaction_leaves_the_fewest_sorted_files_and_spares_other_days(scatter
 def test_a_compaction_that_died_with_a_day_lost_is_finished(scattered, monkeypatch):
     rows = rows_of(scattered.read())
 
-    def die_half_way(table, *_):
+    def die_half_way(table, *_arguments, **_options):
         table.overwrite_partitions(activity_of(table.spark, day_of_events(1, 1)))
         raise ConnectionError
 

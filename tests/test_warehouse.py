@@ -120,7 +120,7 @@ def test_replacing_empties_partitions_that_get_no_rows(spark, users_table):
         counts(spark, *[(day, "old", 1) for day in (april(1), april(2), april(3), None)])
     )
     new = users_table.check(counts(spark, (april(1), "new", 5)))
-    users_table.replace(new, lambda partition: partition != ("2022-04-03",))
+    users_table.replace(new, "day", ["2022-04-01", "2022-04-02", None])
     expected = [(april(1), "new", 5), (april(3), "old", 1)]
     assert_rows(stored(users_table), expected)
     assert_rows(
@@ -182,7 +182,7 @@ def test_a_rewrite_touches_only_its_partitions(spark, users_table):
 def test_a_rewrite_that_died_with_a_partition_lost_is_finished(spark, users_table, monkeypatch):
     users_table.append(counts(spark, (april(1), "a", 1), (april(2), "b", 3)))
 
-    def die_half_way(table, *_):
+    def die_half_way(table, *_arguments, **_options):
         table.overwrite_partitions(counts(spark, (april(1), "a", 2), (april(2), "lost", 0)))
         raise ConnectionError
 
