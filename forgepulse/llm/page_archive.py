@@ -74,8 +74,8 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def of_type(record_type: str, *columns: str) -> DataFrame:
-        records = read_warc(spark, path, ["record_type", "page_id", *columns])
-        return records.where(F.col("record_type") == record_type)
+        wanted = F.col("record_type") == record_type
+        return read_warc(spark, path, ["record_type", "page_id", *columns], wanted)
 
     responses = materialize(
         of_type("response", "record_id", "payload").select(

@@ -3,6 +3,9 @@
 Reading packs the files of a folder into partitions. Predicates on the record type and the other
 headers are pushed into the scan and tested before a record's block is touched, and blocks are only
 read if the schema asks for ``http_headers`` or ``payload``.
+
+Spark 4.1 keeps one set of pushed predicates for all scans of a loaded DataFrame, so filtering the
+same one in two ways gives wrong rows. Load anew for each filter, or use ``read_warc``.
 """
 
 import io
@@ -17,8 +20,9 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as source
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
@@ -26,6 +30,7 @@ from forgepulse.filesystem import Folder
 from forgepulse.llm.storage import locate
 from forgepulse.llm.warc_records import gzip_member, http_block, record_bytes, scan, split_block
 from forgepulse.schemas import INTEGER, TEXT, record
+from forgepulse.session import activate
 
 # The header behind each column. A header that a record lacks is null.
 HEADERS = {
@@ -71,21 +76,29 @@ def register(spark: SparkSession) -> None:
     """Make the format known to a session, and let Python sources take predicates."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
+    activate(spark)
 
 
-def read_warc(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
+    where: Column | str = "true",
+) -> DataFrame:
     """The records of an archive, or of all ``.warc`` and ``.warc.gz`` files below a folder.
 
-    Spark prunes no columns of a Python source, so name those that are needed. It also remembers
-    the pushed predicates per loaded DataFrame: call this again for each differently filtered scan.
+    Spark prunes no columns of a Python source, so name those that are needed, including those of
+    ``where``. That condition is pushed into the scan; later ones are not, so reuse is safe.
     """
     register(spark)
-    return (
+    records = (
         spark.read.format("warc")
         .schema(StructType([SCHEMA[name] for name in columns or SCHEMA.names]))
         .option("min_partitions", spark.sparkContext.defaultParallelism)
         .load(Folder(spark, path).uri)
     )
+    # The optimizer moves no filter past an observation.
+    return records.where(where).observe(f"warc_{uuid4().hex}", F.count("*").alias("records"))
 
 
 def write_warc(records: DataFrame, path: str, **options: int) -> None:

@@ -49,7 +49,7 @@ def test_equal_payloads_revisit_the_smallest_page(spark, folder):
 
 def test_small_payloads_are_never_revisited(spark, tmp_path):
     archive_pages(pages(spark, PAGES[:4]), str(tmp_path), min_revisit_bytes=1)
-    revisits = read_warc(spark, str(tmp_path)).where("record_type = 'revisit'")
+    revisits = read_warc(spark, str(tmp_path), where="record_type = 'revisit'")
     assert rows_of(revisits, "page_id", "refers_to_uri", "payload") == [(5, PAGES[1][1], b"")]
 
 
@@ -66,12 +66,19 @@ def test_pushed_predicates_mean_what_they_mean_in_sql(spark, folder):
         "NOT page_id IN (2, 3) AND target_uri LIKE 'http://a.%'",
         "NOT page_id <=> 5 AND refers_to IS NOT NULL AND NOT target_uri LIKE '%blank'",
     ):
-        pushed = read_warc(spark, str(folder), columns).where(condition)
+        pushed = read_warc(spark, str(folder), columns, condition)
         assert "Filter (" not in plan_of(pushed)
         assert rows_of(pushed)
         assert_rows(pushed, everything.where(condition))
 
 
+def test_one_result_can_be_filtered_in_several_ways(spark, folder):
+    records = read_warc(spark, str(folder), ["page_id"], where="page_id > 2")
+    both_ends = records.where("page_id < 4").union(records.where("page_id > 6"))
+    assert_rows(both_ends, [(3,), (7,)])
+    assert records.count() == 5
+
+
 def test_unwanted_payloads_are_not_decoded(spark, tmp_path):
     wanted, unwanted = (
         gzip_member(record_bytes({"WARC-Type": kind}, Prose(1).text(5_000).encode()), 6)
@@ -79,7 +86,7 @@ def test_unwanted_payloads_are_not_decoded(spark, tmp_path):
     )
     # Corrupted for the test, well behind the headers.
     (tmp_path / "a.warc.gz").write_bytes(unwanted[:-200] + bytes(200) + wanted)
-    assert read_warc(spark, str(tmp_path)).where("record_type = 'response'").count() == 1
+    assert read_warc(spark, str(tmp_path), where="record_type = 'response'").count() == 1
     assert read_warc(spark, str(tmp_path), ["record_type"]).count() == 2
     with pytest.raises(Exception, match="damaged archive .*a.warc.gz"):
         read_warc(spark, str(tmp_path)).collect()
