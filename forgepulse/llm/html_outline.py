@@ -3,7 +3,9 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 # Comments, elements whose content is not text of the page, tags, and declarations.
 _MARKUP = re.compile(
@@ -15,15 +17,19 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
+# Python refuses to read numbers of thousands of digits; nine are out of range just as well.
+_LONG_REFERENCE = re.compile(r"&#0*(\d{1,9})\d*")
+
 # HTML elements by the part they play.
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _NOT_PROSE = frozenset("audio button canvas datalist object select svg template video".split())
 _FURNITURE = frozenset("aside dialog footer header menu nav".split())
 _CONTAINERS = _FURNITURE | frozenset("article center div form main section".split())
 _LAYOUT = frozenset("dl ol table td ul".split())
-_PARAGRAPHS = frozenset(
-    """address blockquote br caption dd details dt fieldset figcaption figure h1 h2 h3 h4 h5 h6
-    hgroup hr legend li p pre summary tbody tfoot th thead tr""".split()
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | frozenset(
+    """address blockquote br caption dd details dt fieldset figcaption figure hgroup hr legend li p
+    pre summary tbody tfoot th thead tr""".split()
 )
 _BLOCKS = _CONTAINERS | _LAYOUT | _PARAGRAPHS
 
@@ -38,11 +44,11 @@ _CLOSES = {
 }
 
 # Words in a class, id or role by which sites mark what is not the article.
-_FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related share sidebar social sponsor
-    sponsored subscribe toolbar widget""".split()
+_ADVERT_NAMES = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+_FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
+    """banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
+    cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
+    popup related replies reply share sidebar social subscribe toolbar widget""".split()
 )
 
 # What a page's markup says about a branch: it is the article, lies within it, or is no part of it.
@@ -51,7 +57,10 @@ ARTICLE, INSIDE, FURNITURE, UNDECLARED = "article", "inside", "furniture", "unde
 
 @dataclass
 class Branch:
-    """An element that structures the page. Its ``style`` is the sequence of its block children."""
+    """An element that structures the page. Its ``style`` is the sequence of its block children.
+
+    A tag such as ``nav`` makes it furniture. A telling name, or being a form, makes it suspect.
+    """
 
     label: str
     parent: int | None
@@ -86,9 +95,10 @@ class Outline:
         self.branches, self.blocks = [Branch("body", None)], []
         # For each open element: its tag, the branch that it is in, and whether its text is unseen.
         self._open, self._open_tags = [("", 0, False)], Counter()
-        self._pieces, self._linked = [], 0
+        self._pieces, self._linked, self._has_headline = [], 0, False
 
-        parts = _MARKUP.split(markup.removeprefix("\N{BYTE ORDER MARK}"))
+        markup = _LONG_REFERENCE.sub(r"&#\1", markup.removeprefix("\N{BYTE ORDER MARK}"))
+        parts = _MARKUP.split(markup)
         self._text(parts[0])
         for slash, tag, attributes, text in zip(*(parts[start::5] for start in range(2, 6))):
             if tag and slash:
@@ -154,23 +164,25 @@ class Outline:
                 self._end("p")
             while self._open[-1][0] in _CLOSES.get(tag, ()):
                 self._end(self._open[-1][0])
-        if tag in _EMPTY or (not is_block and tag != "a" and source.endswith("/")):
+        if tag in _EMPTY:
             return
-
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
-        names = _names(attributes) if attributes else []
-        is_suspect = tag not in ("html", "body") and not _FURNITURE_NAMES.isdisjoint(names)
+        is_link = tag == "a" and "href" in attributes
+        if not (is_block or is_link) and (tag == "a" or source.endswith("/")):
+            return
+
+        names = _names(attributes) if attributes and tag not in ("html", "body") else []
         _, number, is_unseen = self._open[-1]
         is_unseen = is_unseen or tag in _NOT_PROSE or _is_hidden(attributes)
         if is_block:
             is_main = tag in ("article", "main") or attributes.get("role") == "main"
-            number = self._place(tag, names, number, is_main, is_suspect or tag == "form")
-        self._open.append((tag, number, is_unseen or (is_suspect and not is_block)))
+            number = self._place(tag, [] if tag in _HEADINGS else names, number, is_main)
+        elif not _ADVERT_NAMES.isdisjoint(names):
+            is_unseen = True
+        self._open.append((tag, number, is_unseen))
         self._open_tags[tag] += 1
 
-    def _place(
-        self, tag: str, names: list[str], number: int, is_main: bool, is_suspect: bool
-    ) -> int:
+    def _place(self, tag: str, names: list[str], number: int, is_main: bool) -> int:
         """The branch of a block element. Plain paragraphs are just the text of their parent."""
         parent = self.branches[number]
         parent.style.append(tag)
@@ -178,6 +190,7 @@ class Outline:
         if is_container or names:
             label = ".".join([tag, *names])
             parent.seen[label] += is_container
+            is_suspect = tag == "form" or not _FURNITURE_NAMES.isdisjoint(names)
             # The header of an article holds its headline.
             is_headline = parent.in_main and _FURNITURE_NAMES & {tag, *names} == {"header"}
             self.branches.append(
@@ -191,16 +204,26 @@ class Outline:
                 )
             )
             number = len(self.branches) - 1
-        above = number if is_main or tag == "h1" else None
-        while above is not None and not self.branches[above].holds_article:
-            self.branches[above].holds_article = True
-            above = self.branches[above].parent
+        if tag == "h1" and parent.in_main and not self._has_headline:
+            # Whatever encloses the first article with a headline is no furniture, despite its name.
+            self._has_headline = True
+            for branch in self._upwards(number):
+                branch.is_suspect = False
+        if is_main or tag == "h1":
+            for branch in takewhile(lambda above: not above.holds_article, self._upwards(number)):
+                branch.holds_article = True
         return number
 
+    def _upwards(self, number: int | None) -> Iterator[Branch]:
+        while number is not None:
+            yield self.branches[number]
+            number = self.branches[number].parent
+
     def _end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
-        elif self._open[-1][0] in _BLOCKS:
+        elif self._open[-1][0] in _BLOCKS and tag != "a" and tag not in _NOT_PROSE:
+            # Formatting that ends within a block does not end the block.
             return
         while self._open_tags[tag]:
             if self._open[-1][0] in _BLOCKS:

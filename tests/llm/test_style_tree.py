@@ -1,4 +1,8 @@
+import re
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from forgepulse.llm.html_outline import FURNITURE, Outline
 from forgepulse.llm.style_tree import MIN_IMPORTANCE, extract_main_text, style_tree
@@ -50,6 +54,9 @@ def site(host, count, first_id=0):
         ("<p>a <span class=sponsored>x</span><svg/><button>x</button>b", "a b"),
         ("<div class=a><h1>A</h1><p>tale</div><div class=b>x</div><div class=a>on", "A\ntale\non"),
         ("<div class=a><h1>A long headline</h1></div><div class=b>on", "A long headline\non"),
+        ("x<article class=tag-social><h1>A</h1><h2 id=related>B</h2></article>", "A\nB"),
+        ("<template><p>x</template><pre>a <span class=comment># b</span>", "a # b"),
+        ("&#0065;&#" + "9" * 5_000 + ";", "A\N{REPLACEMENT CHARACTER}"),
         ("<div>" * 5_000 + "deep", "deep"),
     ],
     ids=lambda value: value[:20],
@@ -58,6 +65,15 @@ def test_what_the_markup_alone_gives(markup, text):
     assert undeclared_text(markup) == text
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from([*re.split("(?=<)|(?<=>)", DECLARED), *"<>/=&'\" "]), max_size=40))
+def test_any_jumble_of_markup_gives_tidy_blocks(pieces):
+    outline = Outline("".join(pieces))
+    assert len(outline.roles()) == len(outline.branches)
+    for block in outline.blocks:
+        assert block.text == " ".join(block.text.split()) and 0 <= block.linked_share <= 1
+
+
 def test_importance_follows_what_varies_between_pages(spark):
     tree = style_tree(pages(spark, [row[:3] for row in site("a.test", 9)]))
     with_text = rows_of(tree.where("importance IS NOT NULL"), "label", "pages", "importance")
