@@ -7,12 +7,16 @@ than part of one stage. All stages but the last return their input's columns, wh
 In every stage a null text is an empty one, and an empty table gives an empty table.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.llm import domains, jaccard_join, mixing, token_files, toxicity, winnowing
 from forgepulse.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, without
 from forgepulse.scratch import Snapshot, scratch_path
+from forgepulse.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,9 +50,11 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.apply_plan(docs, mixing.mixing_plan(docs, model))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
     """Write every row, repeats included, to token files, and list its place and ``folder``."""
-    folder = scratch_path(spark, "tokens")
+    folder = folder or scratch_path(spark, "tokens")
     return token_files.store_and_list(docs, folder).withColumn("folder", F.lit(folder))
 
 
@@ -61,10 +67,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder of data sets."""
-    (_, first), *later = STAGES
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a folder of data sets.
+
+    The token files go to ``token_folder``, or else to the shared scratch folder.
+    """
+    first, *middle, last = (stage for _, stage in STAGES)
     kept = Snapshot(first(spark, DOCUMENTS.read_for_parsing(spark, sf_dir), sf_dir))
-    for _, stage in later:
+    for stage in [*middle, partial(last, folder=token_folder) if token_folder else last]:
         kept = kept.followed_by(stage(spark, kept.rows, sf_dir))
     return kept.rows
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("token_folder", help="new folder for the token files")
+    arguments = parser.parse_args()
+    written = run(build_session("corpus pipeline"), arguments.data_dir, arguments.token_folder)
+    written.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
+if __name__ == "__main__":
+    main()
