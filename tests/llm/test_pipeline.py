@@ -2,6 +2,7 @@ import pytest
 
 import corpus_pipeline
 from forgepulse.llm.corpus import BENCHMARK, DOCUMENTS, LABELS
+from forgepulse.llm.token_files import read_token_files
 from forgepulse.scratch import materialize
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import ODD_ROWS, Prose, benchmark, documents, labels
@@ -52,4 +53,5 @@ def test_each_stage_removes_just_what_was_planted_for_it(spark, tmp_path):
 
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     write_data_sets(spark, str(tmp_path), [], [], [])
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/tokens").isEmpty()
+    assert read_token_files(spark, f"{tmp_path}/tokens").isEmpty()
