@@ -75,6 +75,8 @@ def write_token_files(
                 ids, lengths = encoder.encode(batch["text"])
                 shard.append(batch["doc_id"], np.insert(ids, lengths.cumsum(), end_id), lengths + 1)
             tokens, documents = shard.finish()
+        del encoder
+        pa.default_memory_pool().release_unused()
         yield pa.record_batch({"name": [name], "tokens": [tokens], "documents": [documents]})
 
     ordered = (

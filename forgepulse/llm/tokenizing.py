@@ -2,6 +2,7 @@
 
 import json
 import os
+from concurrent.futures import ThreadPoolExecutor
 from itertools import chain
 
 import numpy as np
@@ -63,7 +64,11 @@ class Encoder:
         place[at_hand[at_hand >= 0]] = np.flatnonzero(at_hand >= 0)
         new = distinct.filter(place < 0)
         place[place < 0] = len(self._known) + np.arange(len(new))
-        ids = pa.concat_arrays([self._known_ids, self._encode_each(new)])
+        # The library's own cache outlives its tokenizer, and would pile up in a worker that runs
+        # task after task. It belongs to a thread, and goes when that ends.
+        with ThreadPoolExecutor(1) as thread:
+            new_ids = thread.submit(self._encode_each, new).result()
+        ids = pa.concat_arrays([self._known_ids, new_ids])
         if self._cuts_words and self._known.nbytes + self._known_ids.nbytes < _MEMORY_BYTES:
             self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
         return ids.take(place)
