@@ -4,14 +4,13 @@ Dates are loaded in groups, each with one scan and one write per table. A group
 as it is stored, so a failure costs only the group that it hit.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgepulse.functions.archive_names import ALL_HOURS
 from forgepulse.functions.filters import date_in, distinct_dates
 from forgepulse.periods import Period
 from forgepulse.plans.load_log import Hours
@@ -27,12 +26,12 @@ DATES_PER_GROUP = 31
 
 
 class MissingArchive(LookupError):
-    """A date was to be reloaded, but there is nothing to load it from."""
+    """Loading a date would wipe rows: its input is absent, or lacks files that are stored."""
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """What became of the dates that were pending."""
+    """The pending dates that were loaded whole, and those that could not be."""
 
     loaded: list[date]
     without_input: list[date]
@@ -63,19 +62,17 @@ class Loader:
         pending = set(period.dates()) - set(skip) - self.warehouse.finished_dates()
         for dates in self._groups(pending):
             landed = self._land(dates, lines)
-            dates -= self._complete(landed, lines)
-            available = self.raw.available(dates)
-            self._load(available, landed)
-            outcome.loaded.extend(sorted(available))
-            outcome.without_input.extend(sorted(dates - available))
+            available = self.raw.hours(dates)
+            loaded = self._load(self._complete(available, landed, lines))
+            outcome.loaded.extend(loaded)
+            outcome.without_input.extend(sorted(dates - set(available)))
         return outcome
 
     def resume(self) -> list[date]:
         """Load every date in the raw area that is not finished, half-written ones included."""
         unfinished = set(self.raw.dates()) - self.warehouse.finished_dates()
-        for dates in self._groups(unfinished):
-            self._load(dates, {})
-        return sorted(unfinished)
+        due = (self._complete(self.raw.hours(dates)) for dates in self._groups(unfinished))
+        return [day for hours in due for day in self._load(hours)]
 
     def reload(self, dates: Iterable[date] | None = None, lines: DataFrame | None = None) -> None:
         """Load dates again, in place of all that they brought before; by default all with input.
@@ -85,7 +82,7 @@ class Loader:
         """
         dates = None if dates is None else set(dates)
         if lines is None:
-            available = set(self.raw.dates()) if dates is None else self.raw.available(dates)
+            available = set(self.raw.dates() if dates is None else self.raw.hours(dates))
         else:
             wanted = lines if dates is None else lines.where(date_in("archive_date", dates))
             available = distinct_dates(wanted, "archive_date")
@@ -93,7 +90,8 @@ class Loader:
             raise MissingArchive(f"no input for {', '.join(map(str, missing))}")
         for group in self._groups(available):
             self.warehouse.withdraw(group)
-            self._load(group, self._land(group, lines))
+            self._land(group, lines)
+            self._load(self.raw.hours(group))
 
     def describe(self, outcome: Outcome) -> DataFrame:
         """Each ``logical_date`` of a backfill with its ``status``, and its rows in both tables if
@@ -113,26 +111,38 @@ class Loader:
         for start in range(0, len(ordered), self.dates_per_group):
             yield set(ordered[start : start + self.dates_per_group])
 
-    def _land(self, dates: set[date], lines: DataFrame | None) -> Hours:
-        return {} if lines is None else self.raw.land(lines.where(date_in("archive_date", dates)))
+    def _land(self, dates: set[date], lines: DataFrame | None) -> set[date]:
+        if lines is None:
+            return set()
+        return self.raw.land(lines.where(date_in("archive_date", dates)))
 
-    def _complete(self, landed: Hours, lines: DataFrame | None) -> set[date]:
-        """Finish the dates that other loads began file by file, and return them.
+    def _complete(
+        self, available: Hours, landed: Collection[date] = (), lines: DataFrame | None = None
+    ) -> Hours:
+        """Finish the dates that need not or must not be replaced, and return the others.
 
-        The download may lack hours that the warehouse has, so these dates are only added to.
+        Another load may have stored all available hours of a date, or some that are not available.
+        What such a date still lacks is added from the hourly ``lines`` that were just ``landed``.
         """
         stored = self.warehouse.log.hours() if isinstance(self.warehouse, Warehouse) else {}
-        begun = {day: bits for day, bits in landed.items() if day in stored and bits != ALL_HOURS}
-        if lacking := [day for day, hours in begun.items() if hours & ~stored[day]]:
+        begun = {
+            day
+            for day, hours in available.items()
+            if day in stored and (stored[day] == hours or stored[day] & ~hours)
+        }
+        lacking = {day for day in begun if available[day] & ~stored[day]}
+        if stuck := sorted(map(str, lacking.difference(landed))):
+            raise MissingArchive(f"the raw area lacks stored hours of {stuck}; load hourly files")
+        if lacking:
             self.warehouse.add_files(lines.where(date_in("archive_date", lacking)))
         if begun:
-            self.warehouse.log.add(begun, finished=True)
-        return set(begun)
+            self.warehouse.log.add({day: available[day] for day in begun}, finished=True)
+        return {day: hours for day, hours in available.items() if day not in begun}
 
-    def _load(self, dates: set[date], landed: Hours) -> None:
-        if dates:
-            hours = {day: landed.get(day, ALL_HOURS) for day in dates}
-            self.warehouse.load(hours, self.raw.lines(dates))
+    def _load(self, hours: Hours) -> list[date]:
+        if hours:
+            self.warehouse.load(hours, self.raw.lines(hours))
+        return sorted(hours)
 
 
 def scratch_loader(spark: SparkSession) -> Loader:

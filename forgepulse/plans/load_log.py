@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from forgepulse.functions.archive_names import ALL_HOURS, hour_bit
 from forgepulse.functions.filters import date_in
+from forgepulse.notes import Notes
 from forgepulse.warehouse.connector import ConnectorTable
-from forgepulse.warehouse.notes import Notes
 
 # For each archive date, a bit for each of its hourly files.
 Hours = Mapping[date, int]

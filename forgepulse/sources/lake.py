@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from forgepulse.filesystem import Folder
+from forgepulse.functions.archive_names import ALL_HOURS
 from forgepulse.sources.archives import read_archive_files
 
 
@@ -24,9 +25,9 @@ class Lake:
         text = day.isoformat()
         return f"{self.root}/{text[:4]}/{text[:7]}/{text}.json.gz"
 
-    def available(self, dates: Iterable[date]) -> set[date]:
-        """Those of the dates that have an object."""
-        return {day for day in dates if Folder(self.spark, self.path(day)).exists()}
+    def hours(self, dates: Iterable[date]) -> dict[date, int]:
+        """Those of the dates that have an object, which stands for all their hours."""
+        return {day: ALL_HOURS for day in dates if Folder(self.spark, self.path(day)).exists()}
 
     def lines(self, dates: Iterable[date]) -> DataFrame:
         """(``archive_date``, ``line``) of some available dates."""

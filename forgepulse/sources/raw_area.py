@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.filesystem import Folder
 from forgepulse.functions.archive_names import ALL_HOURS, hour_bit
+from forgepulse.notes import Notes
 from forgepulse.schemas import DATE, INTEGER, TEXT, record
 from forgepulse.session import local_rows
 from forgepulse.sources.archives import TEXT_OPTIONS
@@ -29,11 +30,11 @@ class RawArea:
     spark: SparkSession
     root: str
 
-    def land(self, lines: DataFrame) -> dict[date, int]:
+    def land(self, lines: DataFrame) -> set[date]:
         """Store (``archive_date``, ``line``) rows unchanged, without a shuffle.
 
         A date that is landed again is replaced as a whole; other dates stay as they are. Returns
-        the set of hours that each landed date has, which is all of them if the lines do not tell.
+        the dates that the lines had.
         """
         day, seen = F.col("archive_date").cast("string"), Observation()
         hour = hour_bit() if "archive_hour" in lines.columns else F.lit(ALL_HOURS)
@@ -49,21 +50,25 @@ class RawArea:
         )
         hours = defaultdict(int)
         for landed, bits in json.loads(seen.get["files"]):
-            hours[date.fromisoformat(landed)] |= int(bits)
-        return dict(hours)
+            hours[landed] |= int(bits)
+        if hours:
+            self._notes.add(self._notes.latest() | hours)
+        return set(map(date.fromisoformat, hours))
 
     def dates(self) -> list[date]:
         """The landed dates in order, from folder names alone."""
         folders = Folder(self.spark, self.root).names("year=*/month=*/archive_date=*")
         return [date.fromisoformat(name.removeprefix("archive_date=")) for name in folders]
 
-    def available(self, dates: Iterable[date]) -> set[date]:
-        """Those of the dates that have been landed."""
-        return set(dates).intersection(self.dates())
+    def hours(self, dates: Iterable[date]) -> dict[date, int]:
+        """Those of the dates that are landed, each with its set of hours; all, if it is unknown."""
+        landed, noted = set(dates).intersection(self.dates()), self._notes.latest()
+        return {day: noted.get(day.isoformat(), ALL_HOURS) for day in landed}
 
     def lines(self, dates: Iterable[date] | None = None) -> DataFrame:
         """(``archive_date``, ``line``) of some or all dates. Other dates' files are not listed."""
-        chosen = self.dates() if dates is None else sorted(self.available(dates))
+        landed = self.dates()
+        chosen = landed if dates is None else sorted(set(dates).intersection(landed))
         folders = [
             f"{self.root}/year={day.year:04}/month={day.month:02}/archive_date={day}"
             for day in chosen
@@ -92,3 +97,7 @@ class RawArea:
         schema = record(archive_date=DATE, hourly_files=INTEGER)
         dates = local_rows(self.spark, files.items(), schema)
         return dates.join(sizes, "archive_date", "left").fillna(0)
+
+    @property
+    def _notes(self) -> Notes:
+        return Notes(self.spark, f"{self.root}/_hours")

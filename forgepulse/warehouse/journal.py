@@ -14,9 +14,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from forgepulse.functions.filters import distinct_texts, text_in
+from forgepulse.notes import Notes
 from forgepulse.scratch import ScratchFolder
 from forgepulse.warehouse.conformance import CheckedRows, conform
-from forgepulse.warehouse.notes import Notes
 from forgepulse.warehouse.tables import Table
 
 

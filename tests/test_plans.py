@@ -199,6 +199,16 @@ def test_a_catch_up_adds_only_the_files_that_other_loads_left(spark, loader):
     assert_rows(tally(loader.warehouse), [(april(1), april(1), 5, 5, 5)])
 
 
+def test_a_partly_landed_date_neither_wipes_nor_shuts_out_other_hours(spark, loader):
+    lines = hourly(spark, {f"2022-04-0{day}-{hour}": [line()] for day in (1, 2) for hour in (0, 1)})
+    loader.raw.land(lines.where("archive_hour = 0"))
+    loader.warehouse.add_files(lines.where("archive_date = '2022-04-01'"))
+    assert loader.resume() == [april(2)]
+    loader.warehouse.add_files(lines)
+    totals = loader.warehouse.tally("archive_date").drop("rollup_rows")
+    assert_rows(totals, [(april(1), 2, 2), (april(2), 2, 2)])
+
+
 def test_files_of_a_stopped_load_are_not_doubled_when_they_come_with_others(
     spark, loader, monkeypatch
 ):
