@@ -13,7 +13,8 @@ _USERS_PER_PRODUCT = 2_048
 def best_classes(classes: pa.Table, keep: int) -> pa.Table:
     """For each class, the ``keep`` most similar ones of the other block that share a wider user."""
     classes = classes.sort_by("repo_id")
-    low, high = (classes.filter(pc.field("block") == pc.field(side)) for side in ("low", "high"))
+    block = classes["block"]
+    low, high = (classes.filter(pc.equal(block, classes[side])) for side in ("low", "high"))
     shared = _common_users(low["wider"], high["wider"]) + 1
     found = [_best(low, high, shared, keep)]
     if classes["low"][0] != classes["high"][0]:
