@@ -87,30 +87,39 @@ def contributor_concentration(events: DataFrame) -> DataFrame:
 
 
 def star_fork_pull_funnel(events: DataFrame) -> DataFrame:
-    """Per repository, the users who starred it, then forked it, then opened a pull request."""
-    pair = ["repo_id", "user_id"]
+    """Per repository, the users who starred it, then forked it, then opened a pull request.
+
+    A user gets through all stages if any fork lies between the first star and the last opening.
+    """
+    pair, at, fork_at = ["repo_id", "user_id"], F.col("created_at"), F.col("fork_at")
     rows = keyed(events, "user_id", "repo_id", "created_at")
-    stars = rows.where(_is("WatchEvent")).groupBy(*pair).agg(F.min("created_at").alias("star_at"))
-    forks = rows.where(_is("ForkEvent")).select(*pair, "created_at").distinct()
-    pulls = (
-        rows.where(_is("PullRequestEvent") & (payload_text("action") == "opened"))
+    is_star, is_fork = _is("WatchEvent"), _is("ForkEvent")
+    is_pull = _is("PullRequestEvent") & (payload_text("action") == "opened")
+    spans = (
+        rows.where(is_star | is_pull)
         .groupBy(*pair)
-        .agg(F.max("created_at").alias("last_pull_at"))
+        .agg(
+            F.min(F.when(is_star, at)).alias("star_at"),
+            F.max(F.when(~is_star, at)).alias("pull_at"),
+        )
+        .where(F.col("star_at").isNotNull())
     )
-    later_stages = (
-        lookup(forks, stars, pair)
-        .where(F.col("created_at") >= F.col("star_at"))
+    # Stars come along without a time, so that users who never fork are counted too.
+    steps = rows.where(is_star | is_fork).select(*pair, F.when(is_fork, at).alias("fork_at"))
+    return (
+        lookup(steps, spans, pair)
         .groupBy(*pair)
-        .agg(F.min("created_at").alias("fork_at"))
-        .join(pulls, pair, "left")
+        .agg(
+            F.bool_or(fork_at >= F.col("star_at")).alias("forked"),
+            F.bool_or(fork_at.between(F.col("star_at"), F.col("pull_at"))).alias("pulled"),
+        )
         .groupBy("repo_id")
         .agg(
-            F.count("*").alias("forked"),
-            F.count_if(F.col("last_pull_at") >= F.col("fork_at")).alias("pulled"),
+            F.count("*").alias("starred"),
+            F.count_if("forked").alias("forked"),
+            F.count_if("pulled").alias("pulled"),
         )
     )
-    starred = stars.groupBy("repo_id").agg(F.count("star_at").alias("starred"))
-    return starred.join(later_stages, "repo_id", "left").fillna(0)
 
 
 def related(events: DataFrame, top: int = 5) -> DataFrame:

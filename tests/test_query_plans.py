@@ -52,6 +52,11 @@ def test_event_types_reach_the_scan(plan, name):
     assert re.search(r"PushedFilters: .*(EqualTo|In)\(type,", plan(name))
 
 
+def test_the_funnel_scans_twice_and_reads_payloads_once(plan):
+    scans = re.findall("ReadSchema: .*", plan("star_fork_pull_funnel"))
+    assert sorted("payload" in scan for scan in scans) == [False, True]
+
+
 def test_the_monthly_report_opens_only_its_month(plan):
     text = plan("monthly_activity_report")
     assert re.search(r"PartitionFilters: .*day#\d+ >= 2022-04-01.*day#\d+ <= 2022-04-30", text)
