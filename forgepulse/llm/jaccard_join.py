@@ -9,7 +9,9 @@
    Any number of pages from one template therefore cost as much as a single one.
 5. Each prefix shingle is assigned to a leader, the first set that has it. Sets meet at the leaders
    of their prefix shingles, so near copies meet a few times and not once per shingle.
-6. At each meeting the sets are stored in a trie and searched against it; see ``prefix_tree``.
+6. In a meeting too large for one task, the sets that are provably all similar form a *clique*; see
+   ``cliques``. Its links are counted from its size, and its members are searched only for others.
+7. At each meeting the sets are stored in a trie and searched against it; see ``prefix_tree``.
    Large meetings are split into blocks. A pair counts only at the leader of its first common
    shingle, and a task returns one row per set, never the pairs.
 
@@ -21,11 +23,12 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.graph.components import component_roots
 from forgepulse.llm.chunks import map_chunks
+from forgepulse.llm.cliques import find_cliques, links_within
 from forgepulse.llm.corpus import DOC_KEY, doc_key, unused_name, whole_text, without, workspace
 from forgepulse.llm.prefix_tree import PrefixTree
 from forgepulse.llm.ragged import from_lists, to_lists
@@ -77,7 +80,9 @@ def similarity_classes(
         space.release(shingled)
         merged = space.store(_merge_twins(ordered))
         meetings = space.store(_meetings(merged, least))
-        links = space.store(_search(_block_pairs(meetings, merged, block_shingles), least))
+        cliques = find_cliques(_crowds(meetings, merged, block_shingles), least, space)
+        searched = _search(_block_pairs(meetings, merged, cliques, block_shingles), least)
+        links = space.store(searched.unionByName(links_within(cliques)))
         roots = component_roots(links.drop("linked"), space)
         linked = space.store(_linked_sets(ordered, merged, links, roots, least))
         return materialize(_describe(members, _classes(sets, linked)))
@@ -215,27 +220,66 @@ def _meetings(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _block_pairs(meetings: DataFrame, ordered: DataFrame, block_shingles: int) -> DataFrame:
-    """Cut each meeting into blocks, and send a set to every pair of blocks with its own in it."""
-    blocks = F.least(F.ceil(F.sum("weight") / block_shingles), F.count("*"))
-    sizes = meetings.groupBy("leader").agg(blocks.alias("blocks"))
+def _crowds(meetings: DataFrame, ordered: DataFrame, block_shingles: int) -> DataFrame:
+    """The sets that go to meetings of over a block, each with the largest as its ``crowd``."""
+    sizes = meetings.groupBy("leader").agg(F.sum("weight").alias("total"))
     return (
-        lookup(meetings, sizes, "leader")
+        lookup(meetings, sizes.where(F.col("total") > block_shingles), "leader")
+        .groupBy("set_id")
+        .agg(F.max(F.struct("total", "leader"))["leader"].alias("crowd"))
+        .join(ordered, "set_id")
+    )
+
+
+def _block_pairs(
+    meetings: DataFrame, ordered: DataFrame, cliques: DataFrame, block_shingles: int
+) -> DataFrame:
+    """Cut each meeting into blocks, and send a set to every pair of blocks with its own in it.
+
+    A meeting's largest clique has blocks of its own, with negative numbers, which never pair up.
+    A set outside all cliques gets one to itself, under a number that no other has.
+    """
+
+    def blocks_for(weight: Column, sets: Column) -> Column:
+        return F.least(F.ceil(weight / block_shingles), sets)
+
+    visits = lookup(meetings, cliques.select("set_id", "clique"), "set_id", "left")
+    main = F.max(F.when(F.col("clique").isNotNull(), F.struct("weight", "sets", "clique")))
+    inner_weight, inner_sets = (F.coalesce(main[name], F.lit(0)) for name in ("weight", "sets"))
+    layouts = (
+        visits.groupBy("leader", "clique")
+        .agg(F.sum("weight").alias("weight"), F.count("*").alias("sets"))
+        .groupBy("leader")
+        .agg(
+            main["clique"].alias("main"),
+            blocks_for(inner_weight, inner_sets).alias("inner"),
+            blocks_for(F.sum("weight") - inner_weight, F.sum("sets") - inner_sets).alias("outer"),
+        )
+        .where(F.col("outer") > 0)
+    )
+    is_inner, draw = F.col("clique") == F.col("main"), F.xxhash64("set_id")
+    block = F.when(is_inner, -1 - F.pmod(draw, "inner")).otherwise(F.pmod(draw, "outer"))
+    others = F.sequence(F.when(is_inner, 0).otherwise(-F.col("inner")), F.col("outer") - 1)
+    return (
+        lookup(visits, layouts, "leader")
         .join(ordered, "set_id")
-        .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("*", block.alias("block"), F.explode(others).alias("other"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("weight", "blocks", "other")
+        .withColumn("clique", F.coalesce("clique", -1 - F.col("set_id")))
+        .drop("weight", "main", "inner", "outer", "other")
     )
 
 
 def _search(block_pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per pair of blocks: a set's number of ``linked`` documents, and one set it is tied to."""
+    """Per pair of blocks: a set's number of ``linked`` documents, and one set it is tied to.
+
+    Links within a clique are left out.
+    """
 
     def search(key: tuple, table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
-        set_ids, blocks, sizes, copies = (
-            table[name].to_numpy() for name in ("set_id", "block", "size", "copies")
+        set_ids, blocks, sizes, copies, cliques = (
+            table[name].to_numpy() for name in ("set_id", "block", "size", "copies", "clique")
         )
         stored, probes = (np.flatnonzero(blocks == block.as_py()) for block in key[1:])
         shingles, lengths = from_lists(table["shingles"])
@@ -246,6 +290,7 @@ def _search(block_pairs: DataFrame, threshold: Fraction) -> DataFrame:
 
         linked, tied_to = np.zeros_like(copies), set_ids.copy()
         for number, found in tree.search(probes, threshold, may_open) if len(probes) else ():
+            found = found[cliques[found] != cliques[number]]
             linked[number] += copies[found].sum()
             linked[found] += copies[number]
             if (tied_to[found] != tied_to[number]).any():

@@ -7,8 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from forgepulse.llm import jaccard_join
+from forgepulse.llm.cliques import find_cliques, links_within
 from forgepulse.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from forgepulse.llm.prefix_tree import PrefixTree
+from forgepulse.scratch import Workspace
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_ROWS, Prose, documents, lower_ascii
 
@@ -81,18 +83,24 @@ def test_classes_and_links_are_those_of_all_pairs(spark, length, threshold, bloc
     assert_rows(found.select(COLUMNS), list(by_all_pairs(rows, length, threshold)))
 
 
-def test_a_mass_of_pages_from_one_template_is_searched_as_one_set(spark, monkeypatch):
-    template, count, searched = Prose(1).text(60), 20_000, []
-    rows = [(n, f"{template} serial{n}") for n in range(count)]
-    # These two resemble only the bare template, and not each other.
-    rows += [(-1, template), (count, f"a b c d e f {template}"), (-2, f"g h i j k l {template}")]
-    search = jaccard_join._search
+@pytest.fixture
+def searched(monkeypatch):
+    """For each join, the number of rows that it sends to the prefix trees."""
+    counts, search = [], jaccard_join._search
 
     def counting(sets, threshold):
-        searched.append(sets.count())
+        counts.append(sets.count())
         return search(sets, threshold)
 
     monkeypatch.setattr(jaccard_join, "_search", counting)
+    return counts
+
+
+def test_a_mass_of_pages_from_one_template_is_searched_as_one_set(spark, searched):
+    template, count = Prose(1).text(60), 20_000
+    rows = [(n, f"{template} serial{n}") for n in range(count)]
+    # These two resemble only the bare template, and not each other.
+    rows += [(-1, template), (count, f"a b c d e f {template}"), (-2, f"g h i j k l {template}")]
     found = similarity_classes(documents(spark, rows), shingle_words=3, threshold=0.9)
     assert_rows(
         found.groupBy("component_id", "n_links").count(),
@@ -101,6 +109,30 @@ def test_a_mass_of_pages_from_one_template_is_searched_as_one_set(spark, monkeyp
     assert searched == [3]
 
 
+@pytest.mark.parametrize("count", [2_000, 8_000])
+def test_a_close_cloud_with_shared_differences_takes_linear_work(spark, searched, count):
+    words = [f"word{n}" for n in range(100)]
+    rows = [(n, " ".join([f"day{n % 100}", *words, f"page{n // 100}"])) for n in range(count)]
+    # This one is too far from the others to be in their clique, but is still similar to each.
+    rows.append((count, " ".join(words[:86])))
+    found = similarity_classes(documents(spark, rows), block_shingles=50_000)
+    assert_rows(found.groupBy("component_id", "n_links").count(), [(0, count, count + 1)])
+    assert searched[0] < 3.1 * count
+
+
+def test_a_clique_ends_where_its_proof_does(spark):
+    """With 100 shingles and a threshold of 0.8, a member may lack 10, add 12, or trade 5."""
+    changes = [(0, 0)] * 7 + [(10, 0), (0, 12), (5, 5), (11, 0), (0, 13), (6, 6)]
+    sets = [
+        (number, 1, 100 - lacked + added, 2, list(range(lacked, 100)))
+        for number, (lacked, added) in enumerate(changes)
+    ]
+    schema = "set_id long, crowd long, size long, copies long, shingles array<long>"
+    with Workspace() as space:
+        cliques = find_cliques(spark.createDataFrame(sets, schema), Fraction(4, 5), space)
+        assert_rows(links_within(cliques), [(number, 0, 18) for number in range(10)])
+
+
 def test_one_row_of_each_class_stays_and_long_texts_count_whole(spark):
     prose = Prose(1)
     long = prose.text(60_000)
