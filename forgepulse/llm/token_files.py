@@ -32,6 +32,9 @@ SHARD_BYTES = 128 << 20
 
 _BATCH_BYTES = 4 << 20
 
+# Spark samples the keys of a sort to find its ranges, so they must be short.
+_KEY_CHARACTERS = 64
+
 
 def default_tokenizer() -> str:
     """The byte-level BPE in the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -53,8 +56,8 @@ def write_token_files(
     of a block's ids that must fit its slots. A folder that already holds a corpus is refused.
 
     A null or empty text is just the end id. Every row is written, so repeated rows repeat their
-    ids; null ids come first, and rows with the same id are ordered by text. An empty table gives
-    a manifest without shards.
+    ids. Null ids come first. Rows with the same id are ordered by how their text begins and then
+    by its hash, and may span shards. An empty table gives a manifest without shards.
     """
     folder = Folder(docs.sparkSession, path)
     if folder.contains(MANIFEST):
@@ -79,18 +82,12 @@ def write_token_files(
         pa.default_memory_pool().release_unused()
         yield pa.record_batch({"name": [name], "tokens": [tokens], "documents": [documents]})
 
-    ordered = (
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .select("doc_id", whole_text())
-    )
     sizes = {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(shard_bytes),
         "spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES),
     }
     with session_settings(docs.sparkSession, sizes):
-        shards = ordered.mapInArrow(write_shard, "name string, tokens long, documents long")
+        shards = _in_order(docs).mapInArrow(write_shard, "name string, tokens long, documents long")
         written = shards.collect()
     manifest = {"end_id": end_id, "shards": [shard.asDict() for shard in sorted(written)]}
     folder.write_text(MANIFEST, json.dumps(manifest, indent=1))
@@ -138,6 +135,18 @@ def store_and_list(docs: DataFrame, path: str, tokenizer_file: str | None = None
     return stored.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def _in_order(docs: DataFrame) -> DataFrame:
+    """Sorted ranges. The input partition ends the key, so even a mass of equal rows can be cut."""
+    order = ["doc_id", F.substring("text", 1, _KEY_CHARACTERS), "version"]
+    return (
+        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+        .withColumns({"version": F.xxhash64("text"), "input": F.spark_partition_id()})
+        .repartitionByRange(*order, "input")
+        .sortWithinPartitions(*order)
+        .select("doc_id", whole_text())
+    )
+
+
 def _as_lists(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return to_lists(ids.astype(np.int64), lengths)
 

@@ -99,3 +99,13 @@ def test_an_empty_corpus_has_no_shard_and_none_is_overwritten(spark, tokenizer_f
     assert not [name for name in os.listdir(tmp_path) if name.endswith(".pfor")]
     with pytest.raises(FileExistsError):
         write_token_files(documents(spark, ODD_ROWS), str(tmp_path), tokenizer_file)
+
+
+@pytest.mark.parametrize("text", ["'the same row'", "concat('text ', id)"])
+def test_a_mass_of_rows_with_one_id_is_spread_over_shards(spark, tmp_path, tokenizer_file, text):
+    docs = spark.range(8_000, numPartitions=8).selectExpr("7 AS doc_id", f"{text} AS text")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(docs, str(tmp_path), tokenizer_file)
+    shards = json.loads((tmp_path / MANIFEST).read_text())["shards"]
+    sizes = [shard["documents"] for shard in shards]
+    assert sum(sizes) == 8_000 and max(sizes) <= 2_000
