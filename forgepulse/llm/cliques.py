@@ -5,6 +5,9 @@ The *consensus* of a crowd of sets holds the ``c`` shingles that most of them ha
 shingles of at most ``c + a1 + a2``. So any two sets with ``d + t * a <= (1 - t) * c / 2`` have a
 similarity of at least ``t``. They form a *clique*, whose links follow from its size alone.
 
+Where only connection matters, it is enough that every member is similar to the set nearest to the
+consensus. That admits sets up to twice as far out, such as all edited copies of one original.
+
 The proof holds for any crowd and any consensus; a poor choice only makes the clique smaller. All
 steps are sums and lookups, so no task ever holds a whole crowd.
 """
@@ -18,11 +21,14 @@ from forgepulse.operators.skew import lookup
 from forgepulse.scratch import Workspace
 
 
-def find_cliques(crowds: DataFrame, threshold: Fraction, space: Workspace) -> DataFrame:
+def find_cliques(
+    crowds: DataFrame, threshold: Fraction, space: Workspace, only_connected: bool = False
+) -> DataFrame:
     """``set_id``, ``copies`` and ``clique`` of the sets that lie close to their crowd's consensus.
 
     ``crowds`` has one row per set: ``set_id``, ``crowd``, ``size``, ``copies`` and ``shingles``,
-    which may leave out those that no other set has. Each crowd gives at most one clique.
+    which may leave out those that no other set has. Each crowd gives at most one clique. With
+    ``only_connected``, its members may be linked through another instead of directly.
     """
     crowds = space.store(crowds)
     headcounts = crowds.groupBy("crowd").agg(F.count("*").alias("sets"))
@@ -38,13 +44,19 @@ def find_cliques(crowds: DataFrame, threshold: Fraction, space: Workspace) -> Da
     shared = F.size(F.array_intersect("shingles", "consensus"))
     lacked, added = length - shared, F.col("size") - shared
     distance = lacked * threshold.denominator + added * threshold.numerator
-    cliques = space.store(
-        lookup(crowds, consensus, "crowd")
-        .where(2 * distance <= length * (threshold.denominator - threshold.numerator))
-        .select("set_id", "copies", F.col("crowd").alias("clique"))
+    leeway = length * (threshold.denominator - threshold.numerator)
+    measured = space.store(
+        lookup(crowds, consensus, "crowd").select(
+            "set_id", "copies", "crowd", distance.alias("distance"), leeway.alias("leeway")
+        )
     )
     space.release(crowds)
-    return cliques
+    if only_connected:
+        hubs = measured.groupBy("crowd").agg(F.min("distance").alias("nearest"))
+        members = lookup(measured, hubs, "crowd").where("distance + nearest <= leeway")
+    else:
+        members = measured.where("2 * distance <= leeway")
+    return members.select("set_id", "copies", F.col("crowd").alias("clique"))
 
 
 def links_within(cliques: DataFrame) -> DataFrame:

@@ -51,12 +51,15 @@ def similarity_classes(
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
     block_shingles: int = BLOCK_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose similarity is at least ``threshold``, and group what is connected.
 
     Words lie between ASCII white space, with A-Z lower-cased. Returns per document ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest id that links lead to), ``n_links`` (similar
     documents), ``kept`` (true for the first of each component), ``n_rows`` and ``doc_key``.
+    Without ``count_links`` there is no ``n_links``. The components are the same, but documents
+    that are known to be connected need not be compared.
 
     A text with fewer words than a shingle is one shingle. A null text, or one without words, has
     none and is linked to nothing. Rows that repeat id and text count as one document, with their
@@ -80,19 +83,21 @@ def similarity_classes(
         space.release(shingled)
         merged = space.store(_merge_twins(ordered))
         meetings = space.store(_meetings(merged, least))
-        cliques = find_cliques(_crowds(meetings, merged, block_shingles), least, space)
+        crowds = _crowds(meetings, merged, block_shingles)
+        cliques = find_cliques(crowds, least, space, only_connected=not count_links)
         searched = _search(_block_pairs(meetings, merged, cliques, block_shingles), least)
         links = space.store(searched.unionByName(links_within(cliques)))
         roots = component_roots(links.drop("linked"), space)
         linked = space.store(_linked_sets(ordered, merged, links, roots, least))
-        return materialize(_describe(members, _classes(sets, linked)))
+        described = _describe(members, _classes(sets, linked))
+        return materialize(described if count_links else described.drop("n_links"))
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
     """One row, with all its columns, of each class of ``similarity_classes``: the smallest id."""
-    classes = similarity_classes(docs, shingle_words, threshold)
+    classes = similarity_classes(docs, shingle_words, threshold, count_links=False)
     kept = without(docs, classes.where("NOT kept"))
     if classes.where("kept AND n_rows > 1").isEmpty():
         return kept

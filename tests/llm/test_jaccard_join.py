@@ -83,6 +83,13 @@ def test_classes_and_links_are_those_of_all_pairs(spark, length, threshold, bloc
     assert_rows(found.select(COLUMNS), list(by_all_pairs(rows, length, threshold)))
 
 
+def test_classes_are_the_same_when_links_are_not_counted(spark):
+    rows = corpus(Prose(7))
+    found = similarity_classes(documents(spark, rows), block_shingles=2_000, count_links=False)
+    assert "n_links" not in found.columns
+    assert_rows(found.select(COLUMNS[:3]), [row[:3] for row in by_all_pairs(rows, 5, 0.8)])
+
+
 @pytest.fixture
 def searched(monkeypatch):
     """For each join, the number of rows that it sends to the prefix trees."""
@@ -120,6 +127,18 @@ def test_a_close_cloud_with_shared_differences_takes_linear_work(spark, searched
     assert searched[0] < 3.1 * count
 
 
+def test_edited_copies_are_connected_through_their_original_without_a_search(spark, searched):
+    """Each copy is similar to the original, but most are too far from each other."""
+    words, rows = [f"word{n}" for n in range(70)], []
+    for number in range(3_000):
+        place, variant = divmod(number, 50)
+        edited = [*words[: place + 5], f"variant{variant}", *words[place + 6 :], f"end{variant}"]
+        rows.append((number, " ".join(edited)))
+    kept = drop_near_duplicates(documents(spark, [*rows, (3_000, " ".join(words))]))
+    assert_rows(kept.select("doc_id"), [(0,)])
+    assert searched[0] < len(rows)
+
+
 def test_a_clique_ends_where_its_proof_does(spark):
     """With 100 shingles and a threshold of 0.8, a member may lack 10, add 12, or trade 5."""
     changes = [(0, 0)] * 7 + [(10, 0), (0, 12), (5, 5), (11, 0), (0, 13), (6, 6)]
