@@ -23,7 +23,7 @@ from forgepulse.llm.ragged import (
     reduce_lists,
     to_lists,
 )
-from forgepulse.llm.training import balanced_sample, labelled_texts, logistic
+from forgepulse.llm.training import balanced_sample, distinct_verdicts, labelled_texts, logistic
 from forgepulse.llm.weak_labels import tag_tokens
 from forgepulse.llm.words import ALPHANUMERIC, Words, fold
 
@@ -62,12 +62,13 @@ def train_toxicity_model(
     ``tagged`` holds sentences as ``tokens`` with boolean ``tags``, of which at most
     ``max_sequences`` are used. Without it, such sentences are derived from the labelled documents.
 
-    Null labels are ignored, a repeated one counts once, and conflicting ones both count. A model
-    that has seen no toxic example scores everything as clean.
+    Null labels are ignored, a repeated one counts once, and conflicting ones both count. Identical
+    texts are one document, whatever their ids. A model that has seen no toxic example scores
+    everything as clean.
     """
     with workspace(docs.sparkSession) as space:
-        is_toxic = F.col("toxic").cast("int") == 1
-        sample = space.store(labelled_texts(docs, labels, is_toxic, max_examples))
+        known = space.store(distinct_verdicts(docs, labels, F.col("toxic").cast("int") == 1))
+        sample = space.store(labelled_texts(docs, known, F.col("label"), max_examples))
         if tagged is None:
             tagged = space.store(tag_tokens(sample, space))
         tagger = train_tagger(tagged, max_sequences)

@@ -20,6 +20,20 @@ def verdicts(labels: DataFrame, label: Column) -> DataFrame:
     return labels.select("doc_id", label.alias("label")).dropna()
 
 
+def distinct_verdicts(docs: DataFrame, labels: DataFrame, label: Column) -> DataFrame:
+    """The ``verdicts`` on existing documents, once per text and label, under the smallest id."""
+    version = F.xxhash64(whole_text())
+    # With both ends, an id that has several texts is not taken for a copy of just one of them.
+    texts = docs.groupBy("doc_id").agg(F.array(F.min(version), F.max(version)).alias("versions"))
+    return (
+        verdicts(labels, label)
+        .join(texts, "doc_id")
+        .groupBy("versions", "label")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .select("doc_id", "label")
+    )
+
+
 def balanced_sample(rows: DataFrame, identity: Sequence[str], max_rows: int) -> DataFrame:
     """At most ``max_rows`` distinct rows, equally many of each ``label`` as far as they last.
 

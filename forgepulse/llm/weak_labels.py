@@ -6,17 +6,20 @@ documents that they explain, so a word that merely stands beside an insult, or i
 toxic text, ends up with no blame.
 """
 
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgepulse.llm.chunks import map_chunks
 from forgepulse.llm.crf import FEATURE_BITS, token_features
-from forgepulse.llm.ragged import owners, ranges, to_lists
+from forgepulse.llm.ragged import from_lists, owners, ranges, to_lists
+from forgepulse.llm.sums import sum_over_batches
 from forgepulse.llm.words import ALPHANUMERIC, Words, fold
 from forgepulse.scratch import Workspace
 
-MAX_CUES = 5_000
 SEQUENCE_WORDS = 12
 
 # At least this share of a cue's occurrences lies in toxic documents.
@@ -37,15 +40,12 @@ def tag_tokens(sample: DataFrame, space: Workspace) -> DataFrame:
 
     A token is tagged if its document is toxic and its cues take enough of the blame.
     """
-    cues, chances = _blame(space.store(_features_present(sample)))
+    cues, chances = _blame(space.store(_features_present(sample)), space)
     innocence = np.append(np.log1p(-chances), 0)
 
     def tag(chunk):
         words = Words(fold(chunk["text"]), ALPHANUMERIC)
-        features = token_features(words)
-        is_cue = np.isin(features, cues, kind="table")
-        cue = np.full(features.shape, -1)
-        cue[is_cue] = np.searchsorted(cues, features[is_cue])
+        cue = _places(token_features(words), cues)
         tags = innocence[cue].sum(axis=0) <= np.log1p(-_MIN_BLAME)
         tags &= np.repeat(np.asarray(chunk["label"]), words.counts)
         pieces = -(-words.counts // SEQUENCE_WORDS)
@@ -72,39 +72,65 @@ def _features_present(sample: DataFrame) -> DataFrame:
     return map_chunks(sample, describe, schema)
 
 
-def _blame(present: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The likeliest cues in ascending order, and their chances by expectation maximisation."""
+def _places(features: np.ndarray, cues: np.ndarray) -> np.ndarray:
+    """Where each feature stands among the ascending cues; -1 if it is none."""
+    is_cue = np.isin(features, cues, kind="table")
+    places = np.full(features.shape, -1)
+    places[is_cue] = np.searchsorted(cues, features[is_cue])
+    return places
+
+
+def _candidates(present: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All possible cues in ascending order, and how often each could have made a text toxic."""
 
     def if_toxic(value: str) -> Column:
         return F.when(F.col("label"), F.col(value))
 
-    # A document has one vote to share, so the rare words of a long one crowd out no true cue.
-    occurrences = present.withColumn("vote", F.try_divide(F.lit(1), F.size("features"))).select(
-        "doc_id", "label", "weight", "vote", F.explode("features").alias("feature")
-    )
-    likeliest = (
-        occurrences.groupBy("feature")
+    # At most one row per hash of FEATURE_BITS bits, however many documents there are.
+    table = (
+        present.select("doc_id", "label", "weight", F.explode("features").alias("feature"))
+        .groupBy("feature")
         .agg(
             F.count_if("label").alias("toxic"),
-            F.sum(if_toxic("vote")).alias("votes"),
             (F.sum(if_toxic("weight")) / F.sum("weight")).alias("precision"),
             (F.min(if_toxic("doc_id")) < F.max(if_toxic("doc_id"))).alias("recurs"),
         )
         .where(F.col("recurs") & (F.col("precision") >= _MIN_PRECISION))
-        .orderBy(F.expr("votes * precision").desc(), "feature")
-        .limit(MAX_CUES)
         .selectExpr("feature", "toxic / precision AS trials")
+        .toArrow()
+        .sort_by("feature")
     )
-    # At most one row per cue and sampled document.
-    found = occurrences.where("label").join(F.broadcast(likeliest), "feature")
-    table = found.groupBy("feature", "trials", "doc_id").count().toArrow()
-    cues, first, cue = np.unique(table["feature"], return_index=True, return_inverse=True)
-    _, document = np.unique(table["doc_id"], return_inverse=True)
-    counts, trials = table["count"].to_numpy(), table["trials"].to_numpy()[first] + _DOUBT
+    return table["feature"].to_numpy(), table["trials"].to_numpy() + _DOUBT
+
 
+def _blame(present: DataFrame, space: Workspace) -> tuple[np.ndarray, np.ndarray]:
+    """All cues in ascending order, and their chances by expectation maximisation.
+
+    Each step is one distributed sum over the toxic documents, which gives one number per cue.
+    """
+    cues, trials = _candidates(present)
     chances = np.full(len(cues), _UNEXPLAINED)
+    if not len(cues):
+        return cues, chances
+
+    def list_cues(batches):
+        for batch in batches:
+            features, lengths = from_lists(batch["features"])
+            cue = _places(features, cues)
+            counts = np.bincount(owners(lengths)[cue >= 0], minlength=len(batch))
+            yield pa.record_batch({"cues": to_lists(cue[cue >= 0], counts)})
+
+    toxic = present.where("label").select("features")
+    found = space.store(toxic.mapInArrow(list_cues, "cues array<long>"))
     for _ in range(_ITERATIONS):
-        innocent = np.exp(np.bincount(document, counts * np.log1p(-chances)[cue]))
-        explained = 1 - (1 - _UNEXPLAINED) * innocent
-        chances *= np.bincount(cue, counts / explained[document]) / trials
+        chances = sum_over_batches(found, partial(_expected_blame, chances), cues.shape) / trials
     return cues, chances
+
+
+def _expected_blame(chances: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """How often each cue is expected to have made one of these documents toxic."""
+    cue, lengths = from_lists(batch["cues"])
+    document, chance = owners(lengths), chances[cue]
+    innocent = np.exp(np.bincount(document, np.log1p(-chance)))
+    explained = 1 - (1 - _UNEXPLAINED) * innocent
+    return np.bincount(cue, chance / explained[document], len(chances))

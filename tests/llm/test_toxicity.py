@@ -1,5 +1,6 @@
 from collections import Counter
 from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,35 @@ def test_unseen_documents_are_told_apart_and_spans_point_at_the_insults(spark, m
             assert quoted.split() == [word for word in texts[doc_id].split() if word in INSULTS]
 
 
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["exact", "numbered"])
+def test_a_rare_insult_is_learned_beside_many_copies_of_a_long_toxic_text(spark, ending):
+    # The rare insult and the long text of random letters are made up for the test.
+    prose, insult = Prose(4), "quibzork"
+    long = " ".join("".join(prose.choices(ascii_lowercase, k=9)) for _ in range(2_000))
+    rows = labelled_corpus(1, 594)
+    rows += [(600 + 6 * n, f"{prose.text(50)} {insult} {prose.text(50)}") for n in range(6)]
+    rows += [(-6 * n, f"zilch {long}{ending.format(n)}") for n in range(1, 301)]
+    verdicts = labels(spark, [(doc_id, int(doc_id % 6 == 0)) for doc_id, _ in rows])
+    model = train_toxicity_model(documents(spark, rows), verdicts)
+
+    unseen = [f"{prose.text(30)} {insult} {prose.text(30)}" for _ in range(20)]
+    found = model.predict(pa.array(unseen))
+    assert sum(found["score"] >= THRESHOLD) == len(unseen)
+    for text, spans in zip(unseen, found["spans"].to_pylist()):
+        assert [text[span["start"] : span["end"]] for span in spans] == [insult]
+
+
+def test_copies_of_a_text_neither_vote_again_nor_fill_the_sample(spark):
+    def scores_after(rows):
+        verdicts = labels(spark, [(doc_id, int(doc_id % 6 == 0)) for doc_id, _ in rows])
+        model = train_toxicity_model(documents(spark, rows), verdicts, max_examples=100)
+        return model.predict(pa.array([text for _, text in labelled_corpus(2, 30)]))["score"]
+
+    rows = labelled_corpus(1, 200)
+    copies = [(600 + 6 * n, rows[0][1]) for n in range(100)]
+    assert scores_after([*rows, *copies]) == pytest.approx(scores_after(rows), rel=1e-3)
+
+
 def test_odd_rows_and_insults_at_the_end_of_a_long_text(spark, model):
     long = Prose(3).text(150_000)
     rows = [*ODD_ROWS, (1, long), (2, f"{long} zilch an vexmoo an grobnak")]
