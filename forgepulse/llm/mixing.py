@@ -2,10 +2,12 @@
 
 A document with ``t`` tokens, posterior ``p[d]`` and rate ``r`` is expected to give ``r * t * p[d]``
 tokens to domain ``d``. The rates minimise the squared distance of those totals from the targets,
-each divided by its domain's size, subject to ``0 <= r <= max_rate``. Accelerated projected gradient
-descent (Beck and Teboulle, 2009) finds them, with one distributed sum per step.
+each divided by its domain's size, subject to ``r >= 0`` and to the recipe's ``max_rate`` if it has
+one. Accelerated projected gradient descent (Beck and Teboulle, 2009) finds them, with one
+distributed sum per step.
 """
 
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
@@ -31,13 +33,13 @@ class Recipe:
 
     ``weights`` need not add up to one, and a domain that they leave out has weight 0. Without them,
     each domain's weight is its size to the power of ``flattening``. ``total_tokens`` defaults to
-    the size of the corpus. No document is expected more than ``max_rate`` times.
+    the size of the corpus. Rates have no upper bound unless ``max_rate`` sets one.
     """
 
     weights: Mapping[str, float] | None = None
     flattening: float = 0.5
     total_tokens: int | None = None
-    max_rate: float = 4.0
+    max_rate: float = np.inf
     seed: int = 0
 
     def targets(self, domains: tuple[str, ...], sizes: np.ndarray) -> np.ndarray:
@@ -74,7 +76,8 @@ def mixing_plan(docs: DataFrame, model: DomainModel, recipe: Recipe = Recipe())
 
     Returns ``doc_id``, ``n_tokens``, ``posteriors`` (by domain), ``rate``, ``copies`` (the rate,
     rounded up or down at random but repeatably) and ``doc_key``. Targets that cannot be reached
-    are approached as closely as the bounds on rates allow.
+    are approached as closely as the bounds on rates allow, and a warning gives the expected and
+    the wanted tokens of every domain that ends off its target.
 
     Null and empty texts have no tokens and get the rate of a document that is in all domains
     equally. Repeated rows each count, and get the same copies. An empty table gives an empty plan.
@@ -135,7 +138,17 @@ def _descend(members: DataFrame, domains: tuple[str, ...], recipe: Recipe) -> _D
         # Scaled by the sizes, the gradient has Lipschitz constant one, so a full step is safe.
         step = (ahead - targets) / np.maximum(sizes, 1e-9)
         descent = replace(descent, steps=(*descent.steps, step))
-        previous, (reached, ahead) = reached, totals(descent)
-        if np.abs(reached - previous).max() <= tolerance / 10:
+        previous, origin = reached, ahead
+        reached, ahead = totals(descent)
+        # The totals also rest where momentum turns, but there the step itself still gains ground.
+        gains = step @ (origin - reached) > _TOLERANCE * step @ (origin - targets)
+        if not gains and np.abs(reached - previous).max() <= tolerance / 10:
             break
+    missed = [
+        f"{domain} gets {tokens:,.0f} tokens instead of {target:,.0f}"
+        for domain, tokens, target in zip(domains, reached, targets)
+        if abs(tokens - target) > tolerance
+    ]
+    if missed:
+        warnings.warn(f"the mixture misses its targets: {'; '.join(missed)}", stacklevel=3)
     return descent

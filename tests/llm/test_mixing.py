@@ -59,6 +59,24 @@ def test_rates_stay_within_their_bounds_when_targets_cannot_be_reached(docs, mod
     assert rows_of(plan.selectExpr("min(rate)", "max(rate)")) == [(0, 3)]
 
 
+@pytest.mark.filterwarnings("error:the mixture misses")
+def test_a_very_scarce_domain_reaches_its_target(spark):
+    prose, codes = Prose(2), ["en", "de", "fr", "es"] * 199 + ["xx"] * 4
+    docs = documents(spark, [(n, prose.text(50, code), code) for n, code in enumerate(codes)])
+    plan = mixing_plan(docs, train_domain_model(docs, declared_domains(docs, docs, "lang")))
+    sizes = expected_tokens(plan.selectExpr("posteriors", "n_tokens", "1 AS rate"))
+    scale = sum(sizes.values()) / sum(size**0.5 for size in sizes.values())
+    targets = {domain: scale * size**0.5 for domain, size in sizes.items()}
+    assert expected_tokens(plan) == pytest.approx(targets, rel=5e-3)
+    assert apply_plan(docs, plan).where("lang = 'xx'").count() >= 6 * codes.count("xx")
+
+
+def test_a_missed_target_is_reported(docs, model):
+    recipe = Recipe({"es": 1}, total_tokens=900_000, max_rate=3)
+    with pytest.warns(UserWarning, match=r"es gets [\d,]+ tokens instead of 900,000"):
+        mixing_plan(docs, model, recipe)
+
+
 def test_without_examples_nothing_changes_and_no_rows_give_no_rows(spark):
     docs, nothing = documents(spark, ODD_ROWS), documents(spark, [])
     model = train_domain_model(docs, declared_domains(docs, docs, "lang"))
