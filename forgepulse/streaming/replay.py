@@ -20,8 +20,9 @@ from forgepulse.streaming.runner import Job, catch_up
 
 INSTALMENTS = 3
 
-# Each state partition costs files in every batch, so a short history is given fewer.
-_INPUT_BYTES_PER_STATE_PARTITION = 2 << 20
+# Each state partition costs files in every batch, and each task sends the Spark driver a metric for
+# every partition, up to a kilobyte a pair. So it is the pairs that grow in step with the history.
+_INPUT_BYTES_PER_PARTITION_PAIR = 1 << 20
 _MIN_STATE_PARTITIONS = 4
 
 JobOnStream = Callable[[DataFrame], Job]
@@ -62,7 +63,7 @@ def _instalment(rows: DataFrame, instalments: int) -> Column:
 
 
 def _deliver(spark: SparkSession, folder: ScratchFolder, job: Job) -> None:
-    by_size = math.ceil(folder.size() / _INPUT_BYTES_PER_STATE_PARTITION)
+    by_size = math.ceil(math.sqrt(folder.size() / _INPUT_BYTES_PER_PARTITION_PAIR))
     state_partitions = min(max(by_size, _MIN_STATE_PARTITIONS), shuffle_partitions(spark))
     checkpoint = scratch_path(spark, "progress")
     names = folder.names("pending/instalment=*")

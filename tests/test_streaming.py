@@ -6,6 +6,8 @@ from datetime import timedelta
 import pytest
 
 from forgepulse.plans.targets import Warehouse
+from forgepulse.scratch import ScratchFolder
+from forgepulse.session import session_settings
 from forgepulse.sources.archives import stream_hourly_files
 from forgepulse.sources.datasets import TIMELINE_EVENTS
 from forgepulse.streaming import counts, loads, queries, repeats, repos, runner, sessions
@@ -57,6 +59,24 @@ def test_a_replay_delivers_history_in_order_as_separate_batches(spark):
     assert batches == {0: [1, 2], 1: [3, 4], 2: [5, 6]}
 
 
+def test_pairs_of_state_partitions_grow_no_faster_than_the_history(spark, monkeypatch):
+    partitions = []
+
+    def note_partitions(batch, _batch_id):
+        assert rows_of(batch, "id") == [("a",)]
+        partitions.append(batch.rdd.getNumPartitions())
+
+    def job(events):
+        return {"ids": events.dropDuplicates(["id"]).writeStream.foreachBatch(note_partitions)}
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        for size in (25 << 20, 100 << 20):
+            monkeypatch.setattr(ScratchFolder, "size", lambda _, size=size: size)
+            replay_events(timeline(spark, [event(id="a")] * 2), job)
+    few, more = partitions
+    assert few**2 < more**2 <= 4 * few**2
+
+
 def test_a_live_job_keeps_running_and_takes_what_arrives(spark, feed, tmp_path):
     folder = str(tmp_path / "unique")
     job = repeats.unique_events(feed.events, folder)
