@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from forgepulse.operators.accounts import keyed, without_bots
 from forgepulse.operators.overlap import similar_repos_in
 from forgepulse.operators.ranking import first_per_group, with_position
-from forgepulse.operators.skew import HOT_KEY_ROWS, hot_keys, lookup
+from forgepulse.operators.skew import HOT_KEY_ROWS, hot_keys, lookup, tasks_for
 from forgepulse.periods import Period
 from forgepulse.scratch import Workspace, materialize
-from forgepulse.session import shuffle_partitions
 
 NEIGHBOURS = 20
 
@@ -34,7 +33,8 @@ def recommend(events: DataFrame, history: Period, count: int = 10) -> DataFrame:
 
 def _best_offers(links: DataFrame, count: int, space: Workspace) -> DataFrame:
     users = space.store(links.groupBy("user_id").agg(F.count("*").alias("own")))
-    popularity = F.count("*") * POPULARITY_WEIGHT / max(users.count(), 1)
+    user_count, link_count = users.count(), links.count()
+    popularity = F.count("*") * POPULARITY_WEIGHT / max(user_count, 1)
     chart = with_position(
         links.groupBy("repo_id").agg(popularity.alias("popularity")),
         [F.desc("popularity"), "repo_id"],
@@ -44,10 +44,15 @@ def _best_offers(links: DataFrame, count: int, space: Workspace) -> DataFrame:
     neighbours = similar_repos_in(space, links, NEIGHBOURS).selectExpr(
         "repo_id", "related_repo_id AS offer", "similarity"
     )
+    # Each link brings its neighbours, one more chart position and itself into the contest. Spark's
+    # estimates miss that, so they must neither size the tasks nor pick a side to broadcast.
+    tasks = tasks_for(links.sparkSession, link_count * (NEIGHBOURS + 2) + user_count * count)
     crowded = hot_keys(links, "repo_id", HOT_KEY_ROWS // NEIGHBOURS)
-    similar = lookup(links, lookup(neighbours, chart, "offer"), "repo_id", hot=crowded)
+    offers = lookup(neighbours.hint("merge"), chart, "offer")
+    similar = lookup(links, offers, "repo_id", hot=crowded, tasks=tasks)
     tried_by_most = F.col("position") <= 10 * count
-    popular = lookup(_positions_to_try(users, count), chart, "position", hot=tried_by_most)
+    positions = _positions_to_try(users, count, tasks)
+    popular = lookup(positions, chart, "position", hot=tried_by_most, tasks=tasks)
     own = links.selectExpr("user_id", "repo_id AS offer", "true AS is_own")
 
     # Decimal sums keep the order of near ties the same from run to run.
@@ -55,6 +60,7 @@ def _best_offers(links: DataFrame, count: int, space: Workspace) -> DataFrame:
     scores = (
         similar.unionByName(popular, allowMissingColumns=True)
         .unionByName(own, allowMissingColumns=True)
+        .repartition(tasks, "user_id", "offer")
         .groupBy("user_id", "offer")
         .agg((affinity + F.max("popularity")).alias("score"), F.max("is_own").alias("is_own"))
         .where(F.col("is_own").isNull())
@@ -63,7 +69,7 @@ def _best_offers(links: DataFrame, count: int, space: Workspace) -> DataFrame:
     return best.select("user_id", "position", F.col("offer").alias("repo_id"))
 
 
-def _positions_to_try(users: DataFrame, count: int) -> DataFrame:
+def _positions_to_try(users: DataFrame, count: int, tasks: int) -> DataFrame:
     """For each user, so many chart positions that ``count`` of them cannot be their ``own``."""
     # They are counted out in two steps, so that a very active user's spread over many tasks.
     depth = F.col("own") + count
@@ -71,6 +77,6 @@ def _positions_to_try(users: DataFrame, count: int) -> DataFrame:
     positions = F.sequence("start", F.least(depth, F.col("start") + _POSITIONS_PER_ROW - 1))
     return (
         users.withColumn("start", F.explode(starts))
-        .repartition(shuffle_partitions(users.sparkSession), "user_id", "start")
+        .repartition(tasks, "user_id", "start")
         .select("user_id", F.explode(positions).alias("position"))
     )

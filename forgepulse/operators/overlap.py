@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from forgepulse.operators import overlap_tasks
 from forgepulse.operators.ranking import first_per_group
-from forgepulse.operators.skew import lookup
+from forgepulse.operators.skew import lookup, tasks_for
 from forgepulse.scratch import Workspace, materialize
 
 MIN_SHARED_USERS = 2
@@ -60,11 +60,14 @@ def similar_repos_in(
     reaches = links.groupBy("user_id").agg(F.count("*").alias("reach"))
     wide_users = space.store(reaches.where(F.col("reach") > max_reach))
     sizes = links.groupBy("repo_id").agg(F.count("*").alias("size"))
+    ordinary = reaches.where(F.col("reach") <= max_reach)
+    (links_and_pairs,) = ordinary.selectExpr("sum(reach * (reach + 1) div 2)").first()
+    tasks = tasks_for(links.sparkSession, links_and_pairs or 0)
     if wide_users.isEmpty():
-        return _best(_as_matches(_pair_in_lists(links), sizes), top)
+        return _best(_as_matches(_pair_in_lists(links, tasks), sizes), top)
 
     wide = space.store(lookup(links, wide_users, "user_id"))
-    pairs = _pair_in_lists(lookup(links, wide_users, "user_id", "left_anti"))
+    pairs = _pair_in_lists(lookup(links, wide_users, "user_id", "left_anti"), tasks)
     matches = _as_matches(_add_wide_users(pairs, wide), sizes).unionByName(
         _matches_at_anchors(space, wide, sizes, top, classes_per_block)
     )
@@ -72,11 +75,12 @@ def similar_repos_in(
     return _best(matches.groupBy(*_MATCH).agg(F.max("shared_users").alias("shared_users")), top)
 
 
-def _pair_in_lists(links: DataFrame) -> DataFrame:
+def _pair_in_lists(links: DataFrame, tasks: int) -> DataFrame:
     """``shared_users`` of repositories, the smaller id first, for users who have few."""
     later_repos = F.slice("repos", F.col("index") + 2, F.size("repos"))
     return (
-        links.groupBy("user_id")
+        links.repartition(tasks, "user_id")
+        .groupBy("user_id")
         .agg(F.sort_array(F.collect_list("repo_id")).alias("repos"))
         .select("repos", F.posexplode("repos").alias("index", "repo_id"))
         .select("repo_id", F.explode(later_repos).alias("related_repo_id"))
@@ -167,4 +171,5 @@ def _best(matches: DataFrame, top: int) -> DataFrame:
 
 def _with_both(pairs: DataFrame, details: DataFrame) -> DataFrame:
     related = details.toDF(*[f"related_{name}" for name in details.columns])
-    return lookup(lookup(pairs, details, "repo_id"), related, "related_repo_id")
+    # Spark takes the pairs to be fewer than the links they came from, and would broadcast them.
+    return lookup(lookup(pairs.hint("merge"), details, "repo_id"), related, "related_repo_id")

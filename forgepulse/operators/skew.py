@@ -1,8 +1,9 @@
 """Joins and windows in which one account or repository may hold a large share of the rows."""
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgepulse.session import shuffle_partitions
@@ -19,6 +20,9 @@ _SAMPLED_ROWS_PER_HOT_KEY = 50
 # So many rows of a few numbers each make a hash table of under 100 MB.
 BROADCAST_ROWS = 500_000
 
+# What one task is given to group or sort in a step that multiplies its rows.
+ROWS_PER_TASK = 500_000
+
 Transformation = Callable[[DataFrame], DataFrame]
 
 
@@ -34,12 +38,21 @@ def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> Column
     return F.expr(f"{key} IS NOT NULL AND {key} IN ({values})") if values else None
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The number of tasks for a step that makes so many narrow rows; at least one per core.
+
+    Spark sizes a task by the bytes that it reads, however many rows it then makes of them.
+    """
+    return max(math.ceil(rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
 def lookup(
     facts: DataFrame,
     details: DataFrame,
     key: str | Sequence[str],
     how: str = "inner",
     hot: Column | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``details``, with few rows per key, to ``facts``, where any key may be hot.
 
@@ -51,6 +64,9 @@ def lookup(
     Spark only steps in at hundreds of megabytes of input. For a join that is repeated many times
     or multiplies its rows, pass the ``hot_keys`` of distinct facts as ``hot``. Those keys are
     salted: their facts spread over all partitions, and only their details are copied to each.
+
+    With ``tasks``, the join runs in at least so many and neither side is broadcast, however small
+    Spark takes it to be. No partition is split then, so only ``hot`` keys spread.
     """
     keys = [key] if isinstance(key, str) else list(key)
     for name in keys:
@@ -59,15 +75,15 @@ def lookup(
 
     fact_salt = detail_salt = key_hash = F.hash(*keys)
     if hot is not None:
-        salts = shuffle_partitions(facts.sparkSession)
+        salts = max(shuffle_partitions(facts.sparkSession), tasks or 0)
         every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
         fact_salt = F.when(hot, F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(key_hash)
         detail_salt = F.explode(F.when(hot, every_salt).otherwise(F.array(key_hash)))
-    return (
-        facts.withColumn("_salt", fact_salt)
-        .join(details.withColumn("_salt", detail_salt), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+    salted_keys = [*keys, "_salt"]
+    salted = facts.withColumn("_salt", fact_salt)
+    if tasks:
+        salted = salted.repartition(tasks, *salted_keys).hint("merge")
+    return salted.join(details.withColumn("_salt", detail_salt), salted_keys, how).drop("_salt")
 
 
 def broadcast_if_few(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

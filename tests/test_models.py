@@ -1,8 +1,10 @@
 """Models are judged on data that they did not learn from, and must not peek at it."""
 
 import math
+import re
 from collections import Counter
 from datetime import date
+from itertools import takewhile
 
 import numpy as np
 import pytest
@@ -16,11 +18,13 @@ from forgepulse.models.recommend import recommend
 from forgepulse.models.returns import predict_returns
 from forgepulse.models.segments import segment_users
 from forgepulse.models.work_kinds import WORK_KINDS
+from forgepulse.operators import skew
 from forgepulse.periods import REPORTING_MONTH, Period
+from forgepulse.scratch import materialize
 from forgepulse.session import local_rows
 from forgepulse.sources.datasets import ACCOUNT_LABELS, TIMELINE_EVENTS
 from tests.builders import april, at, event, timeline
-from tests.comparing import assert_rows, rows_of, run_sql
+from tests.comparing import assert_rows, plan_of, rows_of, run_sql
 
 MAY = date(2022, 5, 1)
 CUTOFF = date(2022, 5, 18)
@@ -216,3 +220,46 @@ def test_a_user_who_has_touched_nearly_everything_gets_the_rest(spark):
     events += [event(user=2, repo=repo) for repo in (2_500, 2_501)]
     result = recommend(timeline(spark, events), REPORTING_MONTH).where("user_id = 1")
     assert_rows(result, [(1, 1, 2_500), (1, 2, 2_501)])
+
+
+@pytest.fixture
+def recommend_in_a_ring(spark, monkeypatch):
+    """The rows and the plan for users who each have five repositories in a row."""
+
+    def run(users):
+        plans = []
+
+        def note_plan(rows):
+            plans.append(plan_of(rows))
+            return materialize(rows)
+
+        monkeypatch.setattr("forgepulse.models.recommend.materialize", note_plan)
+        links = [(user, (user + step) % users) for user in range(users) for step in range(5)]
+        events = timeline(spark, [event(user=user, repo=repo) for user, repo in links])
+        return rows_of(recommend(events, REPORTING_MONTH)), plans[0]
+
+    return run
+
+
+def test_neither_candidates_nor_pairs_are_broadcast(recommend_in_a_ring):
+    _, plan = recommend_in_a_ring(40)
+    nodes = [(len(tree), name) for tree, name in re.findall(r"(?m)^([ :+-]*)(\w+)", plan)]
+    assert "Generate" in {name for _, name in nodes}
+    for index, (depth, name) in enumerate(nodes):
+        if name == "BroadcastExchange":
+            below = takewhile(lambda node, depth=depth: node[0] > depth, nodes[index + 1 :])
+            assert "Generate" not in {name for _, name in below}
+
+
+def test_scoring_tasks_follow_the_candidates_and_change_no_row(recommend_in_a_ring, monkeypatch):
+    def scoring_tasks(plan):
+        return int(re.search(r"\(user_id#\w+, offer#\w+, (\d+)\), REPARTITION_BY_NUM", plan)[1])
+
+    expected, plan = recommend_in_a_ring(40)
+    assert len(expected) == 400
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 2_400 // scoring_tasks(plan))
+    rows, divided = recommend_in_a_ring(40)
+    _, doubled = recommend_in_a_ring(80)
+    assert_rows(rows, expected)
+    assert scoring_tasks(divided) > scoring_tasks(plan)
+    assert scoring_tasks(doubled) == pytest.approx(2 * scoring_tasks(divided), abs=1)
