related_repos: count user reaches and repository sizes once

Symptom: related_repos shuffles the same per-user and per-repository counts more than once.
Evidence: On 0.07 GB, reaches were aggregated twice (1.1 MB of shuffle each), and the 1.0 MB of partial sizes was read and summed for each side of a pair.
Fix: Store both counts once per run, without the one-user repositories that cannot match, and never broadcast the sizes. recommend_repos shares this step; results are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 430 -> 355 s, shuffle 0.83 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 269 -> 159 MB; at 6 GB of input CPU 1101 -> 911 s, shuffle 5.00 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.36 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 1 GB of input CPU 390 -> 426 s, shuffle 0.83 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 269 -> 159 MB.

@@ -57,9 +57,10 @@ def similar_repos_in(
     classes_per_block: int = CLASSES_PER_BLOCK,
 ) -> DataFrame:
     """Like ``most_similar_repos``, as a step of a job: the result lasts as long as ``space``."""
-    reaches = links.groupBy("user_id").agg(F.count("*").alias("reach"))
+    reaches = space.store(links.groupBy("user_id").agg(F.count("*").alias("reach")))
     wide_users = space.store(reaches.where(F.col("reach") > max_reach))
     sizes = links.groupBy("repo_id").agg(F.count("*").alias("size"))
+    sizes = space.store(sizes.where(F.col("size") >= MIN_SHARED_USERS))
     ordinary = reaches.where(F.col("reach") <= max_reach)
     (links_and_pairs,) = ordinary.selectExpr("sum(reach * (reach + 1) div 2)").first()
     tasks = tasks_for(links.sparkSession, links_and_pairs or 0)
@@ -171,5 +172,6 @@ def _best(matches: DataFrame, top: int) -> DataFrame:
 
 def _with_both(pairs: DataFrame, details: DataFrame) -> DataFrame:
     related = details.toDF(*[f"related_{name}" for name in details.columns])
-    # Spark takes the pairs to be fewer than the links they came from, and would broadcast them.
-    return lookup(lookup(pairs.hint("merge"), details, "repo_id"), related, "related_repo_id")
+    # Both sides grow with the links, so neither is broadcast, however small Spark takes it to be.
+    own = lookup(pairs.hint("merge"), details, "repo_id")
+    return lookup(own.hint("merge"), related, "related_repo_id")

@@ -138,6 +138,21 @@ def test_similar_repos_are_exact_however_users_are_divided(spark, max_reach):
     assert_rows(result, list(similar_by_brute_force(links, top=3)))
 
 
+def test_links_are_read_once_each_for_reaches_sizes_and_pairs(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    links = {(user, user + step) for user in range(20) for step in range(4)}
+    table = links_of(spark, links)
+    result = most_similar_repos(table.mapInArrow(counted, table.schema), top=3)
+    assert_rows(result, list(similar_by_brute_force(links, top=3)))
+    assert rows_read.value == 3 * len(links)
+
+
 def test_users_who_are_everywhere_cause_no_quadratic_work(spark):
     """Three users have all repositories, and 30,000 others cut them into circles of three."""
     repos = 90_000

@@ -67,6 +67,18 @@ def test_the_core_of_a_repository_may_end_within_a_tier(spark):
     )
 
 
+def test_related_repos_pass_over_nulls_repeats_bots_and_lone_users(spark):
+    links = [(user, repo) for user in (1, 2, 3, None) for repo in (10, 20, None)]
+    links += [(1, 30), (4, 10), (5, 40)]
+    events = [event(user=user, repo=repo) for user, repo in 2 * links]
+    events += [event(user=3, repo=None, login="helper[bot]"), event(actor=None)]
+    assert_rows(
+        repos.related(timeline(spark, events)), [(10, 1, 20, 2, 2 / 3), (20, 1, 10, 2, 2 / 3)]
+    )
+    assert_rows(repos.related(timeline(spark, [event()])), [])
+    assert_rows(repos.related(timeline(spark, [])), [])
+
+
 def test_merged_beats_closed_beats_reopened_at_one_instant(spark):
     def pull(number, when, action, merged="false"):
         payload = {
