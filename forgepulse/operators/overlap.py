related_repos: count each pair in the task of its repository

Symptom: related_repos shuffles a row for nearly every user and pair of repositories, and then shuffles the counted pairs again for each side's size.
Evidence: On 0.07 GB, 223,551 links became 969,412 shuffled pair rows, 12 of 32 MB; a pair's users seldom meet in one task, so partial counts saved little.
Fix: Send one list of repositories per link, then unpack, count and join the first size in the receiving task. Pairs of the largest repositories are counted at their other side and salted in the second join, so they fill no single task. recommend_repos shares this step; results are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 430 -> 355 s, shuffle 0.83 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 269 -> 159 MB; at 6 GB of input CPU 1101 -> 911 s, shuffle 5.00 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.36 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 1 GB of input CPU 390 -> 426 s, shuffle 0.83 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 269 -> 159 MB.

@@ -3,7 +3,8 @@
 Pairing up the repositories of each user is quadratic in that user's reach. So there are two routes:
 
 * An ordinary user has at most ``max_reach`` repositories. Pairing those costs a bounded amount of
-  work per link. The wide users that such a pair shares as well are looked up afterwards.
+  work per link, and each pair is counted in the task of one of its two repositories. The wide
+  users that such a pair shares as well are looked up afterwards.
 * The repositories of a wide user are never paired. A match that rests on wide users alone has at
   least two, and is found at the narrowest of them, its *anchor*; so a repository's widest user is
   never needed as one. At an anchor, repositories of equal size with the same wider users are alike,
@@ -14,18 +15,26 @@ Nobody is left out and nothing is estimated; ``max_reach`` only moves work betwe
 """
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgepulse.functions.filters import text_in
 from forgepulse.operators import overlap_tasks
 from forgepulse.operators.ranking import first_per_group
-from forgepulse.operators.skew import lookup, tasks_for
+from forgepulse.operators.skew import HOT_KEY_ROWS, lookup, tasks_for
+from forgepulse.schemas import INTEGER
 from forgepulse.scratch import Workspace, materialize
 
 MIN_SHARED_USERS = 2
 MAX_ORDINARY_REACH = 200
 CLASSES_PER_BLOCK = 1_500
 
+# A repository with more users than this is crowded: its pairs can make it a hot key.
+CROWDED_SIZE = HOT_KEY_ROWS // MAX_ORDINARY_REACH
+
+# Any repository beyond so many of the largest holds less than a thousandth of the links.
+MAX_CROWDED = 1_000
+
 _CLASS = ["anchor", "size", "digest_low", "digest_high"]
 _PAIR = ["repo_id", "related_repo_id"]
 _MATCH = ["repo_id", "size", "related_repo_id", "related_size"]
@@ -61,56 +70,100 @@ def similar_repos_in(
     wide_users = space.store(reaches.where(F.col("reach") > max_reach))
     sizes = links.groupBy("repo_id").agg(F.count("*").alias("size"))
     sizes = space.store(sizes.where(F.col("size") >= MIN_SHARED_USERS))
-    ordinary = reaches.where(F.col("reach") <= max_reach)
-    (links_and_pairs,) = ordinary.selectExpr("sum(reach * (reach + 1) div 2)").first()
-    tasks = tasks_for(links.sparkSession, links_and_pairs or 0)
+    pair_count = f"if(reach > {max_reach}, 0, reach * (reach - 1) div 2)"
+    (links_and_pairs,) = reaches.selectExpr(f"sum(reach + {pair_count})").first()
+    # A task holds its pairs twice, in Spark's partial and in its final aggregate.
+    tasks = tasks_for(links.sparkSession, 2 * (links_and_pairs or 0))
+    crowded = _crowded_repos(sizes)
     if wide_users.isEmpty():
-        return _best(_as_matches(_pair_in_lists(links, tasks), sizes), top)
+        return _best(_as_matches(_pair_in_lists(links, crowded, tasks), sizes, crowded, tasks), top)
 
     wide = space.store(lookup(links, wide_users, "user_id"))
-    pairs = _pair_in_lists(lookup(links, wide_users, "user_id", "left_anti"), tasks)
-    matches = _as_matches(_add_wide_users(pairs, wide), sizes).unionByName(
+    pairs = _pair_in_lists(lookup(links, wide_users, "user_id", "left_anti"), crowded, tasks)
+    pairs = _add_wide_users(pairs, wide, crowded, tasks)
+    matches = _as_matches(pairs, sizes, crowded, tasks).unionByName(
         _matches_at_anchors(space, wide, sizes, top, classes_per_block)
     )
     # A pair may be found several times; one of those counts all its users, and none counts more.
     return _best(matches.groupBy(*_MATCH).agg(F.max("shared_users").alias("shared_users")), top)
 
 
-def _pair_in_lists(links: DataFrame, tasks: int) -> DataFrame:
-    """``shared_users`` of repositories, the smaller id first, for users who have few."""
+def _crowded_repos(sizes: DataFrame) -> list[int]:
+    """The ids of the largest crowded repositories. They choose a route, never a result."""
+    crowded = sizes.dropna().where(F.col("size") > CROWDED_SIZE)
+    largest = crowded.orderBy(F.desc("size"), "repo_id").limit(MAX_CROWDED)
+    return [row.repo_id for row in largest.collect()]
+
+
+def _is_among(column: str, repo_ids: list[int]) -> Column:
+    return text_in(column, map(str, repo_ids), INTEGER)
+
+
+def _pair_in_lists(links: DataFrame, crowded: list[int], tasks: int) -> DataFrame:
+    """``shared_users`` of each pair of repositories, in one direction, for users who have few.
+
+    A pair's users seldom meet in one task, so counting pairs before a shuffle hardly shrinks them.
+    They travel as one list per link instead, and are only unpacked in the task of ``repo_id``.
+
+    A crowded repository receives no lists. It comes last in them, so its pairs are counted at the
+    other side. Pairs of two crowded ones are few and frequent, and are counted before the shuffle.
+    """
+    is_crowded = _is_among("repo_id", crowded)
+    lists = _with_later_repos(links, is_crowded, tasks).where(~is_crowded)
+    pairs = _count_pairs(lists.repartition(tasks, "repo_id"))
+    if not crowded:
+        return pairs
+    among_crowded = _count_pairs(_with_later_repos(links.where(is_crowded), is_crowded, tasks))
+    return pairs.unionByName(among_crowded.repartition(tasks, "repo_id"))
+
+
+def _with_later_repos(links: DataFrame, comes_last: Column, tasks: int) -> DataFrame:
+    """Each link's ``repo_id`` with the ``later_repos`` in its user's sorted list, if any."""
+    first = F.sort_array(F.collect_list(F.when(~comes_last, F.col("repo_id"))))
+    last = F.sort_array(F.collect_list(F.when(comes_last, F.col("repo_id"))))
     later_repos = F.slice("repos", F.col("index") + 2, F.size("repos"))
     return (
         links.repartition(tasks, "user_id")
         .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("repo_id")).alias("repos"))
+        .agg(F.concat(first, last).alias("repos"))
         .select("repos", F.posexplode("repos").alias("index", "repo_id"))
-        .select("repo_id", F.explode(later_repos).alias("related_repo_id"))
+        .where(F.col("index") + 1 < F.size("repos"))
+        .select("repo_id", later_repos.alias("later_repos"))
+    )
+
+
+def _count_pairs(lists: DataFrame) -> DataFrame:
+    return (
+        lists.select("repo_id", F.explode("later_repos").alias("related_repo_id"))
         .groupBy(*_PAIR)
         .agg(F.count("*").alias("shared_users"))
     )
 
 
-def _add_wide_users(pairs: DataFrame, wide: DataFrame) -> DataFrame:
+def _add_wide_users(pairs: DataFrame, wide: DataFrame, crowded: list[int], tasks: int) -> DataFrame:
     """Count in the wide users of each pair, by trying those of the side that has fewer."""
     widths = wide.groupBy("repo_id").agg(F.count("*").alias("width"))
     is_narrower = F.col("width") <= F.col("related_width")
-    sides = _with_both(pairs, widths).select(
+    sides = _with_both(pairs, widths, crowded, tasks).select(
         *_PAIR,
         F.when(is_narrower, F.col(_PAIR[0])).otherwise(F.col(_PAIR[1])).alias("narrow"),
         F.when(is_narrower, F.col(_PAIR[1])).otherwise(F.col(_PAIR[0])).alias("broad"),
     )
     tried = lookup(sides, wide.selectExpr("repo_id AS narrow", "user_id"), "narrow")
     shared = lookup(tried, wide.selectExpr("repo_id AS broad", "user_id"), ["broad", "user_id"])
+    counts = shared.groupBy(*_PAIR).agg(F.count("*").alias("shared_users"))
+    # A union of sides that are dealt out alike keeps their tasks, so only these counts move.
     return (
-        pairs.union(shared.select(*_PAIR, F.lit(1)))
+        pairs.unionByName(counts.repartition(tasks, "repo_id"))
         .groupBy(*_PAIR)
         .agg(F.sum("shared_users").alias("shared_users"))
     )
 
 
-def _as_matches(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+def _as_matches(pairs: DataFrame, sizes: DataFrame, crowded: list[int], tasks: int) -> DataFrame:
     """The pairs with enough shared users, with their sizes, as seen from either side."""
-    close = _with_both(pairs.where(F.col("shared_users") >= MIN_SHARED_USERS), sizes)
+    is_close = F.col("shared_users") >= MIN_SHARED_USERS
+    close = _with_both(pairs.where(is_close), sizes, crowded, tasks)
     either_side = F.stack(F.lit(2), *_MATCH, *_MATCH[2:], *_MATCH[:2])
     return close.select(either_side.alias(*_MATCH), "shared_users")
 
@@ -170,8 +223,14 @@ def _best(matches: DataFrame, top: int) -> DataFrame:
     return best.select("repo_id", "position", "related_repo_id", "shared_users", "similarity")
 
 
-def _with_both(pairs: DataFrame, details: DataFrame) -> DataFrame:
+def _with_both(pairs: DataFrame, details: DataFrame, crowded: list[int], tasks: int) -> DataFrame:
+    """Add the details of both repositories. Pairs and details both grow, so neither is broadcast.
+
+    Pairs that were just counted already lie by ``repo_id``, and meet its details without a shuffle.
+    A task hashes only its own share of the details, which ``tasks`` bounds as it does the links.
+    """
     related = details.toDF(*[f"related_{name}" for name in details.columns])
-    # Both sides grow with the links, so neither is broadcast, however small Spark takes it to be.
-    own = lookup(pairs.hint("merge"), details, "repo_id")
-    return lookup(own.hint("merge"), related, "related_repo_id")
+    shares = details.repartition(tasks, "repo_id").hint("shuffle_hash")
+    own = pairs.repartition(tasks, "repo_id").join(shares, "repo_id")
+    is_crowded = _is_among("related_repo_id", crowded)
+    return lookup(own, related, "related_repo_id", hot=is_crowded, tasks=tasks)

@@ -1,11 +1,12 @@
 import random
+import re
 import statistics
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from forgepulse.operators import activity
+from forgepulse.operators import activity, overlap, skew
 from forgepulse.operators.overlap import most_similar_repos, similar_repos_in
 from forgepulse.operators.ranking import exact_median, with_position
 from forgepulse.operators.skew import broadcast_if_few, hot_keys, lookup, split_hot_keys
@@ -138,6 +139,61 @@ def test_similar_repos_are_exact_however_users_are_divided(spark, max_reach):
     assert_rows(result, list(similar_by_brute_force(links, top=3)))
 
 
+@pytest.mark.parametrize("max_reach", [8, 200])
+@pytest.mark.parametrize(("crowded_size", "max_crowded"), [(0, 1_000), (12, 1_000), (12, 2)])
+def test_similar_repos_are_exact_whichever_count_as_crowded(
+    spark, monkeypatch, max_reach, crowded_size, max_crowded
+):
+    monkeypatch.setattr(overlap, "CROWDED_SIZE", crowded_size)
+    monkeypatch.setattr(overlap, "MAX_CROWDED", max_crowded)
+    draw = random.Random(0)
+    repos, weights = draw.sample(range(-30, 30), 60), [1 / rank for rank in range(1, 61)]
+    links = {
+        (user, repo)
+        for user in range(90)
+        for repo in draw.choices(repos, weights, k=draw.randint(1, 16))
+    }
+    result = most_similar_repos(links_of(spark, links), 3, max_reach)
+    assert_rows(result, list(similar_by_brute_force(links, top=3)))
+
+
+def test_pairs_are_counted_and_sized_in_place_in_tasks_that_follow_them(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)
+    users = 2 * spark.sparkContext.defaultParallelism
+    links = {(user, user + step) for user in range(users) for step in range(4)}
+    with Workspace() as space:
+        plan = plan_of(similar_repos_in(space, links_of(spark, links), top=3))
+    after_unpacking, before_unpacking = plan.split("Generate explode(later_repos")
+    assert "Broadcast" not in plan
+    assert after_unpacking.count("Exchange") == 2
+    assert re.search(rf"Exchange hashpartitioning\(repo_id#\w+, {users}\)", before_unpacking)
+
+
+def test_repositories_that_everyone_uses_fill_no_single_task(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 5_000)
+    links = spark.range(4_000).selectExpr(
+        "id AS user_id", "explode(array(-1, 9999, id div 2)) AS repo_id"
+    )
+    largest_shares = []
+
+    def noting_largest_task(step):
+        def note_and_run(rows, *arguments):
+            counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+            largest_shares.append(max(counts) / sum(counts))
+            return step(rows, *arguments)
+
+        return note_and_run
+
+    for name in ("_count_pairs", "_best"):
+        monkeypatch.setattr(overlap, name, noting_largest_task(getattr(overlap, name)))
+    result = most_similar_repos(links, top=1)
+    assert len(largest_shares) == 3 and max(largest_shares) < 0.3
+    assert_rows(
+        result.groupBy("related_repo_id", "shared_users").count(),
+        [(-1, 2, 2_000), (-1, 4_000, 1), (9999, 4_000, 1)],
+    )
+
+
 def test_links_are_read_once_each_for_reaches_sizes_and_pairs(spark):
     rows_read = spark.sparkContext.accumulator(0)
 
