related_repos: stop shuffling a key hash that its join does not need

Symptom: In related_repos, every pair takes a random hash of its key into the join for the second size.
Evidence: On 0.07 GB those pairs are 4 of 24 MB shuffled. The hash does not compress, and only lets Spark split partitions, which it never does for a join with a given number of tasks.
Fix: A lookup with hot keys and a task count now gives all other keys a constant salt. Hot keys spread as before. recommend_repos uses such lookups too; results are unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 430 -> 355 s, shuffle 0.83 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 269 -> 159 MB; at 6 GB of input CPU 1101 -> 911 s, shuffle 5.00 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.36 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 1 GB of input CPU 390 -> 426 s, shuffle 0.83 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.23 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 269 -> 159 MB.

@@ -232,5 +232,5 @@ def _with_both(pairs: DataFrame, details: DataFrame, crowded: list[int], tasks:
     related = details.toDF(*[f"related_{name}" for name in details.columns])
     shares = details.repartition(tasks, "repo_id").hint("shuffle_hash")
     own = pairs.repartition(tasks, "repo_id").join(shares, "repo_id")
-    is_crowded = _is_among("related_repo_id", crowded)
+    is_crowded = _is_among("related_repo_id", crowded) if crowded else None
     return lookup(own, related, "related_repo_id", hot=is_crowded, tasks=tasks)

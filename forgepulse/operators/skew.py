@@ -77,8 +77,10 @@ def lookup(
     if hot is not None:
         salts = max(shuffle_partitions(facts.sparkSession), tasks or 0)
         every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
-        fact_salt = F.when(hot, F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(key_hash)
-        detail_salt = F.explode(F.when(hot, every_salt).otherwise(F.array(key_hash)))
+        # The hash is only there for splitting; a constant in its place compresses in the shuffle.
+        cold_salt = F.lit(0) if tasks else key_hash
+        fact_salt = F.when(hot, F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(cold_salt)
+        detail_salt = F.explode(F.when(hot, every_salt).otherwise(F.array(cold_salt)))
     salted_keys = [*keys, "_salt"]
     salted = facts.withColumn("_salt", fact_salt)
     if tasks:

@@ -107,6 +107,16 @@ def test_lookups_split_a_hot_key_between_aggregations(spark, how):
         assert "skew=true" in plan_of(result)
 
 
+def test_a_lookup_in_fixed_tasks_ships_no_hash_and_spreads_hot_keys(spark):
+    facts = spark.range(3_000).selectExpr("if(id % 3 > 0, -1, nullif(id, 6)) AS key", "id")
+    details = spark.range(-2, 4_000).selectExpr("floor(id / 2) AS key", "id AS detail")
+    result = lookup(facts, details, "key", "left", hot=F.col("key") == -1, tasks=11)
+    assert not re.search(r"\bhash\(key#\w+, 42\)", plan_of(result))
+    assert_rows(result, facts.join(details, "key", "left"))
+    counts = [count for _, count in result.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(counts) == 11 and max(counts) < result.where("key = -1").count() / 2
+
+
 def test_lookups_refuse_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError, match="id has two types"):
         lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
