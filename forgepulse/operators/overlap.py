@@ -152,6 +152,7 @@ def _add_wide_users(pairs: DataFrame, wide: DataFrame, crowded: list[int], tasks
     tried = lookup(sides, wide.selectExpr("repo_id AS narrow", "user_id"), "narrow")
     shared = lookup(tried, wide.selectExpr("repo_id AS broad", "user_id"), ["broad", "user_id"])
     counts = shared.groupBy(*_PAIR).agg(F.count("*").alias("shared_users"))
+    counts = _turn_around(counts, _is_among("repo_id", crowded))
     # A union of sides that are dealt out alike keeps their tasks, so only these counts move.
     return (
         pairs.unionByName(counts.repartition(tasks, "repo_id"))
@@ -224,13 +225,38 @@ def _best(matches: DataFrame, top: int) -> DataFrame:
 
 
 def _with_both(pairs: DataFrame, details: DataFrame, crowded: list[int], tasks: int) -> DataFrame:
-    """Add the details of both repositories. Pairs and details both grow, so neither is broadcast.
+    """Add one detail of both repositories. A crowded one is last in a pair, and comes out first.
 
     Pairs that were just counted already lie by ``repo_id``, and meet its details without a shuffle.
-    A task hashes only its own share of the details, which ``tasks`` bounds as it does the links.
+    The details are dealt out once for both sides, in shares that ``tasks`` bounds like the links.
+
+    A pair with a crowded repository is sent to its other side, so it makes no hot key and a ranking
+    can drop it there. Only the details of crowded ones are broadcast: at most ``MAX_CROWDED`` rows.
     """
-    related = details.toDF(*[f"related_{name}" for name in details.columns])
-    shares = details.repartition(tasks, "repo_id").hint("shuffle_hash")
-    own = pairs.repartition(tasks, "repo_id").join(shares, "repo_id")
-    is_crowded = _is_among("related_repo_id", crowded) if crowded else None
-    return lookup(own, related, "related_repo_id", hot=is_crowded, tasks=tasks)
+    _, detail = details.columns
+    shares = details.repartition(tasks, "repo_id")
+    related = shares.toDF("related_repo_id", f"related_{detail}")
+    own = lookup(pairs, shares, "repo_id", tasks=tasks, hashed=True)
+    turned = _turn_around(own, _is_among("related_repo_id", crowded))
+    both = lookup(turned, related, "related_repo_id", tasks=tasks, hashed=True)
+
+    # A turned pair has met the same side twice, and still lacks the detail of its crowded one.
+    is_crowded = _is_among("repo_id", crowded)
+    of_crowded = details.where(is_crowded).withColumnRenamed(detail, "of_crowded")
+    return (
+        both.join(F.broadcast(of_crowded), "repo_id", "left")
+        .where(~is_crowded | F.col("of_crowded").isNotNull())
+        .withColumn(detail, F.coalesce("of_crowded", detail))
+        .drop("of_crowded")
+    )
+
+
+def _turn_around(pairs: DataFrame, chosen: Column) -> DataFrame:
+    """Swap the two ids of the chosen pairs."""
+    own, related = map(F.col, _PAIR)
+    return pairs.withColumns(
+        {
+            "repo_id": F.when(chosen, related).otherwise(own),
+            "related_repo_id": F.when(chosen, own).otherwise(related),
+        }
+    )

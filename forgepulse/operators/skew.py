@@ -53,6 +53,7 @@ def lookup(
     how: str = "inner",
     hot: Column | None = None,
     tasks: int | None = None,
+    hashed: bool = False,
 ) -> DataFrame:
     """Join ``details``, with few rows per key, to ``facts``, where any key may be hot.
 
@@ -67,12 +68,21 @@ def lookup(
 
     With ``tasks``, the join runs in at least so many and neither side is broadcast, however small
     Spark takes it to be. No partition is split then, so only ``hot`` keys spread.
+
+    If no key is hot and ``tasks`` also bounds a task's share of the details, pass ``hashed``. Then
+    nothing is salted or sorted, and a side that already lies by the key in these tasks stays there.
     """
     keys = [key] if isinstance(key, str) else list(key)
     for name in keys:
         if facts.schema[name].dataType != details.schema[name].dataType:
             raise TypeError(f"{name} has two types, so equal values would not hash alike")
 
+    if hashed:
+        if not tasks or hot is not None:
+            raise ValueError("a hashed lookup needs a number of tasks and cannot spread hot keys")
+        shares = details.repartition(tasks, *keys).hint("shuffle_hash")
+        return facts.repartition(tasks, *keys).join(shares, keys, how)
+
     fact_salt = detail_salt = key_hash = F.hash(*keys)
     if hot is not None:
         salts = max(shuffle_partitions(facts.sparkSession), tasks or 0)

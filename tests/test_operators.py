@@ -117,6 +117,21 @@ def test_a_lookup_in_fixed_tasks_ships_no_hash_and_spreads_hot_keys(spark):
     assert len(counts) == 11 and max(counts) < result.where("key = -1").count() / 2
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_hashed_lookup_is_a_plain_join_on_null_and_repeated_keys(spark, how):
+    facts = spark.range(300).selectExpr("nullif(id div 3, 6) AS key", "id")
+    details = spark.range(150).selectExpr("nullif(id div 2, 9) AS key", "id AS detail")
+    result = lookup(facts, details, "key", how, tasks=11, hashed=True)
+    assert not re.search("Sort|Broadcast|_salt", plan_of(result))
+    assert_rows(result, facts.join(details, "key", how))
+
+
+def test_a_hashed_lookup_needs_tasks_and_no_hot_keys(spark):
+    for options in ({}, {"tasks": 2, "hot": F.col("id") == 0}):
+        with pytest.raises(ValueError, match="a hashed lookup"):
+            lookup(spark.range(1), spark.range(1), "id", hashed=True, **options)
+
+
 def test_lookups_refuse_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError, match="id has two types"):
         lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), "id")
@@ -179,6 +194,35 @@ def test_pairs_are_counted_and_sized_in_place_in_tasks_that_follow_them(spark, m
     assert re.search(rf"Exchange hashpartitioning\(repo_id#\w+, {users}\)", before_unpacking)
 
 
+def test_sizes_are_shuffled_once_for_both_sides_of_a_pair(spark):
+    links = {(user, repo) for user in range(150) for repo in (-1, user // 3, 100 + user // 5)}
+    with Workspace() as space:
+        result = similar_repos_in(space, links_of(spark, links), top=3)
+        assert_rows(result.collect(), list(similar_by_brute_force(links, top=3)))
+        plan = plan_of(result)
+    assert re.search(r"ReusedExchange \[repo_id#\w+, size#\w+\]", plan)
+    assert "SortMergeJoin" not in plan
+
+
+def test_matches_with_crowded_repositories_meet_before_the_last_shuffle(spark, monkeypatch):
+    links = {(user, repo) for user in range(150) for repo in (*range(-8, 0), user // 3)}
+    monkeypatch.setattr(
+        overlap, "_best", lambda matches, top: matches.withColumn("task", F.spark_partition_id())
+    )
+    matches = most_similar_repos(links_of(spark, links), top=3).where("repo_id >= 0")
+    assert_rows(
+        matches.groupBy("repo_id", "task", "size", "related_size").count().drop("task"),
+        [(repo, 3, 150, 8) for repo in range(50)],
+    )
+
+
+def test_wide_users_count_for_just_the_crowded_repositories_that_they_have(spark):
+    links = {(user, repo) for user in range(150) for repo in (-2, -1, 999, user // 3)}
+    links |= {(-1, repo) for repo in (-2, 999, *range(20))} | {(-2, repo) for repo in range(10, 60)}
+    result = most_similar_repos(links_of(spark, links), top=60, max_reach=4)
+    assert_rows(result, list(similar_by_brute_force(links, top=60)))
+
+
 def test_repositories_that_everyone_uses_fill_no_single_task(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 5_000)
     links = spark.range(4_000).selectExpr(

@@ -79,6 +79,15 @@ def test_related_repos_pass_over_nulls_repeats_bots_and_lone_users(spark):
     assert_rows(repos.related(timeline(spark, [])), [])
 
 
+def test_a_popular_repository_is_related_despite_nulls_and_repeats(spark):
+    links = [(user, 10) for user in (*range(1, 151), None)]
+    links += [(user, repo) for user in (1, 2, None) for repo in (20, None)]
+    events = [event(user=user, repo=repo) for user, repo in 2 * links]
+    assert_rows(
+        repos.related(timeline(spark, events)), [(10, 1, 20, 2, 2 / 150), (20, 1, 10, 2, 2 / 150)]
+    )
+
+
 def test_merged_beats_closed_beats_reopened_at_one_instant(spark):
     def pull(number, when, action, merged="false"):
         payload = {
